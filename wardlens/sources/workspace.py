@@ -1,0 +1,32 @@
+"""The shared folder that holds checkpoints and, unless a job is told otherwise, its outputs."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="wardlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """``out_dir``, or else a new folder inside the shared one."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/wardlens-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, where it outlives any executor, and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
