@@ -12,7 +12,7 @@ from wardlens.functions.columns import ColumnOrName
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # What a readable value looks like. A cast alone would also take "1d" for a number and "2024" for a time.
 _READABLE = {

@@ -4,7 +4,7 @@ Profiles and centres stay in long form, one row per type, so neither the areas n
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import sum_if
@@ -20,15 +20,20 @@ SUMMARY_TYPES = 256
 # Squared distances that differ by less than this differ by rounding alone.
 _NOISE = 1e-14
 
+# Moving a single area costs a whole pass, and so must save this share of the squared error.
+_WORTHWHILE_GAIN = 0.01
+
 _ZIP = "incident_zip"
+_TYPE = "complaint_type"
 
 
 def demand_segments(requests: DataFrame, segments: int = 4, min_requests: int = 20) -> DataFrame:
     """One row per postal area with enough ``requests``: its ``segment`` and its ``distance`` from that one's centre.
 
-    Segments are numbered by their lowest postal code. Passes end when no area is nearer to another centre.
+    Segments are numbered by their lowest postal code. Passes go on until no area is nearer to another centre (Lloyd's
+    rule) and no single area could fill an empty segment or noticeably lower the error by moving (Hartigan's rule).
     """
-    counts = materialize(requests.dropna(subset=[_ZIP, "complaint_type"]).groupBy(_ZIP, "complaint_type").count())
+    counts = materialize(requests.dropna(subset=[_ZIP, _TYPE]).groupBy(_ZIP, _TYPE).count())
     areas = materialize(
         counts.groupBy(_ZIP)
         .agg(F.sum("count").alias("requests"), (F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)).alias("focus"))
@@ -37,21 +42,22 @@ def demand_segments(requests: DataFrame, segments: int = 4, min_requests: int =
     if areas.isEmpty():
         return areas.select(_ZIP, "requests", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     share = (F.col("count") / F.col("requests")).alias("share")
-    profiles = materialize(counts.join(areas, _ZIP).select(_ZIP, "requests", "complaint_type", share))
+    profiles = materialize(counts.join(areas, _ZIP).select(_ZIP, "requests", _TYPE, share))
 
     members = _starting_members(areas, profiles, segments)
     while True:
-        lowest_zip = dict(members.groupBy("group").agg(F.min(_ZIP)).collect())
-        members = materialize(_reassign(profiles, members))
-        moved, farthest = members.agg(F.max("moved"), F.max(F.struct("distance", _ZIP))).first()
+        census = members.groupBy("group").agg(F.count("*").alias("size"), F.min(_ZIP).alias("lowest")).collect()
+        sizes = [sum(row.size for row in census if row.group == group) for group in range(segments)]
+        members = materialize(_reassign(profiles, members, sizes))
+        moved, error, move = members.agg(F.max("moved"), F.sum(F.pow("distance", 2)), F.max("move")).first()
         if moved:
             continue
-        if len(lowest_zip) == segments or farthest.distance == 0:
+        if move is None or move.gain <= _NOISE + (_WORTHWHILE_GAIN * error if all(sizes) else 0):
             break
-        founder = F.when(F.col(_ZIP) == farthest[_ZIP], max(lowest_zip) + 1)
-        members = members.withColumn("group", founder.otherwise(F.col("group")))
+        members = members.withColumn("group", F.when(F.col(_ZIP) == move[_ZIP], move.target).otherwise(F.col("group")))
 
-    segment = F.array_position(F.lit(sorted(lowest_zip, key=lowest_zip.get)), F.col("group")).cast("int")
+    in_order = F.lit([row.group for row in sorted(census, key=lambda row: row.lowest)])
+    segment = F.array_position(in_order, F.col("group")).cast("int")
     return members.select(_ZIP, "requests", segment.alias("segment"), "distance")
 
 
@@ -61,41 +67,48 @@ def _starting_members(areas: DataFrame, profiles: DataFrame, segments: int) -> D
     rows, stands_for = summarize(areas, [_ZIP], F.col("focus"), SUMMARY_AREAS)
     zips = {row[_ZIP]: position for position, row in enumerate(rows)}
     chosen = profiles.join(small_table(spark, [(code,) for code in zips], f"{_ZIP} string"), _ZIP)
-    weightiest = chosen.groupBy("complaint_type").agg(F.sum(F.pow("share", 2)).alias("weight"))
-    leading = weightiest.orderBy(F.desc("weight"), "complaint_type").limit(SUMMARY_TYPES)
-    columns = chosen.join(leading, "complaint_type").groupBy("complaint_type")
+    weightiest = chosen.groupBy(_TYPE).agg(F.sum(F.pow("share", 2)).alias("weight"))
+    leading = weightiest.orderBy(F.desc("weight"), _TYPE).limit(SUMMARY_TYPES)
+    columns = chosen.join(leading, _TYPE).groupBy(_TYPE)
     columns = sorted(columns.agg(F.map_from_entries(F.collect_list(F.struct(_ZIP, "share")))).collect())
     vectors = np.array([[shares.get(code, 0.0) for _, shares in columns] for code in zips])
     groups = best_grouping(vectors, stands_for, segments).tolist()
     return small_table(spark, list(zip(zips, groups)), f"{_ZIP} string, group int")
 
 
-def _reassign(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """Give every area the ``group`` whose centre is nearest, with the ``distance`` and whether the area ``moved``."""
+def _reassign(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Give every area the ``group`` whose centre is nearest, with the ``distance`` and whether the area ``moved``.
+
+    ``move`` is the most that the area could gain by changing group alone, counting that both centres would shift.
+    """
     members = members.select(_ZIP, F.col("group").alias("former"))
-    sizes = dict(members.groupBy("former").count().collect())
-    means = [(sum_if(F.col("former") == group, "share") / size).alias(f"centre_{group}") for group, size in sizes.items()]
-    centres = materialize(profiles.join(members, _ZIP).groupBy("complaint_type").agg(*means))
-    lengths = centres.agg(*[F.sum(F.pow(f"centre_{group}", 2)) for group in sizes]).first()
+    measured = _squared_distances(profiles, members, sizes).join(members, _ZIP, "left")
+    squared, former = F.col("squared"), F.col("former")
+    least, own, own_size = F.array_min(squared), squared[former], F.lit(sizes)[former]
+    stays = (own <= least + _NOISE).eqNullSafe(True)
+    relief = F.coalesce(F.try_divide(own * own_size, own_size - 1), F.lit(0.0))
+
+    def move_to(group: int) -> Column:
+        burden = F.coalesce(squared[group], F.lit(0.0)) * sizes[group] / (sizes[group] + 1)
+        return F.when(former != group, F.struct((relief - burden).alias("gain"), _ZIP, F.lit(group).alias("target")))
 
-    share = F.col("share")
-    squared = [
-        F.sum(share * (share - 2 * F.coalesce(f"centre_{group}", F.lit(0.0)))) + length
-        for group, length in zip(sizes, lengths)
-    ]
-    measured = (
-        lookup_join(profiles, centres, ["complaint_type"], "left")
-        .groupBy(_ZIP, "requests")
-        .agg(F.array(*squared).alias("squared"))
-        .join(members, _ZIP, "left")
-    )
-    groups, least = F.lit(list(sizes)), F.array_min("squared")
-    stays = F.element_at("squared", F.array_position(groups, F.col("former")).cast("int")) <= least + _NOISE
-    nearest = F.element_at(groups, F.array_position("squared", least).cast("int"))
     return measured.select(
         _ZIP,
         "requests",
-        F.when(stays, F.col("former")).otherwise(nearest).alias("group"),
+        F.when(stays, former).otherwise(F.array_position(squared, least).cast("int") - 1).alias("group"),
         F.when(least > _NOISE, F.sqrt(least)).otherwise(0.0).alias("distance"),
-        (~stays.eqNullSafe(True)).alias("moved"),
+        (~stays).alias("moved"),
+        F.array_max(F.array(*map(move_to, range(len(sizes))))).alias("move"),
     )
+
+
+def _squared_distances(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Per area, the array ``squared`` of its distances to each group's centre; null for an empty group."""
+    names = [f"centre_{group}" for group in range(len(sizes))]
+    means = [F.try_divide(sum_if(F.col("former") == group, "share"), F.lit(size)) for group, size in enumerate(sizes)]
+    centres = materialize(profiles.join(members, _ZIP).groupBy(_TYPE).agg(*means).toDF(_TYPE, *names))
+    lengths = centres.agg(*[F.sum(F.pow(name, 2)) for name in names]).first()
+    share = F.col("share")
+    squared = [F.sum(share * (share - 2 * F.coalesce(name, F.lit(0.0)))) + length for name, length in zip(names, lengths)]
+    by_area = lookup_join(profiles, centres, [_TYPE], "left").groupBy(_ZIP, "requests")
+    return by_area.agg(F.array(*squared).alias("squared"))

@@ -1,4 +1,4 @@
-"""Models that learn from the archive before ``year``, shown beside what happened from then on."""
+"""Models that learn from the archive before ``held_out_year``, shown beside what happened from then on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +13,30 @@ from wardlens.sources import inputs
 HELD_OUT_YEAR = 2023
 
 
-def predict_days_to_close(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def predict_days_to_close(spark: SparkSession, data_dir: str, held_out_year: int = HELD_OUT_YEAR) -> DataFrame:
     """The days that each request was expected to take when it was made, and the days that it took."""
     closed = closing_time.with_actual_days(fold_case(inputs.history(spark, data_dir)))
-    earlier = F.col("created_date") < year_start(year)
+    earlier = F.col("created_date") < year_start(held_out_year)
     scored = closing_time.predict(closing_time.fit(closed.where(earlier)), closed.where(~earlier))
     return scored.select("unique_key", "created_date", "actual_days", "predicted_days")
 
 
 def predict_lot_complaints(
-    spark: SparkSession, data_dir: str, study: Study = Study(), year: int = HELD_OUT_YEAR
+    spark: SparkSession, data_dir: str, study: Study = Study(), held_out_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Each known building's chance of a complaint of the studied kind in the year, to aim maintenance offers."""
-    return lot_risk.score_lots(inputs.history(spark, data_dir), study.kind, year)
+    return lot_risk.score_lots(inputs.history(spark, data_dir), study.kind, held_out_year)
 
 
-def forecast_monthly_demand(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def forecast_monthly_demand(spark: SparkSession, data_dir: str, held_out_year: int = HELD_OUT_YEAR) -> DataFrame:
     """The year's forecast and actual requests, per complaint type and month."""
-    return forecast.forecast_year(fold_case(inputs.history(spark, data_dir)), year)
+    return forecast.forecast_year(fold_case(inputs.history(spark, data_dir)), held_out_year)
 
 
-def infer_complaint_type(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR, recent_years: int = 4) -> DataFrame:
+def infer_complaint_type(spark: SparkSession, data_dir: str, held_out_year: int = HELD_OUT_YEAR, recent_years: int = 4) -> DataFrame:
     """A suggested type for every request that lacks one and, as a test, for every request not learned from."""
     requests = type_guess.with_known_type(inputs.history(spark, data_dir))
     created = F.col("created_date")
-    teaches = F.col("known_type").isNotNull() & created.isNotNull() & (created < year_start(year))
-    model = type_guess.fit(requests.where(teaches), is_recent=created >= year_start(year - recent_years))
+    teaches = F.col("known_type").isNotNull() & created.isNotNull() & (created < year_start(held_out_year))
+    model = type_guess.fit(requests.where(teaches), is_recent=created >= year_start(held_out_year - recent_years))
     return type_guess.predict(model, requests.where(~teaches)).select("unique_key", "known_type", "predicted_type")
