@@ -164,7 +164,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return {"update_id": number, "received_at": received, **version}
 
     places = [(40.8 + chance.uniform(-0.02, 0.02), -73.95 + chance.uniform(-0.03, 0.03)) for _ in range(14)]
-    places += [places[0], (None, -73.9), (math.nan, -73.9), (42.3, -73.9), (-73.951, 40.8), (10.0, -179.999), (90.0, 0.0)]
+    places += [
+        places[0], (None, -73.9), (math.nan, -73.9), (42.3, -73.9), (-73.951, 40.8), (10.0, -179.999), (90.0, 0.0)
+    ]
+    radii = [0.3, 0.2, 0.5, 0.25, 0.3, None, 0.1]
     studies = [
         ("elevator", 2024, "MANHATTAN", 1.0),
         ("Elevator", 2024, "manhattan", 1.0),
@@ -177,7 +180,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         inputs.HISTORY: with_copies([row([2019, 2021, 2022, 2023]) for _ in range(900)]),
         inputs.UPDATES: with_copies([delivery(number) for number in range(500)]),
         inputs.SITES: [
-            {"site_id": 50 - n, "latitude": lat, "longitude": lon, "radius_miles": [0.3, 0.2, 0.5, 0.25, 0.3, None, 0.1][n % 7]}
+            {"site_id": 50 - n, "latitude": lat, "longitude": lon, "radius_miles": radii[n % len(radii)]}
             for n, (lat, lon) in enumerate(places)
         ],
         inputs.STUDIES: [dict(zip(SCHEMAS[inputs.STUDIES].names, (n, *study))) for n, study in enumerate(studies)],

@@ -33,7 +33,8 @@ READERS = {
 BODIES = [
     'unique_key,complaint_type,created_date,incident_zip\n1,Elevator,2024-03-10T02:30:00.000,00501\n\n2,"",,\n',
     ':Created_At,"#UNIQUE__KEY",unique_key,"Ward, ""Old""",77,%\r\n2024-05-06T07:08:09.123456Z,3,x,a,b,\r\n\r\n,4,y,,,',
-    'resolution_description,unique_key\n"two\nlines, ""quoted""\r\n\\",5\n  padded\\ ,6\n"' + "long, " * 20_000 + '",7\n',
+    'resolution_description,unique_key\n"two\nlines, ""quoted""\r\n\\",5\n  padded\\ ,6\n',
+    'resolution_description,unique_key\n"' + "long, " * 20_000 + '",7\n',
     "unique_key,latitude,closed_date\n8,1d,\n9,,2024\n10,,2024-02-30T00:00:00\n1.5,,\n11,NaN,2024-02-29\n12\n13,,,\n",
     "cross_street,cross_street,cross_street_2,only_here\na,b,c,\n",
     "header,only",
@@ -69,7 +70,9 @@ def random_body(chance):
 def awkward_dir(tmp_path_factory):
     chance = random.Random(2)
     bodies = [*BODIES, BODIES[0], BODIES[3], *(random_body(chance) for _ in range(12))]
-    rows = [download(n, body) for n, body in enumerate(bodies, 1)] + [download(0, BODIES[0], 500), download(-1, None, 503)]
+    rows = [download(n, body) for n, body in enumerate(bodies, 1)] + [
+        download(0, BODIES[0], 500), download(-1, None, 503)
+    ]
     folder = tmp_path_factory.mktemp("downloads")
     for part in range(3):
         add_file(folder, inputs.DOWNLOADS, rows[part::3])
@@ -127,7 +130,9 @@ def test_a_reload_adds_no_rows_and_keeps_unknown_columns_and_reasons(spark, awkw
         "col": "b",
         "col_2": None,
     }
-    assert raw.where("extract_id = 5").first().extra_fields == {"cross_street": "a", "cross_street_3": "b", "only_here": None}
+    assert raw.where("extract_id = 5").first().extra_fields == {
+        "cross_street": "a", "cross_street_3": "b", "only_here": None
+    }
     rejections = spark.table("raw_requests_rejected").where("extract_id = 4 AND record_number IN (1, 6)")
     assert_same_rows(rejections, [(4, 1, "unreadable latitude", "8,1d,"), (4, 6, "wrong number of fields", "12")])
 
@@ -135,7 +140,9 @@ def test_a_reload_adds_no_rows_and_keeps_unknown_columns_and_reasons(spark, awkw
 def test_ingest_cleans_and_exports_every_column(spark, data_dir, tmp_path):
     expected = list(cleaned(data_dir, loading.REVIEW_COLUMNS))
     assert_same_rows(loading.ingest_and_clean(spark, data_dir, str(tmp_path)), expected)
-    export = read_csv(spark, *Output(spark, f"{tmp_path}/clean_csv").folders(), REQUEST_FIELDS | {"closed_in_days": "int"})
+    export = read_csv(
+        spark, *Output(spark, f"{tmp_path}/clean_csv").folders(), REQUEST_FIELDS | {"closed_in_days": "int"}
+    )
     assert export.columns == spark.table("ingested_clean").columns
     assert "col" in export.columns
     assert_same_rows(export.select(*loading.REVIEW_COLUMNS), expected)
@@ -143,7 +150,9 @@ def test_ingest_cleans_and_exports_every_column(spark, data_dir, tmp_path):
 
 def test_ingest_without_a_sound_record_fails_and_keeps_the_earlier_tables(spark, awkward_dir, tmp_path):
     rows = loading.ingest_and_clean(spark, awkward_dir, f"{tmp_path}/out").count()
-    useless = write_tables(tmp_path / "in", request_extracts=[download(1, "unique_key\nx"), download(2, BODIES[0], 500)])
+    useless = write_tables(
+        tmp_path / "in", request_extracts=[download(1, "unique_key\nx"), download(2, BODIES[0], 500)]
+    )
     with pytest.raises(NotEnoughDataError):
         loading.ingest_and_clean(spark, useless, f"{tmp_path}/out")
     assert spark.table("ingested_raw").count() > spark.table("ingested_clean").count() == rows
@@ -210,7 +219,9 @@ def test_loose_csv_files_are_picked_up_once_across_restarts(spark, awkward_dir,
     landed = [row for row, *_ in files(awkward_dir)]
     for wave in (landed[::2], landed[1::2]):
         for row in wave:
-            (landing / row["file_name"]).write_text("\N{BYTE ORDER MARK}" + (row["body"] or ""), encoding="utf-8", newline="")
+            (landing / row["file_name"]).write_text(
+                "\N{BYTE ORDER MARK}" + (row["body"] or ""), encoding="utf-8", newline=""
+            )
         result = ingest.stream_ingest_extracts(spark, awkward_dir, f"{tmp_path}/out", landing_dir=str(landing))
     assert_same_rows(result, set(cleaned(awkward_dir, ingest.CLEAN_COLUMNS)))
     assert Output(spark, f"{tmp_path}/out/ingest/quarantine").read().count() == len(loaded(awkward_dir)[1])

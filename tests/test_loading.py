@@ -35,7 +35,9 @@ def test_the_extract_lands_newest_first_and_replaces_the_earlier_one(spark, awkw
     result = loading.extract_requests(spark, awkward_dir, str(tmp_path))
     records = csv_records(spark, tmp_path, "extract")
     assert list(records[0]) == list(PORTAL_FIELDS)
-    assert [at(record["created_date"]) for record in records] == sorted((row.created_date for row in result.collect()), reverse=True)
+    assert [at(record["created_date"]) for record in records] == sorted(
+        (row.created_date for row in result.collect()), reverse=True
+    )
 
 
 def test_undated_requests_sort_first(spark, awkward_dir):
@@ -52,24 +54,32 @@ def test_missing_columns_are_named(spark, awkward_dir):
 
 def test_cleaning_finds_columns_under_untidy_names(spark):
     rows = [("Damp Wall", at("2021-01-01 23:59"), at("2021-01-02 00:01"), "x"), ("Damp", at("2022-01-01"), None, "y")]
-    raw = small_table(spark, rows, "COMPLAINT__TYPE string, `:created_date` timestamp_ntz, Closed_Date timestamp_ntz, `a.b` string")
-    assert [row.asDict() for row in cleaning.clean_requests(raw, "DAMP", 2021).collect()] == [
-        {"complaint_type": "damp wall", "created_date": rows[0][1], "closed_date": rows[0][2], "a.b": "x", "closed_in_days": 1}
-    ]
+    raw = small_table(
+        spark, rows, "COMPLAINT__TYPE string, `:created_date` timestamp_ntz, Closed_Date timestamp_ntz, `a.b` string"
+    )
+    clean = cleaning.clean_requests(raw, "DAMP", 2021)
+    assert clean.columns == ["complaint_type", "created_date", "closed_date", "a.b", "closed_in_days"]
+    assert_same_rows(clean, [("damp wall", *rows[0][1:], 1)])
 
 
 def test_inferred_types_keep_postal_codes_and_times(spark, city_dir):
     types = dict(loading.extract_and_load(spark, city_dir, infer_types=True).dtypes)
-    assert [types[name] for name in ("unique_key", "incident_zip", "created_date")] == ["bigint", "string", "timestamp_ntz"]
+    assert [types[name] for name in ("unique_key", "incident_zip", "created_date")] == [
+        "bigint", "string", "timestamp_ntz"
+    ]
 
 
 @pytest.mark.parametrize("minimum", [3, 1_000_000])
 def test_a_short_load_fails_and_keeps_the_published_table(spark, tmp_path, minimum):
     closed = request(closed_date=at("2024-06-10 08:00"))
     out_dir = f"{tmp_path}/out"
-    loading.validated_load(spark, write_tables(tmp_path / "first", service_requests=[closed] * 3 + [request()]), out_dir, 3)
+    loading.validated_load(
+        spark, write_tables(tmp_path / "first", service_requests=[closed] * 3 + [request()]), out_dir, 3
+    )
     with pytest.raises(NotEnoughDataError, match=f"at least {minimum} accepted rows, found 2"):
-        loading.validated_load(spark, write_tables(tmp_path / "second", service_requests=[closed] * 2), out_dir, minimum)
+        loading.validated_load(
+            spark, write_tables(tmp_path / "second", service_requests=[closed] * 2), out_dir, minimum
+        )
     assert stored(spark, out_dir, "validated").read().count() == 3
     assert_same_rows(stored(spark, out_dir, "quarantine").read().select("verdict"), [("missing_closed",)])
 
@@ -115,7 +125,9 @@ def test_matrices_are_exported_whole_and_in_order(spark, awkward_dir, tmp_path):
 
 def test_trends_break_ties_by_type_and_include_zeros(spark):
     counts = [("2021", "a", 9), ("2022", "c", 4), ("2022", "b", 4), (None, "d", 1)]
-    matrix = nearby.pivot_by_year(small_table(spark, counts, "year string, complaint_type string, requests_in_radius long"))
+    matrix = nearby.pivot_by_year(
+        small_table(spark, counts, "year string, complaint_type string, requests_in_radius long")
+    )
     assert list(map(tuple, nearby.rank_by_year(matrix, 2022).collect())) == [("b", 0, 4), ("c", 0, 4), ("a", 9, 0)]
     assert [row.complaint_type for row in nearby.rank_by_year(matrix, 2030, n=2).collect()] == ["a", "b"]
     assert_same_rows(nearby.top_trends(matrix, 2022, k=1), [("b", "2021", 0), ("b", "2022", 4)])

@@ -65,7 +65,9 @@ def test_median_hubs_of_degenerate_boroughs(spark):
         "busy but not central": [(40.8, -73.9)] * 17 + [(40.9, -73.95)] * 10 + [(40.9, -73.85)] * 10,
         "mean on a request": [(40.5, -74.0)] * 3 + [(40.625, -74.0), (41.0, -74.0)],
     }
-    rows = [request(borough=name, latitude=lat, longitude=lon) for name, points in boroughs.items() for lat, lon in points]
+    rows = [
+        request(borough=name, latitude=lat, longitude=lon) for name, points in boroughs.items() for lat, lon in points
+    ]
     assert_hubs_are_medians(median_hub.median_hubs(frame(spark, rows), CityMap()).collect(), pd.DataFrame(rows))
 
 
@@ -109,7 +111,9 @@ def test_segments_are_a_settled_and_good_grouping(spark, data_dir, monkeypatch,
 def test_equal_profiles_share_a_segment(spark):
     mixes = {"3": "ab" * 10, "1": "c" * 20, "2": "ab" * 30, "too small": "d" * 19}
     rows = [request(incident_zip=code, complaint_type=kind) for code, kinds in mixes.items() for kind in kinds]
-    assert_same_rows(segments.demand_segments(frame(spark, rows)), [("1", 20, 1, 0.0), ("2", 60, 2, 0.0), ("3", 20, 2, 0.0)])
+    assert_same_rows(
+        segments.demand_segments(frame(spark, rows)), [("1", 20, 1, 0.0), ("2", 60, 2, 0.0), ("3", 20, 2, 0.0)]
+    )
 
 
 def test_predicted_days_beat_the_median_of_the_type(spark, archive_dir):
@@ -137,7 +141,9 @@ def test_lot_scores_rank_well_and_are_calibrated(spark, archive_dir):
     found = predictions.predict_lot_complaints(spark, archive_dir).toPandas()
     assert_same_rows(found.iloc[:, :3].to_numpy(), lots.iloc[:, :3].to_numpy())
     assert found.probability.between(0, 1).all()
-    assert area_under_curve(found.probability, found.had_request) >= area_under_curve(lots.past_requests, lots.had_request)
+    assert area_under_curve(found.probability, found.had_request) >= area_under_curve(
+        lots.past_requests, lots.had_request
+    )
     assert 0.5 <= found.probability.mean() / lots.had_one_before.mean() <= 2
 
 
@@ -166,7 +172,9 @@ def test_forecast_follows_growth_and_copes_with_short_histories(spark):
         rows += made("launched", 2022, month, 100 if month > 9 else 0)
         for year in range(2017, 2023):
             rows += made("growing", year, month, round(100 * 1.2 ** (year - 2023)))
-    totals = dict(forecast.forecast_year(frame(spark, rows), 2023).groupBy("complaint_type").sum("forecast_requests").collect())
+    totals = dict(
+        forecast.forecast_year(frame(spark, rows), 2023).groupBy("complaint_type").sum("forecast_requests").collect()
+    )
     assert totals == pytest.approx({"once": 1, "launched": 1200, "growing": 1200}, rel=0.05)
 
 
@@ -193,7 +201,9 @@ def test_suggested_types_beat_the_commonest_type_of_the_descriptor(spark, archiv
 
 def test_unseen_and_missing_values_still_get_predictions(spark, tmp_path):
     taught = request(1, created_date=at("2020-01-01"), closed_date=at("2020-01-05"), descriptor="Stuck", agency="LSO")
-    strange = request(2, created_date=at("2023-01-01"), closed_date=at("2023-01-02"), complaint_type=" N/A", borough=None)
+    strange = request(
+        2, created_date=at("2023-01-01"), closed_date=at("2023-01-02"), complaint_type=" N/A", borough=None
+    )
     data_dir = write_tables(tmp_path, request_history=[taught, strange, strange | {"complaint_type": None}])
     assert_same_rows(predictions.predict_days_to_close(spark, data_dir), [(2, at("2023-01-01"), 1, 4.0)] * 2)
     assert_same_rows(predictions.infer_complaint_type(spark, data_dir), [(2, None, "elevator")] * 2)

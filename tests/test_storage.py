@@ -26,7 +26,9 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     chance = random.Random(3)
     pieces = ['"', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "é", "等", "0", "N/A", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(1500)] + ["00501", None]
-    moments = [at("2024-03-10 02:30:00.000001"), at("1901-01-01"), at("0001-01-01"), at("9999-12-31 23:59:59.999999"), None]
+    moments = [
+        at("2024-03-10 02:30:00.000001"), at("1901-01-01"), at("0001-01-01"), at("9999-12-31 23:59:59.999999"), None
+    ]
     reals = [math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, -73.95004999999999, None]
     rows = [(text, chance.choice(moments), chance.choice(reals), text) for text in texts] + [(None,) * 4]
     table = small_table(spark, rows, "first string, time timestamp_ntz, real double, last string")
@@ -44,7 +46,9 @@ def test_csv_types_are_declared_by_name_or_inferred(spark, tmp_path):
     path.write_bytes(b':ID,zip,a.b,seen,note\r\n1,00501,2,2024-03-10T02:30:00.5Z,"x\r\ny"\r\n2,10001,2.5,,\r\n')
     inferred = files.read_csv(spark, str(path))
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "string", "double", "timestamp_ntz", "string"]
-    assert [row[:4] for row in inferred.collect()] == [(1, "00501", 2.0, at("2024-03-10 02:30:00.5")), (2, "10001", 2.5, None)]
+    assert [row[:4] for row in inferred.collect()] == [
+        (1, "00501", 2.0, at("2024-03-10 02:30:00.5")), (2, "10001", 2.5, None)
+    ]
     assert [kind for _, kind in files.read_csv(spark, str(path), {"id": "int"}).dtypes] == ["int", *["string"] * 4]
 
 

@@ -39,7 +39,9 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job, sql,
 
 def test_a_late_call_joins_two_episodes(spark, tmp_path):
     first, second, bridge, beyond = map(at, ("2024-01-01", "2024-01-05", "2024-01-03", "2024-01-07 00:00:00.000001"))
-    data_dir = write_tables(tmp_path, service_requests=[request(1, created_date=time) for time in (first, second, beyond)])
+    data_dir = write_tables(
+        tmp_path, service_requests=[request(1, created_date=time) for time in (first, second, beyond)]
+    )
     assert operations.stream_outage_episodes(spark, data_dir, f"{tmp_path}/out").count() == 3
     add_file(tmp_path, inputs.REQUESTS, [request(2, created_date=bridge)])
     episodes = operations.stream_outage_episodes(spark, data_dir, f"{tmp_path}/out")

@@ -24,8 +24,12 @@ _READABLE = {
 
 def split_records(body: ColumnOrName) -> Column:
     """The records of a whole file, header first, without their line ends. Blank lines are skipped."""
-    text = F.ltrim(F.coalesce(body, F.lit("")), F.lit(_BYTE_ORDER_MARK))
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(_text(body), F.lit(_RECORD), 0)
+
+
+def first_record(body: ColumnOrName) -> Column:
+    """The header record of a file, or null if it has none."""
+    return F.regexp_substr(_text(body), F.lit(_RECORD))
 
 
 def split_fields(record: ColumnOrName) -> Column:
@@ -40,6 +44,10 @@ def read_value(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(_READABLE[data_type]), value) if data_type in _READABLE else value
 
 
+def _text(body: ColumnOrName) -> Column:
+    return F.ltrim(F.coalesce(body, F.lit("")), F.lit(_BYTE_ORDER_MARK))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

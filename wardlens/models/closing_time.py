@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import days_between
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.operators.lifecycle import soundly_closed
 from wardlens.operators.ranking import overall
 from wardlens.sources.workspace import materialize
@@ -51,11 +51,12 @@ def predict(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Append ``predicted_days``. Missing and unseen values fall back on the wider groups, and an empty model on 0."""
     widest = overall(model.where(F.col("level") == _ALL_REQUESTS), F.coalesce(F.max("median"), F.lit(0.0)))
     scored, guess = requests.withColumn("predicted_days", widest), F.col("predicted_days")
+    model_bytes = measured_bytes(model)
     for level, (names, half_trust) in enumerate(LEVELS):
         medians = model.where(F.col("level") == level).select("group", "size", "median")
         trust = F.col("size") / (F.col("size") + half_trust)
         scored = (
-            lookup_join(scored.withColumn("group", _group(names)), medians, ["group"], "left")
+            lookup_join(scored.withColumn("group", _group(names)), medians, ["group"], "left", model_bytes)
             .withColumn("predicted_days", F.coalesce(guess * (1 - trust) + F.col("median") * trust, guess))
             .drop(*medians.columns)
         )

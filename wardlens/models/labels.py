@@ -46,11 +46,12 @@ _PLAIN_LETTERS = {
 def service_trends(requests: DataFrame) -> DataFrame:
     """One row per stored label and year, tied to the ``service`` that it belongs to.
 
-    A service is named by its current label, trimmed and in lower case. ``link`` says how the label relates to that name:
-    ``same``, ``respelled``, ``renamed``, or ``missing`` for a placeholder, which has no service. ``requests`` counts the
-    label's rows in the year and ``service_requests`` those of the whole service: its unbroken trend.
+    A service is named by its current label, trimmed and in lower case. ``link`` says how the label relates to that
+    name: ``same``, ``respelled``, ``renamed``, or ``missing`` for a placeholder, which has no service. ``requests``
+    counts the label's rows in the year and ``service_requests`` those of the whole service: its unbroken trend.
     """
-    counts = requests.groupBy("complaint_type", "agency", "descriptor", month_number("created_date").alias("month")).count()
+    month = month_number("created_date").alias("month")
+    counts = requests.groupBy("complaint_type", "agency", "descriptor", month).count()
     counts = materialize(with_known_type(counts).withColumn("spelling", _bare_spelling(F.col("known_type"))))
     stems = materialize(_stems(counts))
     stemmed = counts.join(stems, "spelling", "left")
@@ -82,14 +83,18 @@ def _stems(counts: DataFrame) -> DataFrame:
     """
     spellings = counts.dropna(subset="spelling").groupBy("spelling").agg(F.sum("count").alias("rows"))
     spelling = F.col("spelling")
-    shortened = F.transform(F.sequence(F.lit(1), F.length(spelling) + 1), lambda at: F.overlay(spelling, F.lit(""), at, 1))
+    shortened = F.transform(
+        F.sequence(F.lit(1), F.length(spelling) + 1), lambda at: F.overlay(spelling, F.lit(""), at, 1)
+    )
     forms = spellings.where(F.length(spelling).between(*_SLIP_LENGTHS) & ~spelling.rlike(r"\d")).withColumn(
         "form", F.explode(shortened)
     )
     commonest = forms.groupBy("form").agg(F.max(F.struct("rows", "spelling")).alias("common"))
     slips = (
         forms.join(commonest, "form")
-        .where((F.col("rows") <= F.col("common.rows") * _SLIP_SHARE) & (F.levenshtein(spelling, "common.spelling") == 1))
+        .where(
+            (F.col("rows") <= F.col("common.rows") * _SLIP_SHARE) & (F.levenshtein(spelling, "common.spelling") == 1)
+        )
         .groupBy("spelling")
         .agg(F.max("common")["spelling"].alias("meant"))
     )
@@ -97,7 +102,7 @@ def _stems(counts: DataFrame) -> DataFrame:
 
 
 def _services(stemmed: DataFrame) -> DataFrame:
-    """Each ``stem`` with the ``current_stem`` at the end of its chain of renamings, and that one's name as ``service``."""
+    """Each ``stem`` with the ``current_stem`` that ends its chain of renamings, whose name is the ``service``."""
     names = stemmed.groupBy("stem", "known_type").agg(F.sum("count").alias("rows"))
     stems = materialize(
         top_per_group(names, ["stem"], [F.desc("rows"), "known_type"], 1)
@@ -106,7 +111,9 @@ def _services(stemmed: DataFrame) -> DataFrame:
     )
     latest = F.max(F.struct("start", "stem", "known_type")).over(Window.partitionBy("component"))
     chained = with_component(stems, _successions(stems, stemmed)).withColumn("latest", latest)
-    return chained.select("stem", F.col("latest.stem").alias("current_stem"), F.col("latest.known_type").alias("service"))
+    return chained.select(
+        "stem", F.col("latest.stem").alias("current_stem"), F.col("latest.known_type").alias("service")
+    )
 
 
 def _lives(stemmed: DataFrame) -> DataFrame:
@@ -136,7 +143,9 @@ def _successions(stems: DataFrame, stemmed: DataFrame) -> DataFrame:
         )
         years = F.explode(F.array(*[F.floor(month / 12) + offset for offset in year_offsets]))
         label = F.struct("node", month.alias("month"), "rate").alias(name)
-        return changed.join(mixes, "stem").select("work", years.alias("year"), label, F.col("part").alias(f"{name}_part"))
+        return changed.join(mixes, "stem").select(
+            "work", years.alias("year"), label, F.col("part").alias(f"{name}_part")
+        )
 
     retired = side("old", overall(established, F.max(end)) - end, end, [-1, 0, 1])
     introduced = side("new", start - overall(established, F.min(start)), start, [0])

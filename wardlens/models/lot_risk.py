@@ -1,7 +1,7 @@
 """Each building's chance of a complaint in the coming year.
 
 A logistic regression learns how the lots' records up to a year ago foretold last year, and is then applied to their
-records up to now. Lots with equal records are one weighted training row, so fitting costs little however many there are.
+records up to now. Lots with equal records are one weighted training row, so fitting stays cheap at any size.
 """
 
 from pyspark.ml.classification import LogisticRegression

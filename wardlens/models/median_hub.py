@@ -6,13 +6,14 @@ and the location that pulls hardest, since one busy building is often the answer
 the slope at its point proves that no other point can be better by more than the tolerance.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.geo import EARTH_RADIUS_MILES, distance_miles, haversine
-from wardlens.functions.numbers import sum_if
+from wardlens.functions.geo import EARTH_RADIUS_MILES, distance_miles
 from wardlens.operators.grid import LOCATION, count_locations, on_map
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.operators.ranking import top_per_group
 from wardlens.settings import CityMap
 from wardlens.sources.workspace import materialize
@@ -26,73 +27,82 @@ _MAX_PASSES = 200
 
 
 def median_hubs(requests: DataFrame, city: CityMap, tolerance: float = 0.001) -> DataFrame:
-    """Per borough: its ``requests`` on the city map, the hub, and ``avg_miles``, at most ``tolerance`` above the least."""
+    """Per borough: its ``requests`` on the city map, the hub, and ``avg_miles`` within ``tolerance`` of the least."""
     locations = materialize(count_locations(on_map(requests.dropna(subset="borough"), city), ["borough"]))
-    means = [(F.sum(F.col(name) * F.col("requests")) / F.sum("requests")).alias(hub) for name, hub in zip(LOCATION, HUB)]
-    busiest = F.max_by(_as_hub(*LOCATION), F.struct("requests", *LOCATION))
-    starts = locations.groupBy("borough").agg(F.array(F.struct(*means), busiest).alias("trials"), F.lit(0.0).alias("close"))
-    unsolved, solved = materialize(starts), None
+    middle = _hub("sum(latitude * requests) / sum(requests)", "sum(longitude * requests) / sum(requests)")
+    busiest = f"max_by({_hub(*LOCATION)}, (requests, latitude, longitude))"
+    starts = locations.groupBy("borough").agg(F.expr(f"array({middle}, {busiest}) AS trials"), F.expr("0D AS close"))
+    unsolved, solved = materialize(starts), []
+    most_bytes = measured_bytes(unsolved) * len(_DAMPINGS)
+
+    proven = F.col("possible_gain") <= tolerance / (1 + tolerance)
+    trials = f"array({', '.join(map(_step, _DAMPINGS))}, anchor) AS trials"
     for _ in range(_MAX_PASSES):
-        measured = _measure(lookup_join(locations, unsolved, ["borough"]))
-        best = materialize(top_per_group(measured, ["borough"], ["avg_miles", "possible_gain", *HUB], 1))
-        proven = F.col("possible_gain") <= 0.95 * tolerance
-        finished = best.where(proven).select("borough", "requests", *HUB, "avg_miles")
-        solved = finished if solved is None else solved.union(finished)
-        close = (F.col("avg_miles") * tolerance / 4).alias("close")
-        unsolved = best.where(~proven).select("borough", F.array(*map(_step, _DAMPINGS), "anchor").alias("trials"), close)
+        sums = _measure(lookup_join(locations, unsolved, ["borough"], lookup_bytes=most_bytes))
+        best = _judge(materialize(top_per_group(sums, ["borough"], ["miles", *HUB], 1)))
+        solved.append(best.where(proven).selectExpr("borough", "requests", *HUB, "miles / requests AS avg_miles"))
+        unsolved = best.where(~proven).selectExpr("borough", trials, f"miles / requests * {tolerance / 4}D AS close")
         if unsolved.isEmpty():
-            return solved
+            return reduce(DataFrame.union, solved)
     raise RuntimeError(f"the hubs did not settle within {_MAX_PASSES} passes")
 
 
 def _measure(locations: DataFrame) -> DataFrame:
-    """Per borough and trial point: the mean distance, its slope and curvature, and the share that could still be gained.
+    """Per borough and trial point: the total distance, the sum of the directions to the requests, and the curvature.
 
     Requests within ``close`` miles count as lying on the point: they have no direction, and resist any move alike.
-    The best point is at most twice the mean distance away, so the gain is at most twice the slope left over.
     """
-    lat, hub_lat = F.radians("latitude"), F.radians("hub_lat")
-    across = F.col("longitude") - F.col("hub_lon")
-    east = F.cos(lat) * F.sin(F.radians(across))
-    north = F.sin(lat - hub_lat) + 2 * F.sin(hub_lat) * F.cos(lat) * haversine(across)
+    bearing = """atan2(
+        cos(radians(latitude)) * sin(radians(longitude - hub_lon)),
+        sin(radians(latitude - hub_lat))
+            + 2 * sin(radians(hub_lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - hub_lon) / 2), 2))"""
     pulls = (
-        locations.select("*", F.inline(F.array_distinct("trials")))
-        .withColumns({"miles": distance_miles(*LOCATION, *HUB), "bearing": F.atan2(east, north)})
-        .withColumns({"east": F.sin("bearing"), "north": F.cos("bearing")})
+        locations.selectExpr("*", "inline(array_distinct(trials))")
+        .withColumns({"miles": distance_miles(*LOCATION, *HUB), "bearing": F.expr(bearing)})
+        .selectExpr("*", "IF(miles > close, sin(bearing), 0) AS east", "IF(miles > close, cos(bearing), 0) AS north")
+        .withColumn("strength", F.try_divide("requests", "miles"))
     )
-    weight, miles, east, north = map(F.col, ("requests", "miles", "east", "north"))
-    apart = miles > F.col("close")
-
-    def mean(value: Column, where: Column = apart) -> Column:
-        return sum_if(where, weight * value) / F.sum(weight)
-
-    avg_miles = mean(miles, F.lit(True))
-    pull = F.hypot(mean(east), mean(north))
-    slope = F.greatest(pull - mean(F.lit(1.0), ~apart), F.lit(0.0))
-    rounding_off = F.coalesce(F.try_divide(mean(miles, ~apart), avg_miles), F.lit(0.0))
-    return pulls.groupBy("borough", *HUB).agg(
-        F.sum(weight).alias("requests"),
-        avg_miles.alias("avg_miles"),
-        (2 * (slope + rounding_off)).alias("possible_gain"),
-        F.try_divide(mean(east) * slope, pull).alias("pull_east"),
-        F.try_divide(mean(north) * slope, pull).alias("pull_north"),
-        mean(east * east / miles).alias("east_east"),
-        mean(east * north / miles).alias("east_north"),
-        mean(north * north / miles).alias("north_north"),
-        F.coalesce(F.max_by(_as_hub(*LOCATION), F.try_divide(weight, miles)), F.struct(*HUB)).alias("anchor"),
+    sums = [
+        "sum(requests) AS requests",
+        "sum(requests * miles) AS miles",
+        "sum(IF(miles > close, 0, requests)) AS close_requests",
+        "sum(IF(miles > close, 0, requests * miles)) AS close_miles",
+        "sum(requests * east) AS pull_east",
+        "sum(requests * north) AS pull_north",
+        "sum(strength * east * east) AS east_east",
+        "sum(strength * east * north) AS east_north",
+        "sum(strength * north * north) AS north_north",
+        "max_by(latitude, strength) AS anchor_lat",
+        "max_by(longitude, strength) AS anchor_lon",
+    ]
+    return pulls.groupBy("borough", *HUB).agg(*map(F.expr, sums))
+
+
+def _judge(sums: DataFrame) -> DataFrame:
+    """Append the ``slope`` that the close requests cannot resist, and the share of distance that could still be saved.
+
+    The best point is at most twice the mean distance away, so at most twice the mean slope can be saved, plus the error
+    of treating the close requests as lying on the point.
+    """
+    return sums.selectExpr(
+        "*",
+        "hypot(pull_east, pull_north) AS pull",
+        "greatest(pull - close_requests, 0) AS slope",
+        "2 * slope / requests + 2 * coalesce(try_divide(close_miles, miles), 0) AS possible_gain",
+        f"{_hub('anchor_lat', 'anchor_lon')} AS anchor",
     )
 
 
-def _step(damping: float) -> Column:
-    """The point after one damped Newton step: the solution of two linear equations, in miles east and north."""
-    east_east, east_north, north_north = map(F.col, ("east_east", "east_north", "north_north"))
-    along_east, along_north = north_north + damping * east_east, east_east + damping * north_north
-    coupling = (damping - 1) * east_north
-    determinant = (along_east * along_north - coupling * coupling) * EARTH_RADIUS_MILES
-    east = (along_north * F.col("pull_east") - coupling * F.col("pull_north")) / determinant
-    north = (along_east * F.col("pull_north") - coupling * F.col("pull_east")) / determinant
-    return _as_hub(F.col("hub_lat") + F.degrees(north), F.col("hub_lon") + F.degrees(east) / F.cos(F.radians("hub_lat")))
+def _step(damping: float) -> str:
+    """The point after one damped Newton step: the solution of two linear equations, turned from miles into degrees."""
+    along_east, along_north = f"(north_north + {damping}D * east_east)", f"(east_east + {damping}D * north_north)"
+    coupling = f"({damping - 1}D * east_north)"
+    scale = f"degrees(slope / pull / ({along_east} * {along_north} - {coupling} * {coupling}) / {EARTH_RADIUS_MILES}D)"
+    return _hub(
+        f"hub_lat + {scale} * ({along_east} * pull_north - {coupling} * pull_east)",
+        f"hub_lon + {scale} * ({along_north} * pull_east - {coupling} * pull_north) / cos(radians(hub_lat))",
+    )
 
 
-def _as_hub(lat: Column | str, lon: Column | str) -> Column:
-    return F.named_struct(F.lit("hub_lat"), lat, F.lit("hub_lon"), lon)
+def _hub(lat: str, lon: str) -> str:
+    return f"struct({lat} AS hub_lat, {lon} AS hub_lon)"

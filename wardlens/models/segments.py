@@ -109,6 +109,8 @@ def _squared_distances(profiles: DataFrame, members: DataFrame, sizes: list[int]
     centres = materialize(profiles.join(members, _ZIP).groupBy(_TYPE).agg(*means).toDF(_TYPE, *names))
     lengths = centres.agg(*[F.sum(F.pow(name, 2)) for name in names]).first()
     share = F.col("share")
-    squared = [F.sum(share * (share - 2 * F.coalesce(name, F.lit(0.0)))) + length for name, length in zip(names, lengths)]
+    squared = [
+        F.sum(share * (share - 2 * F.coalesce(name, F.lit(0.0)))) + length for name, length in zip(names, lengths)
+    ]
     by_area = lookup_join(profiles, centres, [_TYPE], "left").groupBy(_ZIP, "requests")
     return by_area.agg(F.array(*squared).alias("squared"))

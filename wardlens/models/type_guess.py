@@ -55,9 +55,14 @@ def fit(training: DataFrame, is_recent: Column) -> TypeGuesses:
         )
     )
     lead, noise = F.col("best") - F.col("standing"), F.sqrt(F.col("best") + F.col("standing"))
-    overrides = contest.where((lead > 0) & (lead >= _CLEAR_LEAD * noise)).select("key", F.col("challenger").alias("guess"))
+    overrides = contest.where((lead > 0) & (lead >= _CLEAR_LEAD * noise)).select(
+        "key", F.col("challenger").alias("guess")
+    )
     return TypeGuesses(
-        materialize(overrides), by_descriptor, _most_frequent(counts, F.array("agency")), _most_frequent(counts, F.lit("all"))
+        by_descriptor_and_agency=materialize(overrides),
+        by_descriptor=by_descriptor,
+        by_agency=_most_frequent(counts, F.array("agency")),
+        commonest=_most_frequent(counts, F.lit("all")),
     )
 
 

@@ -1,11 +1,14 @@
 """Complaint types that buildings report together."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import sum_if
 from wardlens.functions.text import contains_text
 from wardlens.operators.joins import lookup_join
+from wardlens.operators.ranking import overall
 from wardlens.sources.workspace import materialize
 
 
@@ -28,19 +31,21 @@ def service_bundles(
         .distinct()
     )
     basket, anchor = ["bbl", "year"], F.col("item").isNull()
-    all_baskets, kind_baskets = items.agg(F.count_distinct(*basket), F.count_if(anchor)).first()
-    needed = max(min_baskets, -(-kind_baskets * min_percent // 100))
+    beside_kind = materialize(
+        items.join(items.where(anchor).select(*basket), basket, "left_semi").groupBy("item").count()
+    )
+    kind_baskets = beside_kind.agg(sum_if(anchor, "count")).first()[0]
+    needed = max(min_baskets, math.ceil(kind_baskets * min_percent / 100))
 
-    beside_kind = items.join(items.where(anchor).select(*basket), basket, "left_semi")
-    common = materialize(beside_kind.groupBy("item").count().where(F.col("count") >= needed).select("item"))
+    common = beside_kind.where(F.col("count") >= needed).select("item", F.col("item").alias("common_item"))
     baskets = materialize(
-        lookup_join(items, common, ["item"], "left_semi")
-        .unionByName(items.where(anchor))
+        lookup_join(items, common, ["item"], "left")
         .groupBy(*basket)
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"), F.max(anchor).alias("has_kind"))
+        .agg(F.sort_array(F.collect_list("common_item")).alias("rest"), F.max(anchor).alias("has_kind"))
         .groupBy("rest", "has_kind")
         .count()
     )
+    all_baskets = overall(baskets, F.sum("count"))
 
     growing, bundles = baskets.withColumn("bundle", F.array().cast("array<string>")), None
     for size in range(1, max_size + 1):
@@ -67,5 +72,5 @@ def service_bundles(
         "baskets",
         "with_kind",
         confidence.alias("confidence"),
-        (confidence / F.try_divide("baskets", F.lit(all_baskets))).alias("lift"),
+        (confidence / F.try_divide("baskets", all_baskets)).alias("lift"),
     )

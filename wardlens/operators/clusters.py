@@ -85,7 +85,9 @@ def density_clusters(requests: DataFrame, miles: float = 0.1, min_requests: int
         .agg(F.min("cluster"))
         .toDF(*LOCATION, "cluster")
     )
-    fringe = outliers.join(adopted, LOCATION, "left").withColumn("role", F.nvl2("cluster", F.lit("border"), F.lit("noise")))
+    fringe = outliers.join(adopted, LOCATION, "left").withColumn(
+        "role", F.nvl2("cluster", F.lit("border"), F.lit("noise"))
+    )
     return fringe.unionByName(clustered.withColumn("role", F.lit("core"))).select(
         *LOCATION,
         F.col("requests").alias("complaints"),
@@ -117,7 +119,9 @@ def _linked_cubes(cubes: DataFrame, core: DataFrame, miles: float, side: float)
     small ones are compared point by point, and crowded ones are halved and tried again.
     """
     lowest = cubes.select("summary.lowest.*", "node", "summary")
-    nearby = radius_join(lowest.toDF(*LOCATION, "a", "one"), as_circles(lowest.toDF(*LOCATION, "b", "other"), 3 * miles))
+    nearby = radius_join(
+        lowest.toDF(*LOCATION, "a", "one"), as_circles(lowest.toDF(*LOCATION, "b", "other"), 3 * miles)
+    )
     pairs = nearby.where("a < b").select("a", "b", "one", "other")
     touching = distance_miles(*[f"{box}.lowest.{name}" for box in ("one", "other") for name in LOCATION]) <= miles
     edges = None

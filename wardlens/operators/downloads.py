@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wardlens.functions.columns import quoted
-from wardlens.functions.csv_text import read_value, split_fields, split_records
+from wardlens.functions.csv_text import first_record, read_value, split_fields, split_records
 from wardlens.functions.text import tidy_name, with_free_suffixes
 from wardlens.operators.inference import infer_types
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS, TEXT
@@ -140,7 +140,7 @@ def _files(downloads: DataFrame) -> DataFrame:
     return (
         downloads.where(_succeeded())
         .withColumn("lines", split_records("body"))
-        .withColumn("header", F.coalesce(split_fields(F.get("lines", 0)), F.array()))
+        .withColumn("header", F.coalesce(split_fields(first_record("body")), F.array()))
         .withColumn("names", F.transform("header", tidy_name))
     )
 

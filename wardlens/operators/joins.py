@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wardlens.functions.columns import quoted
 from wardlens.sources.literals import small_table
@@ -19,12 +19,25 @@ ROWS_PER_TASK = 250_000
 # Only this many keys are split. Any other key is joined whole, and holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+_VARYING_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 def row_bytes(df: DataFrame) -> Column:
     """A generous estimate of the memory that a row of ``df`` takes in a hash table."""
-    varying = [field.name for field in df.schema if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)]
-    lengths = [F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0)) * 2 for name in varying]
-    return sum(lengths, F.lit(32 + 16 * len(df.columns)).cast("long"))
+    varying = [quoted(field.name) for field in df.schema if isinstance(field.dataType, _VARYING_SIZE)]
+    terms = [f"{32 + 16 * len(df.columns)}L", *(f"2L * coalesce(octet_length(string({name})), 0)" for name in varying)]
+    return F.expr(" + ".join(terms))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """The sum of ``row_bytes``, found with one job."""
+    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
+
+
+def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that match a row of ``keys``. If the keys are few, the table is only scanned."""
+    keys = keys.distinct()
+    return lookup_join(table, keys, keys.columns, "left_semi")
 
 
 def lookup_join(
@@ -34,9 +47,7 @@ def lookup_join(
 
     The lookup is measured with one job, unless the caller already knows an upper bound in ``lookup_bytes``.
     """
-    if lookup_bytes is None:
-        lookup_bytes = lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0
-    if lookup_bytes < BROADCAST_BYTES:
+    if (measured_bytes(lookup) if lookup_bytes is None else lookup_bytes) < BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
     return skew_join(facts, lookup, on, how)
 

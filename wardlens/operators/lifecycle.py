@@ -66,7 +66,7 @@ def closure_survival(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def daily_backlog(requests: DataFrame) -> DataFrame:
-    """Per borough and day, from the first creation to the last: requests ``opened``, ``closed`` and left in ``backlog``."""
+    """Per borough and day, from the first creation to the last: ``opened``, ``closed`` and ``backlog``."""
     days = F.array(day_of("created_date"), day_of("closed_date"))
     events = _not_closed_early(requests).select("borough", F.posexplode(days).alias("closing", "day"))
     movements = materialize(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.geo import has_point
 from wardlens.functions.numbers import sum_if
 from wardlens.operators.grid import CELL, LOCATION, cell_summaries, count_locations, located
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import having_keys, lookup_join
 from wardlens.operators.proximity import CENTRE, as_circles, nearest_site, radius_join
 from wardlens.sources.literals import small_table
 from wardlens.sources.workspace import materialize
@@ -50,7 +50,7 @@ def cover_sets(locations: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def site_overlap(requests: DataFrame, areas: DataFrame) -> DataFrame:
-    """For each two sites that reach a common request: ``shared_requests``, and their share of all that either reaches."""
+    """For each two sites with requests in common: ``shared_requests``, and their share of all that either reaches."""
     members = cover_sets(count_locations(requests), areas).select("*", F.posexplode("sites").alias("index", "site_a"))
     reach = members.groupBy("site_a").agg(F.sum("requests").alias("reach_a"))
     shared = (
@@ -134,7 +134,7 @@ def site_studies(settings: DataFrame, requests: DataFrame, history: DataFrame, d
         F.lower("borough").alias("area"),
         *LOCATION,
     )
-    points = lookup_join(candidates, asked.select(*question).distinct(), question, "left_semi")
+    points = having_keys(candidates, asked.select(*question))
     site = F.struct("complaints_in_bin", F.col("avg_lat").alias("centre_lat"), F.col("avg_lon").alias("centre_lon"))
     hotspots = (
         cell_summaries(points, question, decimals)

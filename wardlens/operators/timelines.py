@@ -90,18 +90,22 @@ def cross_sell_types(requests: DataFrame, kind: str, within_hours: int = 168) ->
     others = tallies.dropna(subset="complaint_type")
 
     step = F.col("step")
-    reaches = (
-        others.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("slot", F.col("slot") + step)
-        .join(visits.groupBy("bbl", "slot").agg(F.sum("rows").alias("visits")), ["bbl", "slot"])
-        .groupBy("bbl", "slot", "complaint_type", "visits")
+    # The slots with visits are far fewer than the other requests, so it is they that are repeated for their neighbours.
+    surroundings = (
+        visits.groupBy("bbl", F.col("slot").alias("visit_slot"))
+        .agg(F.sum("rows").alias("visits"))
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("slot", F.col("visit_slot") + step)
+    )
+    reaches = materialize(
+        others.join(surroundings, ["bbl", "slot"])
+        .groupBy("bbl", F.col("visit_slot").alias("slot"), "complaint_type", "visits")
         .agg(
             F.max(step == 0).alias("whole_slot"),
-            F.max(F.when(step == 1, F.col("last") + hours(within_hours))).alias("until"),
-            F.min(F.when(step == -1, F.col("first") - hours(within_hours))).alias("since"),
+            F.max(F.when(step == -1, F.col("last") + hours(within_hours))).alias("until"),
+            F.min(F.when(step == 1, F.col("first") - hours(within_hours))).alias("since"),
         )
     )
-    reaches = materialize(reaches)
     in_reach = (F.col("visit_time") <= F.col("until")) | (F.col("visit_time") >= F.col("since"))
     partly = skew_join(visits, reaches.where(~F.col("whole_slot")), ["bbl", "slot"]).where(in_reach)
     met = (

@@ -10,7 +10,7 @@ from wardlens.sources.workspace import materialize
 
 
 def type_growth_by_year(requests: DataFrame) -> DataFrame:
-    """Per type and year, quiet years included: ``requests``, their ``change`` and ``growth``, and the type's ``place``."""
+    """Per type and year, quiet years included: ``requests``, ``change``, ``growth`` and the type's ``place``."""
     counts = materialize(
         requests.where(F.col("created_date").isNotNull())
         .groupBy("complaint_type", F.year("created_date").alias("year"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.times import hours_between, time_slot
 from wardlens.operators.calendar import in_months, months_present
-from wardlens.operators.joins import skew_join
+from wardlens.operators.joins import having_keys, skew_join
 from wardlens.operators.ranking import top_per_group
 
 
@@ -21,15 +21,17 @@ def newest_versions(versions: DataFrame, order: Sequence[str]) -> DataFrame:
     return top_per_group(versions, ["unique_key"], greatest_first, 1).drop("place")
 
 
-def winning_changes(stored: DataFrame, feed: DataFrame, order: Sequence[str]) -> DataFrame:
+def winning_changes(stored: DataFrame | None, feed: DataFrame, order: Sequence[str]) -> DataFrame:
     """The newest feed row of each key, if the key is new or the row beats the stored one by ``order``.
 
-    ``stored`` has one row per key, which comes along in the struct ``previous``: null for a new key.
+    ``stored``, if anything is stored yet, has one row per key. That row comes along in the struct ``previous``, which
+    is null for a new key. Only the stored rows that the feed mentions are shuffled.
     """
-    previous = stored.select("unique_key", F.struct("*").alias("previous"))
-    beats = F.struct(*order) > F.struct(*[F.col("previous")[name].alias(name) for name in order])
+    mentioned = feed.limit(0) if stored is None else having_keys(stored, feed.select("unique_key"))
+    previous = mentioned.select("unique_key", F.struct("*").alias("previous"))
+    beats = F.struct(*order) > F.struct(*[f"previous.{name}" for name in order])
     challengers = newest_versions(feed, order).join(previous, "unique_key", "left")
-    return challengers.where(F.col("previous.unique_key").isNull() | beats)
+    return challengers.where(F.col("previous").isNull() | beats)
 
 
 def status_periods(updates: DataFrame) -> DataFrame:

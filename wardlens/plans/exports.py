@@ -15,7 +15,9 @@ from wardlens.sources.published import publish_csv, publish_parquet
 from wardlens.sources.workspace import output_folder
 
 
-def export_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()) -> DataFrame:
+def export_clean_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """Export the clean rows as the CSV output ``clean_csv``."""
     return publish_csv(clean_rows(spark, data_dir, study), f"{output_folder(spark, out_dir)}/clean_csv")
 
@@ -60,7 +62,11 @@ def archive_history_by_year(
 
 
 def archived_year(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study(), table: str = "request_archive"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = Study(),
+    table: str = "request_archive",
 ) -> DataFrame:
     """Store the archive by year, and read the study's sort year from the named table, touching no other year."""
     return _store_by_year(spark, data_dir, out_dir, table).where(F.col("year") == str(study.sort_year))

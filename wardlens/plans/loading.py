@@ -93,13 +93,19 @@ def load_raw_table(
 
 
 def clean_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study(), table: str = "clean_requests"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = Study(),
+    table: str = "clean_requests",
 ) -> DataFrame:
     """Replace the clean table: the studied year's requests of the studied kind, with their days to close."""
     return replace_table(clean_rows(spark, data_dir, study), table, f"{output_folder(spark, out_dir)}/{table}")
 
 
-def ingest_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()) -> DataFrame:
+def ingest_and_clean(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """The whole load: downloads to the tables ``ingested_raw`` and ``ingested_clean``, and the export ``clean_csv``.
 
     It fails, replacing nothing, if not one record can be loaded.

@@ -33,7 +33,9 @@ def upsert_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     winners = versions.winning_changes(stored, inputs.updates(spark, data_dir).drop("received_at"), UPSERT_ORDER)
     action = F.when(F.col("previous.action") != "inserted", "updated").otherwise("inserted")
     table.merge(winners.withColumn("action", action).drop("previous"))
-    return table.read().select("unique_key", "updated_at", "closed_date", "status", "complaint_type", "borough", "action")
+    return table.read().select(
+        "unique_key", "updated_at", "closed_date", "status", "complaint_type", "borough", "action"
+    )
 
 
 def incremental_clean_refresh(
@@ -55,7 +57,9 @@ def incremental_clean_refresh(
             stored = table.read(with_removed=True).select("unique_key", "version.*")
             winners = versions.winning_changes(stored, batch, REFRESH_ORDER).drop("previous")
             table.merge(_as_clean_change(winners, study), label)
-    return table.read().select("unique_key", "created_date", "closed_date", "updated_at", "complaint_type", "closed_in_days")
+    return table.read().select(
+        "unique_key", "created_date", "closed_date", "updated_at", "complaint_type", "closed_in_days"
+    )
 
 
 def backfill_history(
@@ -118,7 +122,9 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _first_versions(spark: SparkSession, data_dir: str, order: list[str]) -> DataFrame:
     """The raw table with one row per key. Having come by no delivery, its rows lose every tie with the feed."""
-    return versions.newest_versions(inputs.requests(spark, data_dir).withColumn("update_id", F.lit(None).cast("long")), order)
+    return versions.newest_versions(
+        inputs.requests(spark, data_dir).withColumn("update_id", F.lit(None).cast("long")), order
+    )
 
 
 def _as_clean_change(current: DataFrame, study: Study) -> DataFrame:
@@ -130,4 +136,6 @@ def _as_clean_change(current: DataFrame, study: Study) -> DataFrame:
     marked = current.withColumns({"version": F.struct(*REFRESH_ORDER), REMOVED: ~belongs.eqNullSafe(True)})
     cleaned = cleaning.add_closed_in_days(cleaning.lowercase_values(marked.drop("update_id"), "complaint_type"))
     content = [quoted(name) for name in cleaned.columns if name not in ("unique_key", "version", REMOVED)]
-    return cleaned.selectExpr("unique_key", *[f"IF({REMOVED}, NULL, {name}) AS {name}" for name in content], "version", REMOVED)
+    return cleaned.selectExpr(
+        "unique_key", *[f"IF({REMOVED}, NULL, {name}) AS {name}" for name in content], "version", REMOVED
+    )

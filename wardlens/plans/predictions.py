@@ -33,7 +33,9 @@ def forecast_monthly_demand(spark: SparkSession, data_dir: str, held_out_year: i
     return forecast.forecast_year(fold_case(inputs.history(spark, data_dir)), held_out_year)
 
 
-def infer_complaint_type(spark: SparkSession, data_dir: str, held_out_year: int = HELD_OUT_YEAR, recent_years: int = 4) -> DataFrame:
+def infer_complaint_type(
+    spark: SparkSession, data_dir: str, held_out_year: int = HELD_OUT_YEAR, recent_years: int = 4
+) -> DataFrame:
     """A suggested type for every request that lacks one and, as a test, for every request not learned from."""
     requests = type_guess.with_known_type(inputs.history(spark, data_dir))
     created = F.col("created_date")

@@ -38,6 +38,8 @@ def overdue_by_agency(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
     return lifecycle.deadline_outcomes(fold_case(inputs.requests(spark, data_dir)), ["agency", "complaint_type"], as_of)
 
 
-def repeat_after_closure(spark: SparkSession, data_dir: str, study: Study = Study(), within_hours: int = 720) -> DataFrame:
+def repeat_after_closure(
+    spark: SparkSession, data_dir: str, study: Study = Study(), within_hours: int = 720
+) -> DataFrame:
     """Per building, how often a complaint came back soon after a closure: a sign of repairs that do not last."""
     return timelines.repeat_after_closure(of_kind(inputs.history(spark, data_dir), study.kind), within_hours)

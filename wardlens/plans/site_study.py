@@ -35,7 +35,9 @@ def density_grid(spark: SparkSession, data_dir: str, study: Study = Study()) ->
     return grid.density_grid(materialize(grid.grid_counts(geo_points(spark, data_dir, study), study.cell_decimals)))
 
 
-def hotspot_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()) -> DataFrame:
+def hotspot_heatmap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """Publish the layers of the heat map: ``heatmap``, ``heatmap_matrix``, ``hotspot`` and ``ring``.
 
     The result is the stored grid, with the site on every row.
@@ -45,7 +47,9 @@ def hotspot_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = No
     cell = _fullest_cell(points, study)
     site = small_table(spark, [cell], _HOTSPOT)
     cells = materialize(grid.grid_counts(points, study.cell_decimals))
-    heatmap = publish_parquet(grid.density_grid(cells).withColumnRenamed("requests", "complaints"), f"{out_dir}/heatmap")
+    heatmap = publish_parquet(
+        grid.density_grid(cells).withColumnRenamed("requests", "complaints"), f"{out_dir}/heatmap"
+    )
     publish_csv(grid.density_matrix(cells), f"{out_dir}/heatmap_matrix")
     publish_parquet(site, f"{out_dir}/hotspot")
     publish_parquet(nearby.hotspot_ring(site, study.radius_miles), f"{out_dir}/ring")
@@ -119,7 +123,9 @@ def nearby_demand_trends(
 def _fullest_cell(points: DataFrame, study: Study) -> Row:
     cell = grid.hotspot(points, study.cell_decimals).first()
     if cell is None:
-        raise NotEnoughDataError(f"no site: there are no located '{study.kind}' requests in {study.area} in {study.year}")
+        raise NotEnoughDataError(
+            f"no site: there are no located '{study.kind}' requests in {study.area} in {study.year}"
+        )
     return cell
 
 

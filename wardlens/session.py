@@ -20,4 +20,5 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName("wardlens").config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("wardlens").config(map=chosen).getOrCreate()

@@ -29,12 +29,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet folder, with one subfolder per value of ``partition_by``.
-
-    Rebalancing gives each value few files instead of one per input task, and still splits a dominant value.
-    """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
+    """Write a new Parquet folder, with one subfolder per value of ``partition_by``."""
     df.write.partitionBy(*partition_by).parquet(path)
 
 

@@ -46,7 +46,9 @@ class KeyedTable(Output):
         if later:
             reader = self.spark.read.schema(rows.schema)
             changes = reduce(
-                DataFrame.union, [reader.parquet(folder).withColumn("_turn", F.lit(n)) for n, folder in enumerate(later)]
+                DataFrame.union, [
+                    reader.parquet(folder).withColumn("_turn", F.lit(n)) for n, folder in enumerate(later)
+                ]
             )
             recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_turn")))
             newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_turn", "_recency")
@@ -66,8 +68,12 @@ class PartitionedTable(Output):
         self.column = column
 
     def replace_partitions(self, df: DataFrame, label: str) -> None:
-        """Replace, all at once, the partitions for which ``df`` has rows."""
-        self.publish(lambda folder: write_parquet(df, folder, [self.column]), label, complete=False)
+        """Replace, all at once, the partitions for which ``df`` has rows.
+
+        Rebalancing gives each partition few files instead of one per input task, and still splits a dominant one.
+        """
+        rows = df.hint("rebalance", self.column)
+        self.publish(lambda folder: write_parquet(rows, folder, [self.column]), label, complete=False)
 
     def partitions_written(self, label: str) -> set[str]:
         """The partition values that have been published under this label."""

@@ -38,7 +38,7 @@ def stream_borough_shares(
     stream = _feed(spark, data_dir, pace).select("unique_key", *order, counted)
 
     def store(batch: DataFrame, label: str) -> None:
-        winners = materialize(versions.winning_changes(current.read() if current.exists() else batch.limit(0), batch, order))
+        winners = materialize(versions.winning_changes(current.read() if current.exists() else None, batch, order))
         # The report goes first: it is worked out from the versions as they stood before this batch.
         if not report.has(label):
             tallies = _tally(winners, "standing", 1).union(_tally(winners, "previous.standing", -1))
@@ -62,18 +62,31 @@ def stream_daily_volume(
     folder = f"{output_folder(spark, out_dir)}/daily_volume"
     keys = ["day", "borough"]
     counts, late_deliveries = KeyedTable(spark, f"{folder}/counts", keys), Output(spark, f"{folder}/late")
-    late = F.col("received_at") > F.col("updated_at") + hours(late_after_hours)
+    is_late = F.col("received_at") > F.col("updated_at") + hours(late_after_hours)
+    # Only the few late deliveries are needed whole, so only they carry all their columns through the shuffle.
+    deliveries = (
+        _feed(spark, data_dir, pace)
+        .dropna(subset="updated_at")
+        .select(
+            "update_id",
+            day_of("updated_at").alias("day"),
+            F.upper("borough").alias("borough"),
+            equals_any("status", ["closed"]).alias("closes"),
+            F.when(is_late, F.struct("*")).alias("late"),
+        )
+        .dropDuplicates(["update_id"])
+    )
+    punctual = F.col("late").isNull()
 
     def store(batch: DataFrame, label: str) -> None:
-        late_deliveries.append(batch.where(late), label)
-        added = batch.groupBy(day_of("updated_at").alias("day"), F.upper("borough").alias("borough")).agg(
-            F.count_if(~late).alias("updates"),
-            F.count_if(~late & equals_any("status", ["closed"])).alias("closures"),
-            F.count_if(late).alias("late_updates"),
+        late_deliveries.append(batch.where(~punctual).select("late.*"), label)
+        added = batch.groupBy(*keys).agg(
+            F.count_if(punctual).alias("updates"),
+            F.count_if(punctual & F.col("closes")).alias("closures"),
+            F.count_if(~punctual).alias("late_updates"),
         )
         counts.merge(_sum_by(counts.with_stored(added, "day"), keys), label)
 
-    deliveries = _feed(spark, data_dir, pace).dropna(subset="updated_at").dropDuplicates(["update_id"])
     run_stream(deliveries, store, folder, pace)
     return counts.read()
 
@@ -112,8 +125,10 @@ def stream_hotspots(
     return leaders.read()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep ``quality/report`` current: deliveries, redeliveries and breaches of each lifecycle rule per day of arrival."""
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep ``quality/report`` current: deliveries, redeliveries and lifecycle breaches per day of arrival."""
     folder = f"{output_folder(spark, out_dir)}/quality"
     report = KeyedTable(spark, f"{folder}/report", ["day"])
     rules = quality.lifecycle_rules()

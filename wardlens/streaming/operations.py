@@ -8,7 +8,7 @@ from wardlens.functions.text import equals_any
 from wardlens.functions.times import hours
 from wardlens.operators import cleaning, sites, timelines, versions
 from wardlens.operators.grid import LOCATION
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import having_keys, lookup_join
 from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.incremental import REMOVED, KeyedTable
@@ -48,7 +48,9 @@ def stream_outage_episodes(
     table, where a busy estate's can be spread over many tasks, and not in per-building state.
     """
     folder = f"{output_folder(spark, out_dir)}/outages"
-    calls, episodes = Output(spark, f"{folder}/calls"), KeyedTable(spark, f"{folder}/episodes", ["bbl", "first_created"])
+    calls, episodes = Output(spark, f"{folder}/calls"), KeyedTable(
+        spark, f"{folder}/episodes", ["bbl", "first_created"]
+    )
     stream = (
         cleaning.of_kind(table_stream(spark, data_dir, inputs.REQUESTS, schema.REQUESTS, pace), study.kind)
         .dropna(subset=["bbl", "created_date"])
@@ -67,7 +69,9 @@ def stream_outage_episodes(
     return episodes.read()
 
 
-def stream_open_to_close(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_open_to_close(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``response_times/timings`` current: the hours from each opening to the first response and first closure.
 
     A closure may arrive before its opening, so status changes are kept in a table, and each batch times again the
@@ -78,7 +82,7 @@ def stream_open_to_close(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def store(batch: DataFrame, label: str) -> None:
         events.append(batch.distinct(), label)
-        touched = lookup_join(events.read(), batch.select("unique_key").distinct(), ["unique_key"], "left_semi")
+        touched = having_keys(events.read(), batch.select("unique_key"))
         timings.merge(versions.response_times(materialize(touched)), label)
 
     feed = table_stream(spark, data_dir, inputs.UPDATES, schema.UPDATES, pace)
@@ -87,7 +91,7 @@ def stream_open_to_close(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _revise_episodes(stored: DataFrame, calls: DataFrame, new_calls: DataFrame, gap_hours: int) -> DataFrame:
-    """Rebuild each touched building's episodes from the first that a new call can reach, and remove those merged away."""
+    """Rebuild each touched building's episodes from the first that a new call reaches; remove those merged away."""
     earliest = new_calls.groupBy("bbl").agg(F.min("created_date").alias("since"))
     reachable = F.col("last_created") + hours(gap_hours) >= F.col("since")
     affected = materialize(lookup_join(stored, earliest, ["bbl"]).where(reachable).drop("since"))

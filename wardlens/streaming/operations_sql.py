@@ -11,7 +11,8 @@ WITH openings AS (
     WHERE distance_miles <= radius ORDER BY distance_miles, site_id
 )
 SELECT update_id, unique_key,
-    CASE WHEN site_id IS NOT NULL THEN 'dispatched' WHEN {HAS_POINT} THEN 'out_of_reach' ELSE 'unlocated' END AS outcome,
+    CASE WHEN site_id IS NOT NULL THEN 'dispatched'
+         WHEN {HAS_POINT} THEN 'out_of_reach' ELSE 'unlocated' END AS outcome,
     site_id, distance_miles
 FROM openings LEFT JOIN routes USING (update_id)
 """
