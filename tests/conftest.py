@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone changes its clocks, so that any dependence on the zone shows."""
+    """A session whose zone changes its clocks, so that any dependence on it shows, and which refuses cross joins."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

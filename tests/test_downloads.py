@@ -16,7 +16,7 @@ from wardlens.functions.text import tidy_names
 from wardlens.operators import downloads
 from wardlens.plans import checks, loading
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS
-from wardlens.sources import inputs
+from wardlens.sources import inputs, landing
 from wardlens.sources.files import read_csv
 from wardlens.sources.published import Output
 from wardlens.streaming import ingest
@@ -29,12 +29,13 @@ READERS = {
     "timestamp_ntz": lambda text: datetime.fromisoformat(text.removesuffix("Z")),
 }
 
+LONG_NOTE = "long, " * 20_000
+
 # Made up for the test, with deliberately corrupted records.
 BODIES = [
     'unique_key,complaint_type,created_date,incident_zip\n1,Elevator,2024-03-10T02:30:00.000,00501\n\n2,"",,\n',
     ':Created_At,"#UNIQUE__KEY",unique_key,"Ward, ""Old""",77,%\r\n2024-05-06T07:08:09.123456Z,3,x,a,b,\r\n\r\n,4,y,,,',
-    'resolution_description,unique_key\n"two\nlines, ""quoted""\r\n\\",5\n  padded\\ ,6\n',
-    'resolution_description,unique_key\n"' + "long, " * 20_000 + '",7\n',
+    'resolution_description,unique_key\n"two\nlines, ""quoted""\r\n\\",5\n  padded\\ ,6\n"' + LONG_NOTE + '",7\n',
     "unique_key,latitude,closed_date\n8,1d,\n9,,2024\n10,,2024-02-30T00:00:00\n1.5,,\n11,NaN,2024-02-29\n12\n13,,,\n",
     "cross_street,cross_street,cross_street_2,only_here\na,b,c,\n",
     "header,only",
@@ -138,14 +139,14 @@ def test_a_reload_adds_no_rows_and_keeps_unknown_columns_and_reasons(spark, awkw
 
 
 def test_ingest_cleans_and_exports_every_column(spark, data_dir, tmp_path):
-    expected = list(cleaned(data_dir, loading.REVIEW_COLUMNS))
+    expected = list(cleaned(data_dir, loading.SUMMARY_COLUMNS))
     assert_same_rows(loading.ingest_and_clean(spark, data_dir, str(tmp_path)), expected)
     export = read_csv(
         spark, *Output(spark, f"{tmp_path}/clean_csv").folders(), REQUEST_FIELDS | {"closed_in_days": "int"}
     )
     assert export.columns == spark.table("ingested_clean").columns
     assert "col" in export.columns
-    assert_same_rows(export.select(*loading.REVIEW_COLUMNS), expected)
+    assert_same_rows(export.select(*loading.SUMMARY_COLUMNS), expected)
 
 
 def test_ingest_without_a_sound_record_fails_and_keeps_the_earlier_tables(spark, awkward_dir, tmp_path):
@@ -207,6 +208,32 @@ def test_type_inference(spark, data_dir):
     assert_same_rows(checks.infer_extract_types(spark, data_dir), expected)
 
 
+def test_cutting_large_bodies_into_pieces_changes_nothing(spark, awkward_dir, monkeypatch):
+    steps = (downloads.parse_records, downloads.audit, downloads.infer_field_types)
+    landed = inputs.downloads(spark, awkward_dir)
+    uncut = [step(landed).collect() for step in steps]
+    monkeypatch.setattr(downloads, "LARGE_BODY_BYTES", 1)
+    monkeypatch.setattr(downloads, "RECORDS_PER_PIECE", 2)
+    for step, expected in zip(steps, uncut):
+        assert_same_rows(step(landed), expected)
+
+
+def test_large_loose_files_are_read_in_blocks_with_the_same_result(spark, tmp_path, monkeypatch):
+    chance = random.Random(5)
+    spans_blocks = '\n\r\n"unique\nkey",descriptor\r\n1,"' + 'a ""line""\r\n\r\n' * 200 + '"\r\n2,b'
+    for number, body in enumerate([*BODIES[:3], spans_blocks, "header,only", random_body(chance), random_body(chance)]):
+        (tmp_path / f"{number}.csv").write_text(body, encoding="utf-8", newline="")
+    whole = downloads.parse_records(landing.read_landed_csv(spark, str(tmp_path))).collect()
+
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(landing, "RECORDS_PER_PIECE", 3)
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    assert_same_rows(downloads.parse_records(landing.read_landed_csv(small_blocks, str(tmp_path))), whole)
+    raw = loading.load_raw_table(spark, "unused", f"{tmp_path}/_out", landing_dir=str(tmp_path))
+    assert raw.count() == sum(row.reason is None for row in whole) > 0
+
+
 def test_streamed_downloads_add_each_clean_record_once(spark, data_dir, tmp_path):
     result = ingest.stream_ingest_extracts(spark, data_dir, str(tmp_path), pace=Pace(files_per_batch=1))
     assert_same_rows(result, set(cleaned(data_dir, ingest.CLEAN_COLUMNS)))
@@ -214,14 +241,14 @@ def test_streamed_downloads_add_each_clean_record_once(spark, data_dir, tmp_path
 
 
 def test_loose_csv_files_are_picked_up_once_across_restarts(spark, awkward_dir, tmp_path):
-    landing = tmp_path / "landing"
-    landing.mkdir()
+    folder = tmp_path / "landing"
+    folder.mkdir()
     landed = [row for row, *_ in files(awkward_dir)]
     for wave in (landed[::2], landed[1::2]):
         for row in wave:
-            (landing / row["file_name"]).write_text(
+            (folder / row["file_name"]).write_text(
                 "\N{BYTE ORDER MARK}" + (row["body"] or ""), encoding="utf-8", newline=""
             )
-        result = ingest.stream_ingest_extracts(spark, awkward_dir, f"{tmp_path}/out", landing_dir=str(landing))
+        result = ingest.stream_ingest_extracts(spark, awkward_dir, f"{tmp_path}/out", landing_dir=str(folder))
     assert_same_rows(result, set(cleaned(awkward_dir, ingest.CLEAN_COLUMNS)))
     assert Output(spark, f"{tmp_path}/out/ingest/quarantine").read().count() == len(loaded(awkward_dir)[1])

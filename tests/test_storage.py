@@ -2,6 +2,7 @@
 
 import csv
 import math
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -119,6 +120,11 @@ def test_a_named_table_is_replaced_only_by_a_finished_write(spark, tmp_path):
     assert catalog.read_table(spark, "spark_catalog.default.replaced").count() == 4
 
 
+def test_a_relative_path_and_a_temporary_view_do_not_mislead(spark, tmp_path):
+    spark.range(9).createOrReplaceTempView("shadowed")
+    assert catalog.replace_table(spark.range(2), "shadowed", os.path.relpath(tmp_path)).count() == 2
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     spark.range(3).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="managed"):

@@ -1,6 +1,7 @@
 """Reading downloads: rows that hold a whole CSV file in ``body``, each with a header of its own.
 
-Files are parsed where they are scanned, by built-in expressions, so the same code serves batches and streams.
+Files are parsed by built-in expressions, so the same code serves batches and streams. An ordinary file is parsed
+where it is scanned; a large one is first cut into pieces that are spread over the cluster.
 """
 
 from collections.abc import Mapping
@@ -18,6 +19,10 @@ from wardlens.sources.workspace import materialize
 
 HTTP_OK = 200
 
+# A body larger than this is cut into pieces of so many records.
+LARGE_BODY_BYTES = 2 * 1024 * 1024
+RECORDS_PER_PIECE = 1000
+
 # What is kept of a record that cannot be loaded.
 REJECTION_COLUMNS = ["extract_id", "record_number", "reason", "record"]
 
@@ -50,7 +55,7 @@ def parse_records(downloads: DataFrame, fields: Mapping[str, DataType] = REQUEST
     extra_stems = F.transform("extra_positions", lambda position: F.get("names", position))
     extra_names = F.slice(with_free_suffixes(F.concat(declared, extra_stems)), len(fields) + 1, F.size("names"))
     files = (
-        _files(downloads)
+        _files(_in_pieces(downloads))
         .withColumn("positions", positions)
         .withColumn("extra_positions", extra_positions)
         .withColumn("extra_names", extra_names)
@@ -95,14 +100,14 @@ def audit(downloads: DataFrame) -> DataFrame:
 
     Copies are recognised by their SHA-256 digest, so no body is shuffled.
     """
-    ragged = F.filter(_data_records(), lambda record: F.size(split_fields(record)) != F.size("names"))
+    ragged = F.filter("records", lambda record: F.size(split_fields(record)) != F.size("names"))
     measured = materialize(
-        _files(downloads).select(
-            "extract_id",
-            F.sha2("body", 256).alias("digest"),
-            F.size(_data_records()).cast("long").alias("records"),
-            F.size(ragged).cast("long").alias("ragged_records"),
-            F.size(F.array_except(_names(PORTAL_FIELDS), "names")).alias("missing_fields"),
+        _files(_in_pieces(downloads.withColumn("digest", F.sha2("body", 256))))
+        .groupBy("extract_id", "digest")
+        .agg(
+            F.sum(F.size("records")).alias("records"),
+            F.sum(F.size(ragged)).alias("ragged_records"),
+            F.max(F.size(F.array_except(_names(PORTAL_FIELDS), "names"))).alias("missing_fields"),
         )
     )
     originals = measured.groupBy("digest").agg(F.min("extract_id").alias("extract_id"), F.lit(True).alias("original"))
@@ -121,7 +126,7 @@ def audit(downloads: DataFrame) -> DataFrame:
 
 def infer_field_types(downloads: DataFrame) -> DataFrame:
     """The narrowest type of each tidied header name, pooled over every well-formed record of every file."""
-    records = _records(_files(downloads), keep_empty_files=True)
+    records = _records(_files(_in_pieces(downloads)), keep_empty_files=True)
     value = F.when(F.size("fields") == F.size("names"), F.get("fields", F.col("index")))
     cells = records.select("names", "fields", F.posexplode("names").alias("index", "name"))
     return infer_types(cells.select("name", value.alias("value")))
@@ -135,24 +140,41 @@ def _names(fields: Mapping[str, DataType]) -> Column:
     return F.lit(list(fields))
 
 
-def _files(downloads: DataFrame) -> DataFrame:
-    """Each successful download with its ``lines`` (whole records), its ``header`` and the header's tidy ``names``."""
-    return (
-        downloads.where(_succeeded())
+def _in_pieces(downloads: DataFrame) -> DataFrame:
+    """Replace each large body by several: its header, and a run of its records starting at ``records_before``."""
+    if "records_before" not in downloads.columns:
+        downloads = downloads.withColumn("records_before", F.lit(0).cast("long"))
+    is_large = F.coalesce(F.octet_length("body"), F.lit(0)) > LARGE_BODY_BYTES
+
+    def piece(start: Column) -> Column:
+        body = F.concat_ws("\r\n", F.get("lines", 0), F.slice("lines", start + 2, RECORDS_PER_PIECE))
+        return F.struct(body.alias("body"), (F.col("records_before") + start).alias("records_before"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(RECORDS_PER_PIECE))
+    pieces = (
+        downloads.where(_succeeded() & is_large)
         .withColumn("lines", split_records("body"))
-        .withColumn("header", F.coalesce(split_fields(first_record("body")), F.array()))
-        .withColumn("names", F.transform("header", tidy_name))
+        .select(*downloads.drop("body", "records_before").columns, F.inline(F.transform(starts, piece)))
+        .repartition("extract_id", "records_before")
     )
+    return downloads.where(~is_large).unionByName(pieces)
 
 
-def _data_records() -> Column:
-    return F.slice("lines", 2, F.size("lines"))
+def _files(downloads: DataFrame) -> DataFrame:
+    """Each successful download with its ``header``, the header's tidy ``names``, and the ``records`` after it."""
+    return (
+        downloads.where(_succeeded())
+        .withColumns({"lines": split_records("body"), "header": split_fields(first_record("body"))})
+        .withColumn("names", F.coalesce(F.transform("header", tidy_name), F.array()))
+        .withColumn("records", F.slice("lines", 2, F.size("lines")))
+        .drop("body", "lines")
+    )
 
 
 def _records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record after the header, with its ``record_number`` and ``fields``."""
+    """One row per record, with its ``record_number`` in the file and its ``fields``."""
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    records = files.select("*", explode(_data_records()).alias("record_number", "record")).drop("body", "lines")
+    records = files.select("*", explode("records").alias("record_number", "record")).drop("records")
     # Coming out of a generator, the fields are split once; as a plain column, each filter on them would split again.
-    fields = F.explode(F.array(split_fields("record")))
-    return records.withColumn("fields", fields).withColumn("record_number", F.col("record_number") + 1)
+    split = records.withColumn("fields", F.explode(F.array(split_fields("record"))))
+    return split.withColumn("record_number", F.col("records_before") + F.col("record_number") + 1)

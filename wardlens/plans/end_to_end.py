@@ -11,6 +11,7 @@ from wardlens.errors import StageError
 from wardlens.functions.geo import Point
 from wardlens.operators import cleaning, grid, nearby, quality, reports
 from wardlens.schema import REQUESTS
+from wardlens.session import side_by_side
 from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.files import read_csv, read_csv_export, read_parquet
@@ -60,8 +61,9 @@ class _Run:
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()) -> DataFrame:
     """Run every stage in order, each reading what earlier ones stored, and give each output's ``row_count``.
 
-    The first failure stops the run with a ``StageError``. Calling again with the same arguments resumes at that stage;
-    after a run has finished, calling again replaces every output.
+    Outputs that need the same input, such as the reports, are made side by side. The first failure stops the run with
+    a ``StageError``. Calling again with the same arguments resumes with the unfinished outputs; after a run has
+    finished, calling again replaces them all.
     """
     out_dir = output_folder(spark, out_dir)
     with resumable_run(spark, out_dir, (str(data_dir), study)) as label:
@@ -88,26 +90,34 @@ def _load(run: _Run, data_dir: str, study: Study) -> DataFrame:
 
 
 def _export_and_report(run: _Run, clean: DataFrame) -> None:
-    run.stage("csv_export", lambda: clean, partial(read_csv_export, schema=clean.schema))
-    exported = run.stage("parquet_export", lambda: clean)
-    run.stage("top_types", lambda: reports.top_types(exported))
-    for name, report in REPORTS.items():
-        run.stage(name, partial(report, clean))
+    _, exported = side_by_side(
+        run.spark,
+        partial(run.stage, "csv_export", lambda: clean, partial(read_csv_export, schema=clean.schema)),
+        partial(run.stage, "parquet_export", lambda: clean),
+    )
+    side_by_side(
+        run.spark,
+        partial(run.stage, "top_types", partial(reports.top_types, exported)),
+        *[partial(run.stage, name, partial(report, clean)) for name, report in REPORTS.items()],
+    )
 
 
 def _study_site(run: _Run, clean: DataFrame, data_dir: str, study: Study) -> None:
     points = grid.geo_points(clean, study.kind, study.area)
     decimals = study.cell_decimals
     hotspot = run.stage("hotspot", lambda: grid.hotspot(quality.require_rows(points, what="map points"), decimals))
-    run.stage("heatmap", lambda: grid.density_grid(materialize(grid.grid_counts(points, decimals))))
-    run.stage("ring", lambda: nearby.hotspot_ring(hotspot, study.radius_miles))
 
     def demand_matrix() -> DataFrame:
         site = Point(*hotspot.select("avg_lat", "avg_lon").first())
         counts = nearby.radius_counts_by_year(inputs.history(run.spark, data_dir), site, study.radius_miles)
         return nearby.rank_by_year(nearby.pivot_by_year(materialize(counts)), study.sort_year)
 
-    matrix = run.stage("matrix", demand_matrix, _read_matrix)
+    *_, matrix = side_by_side(
+        run.spark,
+        partial(run.stage, "heatmap", lambda: grid.density_grid(materialize(grid.grid_counts(points, decimals)))),
+        partial(run.stage, "ring", lambda: nearby.hotspot_ring(hotspot, study.radius_miles)),
+        partial(run.stage, "matrix", demand_matrix, _read_matrix),
+    )
     run.stage("trends", lambda: nearby.top_trends(matrix, study.sort_year))
 
 

@@ -16,13 +16,14 @@ from wardlens.sources import inputs
 from wardlens.sources.catalog import name_folder, replace_table
 from wardlens.sources.files import read_csv
 from wardlens.sources.filesystem import list_names
+from wardlens.sources.landing import read_landed_csv
 from wardlens.sources.published import Output, publish_csv, publish_parquet
 from wardlens.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-# The columns by which a load is reviewed; the stored tables hold all of them.
-REVIEW_COLUMNS = [
+# The columns that the whole load shows; the stored tables hold all the others too.
+SUMMARY_COLUMNS = [
     "unique_key",
     "created_date",
     "closed_date",
@@ -81,14 +82,20 @@ def store_raw_table(
 
 
 def load_raw_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "raw_requests"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "raw_requests",
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Replace the raw table with every sound record of the downloads, whatever their headers look like.
 
-    Unknown columns stay in the table's map ``extra_fields``. Unsound records go to the table ``<table>_rejected``, and
-    refused downloads to the output ``failed_downloads``.
+    Downloads come from the table of downloads or, given ``landing_dir``, as loose CSV files in that folder. Unknown
+    columns stay in the table's map ``extra_fields``. Unsound records go to the table ``<table>_rejected``, and refused
+    downloads to the output ``failed_downloads``.
     """
-    raw = _load_downloads(inputs.downloads(spark, data_dir), output_folder(spark, out_dir), table, allow_empty=True)
+    landed = _landed(spark, data_dir, landing_dir)
+    raw = _load_downloads(landed, output_folder(spark, out_dir), table, allow_empty=True)
     return raw.drop("extra_fields")
 
 
@@ -104,19 +111,23 @@ def clean_requests(
 
 
 def ingest_and_clean(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    study: Study = Study(),
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """The whole load: downloads to the tables ``ingested_raw`` and ``ingested_clean``, and the export ``clean_csv``.
 
     It fails, replacing nothing, if not one record can be loaded.
     """
     out_dir = output_folder(spark, out_dir)
-    raw = _load_downloads(inputs.downloads(spark, data_dir), out_dir, "ingested_raw", allow_empty=False)
+    raw = _load_downloads(_landed(spark, data_dir, landing_dir), out_dir, "ingested_raw", allow_empty=False)
     cleaned = cleaning.clean_requests(downloads.spread_extra_fields(raw), study.kind, study.year)
     clean = replace_table(cleaned, "ingested_clean", f"{out_dir}/ingested_clean")
     publish_csv(clean, f"{out_dir}/clean_csv")
     log.info("ingested_clean has %d rows and the schema %s", clean.count(), clean.schema.simpleString())
-    return clean.select(*REVIEW_COLUMNS)
+    return clean.select(*SUMMARY_COLUMNS)
 
 
 def validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, minimum_rows: int = 1) -> DataFrame:
@@ -135,6 +146,10 @@ def validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return stored.select("unique_key", "created_date", "closed_date", "closed_in_days", "verdict")
 
 
+def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    return read_landed_csv(spark, landing_dir) if landing_dir else inputs.downloads(spark, data_dir)
+
+
 def _load_downloads(landed: DataFrame, out_dir: str, table: str, allow_empty: bool) -> DataFrame:
     """Parse every file once: a single write sorts the records into two folders, and each folder gets a table name."""
     spark = landed.sparkSession

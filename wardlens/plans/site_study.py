@@ -14,6 +14,7 @@ from wardlens.functions.geo import Point
 from wardlens.operators import cleaning, grid, nearby
 from wardlens.operators.ranking import with_place
 from wardlens.plans.selections import geo_points
+from wardlens.session import side_by_side
 from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.literals import small_table
@@ -47,12 +48,14 @@ def hotspot_heatmap(
     cell = _fullest_cell(points, study)
     site = small_table(spark, [cell], _HOTSPOT)
     cells = materialize(grid.grid_counts(points, study.cell_decimals))
-    heatmap = publish_parquet(
-        grid.density_grid(cells).withColumnRenamed("requests", "complaints"), f"{out_dir}/heatmap"
+    filled = grid.density_grid(cells).withColumnRenamed("requests", "complaints")
+    heatmap, *_ = side_by_side(
+        spark,
+        lambda: publish_parquet(filled, f"{out_dir}/heatmap"),
+        lambda: publish_csv(grid.density_matrix(cells), f"{out_dir}/heatmap_matrix"),
+        lambda: publish_parquet(site, f"{out_dir}/hotspot"),
+        lambda: publish_parquet(nearby.hotspot_ring(site, study.radius_miles), f"{out_dir}/ring"),
     )
-    publish_csv(grid.density_matrix(cells), f"{out_dir}/heatmap_matrix")
-    publish_parquet(site, f"{out_dir}/hotspot")
-    publish_parquet(nearby.hotspot_ring(site, study.radius_miles), f"{out_dir}/ring")
     return heatmap.withColumns({"site_lat": F.lit(cell.avg_lat), "site_lon": F.lit(cell.avg_lon)})
 
 

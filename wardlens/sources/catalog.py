@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import quoted
 from wardlens.sources.files import write_parquet
+from wardlens.sources.filesystem import absolute
 from wardlens.sources.published import Output
 
 
@@ -16,9 +17,10 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def qualified_name(spark: SparkSession, name: str) -> str:
-    """The ``catalog.database.table`` form of an existing table's name."""
-    table = spark.catalog.getTable(name)
-    return ".".join(quoted(part) for part in (table.catalog, *table.namespace, table.name))
+    """A plain name placed in the current catalog and database, where no temporary view can hide it."""
+    if "." in name:
+        return name
+    return f"{quoted(spark.catalog.currentCatalog())}.{quoted(spark.catalog.currentDatabase())}.{quoted(name)}"
 
 
 def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +34,7 @@ def name_folder(
     spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Point the table ``name`` at a Parquet folder and read it by its qualified name."""
+    name = qualified_name(spark, name)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a view or a managed table, and dropping it could destroy data")
@@ -40,8 +43,8 @@ def name_folder(
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :folder",
-        {"name": name, "folder": folder},
+        {"name": name, "folder": absolute(spark, folder)},
     )
     if partition_by:
         spark.catalog.recoverPartitions(name)
-    return read_table(spark, qualified_name(spark, name))
+    return read_table(spark, name)

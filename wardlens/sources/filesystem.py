@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return fs.isFile(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path spelled out."""
+    fs, path = _resolve(spark, location)
+    return fs.makeQualified(path).toString()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Having no content, it is either there or not, even on an object store."""
     fs, path = _resolve(spark, location)

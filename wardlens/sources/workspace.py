@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """``out_dir``, or else a new folder inside the shared one."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/wardlens-{uuid.uuid4().hex}"
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/wardlens-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

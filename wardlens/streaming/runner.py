@@ -4,13 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wardlens.operators.downloads import HTTP_OK
 from wardlens.sources.filesystem import is_file
 from wardlens.sources.inputs import table_path
+from wardlens.sources.landing import CSV_FILES, as_downloads
 
 
 @dataclass(frozen=True)
@@ -37,17 +36,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructTy
 
 
 def landed_csv_stream(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
-    """The CSV files that land in a folder, each as one successful download whose id is a hash of its path."""
-    return (
-        _reader(spark, pace)
-        .text(folder, wholetext=True, pathGlobFilter="*.csv")
-        .select(
-            F.xxhash64("_metadata.file_path").alias("extract_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(HTTP_OK).alias("http_status"),
-            F.col("value").alias("body"),
-        )
-    )
+    """The CSV files that land in a folder, each read whole as one successful download."""
+    return as_downloads(_reader(spark, pace).text(folder, wholetext=True, **CSV_FILES))
 
 
 def run_stream(
