@@ -233,6 +233,8 @@ def test_labels_are_linked_only_by_evidence(spark):
         *used("HEAT/HOT WATER", range(2016, 2019), "Cold"),
         *used("Kiosk", range(2010, 2013), "Line Dead"),
         *used("Scooter", range(2013, 2019), "Path Blocked"),
+        *[request(complaint_type="Burst A", created_date=at("2014-05-01"), descriptor="Other")] * 50,
+        *[request(complaint_type="Burst B", created_date=at("2014-06-01"), descriptor="Other")] * 50,
         *used("Elevator", always, "Stuck"),
         *used("Elevator Door", always, "Stuck"),
         *used("Café & Bar", always, "Loud"),
@@ -246,6 +248,8 @@ def test_labels_are_linked_only_by_evidence(spark):
         "HEAT/HOT WATER": ("heat/hot water", "same"),
         "Kiosk": ("kiosk", "same"),
         "Scooter": ("scooter", "same"),
+        "Burst A": ("burst a", "same"),
+        "Burst B": ("burst b", "same"),
         "Elevator": ("elevator", "same"),
         "Elevtor": ("elevator", "respelled"),
         "Elevator Door": ("elevator door", "same"),

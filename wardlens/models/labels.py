@@ -27,9 +27,13 @@ _SLIP_LENGTHS = (7, 80)
 # A label's life ignores this share of stragglers at each end.
 _STRAGGLERS = 0.005
 
-# A label is retired, or new, if at its usual rate this many requests are missing from at least this many months.
-_MISSING_REQUESTS = 10
-_SILENT_MONTHS = 3
+# A label is retired, or new, if it was used in this many months and its silence after or before them has at most this
+# chance of being luck. Months are counted rather than requests, which come in bursts and copies.
+_MIN_ACTIVE_MONTHS = 6
+_CHANCE_OF_SILENCE = 1e-4
+
+# A successor starts within this many usual gaps between active months.
+_HANDOVER_GAPS = 3
 
 # Limits for a successor: the ratio of monthly volumes, and the Bhattacharyya coefficient of the two mixes.
 _MAX_VOLUME_RATIO = 3.0
@@ -117,7 +121,7 @@ def _services(stemmed: DataFrame) -> DataFrame:
 
 
 def _lives(stemmed: DataFrame) -> DataFrame:
-    """Each stem's ``start`` and ``end`` month and its monthly ``rate`` between them."""
+    """Each stem's ``start`` and ``end`` month and, between them, its monthly ``rate`` and its ``active_months``."""
     of_stem = Window.partitionBy("stem")
     monthly = stemmed.dropna(subset="month").groupBy("stem", "month").agg(F.sum("count").alias("rows"))
     progress = F.sum("rows").over(of_stem.orderBy("month")) / F.sum("rows").over(of_stem)
@@ -125,24 +129,27 @@ def _lives(stemmed: DataFrame) -> DataFrame:
     return (
         monthly.withColumn("progress", progress)
         .groupBy("stem")
-        .agg(start.alias("start"), end.alias("end"), (F.sum("rows") / (end - start + 1)).alias("rate"))
+        .agg(
+            start.alias("start"),
+            end.alias("end"),
+            (F.sum("rows") / (end - start + 1)).alias("rate"),
+            (F.count_if(F.col("progress").between(_STRAGGLERS, 1 - _STRAGGLERS)) + 1).alias("active_months"),
+        )
     )
 
 
 def _successions(stems: DataFrame, stemmed: DataFrame) -> DataFrame:
     """Edges from a retired stem ``a`` to its successor ``b``, where each is the other's best match."""
-    rate, start, end = map(F.col, ("rate", "start", "end"))
-    established = stems.where(rate * (end - start + 1) >= _MISSING_REQUESTS)
+    start, end = F.col("start"), F.col("end")
+    established = stems.where(F.col("active_months") >= _MIN_ACTIVE_MONTHS)
+    presence = F.least(F.col("active_months"), end - start + 1) / (end - start + 2)
     mixes = stemmed.groupBy("stem", F.array("agency", "descriptor").alias("work")).agg(F.sum("count").alias("part"))
     mixes = mixes.withColumn("part", F.col("part") / F.sum("part").over(Window.partitionBy("stem")))
 
     def side(name: str, silence: Column, month: Column, year_offsets: list[int]) -> DataFrame:
-        quiet = F.col("silence")
-        changed = established.withColumn("silence", silence).where(
-            (quiet >= _SILENT_MONTHS) & (quiet * rate >= _MISSING_REQUESTS)
-        )
+        changed = established.where(F.pow(1 - presence, silence) <= _CHANCE_OF_SILENCE)
         years = F.explode(F.array(*[F.floor(month / 12) + offset for offset in year_offsets]))
-        label = F.struct("node", month.alias("month"), "rate").alias(name)
+        label = F.struct("node", month.alias("month"), "rate", (1 / presence).alias("gap")).alias(name)
         return changed.join(mixes, "stem").select(
             "work", years.alias("year"), label, F.col("part").alias(f"{name}_part")
         )
@@ -151,7 +158,7 @@ def _successions(stems: DataFrame, stemmed: DataFrame) -> DataFrame:
     introduced = side("new", start - overall(established, F.min(start)), start, [0])
     old, new = F.col("old"), F.col("new")
     # The rarer a label, the less exactly its first and last request mark the change.
-    handover = F.abs(new["month"] - old["month"]) <= _SILENT_MONTHS * (1 + 1 / old["rate"] + 1 / new["rate"])
+    handover = F.abs(new["month"] - old["month"]) <= _HANDOVER_GAPS * (old["gap"] + new["gap"] - 1)
     like_volume = (new["rate"] / old["rate"]).between(1 / _MAX_VOLUME_RATIO, _MAX_VOLUME_RATIO)
     matches = (
         retired.join(introduced, ["work", "year"])
