@@ -148,10 +148,11 @@ def _successions(stems: DataFrame, stemmed: DataFrame) -> DataFrame:
 
     def side(name: str, silence: Column, month: Column, year_offsets: list[int]) -> DataFrame:
         changed = established.where(F.pow(1 - presence, silence) <= _CHANCE_OF_SILENCE)
-        years = F.explode(F.array(*[F.floor(month / 12) + offset for offset in year_offsets]))
         label = F.struct("node", month.alias("month"), "rate", (1 / presence).alias("gap")).alias(name)
-        return changed.join(mixes, "stem").select(
-            "work", years.alias("year"), label, F.col("part").alias(f"{name}_part")
+        return (
+            changed.join(mixes, "stem")
+            .withColumn("year", F.explode(F.array(*[F.floor(month / 12) + offset for offset in year_offsets])))
+            .select("work", "year", label, F.col("part").alias(f"{name}_part"))
         )
 
     retired = side("old", overall(established, F.max(end)) - end, end, [-1, 0, 1])

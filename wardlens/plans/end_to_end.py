@@ -73,7 +73,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         _study_site(run, clean, data_dir, study)
     counts = [
         stored.agg(F.lit(name).alias("output"), F.count("*").alias("row_count"))
-        for name, stored in run.outputs.items()
+        for name, stored in sorted(run.outputs.items())
         if name != "extract"
     ]
     return reduce(DataFrame.union, counts)
