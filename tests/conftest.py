@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone changes its clocks, so that any dependence on it shows, and which refuses cross joins."""
+    """A session that refuses cross joins and Python on executors, in a zone whose clock changes would show."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
         }
     )
+    session.sparkContext.pythonExec = "no-python-on-executors"
     yield session
     session.stop()
 

@@ -56,11 +56,12 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], table: str = inputs.REQU
 
 
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Land one more Parquet file in a table's folder."""
+    """Land one more Parquet file in a table's folder. It stays hidden from running streams until it is whole."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), folder / name)
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:

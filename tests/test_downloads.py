@@ -159,6 +159,13 @@ def test_ingest_without_a_sound_record_fails_and_keeps_the_earlier_tables(spark,
     assert spark.table("ingested_raw").count() > spark.table("ingested_clean").count() == rows
 
 
+def test_an_unknown_column_never_clashes_with_a_declared_one(spark):
+    raw = spark.sql("SELECT 7 AS extract_id, map('extract_id', 'theirs', 'a.b', 'c') AS extra_fields")
+    assert downloads.spread_extra_fields(raw).first().asDict() == {
+        "extract_id": 7, "a.b": "c", "extract_id_2": "theirs"
+    }
+
+
 def test_too_many_unknown_columns_stay_together_as_json(spark, monkeypatch):
     monkeypatch.setattr(downloads, "MAX_EXTRA_COLUMNS", 1)
     raw = spark.sql("SELECT map('a', '1', 'b', '2') AS extra_fields")

@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows, connect
 from tests.geometry import least_squared_error, miles_between
 from tests.tables import at, frame, read_rows, request, write_tables
-from wardlens.models import forecast, labels, median_hub, segments, territories
+from wardlens.models import forecast, labels, lot_risk, median_hub, segments, territories
 from wardlens.plans import markets, predictions, siting, trends
 from wardlens.plans.shared_sql import DAYS_TO_CLOSE, FOLDED_HISTORY, IS_ELEVATOR
 from wardlens.settings import CityMap
@@ -207,7 +207,14 @@ def test_unseen_and_missing_values_still_get_predictions(spark, tmp_path):
     data_dir = write_tables(tmp_path, request_history=[taught, strange, strange | {"complaint_type": None}])
     assert_same_rows(predictions.predict_days_to_close(spark, data_dir), [(2, at("2023-01-01"), 1, 4.0)] * 2)
     assert_same_rows(predictions.infer_complaint_type(spark, data_dir), [(2, None, "elevator")] * 2)
-    assert_same_rows(predictions.predict_lot_complaints(spark, data_dir), [(taught["bbl"], 1, False, 0.0)])
+
+
+def test_lots_are_still_ranked_after_a_year_without_complaints(spark):
+    rows = [request(bbl=str(lot), created_date=at("2020-01-01")) for lot in range(20) for _ in range(lot)]
+    scored = lot_risk.score_lots(frame(spark, rows), "elevator", 2023)
+    scores = [row.probability for row in scored.orderBy("past_requests").collect()]
+    assert scores == sorted(set(scores))
+    assert 0 < scores[0] < scores[-1] < 0.05
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.tables import at
 from wardlens.sources import catalog, files, workspace
-from wardlens.sources.incremental import REMOVED, KeyedTable, PartitionedTable
+from wardlens.sources.incremental import REMOVED, GrowingTable, KeyedTable, PartitionedTable
 from wardlens.sources.literals import small_table
 from wardlens.sources.published import Output, publish_csv, publish_parquet, resumable_run
 
@@ -77,6 +77,13 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert output.read().count() == 4
 
 
+def test_folding_a_growing_table_keeps_its_rows_and_its_memory_of_batches(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), fold_after=2)
+    for label in "abcda":
+        table.merge(spark.range(1), label)
+    assert (table.read().count(), len(table.folders())) == (4, 2)
+
+
 @pytest.mark.parametrize("fold_after", [2, 16])
 def test_keyed_table_follows_a_dictionary(spark, tmp_path, fold_after):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], fold_after), {}

@@ -1,5 +1,8 @@
 """Streams reach the batch answer whatever the order of arrival, the batch boundaries and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +12,7 @@ from tests.tables import add_file, at, awkward_tables, request, write_tables
 from wardlens.sources import inputs
 from wardlens.sources.published import Output
 from wardlens.streaming import ingest, monitors, monitors_sql, operations, operations_sql
+from wardlens.streaming.runner import Pace
 
 # Each job with its statement, its input and the table that it publishes last in a batch.
 STREAMS = [
@@ -40,7 +44,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, job, sql,
 def test_a_late_call_joins_two_episodes(spark, tmp_path):
     first, second, bridge, beyond = map(at, ("2024-01-01", "2024-01-05", "2024-01-03", "2024-01-07 00:00:00.000001"))
     data_dir = write_tables(
-        tmp_path, service_requests=[request(1, created_date=time) for time in (first, second, beyond)]
+        tmp_path, service_requests=[request(1, created_date=made) for made in (first, second, beyond)]
     )
     assert operations.stream_outage_episodes(spark, data_dir, f"{tmp_path}/out").count() == 3
     add_file(tmp_path, inputs.REQUESTS, [request(2, created_date=bridge)])
@@ -67,3 +71,27 @@ def test_a_crash_while_ingesting_neither_loses_nor_doubles_a_record(spark, tmp_p
     add_file(tmp_path, inputs.DOWNLOADS, [{"extract_id": 2, "http_status": 200, "body": body}])
     assert ingest.stream_ingest_extracts(spark, str(tmp_path), f"{tmp_path}/out").count() == 1
     assert_same_rows(Output(spark, f"{tmp_path}/out/ingest/quarantine").read().select("extract_id"), [(1,), (2,)])
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    report = Output(spark, f"{tmp_path}/out/quality/report")
+    delivery = request(update_id=1, received_at=at("2025-04-01"))
+
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while not report.has(label):
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    add_file(tmp_path, inputs.UPDATES, [delivery])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="100 milliseconds")
+        running = pool.submit(monitors.stream_quality_monitor, spark, str(tmp_path), f"{tmp_path}/out", pace)
+        try:
+            wait_for("batch-0")
+            add_file(tmp_path, inputs.UPDATES, [delivery])
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("deliveries", "redeliveries"), [(1, 1)])

@@ -4,6 +4,8 @@ A logistic regression learns how the lots' records up to a year ago foretold las
 records up to now. Lots with equal records are one weighted training row, so fitting stays cheap at any size.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -54,7 +56,9 @@ def _fit(lots: DataFrame) -> tuple[float, list[float]]:
     examples = materialize(examples.withColumn("features", array_to_vector(F.transform("earlier_record", F.log1p))))
     total, outcomes = examples.agg(F.sum("count"), F.collect_set("label")).first()
     if len(outcomes) < 2:
-        return (float("inf") if outcomes == [1.0] else float("-inf")), []
+        # All lots fared alike last year, so nothing can be learned but that the other outcome is rare.
+        log_odds = math.log(2 * (total or 0) + 1)
+        return (log_odds if outcomes == [1.0] else -log_odds), list(_LEAST_WEIGHTS)
     model = LogisticRegression(
         weightCol="count",
         regParam=1 / total,

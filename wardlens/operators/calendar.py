@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import month_label, month_number, wall_clock
+from wardlens.operators.ranking import overall
 
 
 class Month(NamedTuple):
@@ -37,13 +38,12 @@ def fill_gaps(counts: DataFrame, group: str, step: str, span_of: DataFrame | Non
     """Give every group one row for each ``step`` (a date or a whole number), with zeros where it had none.
 
     Steps run from the least to the greatest in ``span_of``, by default in ``counts``; rows outside are dropped.
-    All other columns are counts. One job finds the span, so ``counts`` should be materialized.
+    All other columns are counts. ``counts`` is read more than once.
     """
-    first, last = (counts if span_of is None else span_of).agg(F.min(step), F.max(step)).first()
-    if first is None:
-        return counts.limit(0)
+    span = overall(counts if span_of is None else span_of, F.array(F.min(step), F.max(step)))
+    first, last = span[0], span[1]
     measures = [name for name in counts.columns if name not in (group, step)]
-    blanks = counts.select(group).distinct().withColumn(step, F.explode(F.sequence(F.lit(first), F.lit(last))))
+    blanks = counts.select(group).distinct().withColumn(step, F.explode(F.sequence(first, last)))
     return (
         counts.where(F.col(step).between(first, last))
         .unionByName(blanks.withColumns(dict.fromkeys(measures, F.lit(0))))

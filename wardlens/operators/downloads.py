@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from wardlens.functions.columns import quoted
 from wardlens.functions.csv_text import first_record, read_value, split_fields, split_records
-from wardlens.functions.text import tidy_name, with_free_suffixes
+from wardlens.functions.text import tidy_name, tidy_names, with_free_suffixes
 from wardlens.operators.inference import infer_types
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS, TEXT
 from wardlens.sources.workspace import materialize
@@ -37,9 +37,13 @@ def failed_downloads(downloads: DataFrame) -> DataFrame:
 
 def header_names(downloads: DataFrame) -> DataFrame:
     """One row per header field: its ``position``, its ``raw_name`` and its tidy, distinct ``name``."""
-    pairs = F.arrays_zip(F.col("header").alias("raw_name"), with_free_suffixes("names").alias("name"))
-    fields = _files(downloads).select("extract_id", F.posexplode(pairs).alias("index", "field"))
-    return fields.select("extract_id", (F.col("index") + 1).alias("position"), "field.raw_name", "field.name")
+    index = F.col("index")
+    return (
+        _files(downloads)
+        .select("extract_id", "header", with_free_suffixes("names").alias("names"))
+        .select("extract_id", "names", F.posexplode("header").alias("index", "raw_name"))
+        .select("extract_id", (index + 1).alias("position"), "raw_name", F.get("names", index).alias("name"))
+    )
 
 
 def parse_records(downloads: DataFrame, fields: Mapping[str, DataType] = REQUEST_FIELDS) -> DataFrame:
@@ -88,11 +92,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def spread_extra_fields(raw: DataFrame) -> DataFrame:
     """Turn the map ``extra_fields`` into ordinary text columns, so that the table can be exported as CSV."""
-    names = raw.select(F.explode(F.map_keys("extra_fields"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(names) > MAX_EXTRA_COLUMNS:
+    found = raw.select(F.explode(F.map_keys("extra_fields"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
         return raw.withColumn("extra_fields", F.to_json("extra_fields"))
-    extras = raw["extra_fields"]
-    return raw.select("*", *[extras[name].alias(name) for (name,) in sorted(names)]).drop(extras)
+    names = sorted(name for (name,) in found)
+    declared = raw.drop("extra_fields").columns
+    spread = raw.select(*declared, *[F.col("extra_fields")[name] for name in names])
+    return spread.toDF(*tidy_names([*declared, *names]))
 
 
 def audit(downloads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.catalog import replace_table
 from wardlens.sources.published import publish_csv, publish_parquet
-from wardlens.sources.workspace import output_folder
+from wardlens.sources.workspace import materialize, output_folder
 
 
 def export_clean_csv(
@@ -48,7 +48,7 @@ def archive_history_by_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "request_archive"
 ) -> DataFrame:
     """Store the archive as a named table with one folder per year, and describe each stored year."""
-    return (
+    return materialize(
         _store_by_year(spark, data_dir, out_dir, table)
         .groupBy("year")
         .agg(

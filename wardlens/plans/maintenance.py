@@ -54,7 +54,7 @@ def incremental_clean_refresh(
         label = f"{month.label} with {month.rows} rows"
         if not table.has(label):
             batch = in_months(feed, "received_at", [month]).drop("received_at")
-            stored = table.read(with_removed=True).select("unique_key", "version.*")
+            stored = table.stored_rows().select("unique_key", "version.*")
             winners = versions.winning_changes(stored, batch, REFRESH_ORDER).drop("previous")
             table.merge(_as_clean_change(winners, study), label)
     return table.read().select(

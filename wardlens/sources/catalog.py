@@ -1,5 +1,6 @@
 """Tables known by name. A name points at a published folder, so replacing a table never touches its old files."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from wardlens.sources.files import write_parquet
 from wardlens.sources.filesystem import absolute
 from wardlens.sources.published import Output
 
+# Repointing a name takes several catalog calls, which jobs that share a session must not interleave.
+_NAMING = threading.Lock()
+
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a stored table by its plain or qualified name."""
@@ -35,16 +39,17 @@ def name_folder(
 ) -> DataFrame:
     """Point the table ``name`` at a Parquet folder and read it by its qualified name."""
     name = qualified_name(spark, name)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is a view or a managed table, and dropping it could destroy data")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :folder",
-        {"name": name, "folder": absolute(spark, folder)},
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    return read_table(spark, name)
+    with _NAMING:
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a view or a managed table, and dropping it could destroy data")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :folder",
+            {"name": name, "folder": absolute(spark, folder)},
+        )
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+        return read_table(spark, name)

@@ -16,23 +16,39 @@ from wardlens.sources.published import Output
 REMOVED = "_removed"
 
 
-class KeyedTable(Output):
-    """A table in which the rows of a later change replace all earlier rows with the same key.
+class GrowingTable(Output):
+    """A table to which batches are added, and which is read about as often.
 
-    A merge writes only the change. After ``fold_after`` of them, the table is written whole again, so that reading
+    A merge writes only the batch. After ``fold_after`` of them, the table is written whole again, so that reading
     stays cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 16):
         super().__init__(spark, path)
-        self.keys = list(keys)
         self.fold_after = fold_after
 
     def merge(self, change: DataFrame, label: str = "") -> None:
         """Apply a change, unless the batch with this label is already there."""
         self.append(change, label)
         if len(self.folders()) > self.fold_after:
-            self.publish(lambda folder: write_parquet(self.read(with_removed=True), folder), label)
+            self.publish(lambda folder: write_parquet(self.stored_rows(), folder), label)
+
+    def stored_rows(self) -> DataFrame:
+        """Everything that the table has to remember."""
+        return super().read()
+
+
+class KeyedTable(GrowingTable):
+    """A table in which the rows of a later change replace all earlier rows with the same key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
+        super().__init__(spark, path, fold_after)
+        self.keys = list(keys)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self.stored_rows()
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def with_stored(self, rows: DataFrame, column: str) -> DataFrame:
         """``rows``, together with the stored rows that share a value of ``column`` with one of them."""
@@ -40,23 +56,19 @@ class KeyedTable(Output):
             return rows
         return rows.unionByName(self.read().join(rows.select(column).distinct(), column, "left_semi"))
 
-    def read(self, with_removed: bool = False) -> DataFrame:
+    def stored_rows(self) -> DataFrame:
+        """The latest rows of every key, removed ones included."""
         first, *later = self.folders()
         rows = self.spark.read.parquet(first)
-        if later:
-            reader = self.spark.read.schema(rows.schema)
-            changes = reduce(
-                DataFrame.union, [
-                    reader.parquet(folder).withColumn("_turn", F.lit(n)) for n, folder in enumerate(later)
-                ]
-            )
-            recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_turn")))
-            newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_turn", "_recency")
-            same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-            rows = rows.join(changes, same_key, "left_anti").union(newest)
-        if with_removed or REMOVED not in rows.columns:
+        if not later:
             return rows
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
+        reader = self.spark.read.schema(rows.schema)
+        turns = [reader.parquet(folder).withColumn("_turn", F.lit(turn)) for turn, folder in enumerate(later)]
+        changes = reduce(DataFrame.union, turns)
+        recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_turn")))
+        newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_turn", "_recency")
+        same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+        return rows.join(changes, same_key, "left_anti").union(newest)
 
 
 class PartitionedTable(Output):
@@ -81,6 +93,7 @@ class PartitionedTable(Output):
         return {unquote(name.partition("=")[2]) for folder in folders for name in self._partitions(folder)}
 
     def read(self) -> DataFrame:
+        """The newest version of every partition."""
         folders = self.folders()
         newest = {name: folder for folder in folders for name in self._partitions(folder)}
         paths_by_folder: dict[str, list[str]] = {}

@@ -11,7 +11,7 @@ from wardlens.operators.grid import LOCATION
 from wardlens.operators.joins import having_keys, lookup_join
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.incremental import REMOVED, KeyedTable
+from wardlens.sources.incremental import REMOVED, GrowingTable, KeyedTable
 from wardlens.sources.published import Output
 from wardlens.sources.workspace import materialize, output_folder
 from wardlens.streaming.runner import Pace, run_stream, table_stream
@@ -48,9 +48,8 @@ def stream_outage_episodes(
     table, where a busy estate's can be spread over many tasks, and not in per-building state.
     """
     folder = f"{output_folder(spark, out_dir)}/outages"
-    calls, episodes = Output(spark, f"{folder}/calls"), KeyedTable(
-        spark, f"{folder}/episodes", ["bbl", "first_created"]
-    )
+    calls = GrowingTable(spark, f"{folder}/calls")
+    episodes = KeyedTable(spark, f"{folder}/episodes", ["bbl", "first_created"])
     stream = (
         cleaning.of_kind(table_stream(spark, data_dir, inputs.REQUESTS, schema.REQUESTS, pace), study.kind)
         .dropna(subset=["bbl", "created_date"])
@@ -58,7 +57,7 @@ def stream_outage_episodes(
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        calls.append(batch.distinct(), label)
+        calls.merge(batch.distinct(), label)
         if episodes.exists():
             change = _revise_episodes(episodes.read(), calls.read(), batch, gap_hours)
         else:
@@ -78,10 +77,11 @@ def stream_open_to_close(
     requests that it mentions.
     """
     folder = f"{output_folder(spark, out_dir)}/response_times"
-    events, timings = Output(spark, f"{folder}/events"), KeyedTable(spark, f"{folder}/timings", ["unique_key"])
+    events = GrowingTable(spark, f"{folder}/events")
+    timings = KeyedTable(spark, f"{folder}/timings", ["unique_key"])
 
     def store(batch: DataFrame, label: str) -> None:
-        events.append(batch.distinct(), label)
+        events.merge(batch.distinct(), label)
         touched = having_keys(events.read(), batch.select("unique_key"))
         timings.merge(versions.response_times(materialize(touched)), label)
 
