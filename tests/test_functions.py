@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at
 from wardlens.functions import geo, numbers, text, times
-from wardlens.sources.literals import small_table
+from wardlens.literals import small_table
 
 
 def evaluate(spark, schema, rows, expression):

@@ -8,10 +8,10 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.tables import at, frame, request, write_tables
 from wardlens import MissingColumnsError, NotEnoughDataError, StageError, Study
+from wardlens.literals import small_table
 from wardlens.operators import cleaning, nearby, quality, reports
 from wardlens.plans import end_to_end, exports, loading, selections, site_study
 from wardlens.schema import PORTAL_FIELDS
-from wardlens.sources.literals import small_table
 from wardlens.sources.published import Output
 
 

@@ -8,11 +8,11 @@ from tests.geometry import miles_between
 from tests.tables import frame, request, write_tables
 from wardlens import Study
 from wardlens.functions.geo import Point
+from wardlens.literals import small_table
 from wardlens.operators import clusters, grid, nearby, proximity
 from wardlens.operators.components import with_component
 from wardlens.plans import maps, maps_sql, siting
 from wardlens.plans.shared_sql import IS_ELEVATOR, LOCATED_HISTORY, SERVICE_AREAS
-from wardlens.sources.literals import small_table
 
 PLACES = [(40.8, -73.95), (0.0, 0.0), (10.0, 179.995), (89.995, 30.0), (-89.995, -100.0)]
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import at
-from wardlens.sources import catalog, files, workspace
+from wardlens import workspace
+from wardlens.literals import small_table
+from wardlens.sources import catalog, files
 from wardlens.sources.incremental import REMOVED, GrowingTable, KeyedTable, PartitionedTable
-from wardlens.sources.literals import small_table
 from wardlens.sources.published import Output, publish_csv, publish_parquet, resumable_run
 
 

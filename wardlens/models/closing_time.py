@@ -11,7 +11,7 @@ from wardlens.functions.times import days_between
 from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.operators.lifecycle import soundly_closed
 from wardlens.operators.ranking import overall
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 # From wide to narrow: the columns of each grouping, and the group size at which its median is half trusted.
 LEVELS = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import in_years, month_label, month_number
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 HISTORY_YEARS = 12
 

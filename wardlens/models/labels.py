@@ -18,7 +18,7 @@ from wardlens.functions.times import month_number
 from wardlens.models.type_guess import with_known_type
 from wardlens.operators.components import with_component
 from wardlens.operators.ranking import overall, top_per_group
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 # A slip is at most this share of the label it stands for, and shorter labels differ by one letter on purpose.
 _SLIP_SHARE = 0.05

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import contains_text
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 _RECENT_YEARS = 3
 

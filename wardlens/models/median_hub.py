@@ -16,7 +16,7 @@ from wardlens.operators.grid import LOCATION, count_locations, on_map
 from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.operators.ranking import top_per_group
 from wardlens.settings import CityMap
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 HUB = ["hub_lat", "hub_lon"]
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import sum_if
+from wardlens.literals import small_table
 from wardlens.models.seeding import best_grouping, summarize
 from wardlens.operators.joins import lookup_join
-from wardlens.sources.literals import small_table
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 # Starting groups are chosen on at most this many areas and types; refining them uses all of both.
 SUMMARY_AREAS = 1024
@@ -20,6 +20,10 @@ SUMMARY_TYPES = 256
 # Squared distances that differ by less than this differ by rounding alone.
 _NOISE = 1e-14
 
+# An area stays in its segment unless another centre is nearer by this share of the distance. No two profiles are
+# farther apart than the square root of 2, so no centre is ever nearer by more than 0.003.
+_LOYALTY = 0.002
+
 # Moving a single area costs a whole pass, and so must save this share of the squared error.
 _WORTHWHILE_GAIN = 0.01
 
@@ -30,8 +34,8 @@ _TYPE = "complaint_type"
 def demand_segments(requests: DataFrame, segments: int = 4, min_requests: int = 20) -> DataFrame:
     """One row per postal area with enough ``requests``: its ``segment`` and its ``distance`` from that one's centre.
 
-    Segments are numbered by their lowest postal code. Passes go on until no area is nearer to another centre (Lloyd's
-    rule) and no single area could fill an empty segment or noticeably lower the error by moving (Hartigan's rule).
+    Segments are numbered by their lowest postal code. Passes go on until no area is clearly nearer to another centre
+    (Lloyd's rule) and none could fill an empty segment or noticeably lower the error by moving alone (Hartigan's).
     """
     counts = materialize(requests.dropna(subset=[_ZIP, _TYPE]).groupBy(_ZIP, _TYPE).count())
     areas = materialize(
@@ -65,7 +69,7 @@ def _starting_members(areas: DataFrame, profiles: DataFrame, segments: int) -> D
     """A ``group`` for each area of the summary. One-sided areas, the likely outliers, are favoured for it."""
     spark = areas.sparkSession
     rows, stands_for = summarize(areas, [_ZIP], F.col("focus"), SUMMARY_AREAS)
-    zips = {row[_ZIP]: position for position, row in enumerate(rows)}
+    zips = [row[_ZIP] for row in rows]
     chosen = profiles.join(small_table(spark, [(code,) for code in zips], f"{_ZIP} string"), _ZIP)
     weightiest = chosen.groupBy(_TYPE).agg(F.sum(F.pow("share", 2)).alias("weight"))
     leading = weightiest.orderBy(F.desc("weight"), _TYPE).limit(SUMMARY_TYPES)
@@ -85,7 +89,8 @@ def _reassign(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> Data
     measured = _squared_distances(profiles, members, sizes).join(members, _ZIP, "left")
     squared, former = F.col("squared"), F.col("former")
     least, own, own_size = F.array_min(squared), squared[former], F.lit(sizes)[former]
-    stays = (own <= least + _NOISE).eqNullSafe(True)
+    stays = (own * (1 - _LOYALTY) ** 2 <= least + _NOISE).eqNullSafe(True)
+    chosen = F.when(stays, own).otherwise(least)
     relief = F.coalesce(F.try_divide(own * own_size, own_size - 1), F.lit(0.0))
 
     def move_to(group: int) -> Column:
@@ -96,7 +101,7 @@ def _reassign(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> Data
         _ZIP,
         "requests",
         F.when(stays, former).otherwise(F.array_position(squared, least).cast("int") - 1).alias("group"),
-        F.when(least > _NOISE, F.sqrt(least)).otherwise(0.0).alias("distance"),
+        F.when(chosen > _NOISE, F.sqrt(chosen)).otherwise(0.0).alias("distance"),
         (~stays).alias("moved"),
         F.array_max(F.array(*map(move_to, range(len(sizes))))).alias("move"),
     )

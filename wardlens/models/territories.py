@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.functions.geo import Point
+from wardlens.literals import small_table
 from wardlens.models.seeding import best_grouping, summarize
 from wardlens.operators.grid import LOCATION, count_locations, on_map
 from wardlens.settings import CityMap
-from wardlens.sources.literals import small_table
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 SUMMARY_SIZE = 4096
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import sum_if
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import overall
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 # Labels that stand for no type at all, once trimmed and lower-cased.
 PLACEHOLDER_TYPES = ("", "n/a")

@@ -7,7 +7,7 @@ from wardlens.functions.geo import has_point
 from wardlens.operators.grid import LOCATION, count_locations
 from wardlens.operators.joins import skew_join
 from wardlens.operators.ranking import top_per_group
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def has_usable_point() -> Column:

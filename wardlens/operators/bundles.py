@@ -9,7 +9,7 @@ from wardlens.functions.numbers import sum_if
 from wardlens.functions.text import contains_text
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import overall
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def service_bundles(

@@ -18,7 +18,7 @@ from wardlens.operators.grid import (
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.proximity import CENTRE, as_circles, radius_join
 from wardlens.operators.ranking import overall
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 # Two boxes are compared point by point once that takes at most this many distances; until then they are halved.
 MAX_DIRECT_PAIRS = 10_000

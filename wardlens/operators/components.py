@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wardlens.functions.csv_text import first_record, read_value, split_fields,
 from wardlens.functions.text import tidy_name, tidy_names, with_free_suffixes
 from wardlens.operators.inference import infer_types
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS, TEXT
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 HTTP_OK = 200
 

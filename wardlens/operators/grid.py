@@ -13,7 +13,7 @@ from wardlens.functions.numbers import sum_if
 from wardlens.functions.text import equals_any
 from wardlens.operators.ranking import overall, top_per_group
 from wardlens.settings import CityMap
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 CELL = ["lat_bin", "lon_bin"]
 LOCATION = ["latitude", "longitude"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wardlens.functions.columns import quoted
-from wardlens.sources.literals import small_table
+from wardlens.literals import small_table
 
 # A lookup side is broadcast only when it has been measured to be smaller than this.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,6 +40,13 @@ def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(table, keys, keys.columns, "left_semi")
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join: if ``keys`` is small enough to broadcast, drop the rows of ``table`` that cannot match."""
+    if measured_bytes(keys) < BROADCAST_BYTES:
+        return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
 ) -> DataFrame:

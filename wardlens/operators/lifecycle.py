@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import sum_if
 from wardlens.functions.times import day_of, days_between, hours_between, wall_clock
 from wardlens.operators.calendar import fill_gaps
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def soundly_closed(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from wardlens.errors import NotEnoughDataError
 from wardlens.functions.geo import MILES_PER_DEGREE, Point, distance_miles, may_be_within
 from wardlens.functions.times import year_label
 from wardlens.operators.grid import LOCATION, located
+from wardlens.workspace import materialize
 
 
 def add_distance(requests: DataFrame, centre: Point) -> DataFrame:
@@ -27,13 +28,12 @@ def within_radius(requests: DataFrame, centre: Point, miles: float = 1.0) -> Dat
 
 
 def radius_counts_by_year(requests: DataFrame, centre: Point, miles: float = 1.0) -> DataFrame:
-    """``requests_in_radius`` per ``year`` and complaint type as stored, sorted by both."""
+    """``requests_in_radius`` per ``year`` and complaint type as stored."""
     return (
         within_radius(requests, centre, miles)
         .groupBy(F.year("created_date").alias("year"), "complaint_type")
         .agg(F.count("*").alias("requests_in_radius"))
         .withColumn("year", year_label("year"))
-        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("complaint_type"))
     )
 
 
@@ -61,6 +61,11 @@ def rank_by_year(matrix: DataFrame, year: int, n: int | None = None) -> DataFram
     return ranked if n is None else ranked.limit(n)
 
 
+def demand_matrix(requests: DataFrame, centre: Point, miles: float, sort_year: int) -> DataFrame:
+    """The ranked matrix of the requests around ``centre``, with a column for each year that occurs, from one scan."""
+    return rank_by_year(pivot_by_year(materialize(radius_counts_by_year(requests, centre, miles))), sort_year)
+
+
 def require_year(matrix: DataFrame, year: int) -> DataFrame:
     """Return the matrix, or fail if nothing was counted in ``year``."""
     if str(year) not in matrix.columns:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.geo import EARTH_RADIUS_MILES, SLACK_MILES, cartesian, distance_miles
 from wardlens.operators.grid import LOCATION
 from wardlens.operators.joins import lookup_join, row_bytes
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 CENTRE = ["centre_lat", "centre_lon"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import ColumnOrName
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:

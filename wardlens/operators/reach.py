@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.geo import EARTH_RADIUS_MILES, cell_bin, cell_index, haversine
 from wardlens.operators.grid import CELL, LOCATION, count_locations
 from wardlens.operators.ranking import with_place
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def best_covering_cells(requests: DataFrame, miles: float = 1.0, decimals: int = 3) -> DataFrame:

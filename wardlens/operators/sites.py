@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.geo import has_point
 from wardlens.functions.numbers import sum_if
+from wardlens.literals import small_table
 from wardlens.operators.grid import CELL, LOCATION, cell_summaries, count_locations, located
 from wardlens.operators.joins import having_keys, lookup_join
 from wardlens.operators.proximity import CENTRE, as_circles, nearest_site, radius_join
-from wardlens.sources.literals import small_table
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def service_areas(sites: DataFrame, default_miles: float = 1.0) -> DataFrame:
@@ -19,7 +19,10 @@ def service_areas(sites: DataFrame, default_miles: float = 1.0) -> DataFrame:
 
 
 def demand_by_year(requests: DataFrame, areas: DataFrame) -> DataFrame:
-    """``requests_in_radius`` per site, year and complaint type. A request counts for every site that reaches it."""
+    """``requests_in_radius`` per site, year and complaint type. A request counts for every site that reaches it.
+
+    Requests are matched and counted where they are scanned, so only the counts are shuffled.
+    """
     points = located(requests).select(*LOCATION, F.year("created_date").alias("year"), "complaint_type")
     reached = radius_join(points, areas)
     return reached.groupBy("site_id", "year", "complaint_type").agg(F.count("*").alias("requests_in_radius"))
@@ -148,12 +151,12 @@ def site_studies(settings: DataFrame, requests: DataFrame, history: DataFrame, d
 
     circle = [*CENTRE, "radius_miles"]
     circles = sited.where(F.col("points").isNotNull()).select(*circle).distinct()
-    demand = radius_join(located(history).select(*LOCATION), circles).groupBy(*circle).count()
+    demand = radius_join(count_locations(history), circles).groupBy(*circle).agg(F.sum("requests").alias("near"))
     return sited.join(demand, circle, "left").select(
         "study_id",
         F.coalesce("points", F.lit(0)).alias("points"),
         "complaints_in_bin",
         F.col("centre_lat").alias("site_lat"),
         F.col("centre_lon").alias("site_lon"),
-        F.when(F.col("points").isNotNull(), F.coalesce("count", F.lit(0))).alias("requests_in_radius"),
+        F.when(F.col("points").isNotNull(), F.coalesce("near", F.lit(0))).alias("requests_in_radius"),
     )

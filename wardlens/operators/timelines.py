@@ -13,7 +13,7 @@ from wardlens.functions.text import contains_text
 from wardlens.functions.times import day_of, hours, hours_between, time_slot
 from wardlens.operators.joins import skew_join
 from wardlens.operators.ranking import overall
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def episodes(requests: DataFrame, gap_hours: int = 48) -> DataFrame:

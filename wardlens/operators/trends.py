@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.times import day_of, days_between, month_label, month_number, quarter_name, year_label
 from wardlens.operators.calendar import fill_gaps
 from wardlens.operators.ranking import overall
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 
 def type_growth_by_year(requests: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.times import hours_between, time_slot
 from wardlens.operators.calendar import in_months, months_present
-from wardlens.operators.joins import having_keys, skew_join
+from wardlens.operators.joins import narrowed_to, skew_join
 from wardlens.operators.ranking import top_per_group
 
 
@@ -25,9 +25,9 @@ def winning_changes(stored: DataFrame | None, feed: DataFrame, order: Sequence[s
     """The newest feed row of each key, if the key is new or the row beats the stored one by ``order``.
 
     ``stored``, if anything is stored yet, has one row per key. That row comes along in the struct ``previous``, which
-    is null for a new key. Only the stored rows that the feed mentions are shuffled.
+    is null for a new key. For a small feed, only the stored rows that it mentions are shuffled.
     """
-    mentioned = feed.limit(0) if stored is None else having_keys(stored, feed.select("unique_key"))
+    mentioned = feed.limit(0) if stored is None else narrowed_to(stored, feed.select("unique_key"))
     previous = mentioned.select("unique_key", F.struct("*").alias("previous"))
     beats = F.struct(*order) > F.struct(*[f"previous.{name}" for name in order])
     challengers = newest_versions(feed, order).join(previous, "unique_key", "left")

@@ -16,7 +16,7 @@ from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.files import read_csv, read_csv_export, read_parquet
 from wardlens.sources.published import Output, publish_csv, publish_parquet, resumable_run
-from wardlens.sources.workspace import materialize, output_folder
+from wardlens.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +109,7 @@ def _study_site(run: _Run, clean: DataFrame, data_dir: str, study: Study) -> Non
 
     def demand_matrix() -> DataFrame:
         site = Point(*hotspot.select("avg_lat", "avg_lon").first())
-        counts = nearby.radius_counts_by_year(inputs.history(run.spark, data_dir), site, study.radius_miles)
-        return nearby.rank_by_year(nearby.pivot_by_year(materialize(counts)), study.sort_year)
+        return nearby.demand_matrix(inputs.history(run.spark, data_dir), site, study.radius_miles, study.sort_year)
 
     *_, matrix = side_by_side(
         run.spark,

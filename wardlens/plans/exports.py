@@ -12,7 +12,7 @@ from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.catalog import replace_table
 from wardlens.sources.published import publish_csv, publish_parquet
-from wardlens.sources.workspace import materialize, output_folder
+from wardlens.workspace import materialize, output_folder
 
 
 def export_clean_csv(

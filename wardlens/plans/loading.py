@@ -18,7 +18,7 @@ from wardlens.sources.files import read_csv
 from wardlens.sources.filesystem import list_names
 from wardlens.sources.landing import read_landed_csv
 from wardlens.sources.published import Output, publish_csv, publish_parquet
-from wardlens.sources.workspace import output_folder
+from wardlens.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

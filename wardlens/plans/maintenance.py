@@ -11,7 +11,7 @@ from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.incremental import REMOVED, KeyedTable, PartitionedTable
 from wardlens.sources.published import publish_parquet, resumable_run
-from wardlens.sources.workspace import materialize, output_folder
+from wardlens.workspace import materialize, output_folder
 
 # Versions are ordered by time and then by delivery; the content only settles ties.
 UPSERT_ORDER = ["updated_at", "update_id", "closed_date", "status", "complaint_type", "borough"]
@@ -28,7 +28,8 @@ def upsert_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/current_requests", ["unique_key"])
     if not table.exists():
-        table.merge(_first_versions(spark, data_dir, UPSERT_ORDER).withColumn("action", F.lit("kept")), _FIRST_LOAD)
+        newest = versions.newest_versions(_undelivered(spark, data_dir), UPSERT_ORDER)
+        table.merge(newest.withColumn("action", F.lit("kept")), _FIRST_LOAD)
     stored = table.read().select("unique_key", *UPSERT_ORDER, "action")
     winners = versions.winning_changes(stored, inputs.updates(spark, data_dir).drop("received_at"), UPSERT_ORDER)
     action = F.when(F.col("previous.action") != "inserted", "updated").otherwise("inserted")
@@ -47,16 +48,19 @@ def incremental_clean_refresh(
     one. A batch is known by its month and size: a month that has grown since is applied again.
     """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/current_clean", ["unique_key"])
+    first_load = f"{_FIRST_LOAD} of {study.kind.lower()} in {study.year}"
     if not table.exists():
-        table.merge(_as_clean_change(_first_versions(spark, data_dir, REFRESH_ORDER), study), _FIRST_LOAD)
+        raw = _as_clean_changes(_undelivered(spark, data_dir), study)
+        table.merge(versions.newest_versions(raw, ["version"]), first_load)
+    elif not table.has(first_load):
+        raise ValueError(f"{table.path} holds another study; it began with the {table.versions()[0].label}")
     feed = inputs.updates(spark, data_dir)
     for month in months_present(feed, "received_at"):
         label = f"{month.label} with {month.rows} rows"
         if not table.has(label):
-            batch = in_months(feed, "received_at", [month]).drop("received_at")
-            stored = table.stored_rows().select("unique_key", "version.*")
-            winners = versions.winning_changes(stored, batch, REFRESH_ORDER).drop("previous")
-            table.merge(_as_clean_change(winners, study), label)
+            batch = _as_clean_changes(in_months(feed, "received_at", [month]).drop("received_at"), study)
+            stored = table.stored_rows().select("unique_key", "version")
+            table.merge(versions.winning_changes(stored, batch, ["version"]).drop("previous"), label)
     return table.read().select(
         "unique_key", "created_date", "closed_date", "updated_at", "complaint_type", "closed_in_days"
     )
@@ -120,20 +124,19 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str, out_dir: str |
     return repairs.select("unique_key", "bbl", "latitude", "longitude", "filled")
 
 
-def _first_versions(spark: SparkSession, data_dir: str, order: list[str]) -> DataFrame:
-    """The raw table with one row per key. Having come by no delivery, its rows lose every tie with the feed."""
-    return versions.newest_versions(
-        inputs.requests(spark, data_dir).withColumn("update_id", F.lit(None).cast("long")), order
-    )
+def _undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table as versions. Having come by no delivery, its rows lose every tie with the feed."""
+    return inputs.requests(spark, data_dir).withColumn("update_id", F.lit(None).cast("long"))
 
 
-def _as_clean_change(current: DataFrame, study: Study) -> DataFrame:
-    """Current versions as a change to the clean table.
+def _as_clean_changes(requests: DataFrame, study: Study) -> DataFrame:
+    """Each version as the change that it would make to the clean table.
 
     A request that does not belong there is removed, but leaves its ``version``, so that no stale one can bring it back.
+    Its content is dropped here, before any shuffle.
     """
     belongs = cleaning.is_studied(study.kind, study.year)
-    marked = current.withColumns({"version": F.struct(*REFRESH_ORDER), REMOVED: ~belongs.eqNullSafe(True)})
+    marked = requests.withColumns({"version": F.struct(*REFRESH_ORDER), REMOVED: ~belongs.eqNullSafe(True)})
     cleaned = cleaning.add_closed_in_days(cleaning.lowercase_values(marked.drop("update_id"), "complaint_type"))
     content = [quoted(name) for name in cleaned.columns if name not in ("unique_key", "version", REMOVED)]
     return cleaned.selectExpr(

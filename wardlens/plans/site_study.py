@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from wardlens.errors import NotEnoughDataError
 from wardlens.functions.geo import Point
+from wardlens.literals import small_table
 from wardlens.operators import cleaning, grid, nearby
 from wardlens.operators.ranking import with_place
 from wardlens.plans.selections import geo_points
 from wardlens.session import side_by_side
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.literals import small_table
 from wardlens.sources.published import publish_csv, publish_parquet
-from wardlens.sources.workspace import materialize, output_folder
+from wardlens.workspace import materialize, output_folder
 
 ARCHIVE_YEARS = range(2010, 2024)
 
@@ -71,9 +71,8 @@ def within_radius(spark: SparkSession, data_dir: str, study: Study = Study()) ->
 
 
 def radius_counts_by_year(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """Past requests in the service area, by year and complaint type."""
-    site = _site(spark, data_dir, study)
-    return nearby.radius_counts_by_year(inputs.history(spark, data_dir), site, study.radius_miles)
+    """Past requests in the service area, counted and sorted by year and complaint type."""
+    return _counts(spark, data_dir, study).orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("complaint_type"))
 
 
 def distance_bands(
@@ -92,16 +91,16 @@ def pivot_by_year(
     years: Sequence[int] = ARCHIVE_YEARS,
 ) -> DataFrame:
     """Nearby demand as a ranked matrix with a fixed column ``y<year>`` per year, also exported as ``ranked_matrix``."""
-    matrix = nearby.pivot_by_year(radius_counts_by_year(spark, data_dir, study), years)
+    matrix = nearby.pivot_by_year(_counts(spark, data_dir, study), years)
     ranked = with_place(matrix, nearby.year_order(matrix, study.sort_year))
     publish_csv(ranked.drop("place"), f"{output_folder(spark, out_dir)}/ranked_matrix")
     return ranked.withColumnsRenamed({year: f"y{year}" for year in matrix.columns[1:]})
 
 
-def rank_by_year(spark: SparkSession, data_dir: str, study: Study = Study(), n: int | None = None) -> DataFrame:
+def rank_by_year(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Nearby demand with a column for each year that occurs, ordered by the sort year."""
-    counts = materialize(radius_counts_by_year(spark, data_dir, study))
-    return nearby.rank_by_year(nearby.pivot_by_year(counts), study.sort_year, n)
+    site = _site(spark, data_dir, study)
+    return nearby.demand_matrix(inputs.history(spark, data_dir), site, study.radius_miles, study.sort_year)
 
 
 def export_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()) -> DataFrame:
@@ -135,3 +134,8 @@ def _fullest_cell(points: DataFrame, study: Study) -> Row:
 def _site(spark: SparkSession, data_dir: str, study: Study) -> Point:
     cell = _fullest_cell(geo_points(spark, data_dir, study), study)
     return Point(cell.avg_lat, cell.avg_lon)
+
+
+def _counts(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    site = _site(spark, data_dir, study)
+    return nearby.radius_counts_by_year(inputs.history(spark, data_dir), site, study.radius_miles)

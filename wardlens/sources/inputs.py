@@ -32,8 +32,14 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downloads from the portal as they landed: each row is a whole CSV file with its HTTP status."""
-    return read_parquet(spark, table_path(data_dir, DOWNLOADS))
+    """Downloads from the portal as they landed: each row is a whole CSV file with its HTTP status.
+
+    Rows are few and costly to parse, and one Parquet row group may hold them all. So a table with fewer files than
+    there are cores is dealt out among the cores; a larger one is not shuffled.
+    """
+    table = read_parquet(spark, table_path(data_dir, DOWNLOADS))
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores, "extract_id") if len(table.inputFiles()) < cores else table
 
 
 def sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.downloads import HTTP_OK, RECORDS_PER_PIECE
 from wardlens.operators.joins import lookup_join
-from wardlens.sources.workspace import materialize
+from wardlens.workspace import materialize
 
 CSV_FILES = {"pathGlobFilter": "*.csv"}
 

@@ -8,8 +8,8 @@ from wardlens.operators import cleaning, downloads
 from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.published import Output
-from wardlens.sources.workspace import output_folder
 from wardlens.streaming.runner import Pace, landed_csv_stream, run_stream, table_stream
+from wardlens.workspace import output_folder
 
 CLEAN_COLUMNS = ["unique_key", "created_date", "closed_date", "complaint_type", "borough", "closed_in_days"]
 
@@ -32,7 +32,8 @@ def stream_ingest_extracts(
     if landing_dir:
         landed = landed_csv_stream(spark, landing_dir, pace)
     else:
-        landed = table_stream(spark, data_dir, inputs.DOWNLOADS, schema.DOWNLOADS, pace)
+        # A batch is often a single Parquet file that holds many downloads.
+        landed = table_stream(spark, data_dir, inputs.DOWNLOADS, schema.DOWNLOADS, pace).repartition("extract_id")
 
     # Both kinds of record travel in one stream, so that each file is parsed once.
     sound = F.col("reason").isNull()

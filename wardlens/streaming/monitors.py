@@ -19,8 +19,8 @@ from wardlens.settings import Study
 from wardlens.sources import inputs
 from wardlens.sources.incremental import KeyedTable
 from wardlens.sources.published import Output, publish_parquet
-from wardlens.sources.workspace import materialize, output_folder
 from wardlens.streaming.runner import Pace, run_stream, table_stream
+from wardlens.workspace import materialize, output_folder
 
 
 def stream_borough_shares(
