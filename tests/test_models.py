@@ -168,14 +168,16 @@ def test_forecast_follows_growth_and_copes_with_short_histories(spark):
         return [request(complaint_type=kind, created_date=at(f"{year}-{month:02d}-15"))] * count
 
     rows = made("once", 2022, 12, 1) + made("gone", 2021, 12, 50) + made("future", 2023, 1, 5)
+    rows += made("launched", 2015, 1, 1)
     for month in range(1, 13):
         rows += made("launched", 2022, month, 100 if month > 9 else 0)
         for year in range(2017, 2023):
             rows += made("growing", year, month, round(100 * 1.2 ** (year - 2023)))
+            rows += made("collapsed", year, month, 100 if year < 2022 else 1)
     totals = dict(
         forecast.forecast_year(frame(spark, rows), 2023).groupBy("complaint_type").sum("forecast_requests").collect()
     )
-    assert totals == pytest.approx({"once": 1, "launched": 1200, "growing": 1200}, rel=0.05)
+    assert totals == pytest.approx({"once": 1, "launched": 1200, "growing": 1200, "collapsed": 12}, rel=0.05)
 
 
 def test_suggested_types_beat_the_commonest_type_of_the_descriptor(spark, archive_dir):

@@ -24,6 +24,15 @@ _TYPICAL_GROWTH = 0.06
 _TYPICAL_YEAR_SHOCK = 0.02
 _TYPICAL_MONTH_QUIRK = 0.08
 
+# Faster growth than this, in logarithms, is a launch or a change of labels, and will not go on.
+_MAX_GROWTH = 0.3
+
+# A last year that is more than this many standard deviations off its trend marks a break.
+_MAX_SURPRISE = 3
+
+# A month has real volume from this share of the type's usual month upwards.
+_LAUNCH_SHARE = 0.1
+
 _MONTH_LENGTHS = [31, 28.25, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
 _TYPE = "complaint_type"
@@ -57,19 +66,23 @@ def forecast_year(requests: DataFrame, year: int) -> DataFrame:
 def _monthly_series(counts: DataFrame) -> DataFrame:
     """Each current type's ``count`` for every ``step``, in months from the start of the forecast, since it began.
 
-    A handful of requests is no sign of a launch, so such a type is taken to have existed for a year at least.
+    A type begins with its first month of real volume, not with a misdated request. And a handful of requests is no
+    sign of a launch, so such a type is taken to have existed for a year at least.
     """
-    step, past = F.col("step"), F.col("step") < 0
+    step = F.col("step")
+    past_count = F.when(step < 0, F.col("count"))
+    in_earnest = F.map_filter("counts", lambda _, count: count >= F.col("usual") * _LAUNCH_SHARE)
+    first = F.array_min(F.map_keys(in_earnest))
     types = (
         counts.groupBy(_TYPE)
         .agg(
             F.map_from_entries(F.collect_list(F.struct(step, "count"))).alias("counts"),
-            F.min(step).alias("first"),
-            F.max(F.when(past, step)).alias("latest"),
-            F.sum(F.when(past, F.col("count"))).alias("seen"),
+            F.bool_or(step.between(-12, -1)).alias("current"),
+            F.sum(past_count).alias("seen"),
+            F.avg(past_count).alias("usual"),
         )
-        .where(F.col("latest") >= -12)
-        .withColumn("start", F.when(F.col("seen") >= 12, F.col("first")).otherwise(F.least("first", F.lit(-12))))
+        .where("current")
+        .withColumn("start", F.when(F.col("seen") >= 12, first).otherwise(F.least(first, F.lit(-12))))
     )
     return types.withColumn("step", F.explode(F.sequence("start", F.lit(11)))).select(
         _TYPE, "start", "step", F.coalesce(F.try_element_at("counts", step), F.lit(0)).alias("count")
@@ -105,25 +118,37 @@ def _with_season(series: DataFrame) -> DataFrame:
 
 
 def _levels(past: DataFrame) -> DataFrame:
-    """Per type, the expected monthly ``level`` of the forecast year, from a weighted trend line of log yearly rates."""
-    years = past.groupBy(_TYPE, F.floor(F.col("step") / 12).alias("age")).agg(
+    """Per type, the expected monthly ``level`` of the forecast year.
+
+    It is the recent years' mean, carried forward by the growth. If that mean cannot explain the last year, demand has
+    broken with its history, and the last year alone counts.
+    """
+    years = past.groupBy(_TYPE, (F.floor(F.col("step") / 12) + 1).alias("age")).agg(
         F.sum("count").alias("count"), F.sum("season").alias("months")
     )
-    age, count, months = map(F.col, ("age", "count", "months"))
+    age, count, months, growth = map(F.col, ("age", "count", "months", "growth"))
+    memory = F.pow(F.lit(_LEVEL_MEMORY), -age)
+    smoothed = F.sum(memory * count) / F.sum(memory * months * F.exp(growth * age))
+    last_count, last_months = F.max_by(count, age), F.max_by(months, age)
+    expected = smoothed * last_months
+    noise = F.sqrt(expected + 1 + F.pow(expected * _TYPICAL_GROWTH, 2))
+    continuous = F.abs(last_count - expected) <= _MAX_SURPRISE * noise
+    level = F.when(continuous, smoothed * F.exp(growth)).otherwise(last_count / last_months)
+    return _with_growth(years).groupBy(_TYPE, "growth").agg(level.alias("level"))
+
+
+def _with_growth(years: DataFrame) -> DataFrame:
+    """Append each type's ``growth``: the slope of a weighted line through its log yearly rates, shrunk by its doubt."""
+    age, count, months, lever = map(F.col, ("age", "count", "months", "lever"))
 
     def over_type(value: Column) -> Column:
         return F.sum(value).over(Window.partitionBy(_TYPE))
 
     weight = F.pow(F.lit(_GROWTH_MEMORY), -age) * months
     centred = years.withColumn("lever", weight * (age - over_type(weight * age) / over_type(weight)))
-    lever = F.col("lever")
     spread = over_type(lever * age)
-    year_noise = over_type(weight) / over_type(weight * count * 12 / months) + _TYPICAL_YEAR_SHOCK**2
-    # The fitted slope, shrunk by its own variance, and multiplied through by the spread so that a single year gives 0.
-    doubt = over_type(lever * lever * 12 / months) * year_noise / _TYPICAL_GROWTH**2
-    slope = F.try_divide(over_type(lever * F.log((count + 0.5) / months)) * spread, spread * spread + doubt)
-    growth = F.when(F.count("*").over(Window.partitionBy(_TYPE)) > 1, slope).otherwise(0.0)
-
-    memory = F.pow(F.lit(_LEVEL_MEMORY), -age)
-    level = F.sum(memory * count) / F.sum(memory * months * F.exp(F.col("growth") * age))
-    return centred.withColumn("growth", growth).groupBy(_TYPE).agg(level.alias("level"))
+    slope = F.try_divide(over_type(lever * F.log((count + 0.5) / months)), spread)
+    year_variance = over_type(weight) / over_type(weight * count * 12 / months) + _TYPICAL_YEAR_SHOCK**2
+    slope_variance = F.try_divide(over_type(lever * lever * 12 / months) * year_variance, spread * spread)
+    shrunk = F.coalesce(slope / (1 + slope_variance / _TYPICAL_GROWTH**2), F.lit(0.0))
+    return centred.withColumn("growth", F.greatest(F.least(shrunk, F.lit(_MAX_GROWTH)), F.lit(-_MAX_GROWTH)))

@@ -65,4 +65,4 @@ def _fit(lots: DataFrame) -> tuple[float, list[float]]:
         tol=1e-6,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(_LEAST_WEIGHTS), _LEAST_WEIGHTS),
     ).fit(examples)
-    return model.intercept, model.coefficients.toArray().tolist()
+    return model.intercept, list(map(max, model.coefficients.toArray().tolist(), _LEAST_WEIGHTS))
