@@ -21,7 +21,8 @@ def add_distance(requests: DataFrame, centre: Point) -> DataFrame:
 def within_radius(requests: DataFrame, centre: Point, miles: float = 1.0) -> DataFrame:
     """The requests at most ``miles`` from ``centre``, with their ``distance_miles``.
 
-    A bounding box goes to the scan first, so that distant row groups are skipped and distant rows cost no trigonometry.
+    A bounding box is tested first, so distant rows cost no trigonometry. It also reaches the scan, which can skip data
+    where files are ordered by place and hold no NaN coordinates.
     """
     boxed = located(requests).where(may_be_within(*LOCATION, Point(*centre), miles))
     return add_distance(boxed, centre).where(F.col("distance_miles") <= miles)

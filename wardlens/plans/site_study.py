@@ -1,7 +1,7 @@
 """Where to put the headquarters, and what other work lies around it.
 
 The site is the mean point of the fullest map cell. Its two coordinates are the only values fetched from the cluster;
-as literals, they let the scan of the archive skip everything outside a bounding box.
+as literals, they give the scan of the archive a bounding box, and no join is needed.
 """
 
 from collections.abc import Sequence
