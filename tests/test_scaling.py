@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wardlens.operators import cleaning, joins, ranking, versions
-from wardlens.plans import exports, reports, selections, site_study, siting
+from wardlens.plans import exports, reports, selections, service_levels, site_study, siting
 from wardlens.sources import inputs
 
 
@@ -78,3 +78,13 @@ def test_places_are_numbered_across_partitions(spark):
 def test_a_sort_splits_a_time_that_most_rows_share(spark):
     rows = spark.range(0, 4000, 1, 16).selectExpr("TIMESTAMP_NTZ '2024-01-01' AS created_date")
     assert largest_partition(cleaning.newest_first(rows).checkpoint()) <= 1000
+
+
+@pytest.mark.usefixtures("large_scale_joins")
+@pytest.mark.parametrize("job", [reports.share_by_zip, service_levels.repeat_after_closure])
+def test_a_result_survives_the_loss_of_every_shuffle_output(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    before = result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result, before)

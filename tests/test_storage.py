@@ -54,6 +54,15 @@ def test_csv_types_are_declared_by_name_or_inferred(spark, tmp_path):
     assert [kind for _, kind in files.read_csv(spark, str(path), {"id": "int"}).dtypes] == ["int", *["string"] * 4]
 
 
+def test_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(500)))
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    rows = files.read_csv(small_blocks, str(tmp_path), multi_line=False).select("id", F.spark_partition_id()).collect()
+    assert sorted(number for number, _ in rows) == list(range(500))
+    assert len({task for _, task in rows}) > 1
+
+
 def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     publish_parquet(spark.range(5), str(tmp_path))
     with pytest.raises(Exception, match="lost"):

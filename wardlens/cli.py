@@ -36,6 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The subcommands and their options, taken from the jobs' docstrings and parameters."""
     parser = argparse.ArgumentParser("wardlens", description="Analytics for municipal service requests.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():

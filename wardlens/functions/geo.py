@@ -21,6 +21,8 @@ _ROUNDERS = {"half_away": round_half_away, "half_even": F.rint}
 
 
 class Point(NamedTuple):
+    """A place on the globe."""
+
     lat: float
     lon: float
 

@@ -12,6 +12,8 @@ from wardlens.operators.ranking import overall
 
 
 class Month(NamedTuple):
+    """A calendar month of a table: its ``month_number``, its label such as ``2024-07``, and its number of rows."""
+
     number: int
     label: str
     rows: int

@@ -14,22 +14,26 @@ EVEN_CELL = "round_even(latitude * 1000, 0) / 1000 AS lat_bin, round_even(longit
 
 
 def cleaned(table: str) -> str:
+    """The clean rows of a table of requests."""
     return f"""(
     SELECT * REPLACE (lower(complaint_type) AS complaint_type), {DAYS_TO_CLOSE} AS closed_in_days
     FROM {table} WHERE year(created_date) = 2024 AND {IS_ELEVATOR})"""
 
 
 def miles(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+    """The great-circle distance between two points."""
     return f"""(2 * 3958.7613 * asin(sqrt(least(1,
         pow(sin(radians({lat} - {other_lat}) / 2), 2)
         + cos(radians({lat})) * cos(radians({other_lat})) * pow(sin(radians({lon} - {other_lon}) / 2), 2)))))"""
 
 
 def hours(start: str, end: str) -> str:
+    """Hours between two times, fractions kept."""
     return f"((epoch_us({end}) - epoch_us({start})) / 3.6e9)"
 
 
 def percentage(part: str, whole: str) -> str:
+    """A percentage to two decimals."""
     return f"round({part} * 10000 / {whole}) / 100"
 
 

@@ -12,6 +12,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a single file, and not a folder."""
     fs, path = _resolve(spark, location)
     return fs.isFile(path)
 

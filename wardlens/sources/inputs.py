@@ -13,6 +13,7 @@ STUDIES = "study_settings"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
