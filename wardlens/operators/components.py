@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.workspace import materialize
 
 
@@ -19,21 +20,22 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
     edges = materialize(edges.where(a != b).select(F.inline(both_ways)))
     passes = []
-    while not edges.isEmpty():
-        merged = edges.groupBy("a").agg(F.min(F.least(F.xxhash64(a), F.xxhash64(b))).alias("merged_a"))
-        passes.append(merged.toDF("node", "merged"))
-        halfway = edges.join(merged, "a").join(merged.toDF("b", "merged_b"), "b")
-        edges = materialize(halfway.select("merged_a", "merged_b").toDF("a", "b").where(a != b).distinct())
+    # No table of a pass has more rows than its edges, so their size decides for all of them how to join.
+    while size := measured_bytes(edges):
+        merged = edges.groupBy("a").agg(F.min(F.least(F.xxhash64(a), F.xxhash64(b))))
+        passes.append((merged.toDF("node", "merged"), size))
+        for end in ("a", "b"):
+            edges = lookup_join(edges, merged.toDF(end, f"merged_{end}"), [end], lookup_bytes=size)
+        edges = materialize(edges.select("merged_a", "merged_b").toDF("a", "b").where(a != b).distinct())
 
     # Unwind from the smallest graph to the largest. A node that ran out of edges is scrambled once per missed pass.
-    components = None
-    for missed, level in enumerate([*reversed(passes), nodes.withColumn("merged", F.col("node"))]):
-        alone = F.col("merged")
-        for _ in range(missed):
-            alone = F.xxhash64(alone)
-        if components is None:
-            components = level.withColumn("component", alone)
+    later, later_size, alone = None, 0, F.col("merged")
+    for level, size in [*reversed(passes), (nodes.withColumn("merged", F.col("node")), 0)]:
+        if later is None:
+            level = level.withColumn("component", alone)
         else:
-            later = components.select(F.col("node").alias("merged"), "component")
-            components = level.join(later, "merged", "left").withColumn("component", F.coalesce("component", alone))
-    return components.select(*nodes.columns, "component")
+            level = lookup_join(level, later, ["merged"], "left", later_size)
+            level = level.withColumn("component", F.coalesce("component", alone))
+        later, later_size = level.select(F.col("node").alias("merged"), "component"), size
+        alone = F.xxhash64(alone)
+    return level.select(*nodes.columns, "component")
