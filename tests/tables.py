@@ -120,7 +120,7 @@ _TICK = timedelta(microseconds=1)
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Tables full of ties, repeats, nulls and boundary values, in which one lot and one key hold a third of the rows.
 
-    Times sit on a coarse grid, so that gaps of exactly 48, 72, 168 and 720 hours, or one microsecond more, are common.
+    Times and points sit on coarse grids, so that equal values are common.
     """
     chance = random.Random(seed)
 

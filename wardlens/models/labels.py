@@ -20,7 +20,8 @@ from wardlens.operators.components import with_component
 from wardlens.operators.ranking import overall, top_per_group
 from wardlens.workspace import materialize
 
-# A slip is at most this share of the label it stands for, and shorter labels differ by one letter on purpose.
+# A slip is at most this share of the label it stands for. Shorter labels, and those with digits, differ by one
+# character on purpose; longer ones are free text.
 _SLIP_SHARE = 0.05
 _SLIP_LENGTHS = (7, 80)
 
@@ -90,15 +91,13 @@ def _stems(counts: DataFrame) -> DataFrame:
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(spelling) + 1), lambda at: F.overlay(spelling, F.lit(""), at, 1)
     )
-    forms = spellings.where(F.length(spelling).between(*_SLIP_LENGTHS) & ~spelling.rlike(r"\d")).withColumn(
-        "form", F.explode(shortened)
-    )
+    wordy = spellings.where(F.length(spelling).between(*_SLIP_LENGTHS) & ~spelling.rlike(r"\d"))
+    forms = wordy.withColumn("form", F.explode(shortened))
     commonest = forms.groupBy("form").agg(F.max(F.struct("rows", "spelling")).alias("common"))
     slips = (
         forms.join(commonest, "form")
-        .where(
-            (F.col("rows") <= F.col("common.rows") * _SLIP_SHARE) & (F.levenshtein(spelling, "common.spelling") == 1)
-        )
+        .where(F.col("rows") <= F.col("common.rows") * _SLIP_SHARE)
+        .where(F.levenshtein(spelling, "common.spelling") == 1)
         .groupBy("spelling")
         .agg(F.max("common")["spelling"].alias("meant"))
     )

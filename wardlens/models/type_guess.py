@@ -55,9 +55,8 @@ def fit(training: DataFrame, is_recent: Column) -> TypeGuesses:
         )
     )
     lead, noise = F.col("best") - F.col("standing"), F.sqrt(F.col("best") + F.col("standing"))
-    overrides = contest.where((lead > 0) & (lead >= _CLEAR_LEAD * noise)).select(
-        "key", F.col("challenger").alias("guess")
-    )
+    clearly_leads = (lead > 0) & (lead >= _CLEAR_LEAD * noise)
+    overrides = contest.where(clearly_leads).select("key", F.col("challenger").alias("guess"))
     return TypeGuesses(
         by_descriptor_and_agency=materialize(overrides),
         by_descriptor=by_descriptor,

@@ -78,7 +78,7 @@ def extract(
     requests: DataFrame, types: Iterable[str], start: datetime, end: datetime, fields: Sequence[str]
 ) -> DataFrame:
     """The named fields of the requests of the given types that were made from ``start`` to ``end``."""
-    require_columns(requests, {"complaint_type": None, "created_date": None, **dict.fromkeys(fields)})
+    require_columns(requests, ["complaint_type", "created_date"])
     chosen = filter_one_of(filter_between(requests, "created_date", start, end), "complaint_type", types)
     return select_fields(chosen, fields)
 

@@ -119,7 +119,7 @@ def ingest_and_clean(
 ) -> DataFrame:
     """The whole load: downloads to the tables ``ingested_raw`` and ``ingested_clean``, and the export ``clean_csv``.
 
-    It fails, replacing nothing, if not one record can be loaded.
+    It fails, replacing no table, if not one record can be loaded.
     """
     out_dir = output_folder(spark, out_dir)
     raw = _load_downloads(_landed(spark, data_dir, landing_dir), out_dir, "ingested_raw", allow_empty=False)
