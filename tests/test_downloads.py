@@ -39,6 +39,8 @@ BODIES = [
     "unique_key,latitude,closed_date\n8,1d,\n9,,2024\n10,,2024-02-30T00:00:00\n1.5,,\n11,NaN,2024-02-29\n12\n13,,,\n",
     "cross_street,cross_street,cross_street_2,only_here\na,b,c,\n",
     "header,only",
+    "," * 70 + "unique_key\n" + "," * 70 + "14\n" + "," * 63 + "15\n",
+    f'descriptor,city\n#a{chr(0xFFFF)}b,"c{chr(0xFFFF)}"\n\0,"\0\r"\n "a",5" pipe\n"""",\t\n,\n',
     "one\n1\n\n2",
     "\n\n",
     "",

@@ -14,6 +14,10 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Spark's own record parser needs a fixed number of fields, and takes this character for a line end.
+_PARSER_WIDTH = 64
+_PARSER_LINE_END = chr(0xFFFF)
+
 # What a readable value looks like. A cast alone would also take "1d" for a number and "2024" for a time.
 _READABLE = {
     LongType(): r"\A *[-+]?\d+ *\z",
@@ -37,6 +41,24 @@ def split_fields(record: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
 
 
+def split_expected_fields(record: Column, expected: Column) -> Column:
+    """Like ``split_fields``, but faster for a record with the ``expected`` number of fields. Empty ones may be null.
+
+    The record is padded to the width of Spark's own parser. What that parser refuses is split by pattern.
+    """
+    names = [f"field_{number}" for number in range(_PARSER_WIDTH)]
+    schema = ", ".join(f"{name} string" for name in [*names, "refused"])
+    padded = F.concat(record, F.repeat(F.lit(","), _PARSER_WIDTH - expected))
+    parsed = F.from_csv(padded, schema, {"escape": '"', "columnNameOfCorruptRecord": "refused"})
+
+    def fields_of(row: Column) -> Column:
+        trusted = row["refused"].isNull() & ~record.contains(_PARSER_LINE_END)
+        return F.when(trusted, F.slice(F.array(*[row[name] for name in names]), 1, expected))
+
+    # Passing through a one-element array has the record parsed once, and not once per field.
+    return F.coalesce(F.transform(F.array(parsed), fields_of)[0], split_fields(record))
+
+
 def read_value(text: Column, data_type: DataType) -> Column:
     """A field as a value of the given type, or null if it is not one. The final Z of a time is dropped."""
     bare = F.rtrim(text, F.lit("Z ")) if data_type == TimestampNTZType() else text

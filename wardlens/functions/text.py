@@ -15,6 +15,7 @@ from wardlens.functions.columns import ColumnOrName
 _UNTIDY_ENDS = r"^[^a-z]+|\s+$"
 _UNDERSCORE_RUN = "_+"
 _NAMELESS = "col"
+_ALREADY_TIDY = r"\A[a-z]++(?:_[a-z0-9]++)*+\z"
 
 
 def contains_text(column: ColumnOrName, text: str) -> Column:
@@ -40,7 +41,7 @@ def tidy_names(names: Iterable[str]) -> list[str]:
 def tidy_name(name: Column) -> Column:
     """One name tidied as in ``tidy_names``, without a suffix."""
     stem = F.regexp_replace(F.regexp_replace(F.lower(name), f"(?U){_UNTIDY_ENDS}", ""), _UNDERSCORE_RUN, "_")
-    return F.regexp_replace(stem, r"\A\z", _NAMELESS)
+    return F.when(name.rlike(_ALREADY_TIDY), name).otherwise(F.regexp_replace(stem, r"\A\z", _NAMELESS))
 
 
 def with_free_suffixes(names: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wardlens.functions.columns import quoted
-from wardlens.functions.csv_text import first_record, read_value, split_fields, split_records
+from wardlens.functions.csv_text import first_record, read_value, split_expected_fields, split_fields, split_records
 from wardlens.functions.text import tidy_name, tidy_names, with_free_suffixes
 from wardlens.operators.inference import infer_types
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS, TEXT
@@ -64,7 +64,8 @@ def parse_records(downloads: DataFrame, fields: Mapping[str, DataType] = REQUEST
         .withColumn("extra_positions", extra_positions)
         .withColumn("extra_names", extra_names)
     )
-    text = _records(files).selectExpr(
+    records = _records(files).where(F.col("record_number").isNotNull())
+    text = records.selectExpr(
         "extract_id",
         *[f"nullif(get(fields, positions[{n}]), '') AS {quoted(name)}" for n, name in enumerate(fields)],
         "map_from_arrays(extra_names, transform(extra_positions, n -> nullif(get(fields, n), ''))) AS extra_fields",
@@ -77,6 +78,7 @@ def parse_records(downloads: DataFrame, fields: Mapping[str, DataType] = REQUEST
         F.when(text[quoted(name)].isNotNull() & value.isNull(), f"unreadable {name}") for name, value in values.items()
     ]
     typed = text.withColumns({**values, "reason": F.coalesce("reason", *unreadable)})
+    typed = typed.withColumn("reason", _computed_once(F.col("reason")))
     return typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
 
 
@@ -104,16 +106,16 @@ def spread_extra_fields(raw: DataFrame) -> DataFrame:
 def audit(downloads: DataFrame) -> DataFrame:
     """One row per download: a ``verdict`` and its numbers of records, ragged records and missing portal fields.
 
-    Copies are recognised by their SHA-256 digest, so no body is shuffled.
+    Copies are recognised by their SHA-256 digest, so bodies are never compared.
     """
-    ragged = F.filter("records", lambda record: F.size(split_fields(record)) != F.size("names"))
+    files = _files(_in_pieces(downloads.withColumn("digest", F.sha2("body", 256))))
+    missing = F.size(F.array_except(_names(PORTAL_FIELDS), "names"))
     measured = materialize(
-        _files(_in_pieces(downloads.withColumn("digest", F.sha2("body", 256))))
-        .groupBy("extract_id", "digest")
+        _records(files.withColumn("missing_fields", missing))
+        .groupBy("extract_id", "digest", "missing_fields")
         .agg(
-            F.sum(F.size("records")).alias("records"),
-            F.sum(F.size(ragged)).alias("ragged_records"),
-            F.max(F.size(F.array_except(_names(PORTAL_FIELDS), "names"))).alias("missing_fields"),
+            F.count("record_number").alias("records"),
+            F.count_if(F.array_size("fields") != F.size("names")).alias("ragged_records"),
         )
     )
     originals = measured.groupBy("digest").agg(F.min("extract_id").alias("extract_id"), F.lit(True).alias("original"))
@@ -132,7 +134,7 @@ def audit(downloads: DataFrame) -> DataFrame:
 
 def infer_field_types(downloads: DataFrame) -> DataFrame:
     """The narrowest type of each tidied header name, pooled over every well-formed record of every file."""
-    records = _records(_files(_in_pieces(downloads)), keep_empty_files=True)
+    records = _records(_files(_in_pieces(downloads)))
     value = F.when(F.size("fields") == F.size("names"), F.get("fields", F.col("index")))
     cells = records.select("names", "fields", F.posexplode("names").alias("index", "name"))
     return infer_types(cells.select("name", value.alias("value")))
@@ -167,20 +169,26 @@ def _in_pieces(downloads: DataFrame) -> DataFrame:
 
 
 def _files(downloads: DataFrame) -> DataFrame:
-    """Each successful download with its ``header``, the header's tidy ``names``, and the ``records`` after it."""
+    """Each successful download with its ``header`` and the header's tidy ``names``."""
     return (
         downloads.where(_succeeded())
-        .withColumns({"lines": split_records("body"), "header": split_fields(first_record("body"))})
+        .withColumn("header", split_fields(first_record("body")))
         .withColumn("names", F.coalesce(F.transform("header", tidy_name), F.array()))
-        .withColumn("records", F.slice("lines", 2, F.size("lines")))
-        .drop("body", "lines")
     )
 
 
-def _records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record, with its ``record_number`` in the file and its ``fields``."""
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    records = files.select("*", explode("records").alias("record_number", "record")).drop("records")
-    # Coming out of a generator, the fields are split once; as a plain column, each filter on them would split again.
-    split = records.withColumn("fields", F.explode(F.array(split_fields("record"))))
-    return split.withColumn("record_number", F.col("records_before") + F.col("record_number") + 1)
+def _records(files: DataFrame) -> DataFrame:
+    """One row per ``record``, with its ``record_number`` in the file and its ``fields``.
+
+    Every file also has one row whose ``record_number`` is null, for its header or for the lack of one.
+    """
+    index = F.col("index")
+    records = files.select("*", F.posexplode_outer(split_records("body")).alias("index", "record"))
+    fields = _computed_once(F.when(index > 0, split_expected_fields(F.col("record"), F.size("names"))))
+    numbered = records.withColumn("record_number", F.when(index > 0, F.col("records_before") + index))
+    return numbered.withColumn("fields", fields).drop("body", "index")
+
+
+def _computed_once(value: Column) -> Column:
+    """Pass a costly value through a generator. Spark would otherwise copy its expression into each filter on it."""
+    return F.explode(F.array(value))

@@ -52,8 +52,8 @@ def read_csv(
     Args:
         types: Types by tidied column name; other columns stay text, and an unreadable value is an error.
             Without it, types are inferred from all rows, keeping leading zeros and zone-less times.
-        multi_line: Turn this off if no field holds a line break, so that a large file is split among tasks. For a large
-            file that has such fields, use ``landing.read_landed_csv``.
+        multi_line: Turn this off if no field holds a line break, so that a large file is split among tasks. To spread
+            a file that has such fields over a cluster, use ``landing.read_landed_csv``.
     """
     text = spark.read.options(**_CSV_DIALECT, multiLine=multi_line).csv(path)
     if types is None:

@@ -3,6 +3,8 @@
 A quoted field may hold line breaks, so Spark's own reader gives such a file to a single task however large it is.
 Here a large file is read line by line in parallel instead. A line starts a record exactly when an even number of
 double quotes comes before it, and each block of the file needs only the earlier blocks' totals to tell.
+
+This takes several times the processor time of Spark's reader, so it pays on a cluster and not on one machine.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
