@@ -1,4 +1,6 @@
-"""Listing folders and leaving marker files on any file system that the session can reach."""
+"""Listing folders and leaving small files on any file system that the session can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +27,14 @@ def absolute(spark: SparkSession, location: str) -> str:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Having no content, it is either there or not, even on an object store."""
+    create_file(spark, location, b"")
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     fs, path = _resolve(spark, location)
-    fs.create(path, False).close()
+    with closing(fs.create(path, False)) as stream:
+        stream.write(content)
 
 
 def _resolve(spark: SparkSession, location: str):
