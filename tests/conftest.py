@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.tables import add_file, awkward_tables
-from wardlens.operators import joins
+from wardlens.operators import components, joins
 from wardlens.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,6 +64,7 @@ def large_scale_joins(spark, monkeypatch):
     """Make small tables take the paths meant for large ones: nothing is broadcast and every busy key is split."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(components, "TASK_BYTES", 64)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for key, value in settings.items():
         spark.conf.set(key, value)

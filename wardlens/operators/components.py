@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.workspace import materialize
 
+# The graph shrinks quickly, and so does the number of tasks: there is one for this many bytes of edges.
+TASK_BYTES = 16 * 1024 * 1024
+
 
 def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Append ``component`` to ``nodes``: a number that exactly the nodes linked by a chain of edges share.
@@ -22,6 +25,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     passes = []
     # No table of a pass has more rows than its edges, so their size decides for all of them how to join.
     while size := measured_bytes(edges):
+        edges = edges.coalesce(size // TASK_BYTES + 1)
         merged = edges.groupBy("a").agg(F.min(F.least(F.xxhash64(a), F.xxhash64(b))))
         passes.append((merged.toDF("node", "merged"), size))
         for end in ("a", "b"):
