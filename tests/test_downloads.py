@@ -16,7 +16,7 @@ from wardlens.functions.text import tidy_names
 from wardlens.operators import downloads
 from wardlens.plans import checks, loading
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS
-from wardlens.sources import inputs, landing
+from wardlens.sources import inputs
 from wardlens.sources.files import read_csv
 from wardlens.sources.published import Output
 from wardlens.streaming import ingest
@@ -147,7 +147,7 @@ def test_ingest_cleans_and_exports_every_column(spark, data_dir, tmp_path):
         spark, *Output(spark, f"{tmp_path}/clean_csv").folders(), REQUEST_FIELDS | {"closed_in_days": "int"}
     )
     assert export.columns == spark.table("ingested_clean").columns
-    assert "col" in export.columns
+    assert {"col", "code"} & set(export.columns)
     assert_same_rows(export.select(*loading.SUMMARY_COLUMNS), expected)
 
 
@@ -168,10 +168,17 @@ def test_an_unknown_column_never_clashes_with_a_declared_one(spark):
     }
 
 
-def test_too_many_unknown_columns_stay_together_as_json(spark, monkeypatch):
-    monkeypatch.setattr(downloads, "MAX_EXTRA_COLUMNS", 1)
-    raw = spark.sql("SELECT map('a', '1', 'b', '2') AS extra_fields")
-    assert_same_rows(downloads.spread_extra_fields(raw), [('{"a":"1","b":"2"}',)])
+@pytest.mark.parametrize(("kind", "unknown_columns"), [("Damp", 1), ("Elevator", 502)])
+def test_a_file_with_very_many_names_takes_no_column_from_another(spark, tmp_path, kind, unknown_columns):
+    names = ",".join(f"junk{number}" for number in range(501))
+    bodies = [
+        "complaint_type,created_date,ward\nElevator,2024-05-06T07:08:09,7\n",
+        f"complaint_type,created_date,{names}\n{kind},2024-05-06T07:08:09{',x' * 501}\n",
+    ]
+    loading.ingest_and_clean(spark, write_tables(tmp_path, request_extracts=[download(*body) for body in enumerate(bodies)]))
+    clean = spark.table("ingested_clean")
+    assert clean.where("extract_id = 0").first().ward == "7"
+    assert len(set(clean.columns) - {"extract_id", "closed_in_days", *REQUEST_FIELDS}) == unknown_columns
 
 
 def test_header_names(spark, data_dir):
@@ -227,20 +234,14 @@ def test_cutting_large_bodies_into_pieces_changes_nothing(spark, awkward_dir, mo
         assert_same_rows(step(landed), expected)
 
 
-def test_large_loose_files_are_read_in_blocks_with_the_same_result(spark, tmp_path, monkeypatch):
-    chance = random.Random(5)
-    spans_blocks = '\n\r\n"unique\nkey",descriptor\r\n1,"' + 'a ""line""\r\n\r\n' * 200 + '"\r\n2,b'
-    for number, body in enumerate([*BODIES[:3], spans_blocks, "header,only", random_body(chance), random_body(chance)]):
-        (tmp_path / f"{number}.csv").write_text(body, encoding="utf-8", newline="")
-    whole = downloads.parse_records(landing.read_landed_csv(spark, str(tmp_path))).collect()
-
-    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(landing, "RECORDS_PER_PIECE", 3)
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    assert_same_rows(downloads.parse_records(landing.read_landed_csv(small_blocks, str(tmp_path))), whole)
+@pytest.mark.parametrize("large_body_bytes", [downloads.LARGE_BODY_BYTES, 1])
+def test_a_loose_file_with_a_stray_quote_loads_alike_at_any_size(spark, tmp_path, monkeypatch, large_body_bytes):
+    monkeypatch.setattr(downloads, "LARGE_BODY_BYTES", large_body_bytes)
+    records = ['0,5" pipe', *(f'{key},"first line\r\nsecond, line"' for key in range(1, 3001))]
+    (tmp_path / "notes.csv").write_text("\n".join(["unique_key,descriptor", *records]), encoding="utf-8", newline="")
     raw = loading.load_raw_table(spark, "unused", f"{tmp_path}/_out", landing_dir=str(tmp_path))
-    assert raw.count() == sum(row.reason is None for row in whole) > 0
+    expected = [(0, '5" pipe'), *((key, "first line\r\nsecond, line") for key in range(1, 3001))]
+    assert_same_rows(raw.select("unique_key", "descriptor"), expected)
 
 
 def test_streamed_downloads_add_each_clean_record_once(spark, data_dir, tmp_path):

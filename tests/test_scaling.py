@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from wardlens.operators import cleaning, joins, ranking, versions
+from wardlens.operators import cleaning, downloads, joins, ranking, versions
 from wardlens.plans import exports, reports, selections, service_levels, site_study, siting
 from wardlens.sources import inputs
 
@@ -45,6 +45,11 @@ def test_one_archived_year_is_read_alone(spark, city_dir, plan_of):
     assert re.search(r"PartitionFilters: .*year#\d+ = 2022", plan_of(exports.archived_year(spark, city_dir)))
 
 
+def test_download_bodies_are_scanned_once(spark, city_dir, plan_of):
+    plan = plan_of(downloads.parse_records(inputs.downloads(spark, city_dir)))
+    assert len(re.findall(r"ReadSchema: .*body:string", plan)) == len(re.findall(r"\) Exchange", plan)) == 1
+
+
 def test_sites_meet_requests_in_a_hash_join_before_any_shuffle(spark, city_dir, plan_of):
     plan = plan_of(siting.site_demand_by_year(spark, city_dir))
     assert "BroadcastHashJoin" in plan

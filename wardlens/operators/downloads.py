@@ -1,7 +1,7 @@
 """Reading downloads: rows that hold a whole CSV file in ``body``, each with a header of its own.
 
-Files are parsed by built-in expressions, so the same code serves batches and streams. An ordinary file is parsed
-where it is scanned; a large one is first cut into pieces that are spread over the cluster.
+Files are parsed by built-in expressions, so the same code serves batches and streams. Bodies are scanned once;
+large ones are cut into pieces on the way, and all pieces are spread over the cluster to be parsed.
 """
 
 from collections.abc import Mapping
@@ -15,6 +15,7 @@ from wardlens.functions.csv_text import first_record, read_value, split_expected
 from wardlens.functions.text import tidy_name, tidy_names, with_free_suffixes
 from wardlens.operators.inference import infer_types
 from wardlens.schema import PORTAL_FIELDS, REQUEST_FIELDS, TEXT
+from wardlens.session import task_count
 from wardlens.workspace import materialize
 
 HTTP_OK = 200
@@ -26,9 +27,6 @@ RECORDS_PER_PIECE = 1000
 # What is kept of a record that cannot be loaded.
 REJECTION_COLUMNS = ["extract_id", "record_number", "reason", "record"]
 
-# More unknown names than this are no longer a table's columns, and stay together in one JSON column.
-MAX_EXTRA_COLUMNS = 500
-
 
 def failed_downloads(downloads: DataFrame) -> DataFrame:
     """The downloads that the portal refused, without their bodies."""
@@ -94,10 +92,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def spread_extra_fields(raw: DataFrame) -> DataFrame:
     """Turn the map ``extra_fields`` into ordinary text columns, so that the table can be exported as CSV."""
-    found = raw.select(F.explode(F.map_keys("extra_fields"))).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        return raw.withColumn("extra_fields", F.to_json("extra_fields"))
-    names = sorted(name for (name,) in found)
+    names = sorted(name for (name,) in raw.select(F.explode(F.map_keys("extra_fields"))).distinct().collect())
     declared = raw.drop("extra_fields").columns
     spread = raw.select(*declared, *[F.col("extra_fields")[name] for name in names])
     return spread.toDF(*tidy_names([*declared, *names]))
@@ -149,23 +144,26 @@ def _names(fields: Mapping[str, DataType]) -> Column:
 
 
 def _in_pieces(downloads: DataFrame) -> DataFrame:
-    """Replace each large body by several: its header, and a run of its records starting at ``records_before``."""
-    if "records_before" not in downloads.columns:
-        downloads = downloads.withColumn("records_before", F.lit(0).cast("long"))
-    is_large = F.coalesce(F.octet_length("body"), F.lit(0)) > LARGE_BODY_BYTES
+    """The successful downloads, each large one as several: its header, and a run of records from ``records_before``.
+
+    Parsing costs far more than moving, so the pieces are dealt among all cores even when they are small.
+    """
 
-    def piece(start: Column) -> Column:
-        body = F.concat_ws("\r\n", F.get("lines", 0), F.slice("lines", start + 2, RECORDS_PER_PIECE))
-        return F.struct(body.alias("body"), (F.col("records_before") + start).alias("records_before"))
+    def piece(body: Column, start: Column) -> Column:
+        return F.struct(body.alias("body"), start.cast("long").alias("records_before"))
+
+    def cut(start: Column) -> Column:
+        return piece(F.concat_ws("\r\n", F.get("lines", 0), F.slice("lines", start + 2, RECORDS_PER_PIECE)), start)
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 2, F.lit(0)), F.lit(RECORDS_PER_PIECE))
-    pieces = (
-        downloads.where(_succeeded() & is_large)
-        .withColumn("lines", split_records("body"))
-        .select(*downloads.drop("body", "records_before").columns, F.inline(F.transform(starts, piece)))
-        .repartition("extract_id", "records_before")
+    whole = F.array(piece(F.col("body"), F.lit(0)))
+    pieces = F.when(F.col("lines").isNull(), whole).otherwise(F.transform(starts, cut))
+    return (
+        downloads.where(_succeeded())
+        .withColumn("lines", F.when(F.octet_length("body") > LARGE_BODY_BYTES, split_records("body")))
+        .select(*downloads.drop("body").columns, F.inline(pieces))
+        .repartition(task_count(downloads.sparkSession), "extract_id", "records_before")
     )
-    return downloads.where(~is_large).unionByName(pieces)
 
 
 def _files(downloads: DataFrame) -> DataFrame:

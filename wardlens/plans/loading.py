@@ -119,11 +119,13 @@ def ingest_and_clean(
 ) -> DataFrame:
     """The whole load: downloads to the tables ``ingested_raw`` and ``ingested_clean``, and the export ``clean_csv``.
 
-    It fails, replacing no table, if not one record can be loaded.
+    The clean table has every column, known or not, of the files that its rows came from. The job fails, replacing no
+    table, if not one record can be loaded.
     """
     out_dir = output_folder(spark, out_dir)
     raw = _load_downloads(_landed(spark, data_dir, landing_dir), out_dir, "ingested_raw", allow_empty=False)
-    cleaned = cleaning.clean_requests(downloads.spread_extra_fields(raw), study.kind, study.year)
+    studied = downloads.spread_extra_fields(raw.where(cleaning.is_studied(study.kind, study.year)))
+    cleaned = cleaning.clean_requests(studied, study.kind, study.year)
     clean = replace_table(cleaned, "ingested_clean", f"{out_dir}/ingested_clean")
     publish_csv(clean, f"{out_dir}/clean_csv")
     log.info("ingested_clean has %d rows and the schema %s", clean.count(), clean.schema.simpleString())

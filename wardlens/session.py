@@ -26,6 +26,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardlens").config(map=chosen).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many partitions keep every core busy. Naming the number stops Spark from merging small but costly ones."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent steps at the same time, so that small ones do not leave the cluster idle.
 

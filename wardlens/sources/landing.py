@@ -1,88 +1,24 @@
 """A folder of loose CSV files, read as successful downloads.
 
-A quoted field may hold line breaks, so Spark's own reader gives such a file to a single task however large it is.
-Here a large file is read line by line in parallel instead. A line starts a record exactly when an even number of
-double quotes comes before it, and each block of the file needs only the earlier blocks' totals to tell.
-
-This takes several times the processor time of Spark's reader, so it pays on a cluster and not on one machine.
+A quoted field may hold line breaks, so a file's records can only be found by reading it from its start. Each file is
+therefore read whole by one task, which cuts it into pieces for the others to parse. It must fit that task's memory;
+``files.read_csv`` streams files of any size.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.downloads import HTTP_OK, RECORDS_PER_PIECE
-from wardlens.operators.joins import lookup_join
-from wardlens.workspace import materialize
+from wardlens.operators.downloads import HTTP_OK
 
 CSV_FILES = {"pathGlobFilter": "*.csv"}
 
-# A file up to this size is read whole, which needs no shuffle.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 
 def read_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """One download per small file, and one per piece of a large file: its header followed by a run of its records.
-
-    ``records_before`` counts the file's records in earlier pieces. A large file may have double quotes only in quoted
-    fields, as the CSV standard demands.
-    """
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    whole = as_downloads(spark.read.text(folder, wholetext=True, **CSV_FILES).where(is_small))
-    lines = spark.read.text(folder, lineSep="\n", **CSV_FILES).where(~is_small)
-    if lines.isEmpty():
-        return whole
-    return whole.withColumn("records_before", F.lit(0)).unionByName(_pieces(_with_record_numbers(lines)))
+    """One download per file."""
+    return as_downloads(spark.read.text(folder, wholetext=True, **CSV_FILES))
 
 
 def as_downloads(whole_files: DataFrame) -> DataFrame:
     """Text files that were read whole, as downloads. The id of each is a hash of its path."""
-    return whole_files.select(_file_id(), F.lit(HTTP_OK).alias("http_status"), F.col("value").alias("body"))
-
-
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path").alias("extract_id")
-
-
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Each line with its ``block``, its ``position`` in that, and its ``record``; the header is record 0."""
-    block = ["extract_id", "block"]
-    in_block, in_file = Window.partitionBy(block).orderBy("position"), Window.partitionBy(block[0]).orderBy("block")
-    quotes = F.col("quotes")
-    # Until the earlier blocks are known, a line's quoting is only known relative to the start of its own block.
-    local = materialize(
-        lines.select(
-            _file_id(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            "value",
-            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-        ).withColumn("side", F.when(~F.col("value").isin("", "\r"), (F.sum(quotes).over(in_block) - quotes) % 2))
-    )
-    starts = F.col("lines_by_side")[F.col("outside")]
-    blocks = (
-        local.groupBy(block)
-        .agg(
-            F.sum(quotes).alias("quotes"),
-            F.array(*[F.count_if(F.col("side") == side) for side in (0, 1)]).alias("lines_by_side"),
-        )
-        .withColumn("outside", (F.sum(quotes).over(in_file) - quotes) % 2)
-        .select(*block, "outside", (F.sum(starts).over(in_file) - starts).alias("earlier_starts"))
-    )
-    own_starts = F.count_if(F.col("side") == F.col("outside")).over(in_block)
-    numbered = lookup_join(local, materialize(blocks), block).withColumn(
-        "record", F.col("earlier_starts") + own_starts - 1
-    )
-    return materialize(numbered.select(*block, "position", "value", "record"))
-
-
-def _pieces(lines: DataFrame) -> DataFrame:
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"], "\n")
-    headers = materialize(lines.where("record = 0").groupBy("extract_id").agg(text.alias("header")))
-    index = F.col("record") - 1
-    runs = lines.where(index >= 0).groupBy("extract_id", (index - index % RECORDS_PER_PIECE).alias("records_before"))
-    return lookup_join(runs.agg(text.alias("records")), headers, ["extract_id"]).select(
-        "extract_id",
-        F.lit(HTTP_OK).alias("http_status"),
-        F.concat_ws("\n", "header", "records", F.lit("")).alias("body"),
-        "records_before",
-    )
+    file_id = F.xxhash64("_metadata.file_path").alias("extract_id")
+    return whole_files.select(file_id, F.lit(HTTP_OK).alias("http_status"), F.col("value").alias("body"))
