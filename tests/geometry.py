@@ -14,12 +14,13 @@ def miles_between(points, others) -> np.ndarray:
 def least_squared_error(vectors: np.ndarray, k: int, starts: int = 60) -> float:
     """The best k-means cost over many random starts."""
     random = np.random.default_rng(1)
-    distinct = np.unique(vectors, axis=0)
+    vectors = vectors - vectors.mean(axis=0)
+    distinct, lengths = np.unique(vectors, axis=0), (vectors**2).sum(axis=1, keepdims=True)
     best = np.inf
     for _ in range(starts):
         centres = distinct[random.choice(len(distinct), min(k, len(distinct)), replace=False)]
         for _ in range(25):
-            squared = ((vectors[:, None] - centres) ** 2).sum(axis=2)
+            squared = lengths - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
             groups = squared.argmin(axis=1)
             centres = np.array([vectors[groups == group].mean(axis=0) for group in np.unique(groups)])
         best = min(best, squared.min(axis=1).sum())

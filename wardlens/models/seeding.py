@@ -1,59 +1,39 @@
 """Starting points for k-means.
 
 One start of Lloyd's method often ends far from the best grouping, above all when a few places carry most of the
-weight, and many starts over all rows would mean hundreds of passes. So the starts compete on a summary of fixed size,
-and only the winner is refined over all rows by Spark.
+weight. So many starts compete, over all rows and in the same passes: the number of the start is one more grouping key.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STARTS = 24
-_MAX_STEPS = 100
+from wardlens.literals import small_table
+
+_STARTS = 32
+
+# The starts are compared after this many passes. Only the winner needs to settle.
+_PASSES = 4
 
 
-def summarize(df: DataFrame, keys: list[str], importance: Column, size: int) -> tuple[list[Row], np.ndarray]:
-    """At most ``size`` rows, chosen in proportion to ``importance``, and for how many rows each one stands.
+def best_start(items: DataFrame, weight: Column, k: int, regroup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append to the non-empty ``items`` their ``group``, from 0 and below ``k``, in the best of many k-means++ starts.
 
-    This is priority sampling (Duffield, Lund and Thorup, 2007), made repeatable by hashing the ``keys``.
+    ``regroup`` takes items with a ``start`` and a ``group``. It returns every item once per start, with the ``group``
+    whose mean is nearest and its ``squared`` distance from that mean.
     """
-    chance = (F.pmod(F.xxhash64(*keys), 2**52) + 1) / 2**52
-    ranked = df.withColumn("importance", importance).withColumn("priority", F.col("importance") / chance)
-    rows = ranked.orderBy(F.desc("priority"), *keys).take(size + 1)
-    threshold = rows.pop().priority if len(rows) > size else 0.0
-    return rows, np.array([max(1.0, threshold / row.importance) for row in rows])
-
-
-def best_grouping(vectors: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Group numbers from 0 for the vectors: the best of several k-means++ starts, with at most ``k`` groups."""
-    random = np.random.default_rng(0)
-    vectors = vectors - vectors.mean(axis=0)
-    outcomes = [_settle(vectors, weights, _spread_out(vectors, weights, k, random)) for _ in range(_STARTS)]
-    _, groups = min(outcomes, key=lambda outcome: outcome[0])
-    return np.unique(groups, return_inverse=True)[1]
-
-
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen = [random.choice(len(vectors), p=weights / weights.sum())]
-    nearest = ((vectors - vectors[chosen[0]]) ** 2).sum(axis=1)
-    while len(chosen) < k and nearest.any():
-        pull = weights * nearest
-        tries = random.choice(len(vectors), size=4, p=pull / pull.sum())
-        outcomes = [np.minimum(nearest, ((vectors - vectors[index]) ** 2).sum(axis=1)) for index in tries]
-        best = int(np.argmin([weights @ outcome for outcome in outcomes]))
-        chosen.append(tries[best])
-        nearest = outcomes[best]
-    return vectors[chosen]
-
-
-def _settle(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    groups = None
-    for _ in range(_MAX_STEPS):
-        previous, groups = groups, ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
-        if np.array_equal(previous, groups):
-            break
-        membership = (groups == np.arange(len(centres))[:, None]) * weights
-        mass = membership.sum(axis=1, keepdims=True)
-        centres = np.divide(membership @ vectors, mass, out=centres, where=mass > 0)
-    return float(weights @ ((vectors - centres[groups]) ** 2).sum(axis=1)), groups
+    schema = f"{items.schema.toDDL()}, start int, group int"
+    members = items.select("*", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))).alias("start"))
+    members, seeds = members.withColumn("squared", F.lit(1.0)), []
+    for group in range(k):
+        # Of exponential clocks that run at these rates, each is the first to ring in proportion to its rate.
+        chance = (F.pmod(F.xxhash64(*items.columns, "start", F.lit(group)), 2**52) + 0.5) / 2**52
+        drawn = F.max_by(F.struct(*items.columns), weight * F.col("squared") / -F.log(chance))
+        seeds += [(*item, start, group) for start, item in members.groupBy("start").agg(drawn).collect()]
+        members = regroup(small_table(items.sparkSession, seeds, schema))
+    for _ in range(_PASSES):
+        members = regroup(members)
+    errors = members.groupBy("start").agg(F.sum(weight * F.col("squared")).cast("float")).collect()
+    _, winner = min((error, start) for start, error in errors)
+    return members.where(F.col("start") == winner).select(*items.columns, "group")

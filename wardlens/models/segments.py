@@ -3,20 +3,15 @@
 Profiles and centres stay in long form, one row per type, so neither the areas nor the types need to be few.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import sum_if
-from wardlens.literals import small_table
-from wardlens.models.seeding import best_grouping, summarize
+from wardlens.models.seeding import best_start
 from wardlens.operators.joins import lookup_join
+from wardlens.operators.ranking import overall
 from wardlens.workspace import materialize
 
-# Starting groups are chosen on at most this many areas and types; refining them uses all of both.
-SUMMARY_AREAS = 1024
-SUMMARY_TYPES = 256
-
 # Squared distances that differ by less than this differ by rounding alone.
 _NOISE = 1e-14
 
@@ -38,17 +33,15 @@ def demand_segments(requests: DataFrame, segments: int = 4, min_requests: int =
     (Lloyd's rule) and none could fill an empty segment or noticeably lower the error by moving alone (Hartigan's).
     """
     counts = materialize(requests.dropna(subset=[_ZIP, _TYPE]).groupBy(_ZIP, _TYPE).count())
-    areas = materialize(
-        counts.groupBy(_ZIP)
-        .agg(F.sum("count").alias("requests"), (F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)).alias("focus"))
-        .where(F.col("requests") >= min_requests)
-    )
+    squared_length = F.sum(F.pow("count", 2)) / F.pow(F.sum("count"), 2)
+    totals = counts.groupBy(_ZIP).agg(F.sum("count").alias("requests"), squared_length.alias("length"))
+    areas = materialize(totals.where(F.col("requests") >= min_requests))
     if areas.isEmpty():
         return areas.select(_ZIP, "requests", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     share = (F.col("count") / F.col("requests")).alias("share")
     profiles = materialize(counts.join(areas, _ZIP).select(_ZIP, "requests", _TYPE, share))
 
-    members = _starting_members(areas, profiles, segments)
+    members = best_start(areas.select(_ZIP), F.lit(1), segments, lambda grouped: _regroup(areas, profiles, grouped))
     while True:
         census = members.groupBy("group").agg(F.count("*").alias("size"), F.min(_ZIP).alias("lowest")).collect()
         sizes = [sum(row.size for row in census if row.group == group) for group in range(segments)]
@@ -65,19 +58,23 @@ def demand_segments(requests: DataFrame, segments: int = 4, min_requests: int =
     return members.select(_ZIP, "requests", segment.alias("segment"), "distance")
 
 
-def _starting_members(areas: DataFrame, profiles: DataFrame, segments: int) -> DataFrame:
-    """A ``group`` for each area of the summary. One-sided areas, the likely outliers, are favoured for it."""
-    spark = areas.sparkSession
-    rows, stands_for = summarize(areas, [_ZIP], F.col("focus"), SUMMARY_AREAS)
-    zips = [row[_ZIP] for row in rows]
-    chosen = profiles.join(small_table(spark, [(code,) for code in zips], f"{_ZIP} string"), _ZIP)
-    weightiest = chosen.groupBy(_TYPE).agg(F.sum(F.pow("share", 2)).alias("weight"))
-    leading = weightiest.orderBy(F.desc("weight"), _TYPE).limit(SUMMARY_TYPES)
-    columns = chosen.join(leading, _TYPE).groupBy(_TYPE)
-    columns = sorted(columns.agg(F.map_from_entries(F.collect_list(F.struct(_ZIP, "share")))).collect())
-    vectors = np.array([[shares.get(code, 0.0) for _, shares in columns] for code in zips])
-    groups = best_grouping(vectors, stands_for, segments).tolist()
-    return small_table(spark, list(zip(zips, groups)), f"{_ZIP} string, group int")
+def _regroup(areas: DataFrame, profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """For every area and ``start``: the ``group`` of ``members`` with the nearest centre, and the ``squared`` distance.
+
+    That distance is a sum of three terms: the profile's squared length, the centre's, and their product taken twice.
+    """
+    centre, share, mean = ["start", "group"], F.col("share"), F.col("mean")
+    totals = profiles.join(members, _ZIP).groupBy(*centre, _TYPE).agg(F.sum(share).alias("total"))
+    sized = totals.join(F.broadcast(members.groupBy(*centre).count()), centre)
+    centres = materialize(sized.select(*centre, _TYPE, (F.col("total") / F.col("count")).alias("mean")))
+
+    lengths = centres.groupBy(*centre).agg(F.sum(mean * mean).alias("term"))
+    every_centre = areas.select(_ZIP, "length", F.inline(overall(lengths, F.collect_list(F.struct("*")))))
+    products = lookup_join(profiles, centres, [_TYPE]).select(_ZIP, *centre, (-2 * share * mean).alias("term"))
+    terms = products.union(every_centre.select(_ZIP, *centre, F.col("length") + F.col("term")))
+    squared = terms.groupBy(_ZIP, *centre).agg(F.greatest(F.round(F.sum("term"), 13), F.lit(0.0)).alias("squared"))
+    nearest = squared.groupBy(_ZIP, "start").agg(F.min(F.struct("squared", "group")).alias("nearest"))
+    return materialize(nearest.select(_ZIP, "start", "nearest.*"))
 
 
 def _reassign(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:

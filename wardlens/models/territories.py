@@ -1,20 +1,19 @@
 """Service territories by weighted k-means on a flat map of the city."""
 
+import json
 import math
+from itertools import groupby
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.functions.geo import Point
 from wardlens.literals import small_table
-from wardlens.models.seeding import best_grouping, summarize
+from wardlens.models.seeding import best_start
 from wardlens.operators.grid import LOCATION, count_locations, on_map
 from wardlens.settings import CityMap
 from wardlens.workspace import materialize
 
-SUMMARY_SIZE = 4096
-
 _RESULT = "hub int, hub_lat double, hub_lon double, requests long, avg_miles double"
 
 
@@ -42,19 +41,31 @@ def place_hubs(requests: DataFrame, city: CityMap, hubs: int = 8, tolerance_mile
 
 
 def _starting_centres(locations: DataFrame, city: CityMap, hubs: int) -> list[Point]:
-    """Locations matter for their weight and for their distance from the middle (Bachem, Lucic and Krause, 2018)."""
-    middle = Point(*locations.agg(*map(_weighted_mean, LOCATION)).first())
-    if middle.lat is None:
+    """The centres of the best of many starts. Nothing but centres is ever fetched from the cluster."""
+
+    def regroup(members: DataFrame) -> DataFrame:
+        centres = F.from_json(F.lit(json.dumps(_means(members))), "array<array<array<double>>>")
+        distances = F.transform("centres", lambda centre: _flat_miles(Point(centre[0], centre[1]), city))
+        measured = locations.select("*", F.posexplode(centres).alias("start", "centres")).withColumn("miles", distances)
+        least = F.array_min("miles")
+        nearest = (F.array_position("miles", least) - 1).alias("group")
+        return measured.select(*locations.columns, "start", nearest, (least * least).alias("squared"))
+
+    if locations.isEmpty():
         return []
-    squared = _flat_miles(middle, city) ** 2
-    variance = locations.agg(_weighted_mean(squared)).first()[0] or 1.0
-    rows, stands_for = summarize(locations, LOCATION, F.col("requests") * (1 + squared / variance), SUMMARY_SIZE)
-    points = np.array([(row.latitude, row.longitude) for row in rows])
-    if len(points) <= hubs:
-        return [Point(*point) for point in points.tolist()]
-    weights = stands_for * [row.requests for row in rows]
-    groups = best_grouping(points * [city.miles_per_lat_degree, city.miles_per_lon_degree], weights, hubs)
-    return [Point(*np.average(points, 0, weights * (groups == group)).tolist()) for group in np.unique(groups)]
+    (centres,) = _means(best_start(locations, F.col("requests"), hubs, regroup).withColumn("start", F.lit(0)))
+    return centres
+
+
+def _means(members: DataFrame) -> list[list[Point]]:
+    """For each ``start``, the mean point of each ``group``."""
+    rows = sorted(members.groupBy("start", "group").agg(*map(_mean_coordinate, LOCATION)).collect())
+    return [[Point(*row[2:]) for row in of_start] for _, of_start in groupby(rows, lambda row: row.start)]
+
+
+def _mean_coordinate(name: str) -> Column:
+    """The weighted mean, which for a single location is that location to the last bit."""
+    return F.when(F.count("*") == 1, F.min(name)).otherwise(_weighted_mean(name))
 
 
 def _territories(locations: DataFrame, centres: list[Point], city: CityMap) -> list[Row]:
