@@ -71,9 +71,23 @@ def test_median_hubs_of_degenerate_boroughs(spark):
     assert_hubs_are_medians(median_hub.median_hubs(frame(spark, rows), CityMap()).collect(), pd.DataFrame(rows))
 
 
-@pytest.mark.parametrize("summary_size", [territories.SUMMARY_SIZE, 120])
-def test_repair_hubs_sit_at_the_centres_of_good_territories(spark, data_dir, monkeypatch, summary_size):
-    monkeypatch.setattr(territories, "SUMMARY_SIZE", summary_size)
+@pytest.fixture(scope="module")
+def sprawling_dir(tmp_path_factory):
+    """A made-up city with 1,100 postal areas in six markets, 301 types, and 5,500 locations in eleven districts."""
+    random = np.random.default_rng(3)
+    districts = random.uniform((40.2, -74.8), (41.3, -73.2), (11, 2))
+    rows = []
+    for area in range(1100):
+        market = random.choice(6, p=[0.5, 0.2, 0.15, 0.1, 0.04, 0.01])
+        kinds = [f"type {kind}" for kind in [*[market] * (6 + 3 * market), *random.integers(0, 300, 10)]]
+        points = random.normal(districts[int(random.triangular(0, 0, 11))], 0.02, (5 + len(kinds), 2))
+        for kind, (lat, lon) in zip(["Elevator"] * 5 + kinds, points):
+            rows.append(request(incident_zip=f"{area:05d}", complaint_type=kind, latitude=lat, longitude=lon))
+    return write_tables(tmp_path_factory.mktemp("sprawling"), request_history=rows)
+
+
+@pytest.mark.parametrize("data_dir", ["city_dir", "awkward_dir", "sprawling_dir"], indirect=True)
+def test_repair_hubs_sit_at_the_centres_of_good_territories(spark, data_dir):
     points = query(data_dir, f"SELECT latitude, longitude FROM {ON_MAP}").to_numpy() * FLAT_MAP
     hubs = siting.place_repair_hubs(spark, data_dir).orderBy("hub_lat", "hub_lon").toPandas()
     centres = hubs[["hub_lat", "hub_lon"]].to_numpy() * FLAT_MAP
@@ -92,9 +106,8 @@ def test_few_locations_each_get_a_hub(spark):
     assert list(map(tuple, hubs.collect())) == [(1, 40.1, -73.95, 1, 0.0), (2, 40.7, -73.95, 3, 0.0)]
 
 
-@pytest.mark.parametrize("summary_size", [segments.SUMMARY_AREAS, 3])
-def test_segments_are_a_settled_and_good_grouping(spark, data_dir, monkeypatch, summary_size):
-    monkeypatch.setattr(segments, "SUMMARY_AREAS", summary_size)
+@pytest.mark.parametrize("data_dir", ["city_dir", "awkward_dir", "sprawling_dir"], indirect=True)
+def test_segments_are_a_settled_and_good_grouping(spark, data_dir):
     used = query(data_dir, f"SELECT incident_zip, complaint_type FROM {FOLDED_HISTORY}").dropna()
     counts = pd.crosstab(used.incident_zip, used.complaint_type)
     counts = counts[counts.sum(axis=1) >= 20]
@@ -180,6 +193,27 @@ def test_forecast_follows_growth_and_copes_with_short_histories(spark):
     assert totals == pytest.approx({"once": 1, "launched": 1200, "growing": 1200, "collapsed": 12}, rel=0.05)
 
 
+def test_the_oldest_year_counts_and_a_misdated_request_does_not(spark):
+    def july_forecast(extra):
+        days = [at(f"{year}-{month:02d}-15") for year in range(2010, 2023) for month in range(1, 13)] + extra
+        months = forecast.forecast_year(frame(spark, [request(created_date=day) for day in days]), 2023)
+        return months.where("month = '2023-07'").first().forecast_requests
+
+    steady = july_forecast([])
+    assert july_forecast([at("2010-07-15")] * 40) != pytest.approx(steady, rel=0.01)
+    assert july_forecast([at("1901-07-15")]) == pytest.approx(steady)
+
+
+@pytest.mark.parametrize(("years_of_b", "expected"), [([2020], "a"), ([2022], "a"), ([2020, 2022], "b")])
+def test_a_recent_type_takes_over_only_if_a_later_year_confirms_it(spark, tmp_path, years_of_b, expected):
+    def filed(kind, year, count):
+        return [request(complaint_type=kind, created_date=at(f"{year}-05-06"), descriptor="d", agency="x")] * count
+
+    rows = filed("a", 2015, 1000) + [row for year in years_of_b for row in filed("b", year, 4)] + filed("a", 2023, 1000)
+    found = predictions.infer_complaint_type(spark, write_tables(tmp_path, request_history=rows))
+    assert_same_rows(found.groupBy("predicted_type").count(), [(expected, 1000)])
+
+
 def test_suggested_types_beat_the_commonest_type_of_the_descriptor(spark, archive_dir):
     baseline = query(
         archive_dir,
@@ -271,6 +305,19 @@ def test_labels_are_linked_only_by_evidence(spark):
     assert dict(zip(heat.year, heat.service_requests)) == dict.fromkeys(always, 24)
 
 
+def test_slips_are_found_at_any_length_and_short_labels_need_the_same_work(spark):
+    # The misspellings are made up for the test.
+    long_label = "Complaint about " + "a very noisy neighbour and " * 5 + "the rest"
+    usage = [
+        ("Rodent", "Rat", 500), ("Rodnt", "Rat", 2), ("Noise", "Party", 500), ("Noize", "Party", 2),
+        ("Mold", "Damp", 500), ("Cold", "No Heat", 2), (long_label, "Loud", 500), (long_label[:-1], None, 2),
+    ]
+    rows = [request(complaint_type=label, descriptor=work) for label, work, count in usage for _ in range(count)]
+    services = ["rodent", "rodent", "noise", "noise", "mold", "cold", long_label.lower(), long_label.lower()]
+    found = labels.service_trends(frame(spark, rows)).select("complaint_type", "service")
+    assert_same_rows(found, zip([label for label, *_ in usage], services))
+
+
 def test_the_archive_has_two_renamed_types(spark, archive_dir):
     renamed = trends.harmonize_type_labels(spark, archive_dir).where("link = 'renamed'")
     found = renamed.selectExpr("lower(trim(complaint_type))", "service").distinct()

@@ -10,11 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.times import in_years, month_label, month_number
+from wardlens.functions.times import month_label, month_number, year_start
 from wardlens.workspace import materialize
 
-HISTORY_YEARS = 12
-
 # Each year back counts this much of the year after it, for the growth rate and for the level.
 _GROWTH_MEMORY = 0.85
 _LEVEL_MEMORY = 0.7
@@ -33,6 +31,9 @@ _MAX_SURPRISE = 3
 # A month has real volume from this share of the type's usual month upwards.
 _LAUNCH_SHARE = 0.1
 
+# A month after which a type falls silent for longer than this is no launch.
+_LAUNCH_SILENCE_MONTHS = 60
+
 _MONTH_LENGTHS = [31, 28.25, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
 _TYPE = "complaint_type"
@@ -41,11 +42,11 @@ _TYPE = "complaint_type"
 def forecast_year(requests: DataFrame, year: int) -> DataFrame:
     """Twelve rows per type seen in the year before ``year``: ``month``, ``actual_requests`` and ``forecast_requests``.
 
-    Nothing from ``year`` on enters the forecast.
+    Every earlier year is read, the older ones counting less. Nothing from ``year`` on enters the forecast.
     """
     counts = materialize(
         requests.dropna(subset=["created_date", _TYPE])
-        .where(in_years("created_date", year - HISTORY_YEARS, year))
+        .where(F.col("created_date") < year_start(year + 1))
         .groupBy(_TYPE, (month_number("created_date") - year * 12).alias("step"))
         .count()
     )
@@ -71,8 +72,13 @@ def _monthly_series(counts: DataFrame) -> DataFrame:
     """
     step = F.col("step")
     past_count = F.when(step < 0, F.col("count"))
-    in_earnest = F.map_filter("counts", lambda _, count: count >= F.col("usual") * _LAUNCH_SHARE)
-    first = F.array_min(F.map_keys(in_earnest))
+
+    def in_earnest(month: Column, count: Column) -> Column:
+        limit = month + _LAUNCH_SILENCE_MONTHS
+        goes_on = (limit >= 0) | F.exists(F.map_keys("counts"), lambda later: (later > month) & (later <= limit))
+        return (month < 0) & (count >= F.col("usual") * _LAUNCH_SHARE) & goes_on
+
+    first = F.coalesce(F.array_min(F.map_keys(F.map_filter("counts", in_earnest))), F.lit(-12))
     types = (
         counts.groupBy(_TYPE)
         .agg(

@@ -3,7 +3,7 @@
 Three kinds of evidence link labels:
 
 * They differ only in case, accents, spacing or punctuation.
-* A rare one is a single slip of the keyboard away from a common one.
+* A rare one is a single slip of the keyboard away from a common one and, if it is short, covers the same work.
 * One was retired just as the other was introduced, with a like volume and a like mix of agencies and descriptors.
 
 Labels that merely look alike and run side by side, such as ``Elevator`` and ``Elevator Door``, stay apart.
@@ -20,10 +20,11 @@ from wardlens.operators.components import with_component
 from wardlens.operators.ranking import overall, top_per_group
 from wardlens.workspace import materialize
 
-# A slip is at most this share of the label it stands for. Shorter labels, and those with digits, differ by one
-# character on purpose; longer ones are free text.
+# A slip is at most this share of the label it stands for. Labels with digits differ by one character on purpose.
 _SLIP_SHARE = 0.05
-_SLIP_LENGTHS = (7, 80)
+
+# Real words with fewer letters than this are often one edit apart, so spelling alone proves nothing about them.
+_TELLING_LENGTH = 7
 
 # A label's life ignores this share of stragglers at each end.
 _STRAGGLERS = 0.005
@@ -85,22 +86,37 @@ def _stems(counts: DataFrame) -> DataFrame:
     """Each ``spelling`` with its ``stem``: the common spelling of which it is a slip, or else itself.
 
     Two spellings one edit apart share a form with one letter left out, so they meet in an equi-join on those forms.
+    A short one must also have most of its rows under an agency and descriptor that the common one has.
     """
-    spellings = counts.dropna(subset="spelling").groupBy("spelling").agg(F.sum("count").alias("rows"))
+    mixes = counts.dropna(subset="spelling").groupBy("spelling", F.array("agency", "descriptor").alias("work"))
+    mixes = mixes.agg(F.sum("count").alias("part"))
+    spellings = mixes.groupBy("spelling").agg(F.sum("part").alias("rows"))
     spelling = F.col("spelling")
     shortened = F.transform(
-        F.sequence(F.lit(1), F.length(spelling) + 1), lambda at: F.overlay(spelling, F.lit(""), at, 1)
+        F.sequence(F.lit(1), F.length(spelling) + 1), lambda at: F.xxhash64(F.overlay(spelling, F.lit(""), at, 1))
     )
-    wordy = spellings.where(F.length(spelling).between(*_SLIP_LENGTHS) & ~spelling.rlike(r"\d"))
-    forms = wordy.withColumn("form", F.explode(shortened))
-    commonest = forms.groupBy("form").agg(F.max(F.struct("rows", "spelling")).alias("common"))
-    slips = (
+    forms = spellings.where(~spelling.rlike(r"\d")).select("rows", F.xxhash64(spelling).alias("id"), F.explode(shortened))
+    forms = materialize(forms.toDF("rows", "id", "form"))
+    commonest = forms.groupBy("form").agg(F.max(F.struct("rows", "id")).alias("common"))
+    named = spellings.select(F.xxhash64(spelling), "spelling")
+    suspects = materialize(
         forms.join(commonest, "form")
         .where(F.col("rows") <= F.col("common.rows") * _SLIP_SHARE)
-        .where(F.levenshtein(spelling, "common.spelling") == 1)
-        .groupBy("spelling")
-        .agg(F.max("common")["spelling"].alias("meant"))
+        .select("id", "rows", F.col("common.id").alias("meant_id"), F.col("common.rows").alias("meant_rows"))
+        .distinct()
+        .join(named.toDF("id", "spelling"), "id")
+        .join(named.toDF("meant_id", "meant"), "meant_id")
+        .where(F.levenshtein(spelling, "meant", 1) == 1)
+    )
+    same_work = (
+        suspects.join(mixes, "spelling")
+        .join(mixes.select(spelling.alias("meant"), "work"), ["meant", "work"])
+        .groupBy(*suspects.columns)
+        .agg(F.sum("part").alias("shared"))
+        .where(2 * F.col("shared") > F.col("rows"))
     )
+    proven = suspects.where(F.length(spelling) >= _TELLING_LENGTH).union(same_work.drop("shared"))
+    slips = proven.groupBy("spelling").agg(F.max(F.struct("meant_rows", "meant"))["meant"].alias("meant"))
     return spellings.join(slips, "spelling", "left").select("spelling", F.coalesce("meant", "spelling").alias("stem"))
 
 

@@ -1,7 +1,8 @@
 """Suggesting a complaint type from a request's descriptor and agency.
 
 The standing guess is the descriptor's most frequent type. Vague descriptors mean different things to different
-agencies, and types get renamed, so the type that the agency has lately used most takes over where it clearly leads.
+agencies, and types get renamed, so the type that the agency has lately used most may take over. It is chosen without
+the last training year, must then beat the standing guess in that year, and must clearly lead over all recent years.
 """
 
 from typing import NamedTuple
@@ -36,27 +37,32 @@ def with_known_type(requests: DataFrame) -> DataFrame:
     return requests.withColumn("known_type", F.when(~label.isin(*PLACEHOLDER_TYPES), label))
 
 
-def fit(training: DataFrame, is_recent: Column) -> TypeGuesses:
-    """Learn from requests that have a ``known_type``, in one scan."""
+def fit(training: DataFrame, is_recent: Column, is_held_back: Column) -> TypeGuesses:
+    """Learn from requests that have a ``known_type``, in one scan. The held-back rows are the last of the recent ones."""
     counts = materialize(
         training.groupBy("descriptor", "agency", "known_type").agg(
-            F.count("*").alias("rows"), F.count_if(is_recent).alias("recent")
+            F.count("*").alias("rows"),
+            F.count_if(is_recent & ~is_held_back).alias("recent"),
+            F.count_if(is_held_back).alias("held_back"),
         )
     )
     by_descriptor = materialize(_most_frequent(counts, F.array("descriptor")))
+    is_standing, record = F.col("known_type") == F.col("guess"), F.struct("known_type", "recent", "held_back")
     contest = (
         counts.withColumn("key", F.array("descriptor"))
         .join(by_descriptor, "key")
         .groupBy(F.array("descriptor", "agency").alias("key"))
         .agg(
-            F.min_by("known_type", F.struct(-F.col("recent"), "known_type")).alias("challenger"),
-            F.max("recent").alias("best"),
-            sum_if(F.col("known_type") == F.col("guess"), "recent").alias("standing"),
+            F.min_by(record, F.struct(-F.col("recent"), "known_type")).alias("challenger"),
+            sum_if(is_standing, "recent").alias("recent"),
+            sum_if(is_standing, "held_back").alias("held_back"),
         )
     )
-    lead, noise = F.col("best") - F.col("standing"), F.sqrt(F.col("best") + F.col("standing"))
-    clearly_leads = (lead > 0) & (lead >= _CLEAR_LEAD * noise)
-    overrides = contest.where(clearly_leads).select("key", F.col("challenger").alias("guess"))
+    challenger, recent, held_back = map(F.col, ("challenger", "recent", "held_back"))
+    best, standing = challenger["recent"] + challenger["held_back"], recent + held_back
+    wins_twice = (challenger["recent"] > recent) & (challenger["held_back"] > held_back)
+    clearly_leads = best - standing >= _CLEAR_LEAD * F.sqrt(best + standing)
+    overrides = contest.where(wins_twice & clearly_leads).select("key", challenger["known_type"].alias("guess"))
     return TypeGuesses(
         by_descriptor_and_agency=materialize(overrides),
         by_descriptor=by_descriptor,

@@ -40,5 +40,6 @@ def infer_complaint_type(
     requests = type_guess.with_known_type(inputs.history(spark, data_dir))
     created = F.col("created_date")
     teaches = F.col("known_type").isNotNull() & created.isNotNull() & (created < year_start(held_out_year))
-    model = type_guess.fit(requests.where(teaches), is_recent=created >= year_start(held_out_year - recent_years))
+    is_recent, is_held_back = (created >= year_start(held_out_year - years) for years in (recent_years, 1))
+    model = type_guess.fit(requests.where(teaches), is_recent, is_held_back)
     return type_guess.predict(model, requests.where(~teaches)).select("unique_key", "known_type", "predicted_type")
