@@ -1,5 +1,7 @@
 """Inferring column types from text, over all rows rather than a sample."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,37 +12,60 @@ _WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d{0,17})\z"
 _DECIMAL_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?\z"
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?Z?\z"
 
+# The further ways in which other programs write numbers and times.
+_ANY_WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d*+)\z"
+_ANY_NUMBER = r"\A-?(?:(?:0|[1-9]\d{0,17})(?:\.\d++)?(?:[eE][-+]?\d{1,3})?|Infinity|NaN)\z"
+_DATE = r"\A\d{4}-\d\d-\d\d\z"
+_ANY_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?Z?)?\z"
+
+# Two types that may share a column, and the one that holds both.
+_WIDER_TYPES = {("bigint", "double"): "double", ("date", "timestamp_ntz"): "timestamp_ntz"}
+
 
-def infer_types(values: DataFrame) -> DataFrame:
+def portal_type(value: Column) -> Column:
+    """The type of a value in the portal's own formats, which have no exponents and no bare dates."""
+    return (
+        F.when(value.rlike(_WHOLE_NUMBER), "bigint")
+        .when(value.rlike(_DECIMAL_NUMBER), "double")
+        .when(_is_time(value, _DATE_AND_TIME), "timestamp_ntz")
+        .otherwise("string")
+    )
+
+
+def general_type(value: Column) -> Column:
+    """The type of a value from any source. A run of digits too long for a ``bigint`` is a code, and stays text."""
+    return (
+        F.when(value.rlike(_ANY_WHOLE_NUMBER) & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.rlike(_ANY_NUMBER), "double")
+        .when(_is_time(value, _DATE), "date")
+        .when(_is_time(value, _ANY_DATE_AND_TIME), "timestamp_ntz")
+        .otherwise("string")
+    )
+
+
+def infer_types(values: DataFrame, type_of: Callable[[Column], Column] = portal_type) -> DataFrame:
     """From rows of ``name`` and ``value``: the narrowest ``type`` per name, and its number of ``filled_values``.
 
     Null and empty values say nothing about the type; a name that has no others is text.
     """
     value = F.col("value")
-    seen = values.groupBy("name", F.when(value != "", _type_of(value)).alias("type")).count()
+    seen = values.groupBy("name", F.when(value != "", type_of(value)).alias("type")).count()
     by_name = seen.groupBy("name").agg(
         F.sort_array(F.collect_set("type")).alias("types"),
         F.sum(F.nvl2("type", "count", F.lit(0))).alias("filled_values"),
     )
     types = F.col("types")
-    narrowest = (
-        F.when(F.size(types) == 1, types[0]).when(types == F.lit(["bigint", "double"]), "double").otherwise("string")
-    )
+    widened = [F.when(types == F.lit(list(pair)), wider) for pair, wider in _WIDER_TYPES.items()]
+    narrowest = F.coalesce(F.when(F.size(types) == 1, types[0]), *widened, F.lit("string"))
     return by_name.select("name", narrowest.alias("type"), "filled_values")
 
 
 def infer_column_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest type of each column of a DataFrame of text."""
+    """The narrowest ``general_type`` of each column of a DataFrame of text."""
     values = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("name", "value"))
-    by_position = dict(infer_types(values).select("name", "type").collect())
+    by_position = dict(infer_types(values, general_type).select("name", "type").collect())
     return {name: by_position.get(position, "string") for position, name in enumerate(text.columns)}
 
 
-def _type_of(value: Column) -> Column:
-    is_time = value.rlike(_DATE_AND_TIME) & F.substring(value, 1, 19).try_cast("timestamp_ntz").isNotNull()
-    return (
-        F.when(value.rlike(_WHOLE_NUMBER), "bigint")
-        .when(value.rlike(_DECIMAL_NUMBER), "double")
-        .when(is_time, "timestamp_ntz")
-        .otherwise("string")
-    )
+def _is_time(value: Column, pattern: str) -> Column:
+    return value.rlike(pattern) & F.substring(value, 1, 19).try_cast("timestamp_ntz").isNotNull()

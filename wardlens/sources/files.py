@@ -1,11 +1,15 @@
 """CSV and Parquet files."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from wardlens.errors import NotEnoughDataError
 from wardlens.functions.columns import quoted
 from wardlens.functions.text import tidy_names
 from wardlens.operators.inference import infer_column_types
@@ -13,6 +17,9 @@ from wardlens.operators.inference import infer_column_types
 # Standard CSV doubles a quote inside a quoted field, where Spark would put a backslash before it.
 _CSV_DIALECT = {"header": True, "escape": '"'}
 
+# Where Spark puts the text of a record that has too many or too few fields.
+_RAGGED = "_ragged_record"
+
 _CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -38,6 +45,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_wide_csv(header: DataFrame, records: DataFrame, path: str) -> None:
+    """Like ``write_csv``, for a one-row header and for records that are arrays of ``fields`` needing no quotes."""
+    line = F.concat_ws(",", "fields")
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    records.select(F.concat_ws("\n", F.when(opens_file, header.select(line).scalar()), line)).write.text(path)
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Every value survives, except that empty text comes back null."""
     options = {**_CSV_DIALECT, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
@@ -47,17 +61,53 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, DataType | str] | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Read CSV files that share one header.
+    """Read CSV files from anywhere. Each file's columns are found by its own header, and those it lacks are null.
+
+    Lines may end in LF or CRLF, and quoted line breaks are kept as they are. A record with too many or too few fields
+    is an error, whichever columns are asked for.
 
     Args:
         types: Types by tidied column name; other columns stay text, and an unreadable value is an error.
             Without it, types are inferred from all rows, keeping leading zeros and zone-less times.
-        multi_line: Turn this off if no field holds a line break, so that a large file is split among tasks. To spread
-            a file that has such fields over a cluster, use ``landing.read_landed_csv``.
+        multi_line: Turn this off if no field holds a line break, so that a large file is split among tasks.
     """
-    text = spark.read.options(**_CSV_DIALECT, multiLine=multi_line).csv(path)
+    layouts = [_read_text(spark, files, header, multi_line) for files, header in _by_header(spark, path)]
+    if not layouts:
+        raise NotEnoughDataError(f"there is no CSV file with a header at {path}")
+    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
     if types is None:
         chosen = infer_column_types(text)
     else:
         chosen = {name: types.get(tidy, "string") for name, tidy in zip(text.columns, tidy_names(text.columns))}
     return text.select([F.col(quoted(name)).cast(chosen[name]).alias(name) for name in text.columns])
+
+
+def _by_header(spark: SparkSession, path: str) -> list[tuple[list[str], str]]:
+    """The files that begin with the same line, and that line with any carriage return at its end."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value NOT IN ('', '\r')")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    literal = partial(re.sub, r"[\\*?\[\]{}]", r"\\\g<0>")
+    return sorted((sorted(literal(unquote(file)) for file in files), header) for header, files in layouts)
+
+
+def _read_text(spark: SparkSession, files: list[str], header: str, multi_line: bool) -> DataFrame:
+    """Files of one header, as text.
+
+    Left to detect CRLF, Spark would also turn it into LF inside quotes. So lines are ended at LF, and the carriage
+    return is taken off the last field. A quoted last field of such a file loses one of its own, if it ends in one.
+    """
+    options = {**_CSV_DIALECT, "multiLine": multi_line, "lineSep": "\n", "columnPruning": False}
+    crlf, header_goes_on = header.endswith("\r"), header.count('"') % 2 == 1
+    schema = spark.read.options(**options).csv(files[0], multiLine=multi_line and header_goes_on).schema
+    fields, names = [F.col(quoted(name)) for name in schema.names], list(schema.names)
+    if crlf:
+        fields[-1] = F.nullif(F.regexp_replace(fields[-1], r"\r\z", ""), F.lit(""))
+        names[-1] = names[-1].removesuffix("\r")
+    records = spark.read.schema(schema.add(_RAGGED, "string")).options(**options, columnNameOfCorruptRecord=_RAGGED)
+    first, *others = (F.col(quoted(name)) for name in schema.names[:-1])
+    is_blank = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull() & F.lit(crlf)
+    complaint = F.format_string("the CSV record that starts with '%.80s' has the wrong number of fields", first)
+    sound = F.when(is_blank, False).when(F.col(_RAGGED).isNull(), True).otherwise(F.raise_error(complaint))
+    return records.csv(files).where(sound).select(fields).toDF(*names)
