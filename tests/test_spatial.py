@@ -113,9 +113,9 @@ def test_a_border_point_does_not_link_two_clusters(spark):
 def test_a_tie_between_cells_goes_south_and_the_site_is_a_mean(spark):
     points = frame(spark, requests_at([(40.8001, -73.95), (40.8003, -73.95), (40.803, -73.96), (40.803, -73.96)]))
     assert_same_rows(grid.hotspot(points), [(40.8, -73.95, 2, 40.8002, -73.95)])
-    matrix = grid.density_matrix(grid.grid_counts(points))
-    assert matrix.columns == ["lat_bin", "-73.96", "-73.95"]
-    assert list(map(tuple, matrix.collect())) == [(40.8, 0, 2), (40.803, 2, 0)]
+    header, records = grid.density_matrix(grid.density_grid(grid.grid_counts(points)))
+    assert header.first().fields == ["lat_bin", "-73.96", "-73.95"]
+    assert [record.fields for record in records.collect()] == [["40.8", "0", "2"], ["40.803", "2", "0"]]
 
 
 @pytest.mark.parametrize("points", [[(1.0, 1.0)], [(1.0, 1.0), (2.0, 2.0)], [(1.0, 1.0), (1.0, 1.0), (1.001, 1.001)]])

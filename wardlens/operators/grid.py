@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from wardlens.functions.geo import Rounding, cell_bin, cell_index, distance_miles, has_point
 from wardlens.functions.numbers import sum_if
 from wardlens.functions.text import equals_any
+from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.operators.ranking import overall, top_per_group
+from wardlens.session import task_count
 from wardlens.settings import CityMap
 from wardlens.workspace import materialize
 
 CELL = ["lat_bin", "lon_bin"]
 LOCATION = ["latitude", "longitude"]
 
+# A zero-filled grid is laid out in strips of the longitude axis of about this size.
+STRIP_BYTES = 256 * 1024
+
 
 def is_study_point(kind: str, area: str) -> Column:
     """Whether a request has a point, lies in the borough ``area`` and has exactly the type ``kind``, in any case."""
@@ -79,19 +84,31 @@ def with_neighbours(cells: DataFrame) -> DataFrame:
 def density_grid(cells: DataFrame) -> DataFrame:
     """Fill ``grid_counts`` with zeros, to every pair of an observed ``lat_bin`` and an observed ``lon_bin``.
 
-    Each row of the map is laid out along the longitude axis, whose length the cell size bounds.
+    The longitude axis is dealt into strips of bounded size, and each row of the map is joined to each strip.
     """
-    lon_axis = overall(cells, F.collect_set("lon_bin"))
-    tasks = cells.sparkSession.sparkContext.defaultParallelism
-    blanks = cells.select("lat_bin").distinct().repartition(tasks, "lat_bin").withColumn("lon_bin", F.explode(lon_axis))
+    lon_axis = cells.select("lon_bin").distinct()
+    axis_bytes = measured_bytes(lon_axis)
+    strips = axis_bytes // STRIP_BYTES + 1
+    rows = cells.select("lat_bin").distinct().withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+    rows = rows.repartition(task_count(cells.sparkSession), "lat_bin", "strip")
+    columns = lon_axis.withColumn("strip", F.pmod(F.hash("lon_bin"), strips))
+    blanks = lookup_join(rows, columns, ["strip"], lookup_bytes=2 * axis_bytes).drop("strip")
     return blanks.join(cells, CELL, "left").fillna({"requests": 0})
 
 
-def density_matrix(cells: DataFrame) -> DataFrame:
-    """``grid_counts`` as a matrix: a row per ``lat_bin`` from south to north, and a column per ``lon_bin``."""
-    matrix = cells.groupBy("lat_bin").pivot("lon_bin").sum("requests")
-    counts = [f"coalesce(`{name}`, 0) AS `{name}`" for name in matrix.columns[1:]]
-    return matrix.selectExpr("lat_bin", *counts).orderBy("lat_bin")
+def density_matrix(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ``density_grid`` as the header and the records of a matrix, each an array of ``fields``, so any width will do.
+
+    There is a record per ``lat_bin`` from south to north and, after that bin, a field per ``lon_bin`` from west to east.
+    """
+
+    def along_axis(first: Column, value: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("lon_bin", F.col(value).cast("string").alias("field"))))
+        return F.array_prepend(in_order["field"], first).alias("fields")
+
+    header = filled.select("lon_bin").distinct().agg(along_axis(F.lit("lat_bin"), "lon_bin"))
+    records = filled.groupBy("lat_bin").agg(along_axis(F.col("lat_bin").cast("string"), "requests"))
+    return header, records.orderBy("lat_bin").select("fields")
 
 
 def hotspot(points: DataFrame, decimals: int = 3, k: int = 1) -> DataFrame:

@@ -18,7 +18,8 @@ from wardlens.plans.selections import geo_points
 from wardlens.session import side_by_side
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.published import publish_csv, publish_parquet
+from wardlens.sources.files import write_wide_csv
+from wardlens.sources.published import Output, publish_csv, publish_parquet
 from wardlens.workspace import materialize, output_folder
 
 ARCHIVE_YEARS = range(2010, 2024)
@@ -47,12 +48,17 @@ def hotspot_heatmap(
     points = materialize(geo_points(spark, data_dir, study))
     cell = _fullest_cell(points, study)
     site = small_table(spark, [cell], _HOTSPOT)
-    cells = materialize(grid.grid_counts(points, study.cell_decimals))
-    filled = grid.density_grid(cells).withColumnRenamed("requests", "complaints")
+
+    def publish_grid() -> DataFrame:
+        filled = grid.density_grid(materialize(grid.grid_counts(points, study.cell_decimals)))
+        stored = publish_parquet(filled.withColumnRenamed("requests", "complaints"), f"{out_dir}/heatmap")
+        matrix = grid.density_matrix(stored.withColumnRenamed("complaints", "requests"))
+        Output(spark, f"{out_dir}/heatmap_matrix").publish(lambda folder: write_wide_csv(*matrix, folder))
+        return stored
+
     heatmap, *_ = side_by_side(
         spark,
-        lambda: publish_parquet(filled, f"{out_dir}/heatmap"),
-        lambda: publish_csv(grid.density_matrix(cells), f"{out_dir}/heatmap_matrix"),
+        publish_grid,
         lambda: publish_parquet(site, f"{out_dir}/hotspot"),
         lambda: publish_parquet(nearby.hotspot_ring(site, study.radius_miles), f"{out_dir}/ring"),
     )
