@@ -1,7 +1,8 @@
-"""Stopping a job at the worst moment: with an output written, but not yet published."""
+"""Stopping a job at the worst moment, and spoiling the files that it has no business reading."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from wardlens.sources import published
@@ -23,3 +24,17 @@ def power_cut_before(marker_text: str) -> Iterator[None]:
 
     with mock.patch.object(published, "create_marker", create_or_fail):
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt some files for a while, so that any attempt to read them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import quoted
-from wardlens.functions.times import month_label, month_number
+from wardlens.functions.times import day_of, month_label, month_number
+from wardlens.literals import small_table
 from wardlens.operators import buildings, cleaning, versions
 from wardlens.operators.calendar import in_months, months_present
+from wardlens.operators.restatements import report_by_day
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.incremental import REMOVED, KeyedTable, PartitionedTable
+from wardlens.sources.incremental import REMOVED, KeyedTable, PartitionedTable, key_range
 from wardlens.sources.published import publish_parquet, resumable_run
 from wardlens.workspace import materialize, output_folder
 
@@ -26,12 +28,13 @@ def upsert_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The table starts as the raw table. A merge writes only the rows that win, so stale versions and redeliveries change
     nothing. ``action`` tells whether the feed has ``inserted`` or ``updated`` a request, or it was ``kept``.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/current_requests", ["unique_key"])
+    table = _by_key(spark, f"{output_folder(spark, out_dir)}/current_requests")
     if not table.exists():
         newest = versions.newest_versions(_undelivered(spark, data_dir), UPSERT_ORDER)
         table.merge(newest.withColumn("action", F.lit("kept")), _FIRST_LOAD)
-    stored = table.read().select("unique_key", *UPSERT_ORDER, "action")
-    winners = versions.winning_changes(stored, inputs.updates(spark, data_dir).drop("received_at"), UPSERT_ORDER)
+    feed = inputs.updates(spark, data_dir).drop("received_at")
+    stored = table.read(table.partitions_of(feed)).select("unique_key", *UPSERT_ORDER, "action")
+    winners = versions.winning_changes(stored, feed, UPSERT_ORDER)
     action = F.when(F.col("previous.action") != "inserted", "updated").otherwise("inserted")
     table.merge(winners.withColumn("action", action).drop("previous"))
     return table.read().select(
@@ -45,9 +48,10 @@ def incremental_clean_refresh(
     """Keep ``current_clean`` equal to a full rebuild, applying the change feed one month of arrival at a time.
 
     A batch and the record that it was applied are published in one step, so a restart begins with the first unapplied
-    one. A batch is known by its month and size: a month that has grown since is applied again.
+    one. A batch is known by its month and size: a month that has grown since is applied again. It reads and writes only
+    the ranges of keys that it mentions.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/current_clean", ["unique_key"])
+    table = _by_key(spark, f"{output_folder(spark, out_dir)}/current_clean")
     first_load = f"{_FIRST_LOAD} of {study.kind.lower()} in {study.year}"
     if not table.exists():
         raw = _as_clean_changes(_undelivered(spark, data_dir), study)
@@ -59,7 +63,7 @@ def incremental_clean_refresh(
         label = f"{month.label} with {month.rows} rows"
         if not table.has(label):
             batch = _as_clean_changes(in_months(feed, "received_at", [month]).drop("received_at"), study)
-            stored = table.stored_rows().select("unique_key", "version")
+            stored = table.stored_rows(table.partitions_of(batch)).select("unique_key", "version")
             table.merge(versions.winning_changes(stored, batch, ["version"]).drop("previous"), label)
     return table.read().select(
         "unique_key", "created_date", "closed_date", "updated_at", "complaint_type", "closed_in_days"
@@ -112,6 +116,15 @@ def request_status_periods(spark: SparkSession, data_dir: str, out_dir: str | No
     return publish_parquet(periods, f"{output_folder(spark, out_dir)}/status_periods")
 
 
+def report_as_of_each_day(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """The borough report as it stood before the change feed and after each of its days, to explain why figures moved."""
+    feed = inputs.updates(spark, data_dir).withColumn("day", day_of("received_at")).drop("received_at")
+    before, last = feed.agg(F.date_sub(F.min("day"), 1), F.max("day")).first()
+    known = _undelivered(spark, data_dir).withColumn("day", F.lit(before).cast("date")).unionByName(feed)
+    days = small_table(spark, [(before,), (last,)], "day date")
+    return report_by_day(known, [*REFRESH_ORDER, "borough"], cleaning.is_studied(study.kind, study.year), days)
+
+
 def fill_missing_coordinates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``repaired_history``, in which requests without a usable point take their building's usual one.
 
@@ -124,6 +137,10 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str, out_dir: str |
     return repairs.select("unique_key", "bbl", "latitude", "longitude", "filled")
 
 
+def _by_key(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["unique_key"], partition=key_range())
+
+
 def _undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as versions. Having come by no delivery, its rows lose every tie with the feed."""
     return inputs.requests(spark, data_dir).withColumn("update_id", F.lit(None).cast("long"))

@@ -1,6 +1,6 @@
 """What the jobs in ``maintenance`` return, in DuckDB SQL, each as a full rebuild."""
 
-from wardlens.plans.shared_sql import HAS_POINT, cleaned
+from wardlens.plans.shared_sql import HAS_POINT, IS_ELEVATOR, cleaned
 
 _ALL_VERSIONS = "(FROM service_requests UNION ALL BY NAME FROM request_updates)"
 
@@ -59,3 +59,29 @@ WITH judged AS (
 SELECT unique_key, bbl, usual.latitude, usual.longitude, usual.latitude IS NOT NULL AS filled
 FROM judged LEFT JOIN usual USING (bbl) WHERE NOT usable
 """
+
+REPORT_AS_OF_EACH_DAY = f"""
+WITH days AS (
+    SELECT unnest(generate_series(min(received_at)::DATE - 1, max(received_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM request_updates
+), standing AS (
+    SELECT day, unique_key, borough, created_date, closed_date, complaint_type
+    FROM days JOIN {_ALL_VERSIONS} ON coalesce(received_at::DATE, DATE '-infinity') <= day
+    QUALIFY row_number() OVER (
+        PARTITION BY day, unique_key
+        ORDER BY updated_at DESC, update_id DESC, closed_date DESC, created_date DESC, complaint_type DESC, borough DESC
+    ) = 1
+), counted AS (
+    SELECT day, borough, list(unique_key) AS keys, avg(closed_date::DATE - created_date::DATE) AS avg_days_to_close
+    FROM standing WHERE year(created_date) = 2024 AND {IS_ELEVATOR} GROUP BY 1, 2
+), filled AS (
+    SELECT days.day, boroughs.borough, coalesce(keys, []) AS today, avg_days_to_close,
+        lag(today) OVER (PARTITION BY boroughs.borough ORDER BY days.day) AS yesterday
+    FROM days CROSS JOIN (SELECT DISTINCT borough FROM counted) boroughs
+    LEFT JOIN counted ON counted.day = days.day AND counted.borough IS NOT DISTINCT FROM boroughs.borough
+)
+SELECT day, borough, len(today) AS total_complaints,
+    len(list_distinct(today || yesterday)) - len(yesterday) AS added,
+    len(yesterday) - len(today) + added AS removed, avg_days_to_close
+FROM filled
+"""

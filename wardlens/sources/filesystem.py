@@ -1,5 +1,6 @@
 """Listing folders and leaving small files on any file system that the session can reach."""
 
+import hashlib
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,30 @@ def create_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    fs, path = _resolve(spark, location)
+    with closing(fs.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    (fs, path), (_, new_path) = _resolve(spark, location), _resolve(spark, target)
+    if fs.exists(new_path) or not fs.rename(path, new_path):
+        raise OSError(f"cannot rename {location} to {target}")
+
+
+def stamp(spark: SparkSession, location: str) -> str:
+    """A short text that changes when a file at or under a location is added, removed or rewritten."""
+    fs, path = _resolve(spark, location)
+    listing, found = fs.listFiles(path, True), []
+    while listing.hasNext():
+        status = listing.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:24]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,54 +1,120 @@
 """Published tables that change a few keys or partitions at a time, without rewriting the rest."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.literals import small_table
 from wardlens.sources.files import write_parquet
-from wardlens.sources.filesystem import list_names
+from wardlens.sources.filesystem import create_file, list_names, read_file
 from wardlens.sources.published import Output
 
 # An optional boolean column of a change. Where it is true, the row hides its key instead of showing.
 REMOVED = "_removed"
 
+# Requests are numbered as they are made, so a batch of changes falls in few ranges of keys. The ranges wrap around,
+# so that scattered keys cannot make a partition each.
+KEYS_PER_RANGE = 4_000_000
+KEY_RANGES = 4096
+
+_PART = "part"
+_CONTENTS = "_contents.json"
+
+
+def key_range() -> Column:
+    """The partition of a request in a table that is kept by ``unique_key``."""
+    return F.pmod(F.expr(f"unique_key div {KEYS_PER_RANGE}"), KEY_RANGES)
+
 
 class GrowingTable(Output):
-    """A table to which batches are added, and which is read about as often.
+    """A table to which batches are added, at a cost that follows the batch and not the table.
 
-    A merge writes only the batch. After ``fold_after`` of them, the table is written whole again, so that reading
-    stays cheap.
+    Rows lie in partitions, numbered by the integer expression ``partition``. A merge writes only the batch. A partition
+    that has gathered more than ``fold_after`` pieces is written again as one, and no other partition is touched. Each
+    version lists the pieces of every partition, so a reader opens just those of the partitions that it asks for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 16, partition: Column | None = None):
         super().__init__(spark, path)
         self.fold_after = fold_after
+        self.partition = F.lit(0) if partition is None else partition
 
     def merge(self, change: DataFrame, label: str = "") -> None:
         """Apply a change, unless the batch with this label is already there."""
-        self.append(change, label)
-        if len(self.folders()) > self.fold_after:
-            self.publish(lambda folder: write_parquet(self.stored_rows(), folder), label)
+        if not (label and self.has(label)):
+            self._add(change, label)
+        crowded = {number for number, pieces in self._contents()[1].items() if len(pieces) > self.fold_after}
+        if crowded:
+            self._add(self.stored_rows(crowded), label, replacing=crowded)
+
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(self._contents()[1])
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which ``rows`` belong."""
+        return {number for (number,) in rows.select(self.partition).distinct().collect()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some partitions, or of all."""
+        rows = self.stored_rows(partitions)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
+
+    def stored_rows(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Everything that the table has to remember about some partitions, or about all."""
+        schema, pieces = self._pieces(partitions)
+        return self._scan(schema, [folder for folders in pieces for folder in folders])
+
+    def folders(self) -> list[str]:
+        """The versions that still hold a piece of some partition, and the latest."""
+        names = {name for pieces in self._contents()[1].values() for name in pieces}
+        return sorted({f"{self.path}/{name}" for name in names} | {self.versions()[-1].folder})
+
+    def _add(self, rows: DataFrame, label: str, replacing: Collection[int] = ()) -> None:
+        earlier = self._contents()[1] if self.exists() else {}
+        pieces = {number: names for number, names in earlier.items() if number not in replacing}
+
+        def write(folder: str) -> None:
+            write_parquet(rows.withColumn(_PART, self.partition).hint("rebalance", _PART), folder, [_PART])
+            for name in list_names(self.spark, folder):
+                if name.startswith(f"{_PART}="):
+                    pieces.setdefault(int(name.partition("=")[2]), []).append(folder.rpartition("/")[2])
+            contents = {"schema": rows.schema.jsonValue(), "pieces": pieces}
+            create_file(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents).encode())
 
-    def stored_rows(self) -> DataFrame:
-        """Everything that the table has to remember."""
-        return super().read()
+        self.publish(write, label, complete=False)
+
+    def _contents(self) -> tuple[StructType, dict[int, list[str]]]:
+        """The schema and, for each partition, the versions that hold its pieces, oldest first."""
+        contents = json.loads(read_file(self.spark, f"{super().folders()[-1]}/{_CONTENTS}"))
+        pieces = {int(number): names for number, names in contents["pieces"].items()}
+        return StructType.fromJson(contents["schema"]), pieces
+
+    def _pieces(self, partitions: Collection[int] | None) -> tuple[StructType, list[list[str]]]:
+        schema, pieces = self._contents()
+        chosen = [number for number in pieces if partitions is None or number in partitions]
+        return schema, [[f"{self.path}/{name}/{_PART}={number}" for name in pieces[number]] for number in chosen]
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema.toDDL())
 
 
 class KeyedTable(GrowingTable):
-    """A table in which the rows of a later change replace all earlier rows with the same key."""
+    """A table in which the rows of a later change replace all earlier rows with the same key.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16):
-        super().__init__(spark, path, fold_after)
-        self.keys = list(keys)
+    A row's ``partition`` must follow from its key.
+    """
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        rows = self.stored_rows()
-        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 16, partition: Column | None = None
+    ):
+        super().__init__(spark, path, fold_after, partition)
+        self.keys = list(keys)
 
     def with_stored(self, rows: DataFrame, column: str) -> DataFrame:
         """``rows``, together with the stored rows that share a value of ``column`` with one of them."""
@@ -56,19 +122,19 @@ class KeyedTable(GrowingTable):
             return rows
         return rows.unionByName(self.read().join(rows.select(column).distinct(), column, "left_semi"))
 
-    def stored_rows(self) -> DataFrame:
-        """The latest rows of every key, removed ones included."""
-        first, *later = self.folders()
-        rows = self.spark.read.parquet(first)
+    def stored_rows(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The latest rows of every key in some partitions, or in all, removed ones included."""
+        schema, pieces = self._pieces(partitions)
+        rows = self._scan(schema, [first for first, *_ in pieces])
+        later = [folder for _, *folders in pieces for folder in folders]
         if not later:
             return rows
-        reader = self.spark.read.schema(rows.schema)
-        turns = [reader.parquet(folder).withColumn("_turn", F.lit(turn)) for turn, folder in enumerate(later)]
-        changes = reduce(DataFrame.union, turns)
-        recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_turn")))
-        newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_turn", "_recency")
+        changes = self._scan(schema, later)
+        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3))
+        recency = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_version")))
+        newest = changes.select("*", version.alias("_version")).withColumn("_recency", recency).where("_recency = 1")
         same_key = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-        return rows.join(changes, same_key, "left_anti").union(newest)
+        return rows.join(changes, same_key, "left_anti").union(newest.drop("_version", "_recency"))
 
 
 class PartitionedTable(Output):

@@ -17,7 +17,7 @@ from wardlens.operators.grid import CELL, LOCATION, located
 from wardlens.operators.ranking import top_per_group
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.incremental import KeyedTable
+from wardlens.sources.incremental import KeyedTable, key_range
 from wardlens.sources.published import Output, publish_parquet
 from wardlens.streaming.runner import Pace, run_stream, table_stream
 from wardlens.workspace import materialize, output_folder
@@ -31,14 +31,16 @@ def stream_borough_shares(
     When a version is superseded, it is subtracted from the report and its successor is added.
     """
     folder = f"{output_folder(spark, out_dir)}/borough_shares"
-    report, current = Output(spark, f"{folder}/report"), KeyedTable(spark, f"{folder}/current", ["unique_key"])
+    report = Output(spark, f"{folder}/report")
+    current = KeyedTable(spark, f"{folder}/current", ["unique_key"], partition=key_range())
     order = ["updated_at", "update_id"]
     standing = F.struct(F.upper("borough").alias("borough"), F.col("closed_date").isNull().alias("is_open"))
     counted = F.when(contains_text("complaint_type", study.kind), standing).alias("standing")
     stream = _feed(spark, data_dir, pace).select("unique_key", *order, counted)
 
     def store(batch: DataFrame, label: str) -> None:
-        winners = materialize(versions.winning_changes(current.read() if current.exists() else None, batch, order))
+        stored = current.read(current.partitions_of(batch)) if current.exists() else None
+        winners = materialize(versions.winning_changes(stored, batch, order))
         # The report goes first: it is worked out from the versions as they stood before this batch.
         if not report.has(label):
             tallies = _tally(winners, "standing", 1).union(_tally(winners, "previous.standing", -1))

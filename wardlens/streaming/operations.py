@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from wardlens import schema
 from wardlens.functions.text import equals_any
-from wardlens.functions.times import hours
+from wardlens.functions.times import hours, month_number
 from wardlens.operators import cleaning, sites, timelines, versions
 from wardlens.operators.grid import LOCATION
 from wardlens.operators.joins import having_keys, lookup_join
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.incremental import REMOVED, GrowingTable, KeyedTable
+from wardlens.sources.incremental import REMOVED, GrowingTable, KeyedTable, key_range
 from wardlens.sources.published import Output
 from wardlens.streaming.runner import Pace, run_stream, table_stream
 from wardlens.workspace import materialize, output_folder
 
+_EPISODE = ["bbl", "first_created", "last_created"]
+
 
 def stream_site_dispatch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study(), pace: Pace = Pace()
@@ -45,11 +47,12 @@ def stream_outage_episodes(
     """Keep ``outages/episodes`` current, so that many calls about one fault in a building count as one job.
 
     A late call may join two episodes, whose distinct requests must then be counted afresh. So the calls are kept in a
-    table, where a busy estate's can be spread over many tasks, and not in per-building state.
+    table, where a busy estate's can be spread over many tasks, and not in per-building state. Both tables are laid
+    out by month, and a batch opens only the months from its earliest affected episode on.
     """
     folder = f"{output_folder(spark, out_dir)}/outages"
-    calls = GrowingTable(spark, f"{folder}/calls")
-    episodes = KeyedTable(spark, f"{folder}/episodes", ["bbl", "first_created"])
+    calls = GrowingTable(spark, f"{folder}/calls", partition=month_number("created_date"))
+    episodes = KeyedTable(spark, f"{folder}/episodes", _EPISODE, partition=month_number("last_created"))
     stream = (
         cleaning.of_kind(table_stream(spark, data_dir, inputs.REQUESTS, schema.REQUESTS, pace), study.kind)
         .dropna(subset=["bbl", "created_date"])
@@ -59,7 +62,7 @@ def stream_outage_episodes(
     def store(batch: DataFrame, label: str) -> None:
         calls.merge(batch.distinct(), label)
         if episodes.exists():
-            change = _revise_episodes(episodes.read(), calls.read(), batch, gap_hours)
+            change = _revise_episodes(episodes, calls, batch, gap_hours)
         else:
             change = timelines.episodes(calls.read(), gap_hours).withColumn(REMOVED, F.lit(False))
         episodes.merge(change, label)
@@ -74,15 +77,15 @@ def stream_open_to_close(
     """Keep ``response_times/timings`` current: the hours from each opening to the first response and first closure.
 
     A closure may arrive before its opening, so status changes are kept in a table, and each batch times again the
-    requests that it mentions.
+    requests that it mentions, reading only their ranges of keys.
     """
     folder = f"{output_folder(spark, out_dir)}/response_times"
-    events = GrowingTable(spark, f"{folder}/events")
-    timings = KeyedTable(spark, f"{folder}/timings", ["unique_key"])
+    events = GrowingTable(spark, f"{folder}/events", partition=key_range())
+    timings = KeyedTable(spark, f"{folder}/timings", ["unique_key"], partition=key_range())
 
     def store(batch: DataFrame, label: str) -> None:
         events.merge(batch.distinct(), label)
-        touched = having_keys(events.read(), batch.select("unique_key"))
+        touched = having_keys(events.read(events.partitions_of(batch)), batch.select("unique_key"))
         timings.merge(versions.response_times(materialize(touched)), label)
 
     feed = table_stream(spark, data_dir, inputs.UPDATES, schema.UPDATES, pace)
@@ -90,13 +93,20 @@ def stream_open_to_close(
     return timings.read()
 
 
-def _revise_episodes(stored: DataFrame, calls: DataFrame, new_calls: DataFrame, gap_hours: int) -> DataFrame:
-    """Rebuild each touched building's episodes from the first that a new call reaches; remove those merged away."""
-    earliest = new_calls.groupBy("bbl").agg(F.min("created_date").alias("since"))
-    reachable = F.col("last_created") + hours(gap_hours) >= F.col("since")
-    affected = materialize(lookup_join(stored, earliest, ["bbl"]).where(reachable).drop("since"))
-    starts = earliest.union(affected.select("bbl", "first_created")).groupBy("bbl").agg(F.min("since").alias("since"))
-    involved = lookup_join(calls, starts, ["bbl"]).where(F.col("created_date") >= F.col("since"))
+def _revise_episodes(episodes: KeyedTable, calls: GrowingTable, new_calls: DataFrame, gap_hours: int) -> DataFrame:
+    """Rebuild each touched building's episodes over the span that new calls reach, and remove those that changed."""
+    first, last, gap = F.col("first_created"), F.col("last_created"), hours(gap_hours)
+    arrivals = new_calls.groupBy("bbl").agg(F.min("created_date").alias("since"), F.max("created_date").alias("until"))
+    earliest = arrivals.agg(F.min(month_number(F.col("since") - gap))).first()[0]
+    recent = episodes.read({month for month in episodes.partitions() if earliest is not None and month >= earliest})
+    reachable = (last + gap >= F.col("since")) & (first - gap <= F.col("until"))
+    affected = materialize(lookup_join(recent, arrivals, ["bbl"]).where(reachable).drop("since", "until"))
+
+    spans = arrivals.union(affected.select(*_EPISODE)).groupBy("bbl")
+    spans = materialize(spans.agg(F.min("since").alias("since"), F.max("until").alias("until")))
+    months = spans.select(F.explode(F.sequence(month_number("since"), month_number("until")))).distinct().collect()
+    involved = lookup_join(calls.read({month for (month,) in months}), spans, ["bbl"])
+    involved = involved.where(F.col("created_date").between(F.col("since"), F.col("until")))
     rebuilt = materialize(timelines.episodes(materialize(involved), gap_hours))
-    merged_away = affected.join(rebuilt, ["bbl", "first_created"], "left_anti")
-    return rebuilt.withColumn(REMOVED, F.lit(False)).unionByName(merged_away.withColumn(REMOVED, F.lit(True)))
+    outgrown = affected.join(rebuilt, _EPISODE, "left_anti")
+    return rebuilt.withColumn(REMOVED, F.lit(False)).unionByName(outgrown.withColumn(REMOVED, F.lit(True)))
