@@ -4,6 +4,7 @@ import csv
 import math
 import os
 import random
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.faults import unreadable
 from tests.tables import at
 from wardlens import workspace
 from wardlens.literals import small_table
@@ -48,12 +50,56 @@ def test_csv_types_are_declared_by_name_or_inferred(spark, tmp_path):
     path.write_bytes(b':ID,zip,a.b,seen,note\r\n1,00501,2,2024-03-10T02:30:00.5Z,"x\r\ny"\r\n2,10001,2.5,,\r\n')
     inferred = files.read_csv(spark, str(path))
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "string", "double", "timestamp_ntz", "string"]
-    assert [row[:4] for row in inferred.collect()] == [
-        (1, "00501", 2.0, at("2024-03-10 02:30:00.5")), (2, "10001", 2.5, None)
-    ]
+    assert_same_rows(inferred, [(1, "00501", 2.0, at("2024-03-10 02:30:00.5"), "x\r\ny"), (2, "10001", 2.5, None, None)])
     assert [kind for _, kind in files.read_csv(spark, str(path), {"id": "int"}).dtypes] == ["int", *["string"] * 4]
 
 
+def test_dates_spaced_times_and_exponents_are_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "day,time,mixed,real,no_day,code\n"
+        "2024-01-01,2024-03-10 02:30:00,2024-01-01,3.0E-4,2024-02-30,1234567890123456789012\n"
+        "2024-02-29,2024-01-01 10:00,2024-01-01 10:00:00,7,2024-01-01,1\n"
+    )
+    ten = at("2024-01-01 10:00")
+    assert_same_rows(
+        files.read_csv(spark, str(tmp_path)),
+        [
+            (date(2024, 1, 1), at("2024-03-10 02:30"), at("2024-01-01"), 0.0003, "2024-02-30", "1234567890123456789012"),
+            (date(2024, 2, 29), ten, ten, 7.0, "2024-01-01", "1"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, multi_line):
+    (tmp_path / "a [1] 100%.csv").write_bytes(b"\xef\xbb\xbfborough,kind\nBRONX,Damp\n")
+    (tmp_path / "b.csv").write_bytes(b'"kind","borough"\r\nElevator,QUEENS\r\n\r\n"Wiring","BRONX"\r\nNoise,\r\n')
+    (tmp_path / "c.csv").write_bytes(b"kind\r\nRodent\r\n\r\n")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    assert_same_rows(
+        files.read_csv(spark, str(tmp_path), multi_line=multi_line).select("borough", "kind"),
+        [("BRONX", "Damp"), ("QUEENS", "Elevator"), ("BRONX", "Wiring"), (None, "Noise"), (None, "Rodent")],
+    )
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_foreign_csv_keeps_every_value(spark, tmp_path, line_end):
+    chance = random.Random(5)
+    pieces = ['"', ",", "\n", "\r\n", "\rx", "\\", " ", "\t", "#", "é", "0"]
+    rows = [["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(3)] for _ in range(1000)]
+    with (tmp_path / "foreign.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["a", "b", "c"], *rows])
+    assert_same_rows(files.read_csv(spark, str(tmp_path), types={}), rows)
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("record", ["1,2,3", "1"])
+def test_a_ragged_csv_record_is_refused(spark, tmp_path, record, multi_line):
+    (tmp_path / "ragged.csv").write_text(f"a,b\n1,2\n{record}\n")
+    with pytest.raises(Exception, match="wrong number of fields"):
+        files.read_csv(spark, str(tmp_path), types={}, multi_line=multi_line).count()
+
+
 def test_csv_without_line_breaks_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(500)))
     small_blocks = spark.newSession()
@@ -106,6 +152,17 @@ def test_keyed_table_follows_a_dictionary(spark, tmp_path, fold_after):
     assert len(table.folders()) <= fold_after
 
 
+def test_a_fold_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], fold_after=2, partition=F.expr("id div 1000"))
+    table.merge(spark.range(5000).withColumn("value", F.lit(0)))
+    with unreadable(tmp_path.glob("*/part=[0-3]/*.parquet")):
+        for value in (1, 2, 3):
+            table.merge(spark.range(4000, 4002).withColumn("value", F.lit(value)))
+    assert [len(list(tmp_path.glob(f"*/part={number}"))) for number in range(5)] == [1, 1, 1, 1, 5]
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 4998), (3, 2)])
+    assert len(table.superseded()) == 2
+
+
 def test_partitions_are_replaced_whole_and_keep_their_text_values(spark, tmp_path):
     first = small_table(spark, [(1, "01"), (2, "01"), (3, "02"), (4, None)], "id int, part string")
     table = PartitionedTable(spark, str(tmp_path), first.schema, "part")
@@ -147,6 +204,24 @@ def test_a_managed_table_is_never_dropped(spark, tmp_path):
     with pytest.raises(ValueError, match="managed"):
         catalog.replace_table(spark.range(1), "managed", str(tmp_path))
     assert spark.table("managed").count() == 3
+    assert not Output(spark, str(tmp_path)).exists()
+
+
+def test_a_table_keeps_its_name_if_its_successor_cannot_take_it(spark, tmp_path, monkeypatch):
+    catalog.replace_table(spark.range(5), "reshaped", str(tmp_path))
+    rename, calls = catalog._rename, []
+
+    def fail_second(*arguments):
+        calls.append(arguments)
+        if len(calls) == 2:
+            raise OSError("catalog lost")
+        rename(*arguments)
+
+    monkeypatch.setattr(catalog, "_rename", fail_second)
+    with pytest.raises(OSError, match="catalog lost"):
+        catalog.replace_table(spark.range(2).toDF("other"), "reshaped", str(tmp_path))
+    assert spark.table("reshaped").count() == 5
+    assert_same_rows(catalog.replace_table(spark.range(1).toDF("other"), "reshaped", str(tmp_path)).select("other"), [(0,)])
 
 
 def test_outputs_and_checkpoints_go_to_the_shared_folder(spark):

@@ -1,18 +1,28 @@
 """Copies of the tables for other tools and for cheaper reading. Every result is read back from what was written."""
 
+import logging
+import re
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.geo import has_point
-from wardlens.functions.times import year_label
+from wardlens.functions.times import month_label, month_number, year_label
 from wardlens.operators import reports
 from wardlens.plans.loading import clean_requests
 from wardlens.plans.selections import clean_rows
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.catalog import replace_table
-from wardlens.sources.published import publish_csv, publish_parquet
-from wardlens.workspace import materialize, output_folder
+from wardlens.sources.catalog import name_folder, replace_table
+from wardlens.sources.files import read_csv_export, read_parquet, write_csv, write_parquet
+from wardlens.sources.filesystem import stamp
+from wardlens.sources.published import Output, publish_csv, publish_parquet
+from wardlens.sources.releases import release
+from wardlens.workspace import materialize, output_folder, shared_folder
+
+log = logging.getLogger(__name__)
 
 
 def export_clean_csv(
@@ -39,6 +49,37 @@ def export_clean_table(
     return reports.top_types(publish_parquet(clean, f"{out_dir}/clean_parquet"))
 
 
+def publish_for_outside_readers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    kind: str = Study.kind,
+    years: Sequence[int] = (2023, 2024),
+) -> DataFrame:
+    """Release each year's clean rows in turn at ``clean_<kind>_requests.csv`` and ``.parquet``, for any tool to open.
+
+    The two paths are the same on every run and hold only the latest release. The result counts what a reader of each
+    path finally gets, by month.
+    """
+    out_dir, stem = output_folder(spark, out_dir), "_".join(["clean", *re.findall(r"\w+", kind.lower()), "requests"])
+    csv, parquet = f"{stem}.csv", f"{stem}.parquet"
+    for year in years:
+        clean = clean_rows(spark, data_dir, Study(kind, year))
+        release(spark, out_dir, {csv: partial(write_csv, clean), parquet: partial(write_parquet, clean)})
+        log.info("released %d at %s/%s and %s/%s", year, out_dir, csv, out_dir, parquet)
+
+    def by_month(name: str, found: DataFrame) -> DataFrame:
+        return found.groupBy(F.lit(name).alias("path"), month_label(month_number("created_date")).alias("month")).agg(
+            F.count("*").alias("requests"),
+            F.count("closed_in_days").alias("closed_requests"),
+            F.sum("closed_in_days").alias("total_days"),
+        )
+
+    typed = read_parquet(spark, f"{out_dir}/{parquet}")
+    text = read_csv_export(spark, f"{out_dir}/{csv}", typed.schema)
+    return materialize(by_month(csv, text).union(by_month(parquet, typed)))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the whole raw table as ``raw_csv`` and read it back; only empty text changes, to null."""
     return publish_csv(inputs.requests(spark, data_dir), f"{output_folder(spark, out_dir)}/raw_csv")
@@ -49,7 +90,7 @@ def archive_history_by_year(
 ) -> DataFrame:
     """Store the archive as a named table with one folder per year, and describe each stored year."""
     return materialize(
-        _store_by_year(spark, data_dir, out_dir, table)
+        _stored_by_year(spark, data_dir, out_dir, table, rewrite=True)
         .groupBy("year")
         .agg(
             F.count("*").alias("requests"),
@@ -68,10 +109,19 @@ def archived_year(
     study: Study = Study(),
     table: str = "request_archive",
 ) -> DataFrame:
-    """Store the archive by year, and read the study's sort year from the named table, touching no other year."""
-    return _store_by_year(spark, data_dir, out_dir, table).where(F.col("year") == str(study.sort_year))
+    """Read the study's sort year from the named table of the archive, touching no other year.
+
+    The table is stored first only if it is absent, or was made from other files than the archive has now.
+    """
+    return _stored_by_year(spark, data_dir, out_dir, table, rewrite=False).where(F.col("year") == str(study.sort_year))
 
 
-def _store_by_year(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
+def _stored_by_year(spark: SparkSession, data_dir: str, out_dir: str | None, table: str, rewrite: bool) -> DataFrame:
+    """The named table. Each version is labelled with its source, and without ``out_dir`` so is its folder."""
+    source = stamp(spark, inputs.table_path(data_dir, inputs.HISTORY))
+    path = f"{output_folder(spark, out_dir or f'{shared_folder(spark)}/wardlens-{source}')}/{table}"
     dated = inputs.history(spark, data_dir).withColumn("year", year_label(F.year("created_date")))
-    return replace_table(dated, table, f"{output_folder(spark, out_dir)}/{table}", partition_by=["year"])
+    versions = Output(spark, path).versions()
+    if rewrite or not versions or versions[-1].label != source:
+        return replace_table(dated, table, path, ["year"], source)
+    return name_folder(spark, table, versions[-1].folder, dated.schema, ["year"])

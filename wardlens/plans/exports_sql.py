@@ -22,3 +22,9 @@ FROM request_history GROUP BY 1
 """
 
 ARCHIVED_YEAR = "SELECT *, '2022' AS year FROM request_history WHERE year(created_date) = 2022"
+
+PUBLISH_FOR_OUTSIDE_READERS = f"""
+SELECT 'clean_elevator_requests.' || format AS path, strftime(created_date, '%Y-%m') AS month, count(*) AS requests,
+    count(closed_in_days) AS closed_requests, sum(closed_in_days)::BIGINT AS total_days
+FROM {CLEAN}, (VALUES ('csv'), ('parquet')) formats(format) GROUP BY 1, 2
+"""

@@ -1,7 +1,8 @@
 """Tables known by name. A name points at a published folder, so replacing a table never touches its old files."""
 
 import threading
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,7 @@ from wardlens.sources.files import write_parquet
 from wardlens.sources.filesystem import absolute
 from wardlens.sources.published import Output
 
-# Repointing a name takes several catalog calls, which jobs that share a session must not interleave.
+# Repointing a name may take several catalog calls, which jobs that share a session must not interleave.
 _NAMING = threading.Lock()
 
 
@@ -27,29 +28,70 @@ def qualified_name(spark: SparkSession, name: str) -> str:
     return f"{quoted(spark.catalog.currentCatalog())}.{quoted(spark.catalog.currentDatabase())}.{quoted(name)}"
 
 
-def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (), label: str = "") -> DataFrame:
     """Store ``df`` under ``path`` as the table ``name``, replacing any earlier one, and read it back by name."""
     spark = df.sparkSession
-    folder = Output(spark, path).publish(lambda folder: write_parquet(df, folder, partition_by))
+    with _NAMING:
+        _refuse_unless_replaceable(spark, qualified_name(spark, name))
+    folder = Output(spark, path).publish(lambda folder: write_parquet(df, folder, partition_by), label)
     return name_folder(spark, name, folder, df.schema, partition_by)
 
 
 def name_folder(
     spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Point the table ``name`` at a Parquet folder and read it by its qualified name."""
+    """Point the table ``name`` at a Parquet folder and read it by its qualified name.
+
+    An unpartitioned table with unchanged columns moves in one catalog call. Any other is first built under a spare
+    name, and then trades names with the old one, which gets its name back if that fails.
+    """
     name = qualified_name(spark, name)
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    with _NAMING:
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is a view or a managed table, and dropping it could destroy data")
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :folder",
-            {"name": name, "folder": absolute(spark, folder)},
-        )
+    columns = [(field.name, field.dataType.simpleString()) for field in schema]
+    location = absolute(spark, folder)
+
+    def create(table: str) -> None:
+        declared = ", ".join(f"{quoted(column)} {kind}" for column, kind in columns)
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        statement = f"CREATE TABLE IDENTIFIER(:name) ({declared}) USING parquet {layout} LOCATION :folder"
+        spark.sql(statement, {"name": table, "folder": location})
         if partition_by:
-            spark.catalog.recoverPartitions(name)
+            spark.catalog.recoverPartitions(table)
+
+    with _NAMING:
+        _refuse_unless_replaceable(spark, name)
+        if not spark.catalog.tableExists(name):
+            create(name)
+        elif not partition_by and read_table(spark, name).dtypes == columns and not _is_partitioned(spark, name):
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": location})
+        else:
+            _succeed(spark, name, create)
         return read_table(spark, name)
+
+
+def _refuse_unless_replaceable(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a view or a managed table, and replacing it could destroy data")
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    described = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", {"name": name}).collect()
+    return any(row.col_name == "# Partition Information" for row in described)
+
+
+def _succeed(spark: SparkSession, name: str, create: Callable[[str], None]) -> None:
+    table, spare = spark.catalog.getTable(name), uuid.uuid4().hex[:12]
+    current, incoming, outgoing = (
+        ".".join(map(quoted, [*table.namespace, table.name + suffix])) for suffix in ("", f"_new_{spare}", f"_old_{spare}")
+    )
+    create(incoming)
+    _rename(spark, current, outgoing)
+    try:
+        _rename(spark, incoming, current)
+    except BaseException:
+        _rename(spark, outgoing, current)
+        raise
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": outgoing})
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
