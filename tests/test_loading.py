@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import at, frame, request, write_tables
+from tests.tables import add_file, at, frame, request, write_tables
 from wardlens import MissingColumnsError, NotEnoughDataError, StageError, Study
 from wardlens.literals import small_table
 from wardlens.operators import cleaning, nearby, quality, reports
@@ -23,7 +23,7 @@ def csv_records(spark, out_dir, name):
     """A CSV output's records, file by file in name order."""
     (folder,) = stored(spark, out_dir, name).folders()
     records = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder).glob("part-*")):
         with path.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records
@@ -96,8 +96,16 @@ def test_both_exports_hold_every_clean_row(spark, awkward_dir, tmp_path):
     assert sorted(notes) == sorted(row.resolution_description or "" for row in clean)
 
 
-def test_the_layers_of_the_heat_map_agree(spark, awkward_dir, tmp_path):
-    grid = site_study.hotspot_heatmap(spark, awkward_dir, str(tmp_path))
+@pytest.fixture
+def wide_map_dir(tmp_path, large_scale_joins):
+    """Points in more longitude bins than Spark would pivot."""
+    points = [request(latitude=40 + step % 3 / 1000, longitude=step / 1000) for step in range(10_001)]
+    return write_tables(tmp_path / "wide", service_requests=points)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "wide_map_dir"])
+def test_the_layers_of_the_heat_map_agree(spark, request, tmp_path, tables):
+    grid = site_study.hotspot_heatmap(spark, request.getfixturevalue(tables), str(tmp_path))
     matrix = [
         (float(record["lat_bin"]), float(lon_bin), int(count))
         for record in csv_records(spark, tmp_path, "heatmap_matrix")
@@ -163,3 +171,25 @@ def test_a_run_without_points_stops_at_the_hotspot(spark, awkward_dir, tmp_path)
         end_to_end.run_all_stages(spark, awkward_dir, str(tmp_path), Study(area="NOWHERE"))
     assert failure.value.stage == "hotspot"
     assert not stored(spark, tmp_path, "heatmap").exists()
+
+
+def test_a_run_without_nearby_requests_in_the_sort_year_stops_at_the_trends(spark, awkward_dir, tmp_path):
+    with pytest.raises(StageError, match="'trends' failed.*2030"):
+        end_to_end.run_all_stages(spark, awkward_dir, str(tmp_path), Study(sort_year=2030))
+
+
+@pytest.mark.parametrize("named_folder", [True, False])
+def test_reading_a_year_stores_the_archive_only_when_it_has_changed(spark, tmp_path, named_folder):
+    def archive(key):
+        return [request(key, created_date=at(f"{year}-05-06")) for year in (2021, 2022)]
+
+    def read(data_dir):
+        year = exports.archived_year(spark, data_dir, f"{tmp_path}/out" if named_folder else None)
+        return sorted(map(tuple, year.select("unique_key", "_metadata.file_path").collect()))
+
+    one, other = (write_tables(tmp_path / str(key), request_history=archive(key)) for key in (1, 2))
+    first = read(one)
+    assert read(one) == first
+    assert [key for key, _ in first + read(other) + read(one)] == [1, 2, 1]
+    add_file(tmp_path / "1", "request_history", archive(3))
+    assert [key for key, _ in read(one)] == [1, 3]

@@ -2,20 +2,22 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.errors import StageError
 from wardlens.functions.geo import Point
+from wardlens.literals import small_table
 from wardlens.operators import cleaning, grid, nearby, quality, reports
 from wardlens.schema import REQUESTS
 from wardlens.session import side_by_side
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.files import read_csv, read_csv_export, read_parquet
-from wardlens.sources.published import Output, publish_csv, publish_parquet, resumable_run
+from wardlens.sources.files import read_csv, read_csv_export, read_parquet, write_csv, write_parquet
+from wardlens.sources.filesystem import create_file, read_file
+from wardlens.sources.published import Output, resumable_run
 from wardlens.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,9 @@ REPORTS = {
     "by_quarter": reports.share_by_quarter,
 }
 
+# The file, inside each output's folder, that holds the number of rows counted while they were written.
+_ROW_COUNT = "_row_count"
+
 Reader = Callable[[SparkSession, str], DataFrame]
 
 
@@ -39,31 +44,40 @@ class _Run:
         self.spark = spark
         self.out_dir = out_dir
         self.label = label
-        self.outputs: dict[str, DataFrame] = {}
+        self.row_counts: dict[str, int] = {}
 
     def stage(self, name: str, build: Callable[[], DataFrame], csv_reader: Reader | None = None) -> DataFrame:
         """Publish an output, unless this run already has, and return it as stored. With a reader, it is CSV."""
-        path = f"{self.out_dir}/{name}"
+        output = Output(self.spark, f"{self.out_dir}/{name}")
         try:
-            versions = Output(self.spark, path).versions()
+            versions = output.versions()
             if versions and versions[-1].label == self.label:
                 log.info("stage %s was finished before the restart", name)
-                stored = (csv_reader or read_parquet)(self.spark, versions[-1].folder)
+                folder = versions[-1].folder
+                stored = (csv_reader or read_parquet)(self.spark, folder)
             else:
                 log.info("running stage %s", name)
-                stored = (publish_csv if csv_reader else publish_parquet)(build(), path, label=self.label)
+                rows = build()
+                folder = output.publish(partial(_write_counted, rows, write_csv if csv_reader else write_parquet), self.label)
+                stored = csv_reader(self.spark, folder) if csv_reader else self.spark.read.schema(rows.schema).parquet(folder)
+            self.row_counts[name] = int(read_file(self.spark, f"{folder}/{_ROW_COUNT}"))
         except Exception as error:
             raise StageError(name, error) from error
-        self.outputs[name] = stored
         return stored
 
 
+def _write_counted(rows: DataFrame, write: Callable[[DataFrame, str], None], folder: str) -> None:
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")), folder)
+    create_file(rows.sparkSession, f"{folder}/{_ROW_COUNT}", str(written.get["rows"]).encode())
+
+
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()) -> DataFrame:
     """Run every stage in order, each reading what earlier ones stored, and give each output's ``row_count``.
 
     Outputs that need the same input, such as the reports, are made side by side. The first failure stops the run with
     a ``StageError``. Calling again with the same arguments resumes with the unfinished outputs; after a run has
-    finished, calling again replaces them all.
+    finished, calling again replaces them all. It fails without map points, or without nearby requests in the sort year.
     """
     out_dir = output_folder(spark, out_dir)
     with resumable_run(spark, out_dir, (str(data_dir), study)) as label:
@@ -71,12 +85,8 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         clean = _load(run, data_dir, study)
         _export_and_report(run, clean)
         _study_site(run, clean, data_dir, study)
-    counts = [
-        stored.agg(F.lit(name).alias("output"), F.count("*").alias("row_count"))
-        for name, stored in sorted(run.outputs.items())
-        if name != "extract"
-    ]
-    return reduce(DataFrame.union, counts)
+    counts = [(name, rows) for name, rows in sorted(run.row_counts.items()) if name != "extract"]
+    return small_table(spark, counts, "output string, row_count long")
 
 
 def _load(run: _Run, data_dir: str, study: Study) -> DataFrame:
@@ -117,7 +127,7 @@ def _study_site(run: _Run, clean: DataFrame, data_dir: str, study: Study) -> Non
         partial(run.stage, "ring", lambda: nearby.hotspot_ring(hotspot, study.radius_miles)),
         partial(run.stage, "matrix", demand_matrix, _read_matrix),
     )
-    run.stage("trends", lambda: nearby.top_trends(matrix, study.sort_year))
+    run.stage("trends", lambda: nearby.top_trends(nearby.require_year(matrix, study.sort_year), study.sort_year))
 
 
 def _read_matrix(spark: SparkSession, folder: str) -> DataFrame:
