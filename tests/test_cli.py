@@ -2,10 +2,11 @@
 
 import inspect
 
+import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import at
+from tests.tables import at, request, write_tables
 from wardlens import Study, cli
 from wardlens.jobs import all_jobs
 from wardlens.plans import loading, reports
@@ -13,13 +14,31 @@ from wardlens.sources.published import Output
 
 
 def arguments(job, *words):
+    words += ("--out-dir", "out") * ("out_dir" in inspect.signature(job).parameters)
     return cli.job_arguments(job, vars(cli.build_parser().parse_args([job.__name__, "data", *words])))
 
 
 def test_every_job_keeps_its_defaults():
     for job in all_jobs().values():
         defaults = {name: setting.default for name, setting in list(inspect.signature(job).parameters.items())[2:]}
-        assert arguments(job) == defaults
+        assert arguments(job) == {name: "out" if name == "out_dir" else value for name, value in defaults.items()}
+
+
+def test_a_job_that_stores_something_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["export_clean_parquet", "data"])
+    assert "required: --out-dir" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_another_tool_finds_exactly_the_current_export(tmp_path, capsys):
+    data_dir = write_tables(tmp_path, service_requests=[request(1, created_date=at("2023-05-06")), request(2)])
+    for year in ("2023", "2024"):
+        cli.main(["export_clean_parquet", data_dir, "--year", year, "--out-dir", f"{tmp_path}/out"])
+    export = tmp_path / "out" / "clean_parquet"
+    current = export / max(marker.name for marker in (export / "_published").iterdir()).partition(".")[0]
+    assert capsys.readouterr().out.endswith(f"{export}: {current}\n")
+    assert duckdb.sql(f"SELECT unique_key FROM '{current}/*.parquet'").fetchall() == [(2,)]
 
 
 def test_options_are_typed():

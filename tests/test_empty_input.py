@@ -6,13 +6,14 @@ from tests.compare import assert_matches_sql, statement_of
 from tests.tables import write_tables
 from wardlens import NotEnoughDataError, StageError
 from wardlens.jobs import all_jobs
-from wardlens.plans import checks, end_to_end, loading, site_study
+from wardlens.plans import checks, end_to_end, loading, onboarding, site_study
 
 NEED_ROWS = {
     checks.require_points,
     end_to_end.run_all_stages,
     loading.ingest_and_clean,
     loading.validated_load,
+    onboarding.onboard_portal,
     *(job for job in all_jobs().values() if job.__module__ == site_study.__name__ and job != site_study.density_grid),
 }
 
@@ -25,7 +26,7 @@ def empty_dir(tmp_path_factory):
 @pytest.mark.parametrize("job", all_jobs().values())
 def test_job_on_empty_tables(spark, empty_dir, job):
     if job in NEED_ROWS:
-        with pytest.raises((NotEnoughDataError, StageError), match="no site|found 0|no record"):
+        with pytest.raises((NotEnoughDataError, StageError), match="no site|found 0|no record|no CSV file"):
             job(spark, empty_dir)
     elif statement_of(job):
         assert_matches_sql(job(spark, empty_dir), statement_of(job), empty_dir)

@@ -7,19 +7,22 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from wardlens.errors import MissingColumnsError, NotEnoughDataError, StageError
 from wardlens.jobs import all_jobs
 from wardlens.session import build_session
-from wardlens.sources.published import publish_csv, publish_parquet
+from wardlens.sources.published import outputs_under, publish_csv, publish_parquet
 
 _PUBLISHERS = {"parquet": publish_parquet, "csv": publish_csv}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the chosen job, save its result if asked to, and show the first rows. Returns the exit status."""
+    """Run the chosen job, save its result if asked to, and show the first rows and where each output now lies.
+
+    Returns the exit status.
+    """
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
@@ -32,6 +35,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options["save"]:
         result = _PUBLISHERS[options["format"]](result, options["save"])
     result.show(options["show"], truncate=40)
+    for folder in filter(None, (options.get("out_dir"), options["save"])):
+        for output in outputs_under(result.sparkSession, folder.rstrip("/")):
+            latest = output.versions()[-1]
+            print(f"{output.path}: {latest.folder if latest.complete else 'changed in batches; see its _published folder'}")
     return 0
 
 
@@ -72,10 +79,21 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+class _Pairs(argparse.Action):
+    """Collects words of the form ``a=b`` into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        setattr(namespace, self.dest, dict(value.rpartition("=")[::2] for value in values))
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag, details = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
+    if name == "out_dir":
+        details = {"required": True, "help": "where outputs go; name the same folder again to resume or replace them"}
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
+    if typing.get_origin(kind) is Mapping:
+        details |= {"action": _Pairs, "metavar": "FROM=TO"}
     if typing.get_args(kind):
         details["nargs"] = len(typing.get_args(kind)) if typing.get_origin(kind) is tuple else "+"
         kind = typing.get_args(kind)[0]

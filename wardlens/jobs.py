@@ -13,6 +13,7 @@ from wardlens.plans import (
     maintenance,
     maps,
     markets,
+    onboarding,
     predictions,
     reports,
     selections,
@@ -27,6 +28,7 @@ JOB_MODULES = (
     end_to_end,
     selections,
     loading,
+    onboarding,
     exports,
     checks,
     maintenance,
