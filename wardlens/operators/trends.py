@@ -1,6 +1,6 @@
 """Volumes over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import day_of, days_between, month_label, month_number, quarter_name, year_label
@@ -81,3 +81,33 @@ def daily_spikes(requests: DataFrame, baseline_days: int = 28, deviations: int =
             (F.sqrt(variance) / baseline_days).alias("baseline_sd"),
         )
     )
+
+
+def seasonal_decomposition(requests: DataFrame) -> DataFrame:
+    """Each type's monthly ``requests``, split into a ``trend`` and a ``seasonal_index`` that averages 1 over the year.
+
+    The trend is a centred twelve-month moving average, so it is null for six months at each end. A calendar month's
+    index is its requests over its trend; a type has none unless all twelve can be measured.
+    """
+    dated = requests.dropna(subset=["created_date", "complaint_type"])
+    counts = dated.groupBy("complaint_type", month_number("created_date").alias("month")).agg(F.count("*").alias("requests"))
+    count, trend = F.col("requests"), F.col("trend")
+    of_type = Window.partitionBy("complaint_type")
+    year, inner = (of_type.orderBy("month").rowsBetween(-reach, reach) for reach in (6, 5))
+    moving_average = F.when(F.count("*").over(year) == 13, (F.sum(count).over(year) + F.sum(count).over(inner)) / 24)
+    series = fill_gaps(materialize(counts), "complaint_type", "month").withColumn("trend", moving_average)
+
+    def ratio(calendar_month: int) -> Column:
+        measured = (F.pmod("month", 12) == calendar_month) & trend.isNotNull()
+        return F.try_divide(*[F.sum(F.when(measured, value)).over(of_type) for value in (count, trend)])
+
+    mean_ratio = F.aggregate("ratios", F.lit(0.0), lambda total, value: total + value) / 12
+    index = F.try_divide(F.get("ratios", F.pmod("month", 12)), mean_ratio)
+    return series.withColumn("ratios", F.array(*map(ratio, range(12)))).select(
+        "complaint_type",
+        month_label("month").alias("month"),
+        count,
+        trend,
+        index.alias("seasonal_index"),
+        F.try_divide(count, index).alias("adjusted_requests"),
+    )

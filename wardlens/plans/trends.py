@@ -23,6 +23,11 @@ def daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_spikes(fold_case(inputs.history(spark, data_dir)))
 
 
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complaint type's monthly demand as trend and season, to show which services fill another's quiet months."""
+    return trends.seasonal_decomposition(fold_case(inputs.history(spark, data_dir)))
+
+
 def harmonize_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renamed and respelled complaint types linked into services, each with one unbroken yearly trend."""
     return service_trends(inputs.history(spark, data_dir))

@@ -41,3 +41,24 @@ WITH counts AS (
 SELECT complaint_type, day, requests, avg(usual) AS baseline_mean, stddev_pop(usual) AS baseline_sd
 FROM baselines GROUP BY 1, 2, 3 HAVING requests > baseline_mean + 3 * baseline_sd + 1e-9
 """
+
+SEASONAL_DECOMPOSITION = f"""
+WITH counts AS (
+    SELECT complaint_type, date_trunc('month', created_date) AS start, count(*) AS counted
+    FROM {FOLDED_HISTORY} WHERE created_date IS NOT NULL AND complaint_type IS NOT NULL GROUP BY 1, 2
+), months AS (
+    SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM counts
+), series AS (
+    SELECT complaint_type, start, month(start) AS calendar_month, coalesce(counted, 0) AS requests,
+        list(requests) OVER (PARTITION BY complaint_type ORDER BY start ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS near,
+        (list_sum(near) - (near[1] + near[13]) / 2) / 12 AS trend
+    FROM (SELECT DISTINCT complaint_type FROM counts) CROSS JOIN months LEFT JOIN counts USING (complaint_type, start)
+), seasons AS (
+    SELECT complaint_type, calendar_month, sum(requests) / nullif(sum(trend), 0) AS ratio,
+        if(count(ratio) OVER of_type = 12, ratio / nullif(avg(ratio) OVER of_type, 0), NULL) AS seasonal_index
+    FROM series WHERE trend IS NOT NULL GROUP BY 1, 2 WINDOW of_type AS (PARTITION BY complaint_type)
+)
+SELECT complaint_type, strftime(start, '%Y-%m') AS month, requests, trend, seasonal_index,
+    requests / nullif(seasonal_index, 0) AS adjusted_requests
+FROM series LEFT JOIN seasons USING (complaint_type, calendar_month)
+"""
