@@ -16,7 +16,8 @@ from wardlens.llm import queries
 from wardlens.llm.html_page import Page
 from wardlens.llm.main_text import article_text, extract_main_text, winning_paths
 
-FIRST, SECOND = "The first paragraph tells most of the story at some length.", "The second paragraph brings it to an end."
+FIRST = "The first paragraph tells most of the story at some length."
+SECOND = "The second paragraph brings it to an end."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">News</a><li><a href="/b">About us</a></ul>'
 REMARK = "<p>A reader has a great deal to say about all this, and goes on and on about it.</p>" * 5
@@ -35,8 +36,10 @@ LAYOUTS = {
     f"'</p>'</script><form><label>Mail</label><input></form><div hidden>x</div><p>{SECOND}{MENU}"
     f"<div class=comments>{REMARK}</div></article>",
     "sections": f"<article><h1>Title</h1><section class=a><p>{FIRST}</section><div><p>{SECOND}</div></article>",
-    "sections without an article": f"<div>Site</div><main><h1>Title</h1><div class=a><p>{FIRST}</div><p>{SECOND}</main>",
+    "no article tag": f"<div>Site</div><main><h1>Title</h1><div class=a><p>{FIRST}</div><p>{SECOND}</main>",
     "parts": f"<div class=text><h1>Title</h1><p>{FIRST}</div><div class=promo>Buy</div><div class=text>{SECOND}</div>",
+    "misleading wrapper": f"<div class='sticky-header sidebar-left'><div class=leftsidebar>{REMARK}</div>"
+    f"<div class=story><h2>Title</h2>{BODY}</div></div><div id=sitefooter>Imprint</div>",
     "bare": f"<html><head><title>Site</title><style>p{{}}</style></head><body><h1>Title</h1>{BODY}",
 }
 
@@ -60,6 +63,11 @@ def test_a_page_alone(layout):
     assert article_text(Page(LAYOUTS[layout]), []) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
+def test_an_empty_container_at_the_winning_path_means_no_article():
+    page = Page("<div class=left></div><div class=lower>Me too.</div>")
+    assert (article_text(page, ["body>div.left"]), article_text(page, [])) == ("", "Me too.")
+
+
 def test_nothing_of_the_article_is_dropped():
     page = """<ARTICLE><p title="a > b">1 < 2 &amp;amp; caf&eacute;&nbsp;&#x1F642;\n un<i>brok</i>en<!-- <p>no --></p>
         <p><a href=x>Only a link</a></p><ul><li>One<li>Two</ul><pre> a\n  b </pre><table><tr><td>x<td>y</table>End"""
@@ -80,7 +88,8 @@ def test_a_host_outvotes_a_page_whose_comments_outweigh_its_article(spark):
     articles = [" ".join(words(chance, 40)) for _ in range(8)]
 
     def threaded(number, remarks):
-        return f'<div class="left n{number}"><p>{articles[number]}</div><div class="lower"><p>{"Me too. " * remarks}</div>'
+        thread = f'<div class="lower"><p>{"Me too. " * remarks}</div>'
+        return f'<div class="left n{number}"><p>{articles[number]}</div>{thread}'
 
     rows = [(f"http://One.example/{number}", threaded(number, 3 if number else 300)) for number in range(5)]
     rows += [(f"http://one.example/{number}", f"<div class=wide>{articles[number]}</div>") for number in (5, 6)]

@@ -32,12 +32,17 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist"
-    " comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo recommended related replies reply respond share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget widgets".split()
+    "ad adbox ads adsbygoogle adslot alert consent copyright crumbs discussion disqus foot gdpr masthead modal pager"
+    " pagination popup promo rail recommended related replies reply respond responses share sharing side signup social"
+    " subscribe toolbar topbar widget widgets".split()
 )
 
+# These are also recognised at either end of a longer word, as in "sitefooter".
+_FURNITURE_STEMS = tuple(
+    "advert banner breadcrumb comment cookie footer menu nav newsletter notice notification sidebar sponsor".split()
+)
+_INNOCENT_WORDS = {"commentary", "naval", "navy"}
+
 # Words in class names or ids that announce the article.
 _CONTENT_WORDS = set("article body content entry main post story text".split())
 
@@ -60,6 +65,7 @@ class Traits(NamedTuple):
     step: str
     furniture: bool = False
     suspect: bool = False
+    header: bool = False
     content: bool = False
     landmark: bool = False
 
@@ -67,12 +73,14 @@ class Traits(NamedTuple):
 class Element:
     """An element, with character counts of the text below it that is not furniture."""
 
-    __slots__ = ("tag", "traits", "parent", "in_link", "dropped", "landmark", "prose", "linked", "links", "heading")
+    __slots__ = "tag traits parent in_link in_content dropped landmark announced prose linked links heading".split()
 
     def __init__(self, tag: str, traits: Traits, parent: "Element | None"):
         self.tag, self.traits, self.parent = tag, traits, parent
         self.in_link = tag == "a" or parent is not None and parent.in_link
+        self.in_content = parent is not None and (parent.traits.content or parent.in_content)
         self.dropped, self.landmark = traits.furniture, traits.landmark
+        self.announced = int(traits.content and not traits.suspect)
         self.prose = self.linked = self.heading = 0
         self.links = int(tag == "a")
 
@@ -118,7 +126,8 @@ class Page:
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
         if tag not in _VOID_TAGS and (tag in _BLOCK_TAGS or tag == "a" or not attributes.endswith("/")):
-            element = Element(tag, _traits(tag, "" if tag == "a" and "class" not in attributes else attributes), self._open[-1])
+            plain_link = tag == "a" and "class" not in attributes
+            element = Element(tag, _traits(tag, "" if plain_link else attributes), self._open[-1])
             self.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -146,21 +155,23 @@ class Page:
     def _drop_furniture(self) -> None:
         """Total the text from the leaves up, and drop furniture, lists of links and suspects with all inside them.
 
-        A suspect is spared if it holds the page's title or main landmark and most of its text: it is then a wrapper
-        around the whole page. So is an article's own header, for the sake of its heading.
+        A suspect or header is spared if it turns out to wrap the whole page: it holds most of the running text, and
+        also the title, the main landmark or all that announces content. An article's own header is spared too.
         """
-        page_prose = sum(element.prose for element in self.elements)
+        below = {element: 0 if element.tag in _HEADING_TAGS else element.prose for element in self.elements}
+        running_text, announced = sum(below.values()), sum(element.announced for element in self.elements)
         for element in reversed(self.elements[1:]):
-            parent = element.parent
+            parent, traits = element.parent, element.traits
             if element.tag in _HEADING_TAGS:
                 element.heading = element.prose = element.prose + element.linked
                 element.linked = element.links = 0
-            if element.traits.suspect:
-                element.dropped |= not (element.landmark and 2 * element.prose > page_prose)
+            if traits.suspect or traits.header and not (element.heading and element.in_content):
+                holds_article = element.landmark or element.announced == announced > 0
+                element.dropped |= not (holds_article and 2 * below[element] > running_text and element.tag != "header")
             if element.links >= 3 and element.linked > 4 * element.prose and element.tag != "p":
                 element.dropped |= not element.landmark
-            if _is_header(element):
-                element.dropped |= not (element.heading and _within_content(parent))
+            below[parent] += below[element]
+            parent.announced += element.announced
             if not element.dropped:
                 parent.prose += element.prose
                 parent.linked += element.linked
@@ -171,14 +182,8 @@ class Page:
             element.dropped |= element.parent.dropped
 
 
-def _is_header(element: Element) -> bool:
-    return "header" in element.traits.step and element.tag not in _HEADING_TAGS
-
-
-def _within_content(element: Element | None) -> bool:
-    while element is not None and not element.traits.content:
-        element = element.parent
-    return element is not None
+def _names_furniture(word: str) -> bool:
+    return word in _FURNITURE_WORDS or word.startswith(_FURNITURE_STEMS) or word.endswith(_FURNITURE_STEMS)
 
 
 @lru_cache(maxsize=4096)
@@ -195,7 +200,8 @@ def _traits(tag: str, attributes: str) -> Traits:
     return Traits(
         step=".".join([tag, *sorted(general - {""})]),
         furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(hidden),
-        suspect=tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
+        suspect=tag == "form" or any(map(_names_furniture, words - _INNOCENT_WORDS)),
+        header=tag not in _HEADING_TAGS and any("header" in word for word in [tag, *words]),
         content=is_main or tag == "article" or not words.isdisjoint(_CONTENT_WORDS),
         landmark=is_main or tag == "h1",
     )

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
 
     Null html, or a page with nothing but furniture, gives an empty text. Pages of any length and depth are read whole,
     however broken their markup. A page without a host in its ``url`` stands alone. Among equal containers the first
-    wins. Repeated rows are each extracted, and an input column ``text`` is replaced.
+    wins. Repeated rows are each extracted, an empty table gives no rows, and an input column ``text`` is replaced.
     """
     joined = lookup_join(wrapped(pages, _host()), materialize(winning_paths(pages, min_votes)), ["host"], "left")
 
@@ -88,10 +89,11 @@ def ranked_containers(page: Page) -> list[Element]:
 def article_text(page: Page, paths: Sequence[str]) -> str:
     """The text of the best container at the first of ``paths`` that the page has, or else of its best container."""
     ranked = ranked_containers(page)
-    if not ranked:
+    empty = [element for element in page.elements if _is_container(element) and not (element.prose or element.dropped)]
+    matches = (element for path in paths for element in chain(ranked, empty) if _lies_at(element, path))
+    best = next(chain(matches, ranked), None)
+    if best is None:
         return ""
-    matches = (element for path in paths for element in ranked if _lies_at(element, path))
-    best = next(matches, ranked[0])
 
     # An article may be dealt over several containers of one class, with adverts between them.
     in_parts = best.tag != "article" and best.traits.content
