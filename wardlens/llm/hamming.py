@@ -1,11 +1,11 @@
 """Bringing together fingerprints that differ in few bits, in buckets of bounded size."""
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.literals import small_table
 from wardlens.operators.joins import lookup_join
 from wardlens.workspace import materialize
 
@@ -31,7 +31,7 @@ def pigeonhole_buckets(fingerprints: DataFrame, width: int, max_distance: int) -
     """
     if not 0 <= max_distance < width:
         raise ValueError(f"max_distance must be from 0 to {width - 1}")
-    spark, every_bit, parts = fingerprints.sparkSession, (1 << width) - 1, max_distance + 1
+    every_bit, parts = (1 << width) - 1, max_distance + 1
     blocks = F.array(*[F.lit(_signed(mask)).cast("long") for mask in split_bits(every_bit, parts)])
     bucket = F.xxhash64("block", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     divisible = width - F.bit_count("mask") >= parts
@@ -46,13 +46,13 @@ def pigeonhole_buckets(fingerprints: DataFrame, width: int, max_distance: int) -
             return reduce(DataFrame.unionByName, settled, entries).select("block", "bucket", "fingerprint")
         settled.append(lookup_join(entries, crowded, ["bucket"], "left_anti"))
         members = materialize(lookup_join(entries, crowded, ["bucket"], "left_semi").drop("bucket"))
-        finer = [
-            (mask, _signed(mask & every_bit | part))
+        # The masks depend on the width and the distance alone, so there are few of them however large the corpus is.
+        finer = {
+            mask: [_signed(mask & every_bit | part) for part in split_bits(every_bit & ~mask, parts)]
             for (mask,) in members.select("mask").distinct().collect()
-            for part in split_bits(every_bit & ~mask, parts)
-        ]
-        divided = lookup_join(members, small_table(spark, finer, "mask long, finer long"), ["mask"])
-        entries = divided.select("fingerprint", "block", F.col("finer").alias("mask"))
+        }
+        finer_masks = F.from_json(F.lit(json.dumps(finer)), "map<string, array<long>>")[F.col("mask").cast("string")]
+        entries = members.select("fingerprint", "block", F.explode(finer_masks).alias("mask"))
 
 
 def _signed(mask: int) -> int:

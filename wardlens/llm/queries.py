@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.literals import small_table
 from wardlens.llm.decontamination import flag_contamination
 from wardlens.llm.language_id import identify_languages, train_language_model
 from wardlens.llm.line_dedup import dedup_lines
@@ -51,9 +50,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
-    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    rules = spark.tvf.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES]))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules).drop("url")
+    return judge_urls(pages, rules.toDF("host", "path", "verdict")).drop("url")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
