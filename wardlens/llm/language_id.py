@@ -111,7 +111,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, or one without a letter, is ``und`` with score 0, and so is every text if the model knows no language.
     A text that shares nothing with any landmark scores 0. Ties go to the first language in alphabetical order.
-    Repeated rows are each judged, and input columns named like the two results are replaced.
+    Repeated rows are each judged, an empty table gives no rows, and input columns named like the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     prediction = map_values(
@@ -121,9 +121,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unwrapped(predicted, ["lang_pred", "score"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.55) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is in a learned language with at least ``min_score``.
 
+    An even mix of two languages scores about 0.5, so the default asks for a clear majority.
     A model that knows no language has no grounds to reject a text, unless it is null or has no letter.
     """
     if not model.languages:
