@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -22,12 +23,12 @@ def plain_tiles(pattern, text, min_match):
 
     def match_length(left, right):
         length = 0
-        while left + length < len(pattern) and right + length < len(text) and pattern[left + length] == text[right + length]:
+        while pattern[left + length : left + length + 1] == text[right + length : right + length + 1] != []:
             length += 1
         return length
 
     while True:
-        matches = [(-match_length(left, right), left, right) for left in range(len(pattern)) for right in range(len(text))]
+        matches = [(-match_length(*pair), *pair) for pair in product(range(len(pattern)), range(len(text)))]
         negated, left, right = min(matches, default=(0, 0, 0))
         if -negated < min_match:
             return tiles
@@ -81,21 +82,24 @@ def test_shared_phrases_and_scattered_parts_match_all_pairs(spark, monkeypatch,
             if (coverage := sum(length for *_, length in tiles) / len(item)) >= 0.5:
                 expected.append((doc_id, item_id, coverage, tiles))
     assert any(len(tiles) > 1 for *_, tiles in expected)
-    found = find_contamination(documents(spark, enumerate(map(" ".join, docs))), benchmark(spark, enumerate(map(" ".join, items))))
+    doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+    found = find_contamination(documents(spark, doc_rows), benchmark(spark, item_rows))
     assert_same_rows([(*row[:3], list(map(tuple, row.tiles))) for row in found.collect()], expected)
 
 
 def test_reordered_passages_and_odd_rows(spark):
     # The question is made up for the test.
     question = "A red kite circles the old mill. Seven geese cross the frozen pond. Which bird lands there first?"
-    reordered = "which BIRD lands there first; (filler) seven geese cross the frozen pond,\na red kite circles the old mill"
-    items = benchmark(spark, [(8, question), (7, question), (7, question), (1, None), (2, ""), (3, "Two words"), (None, "w x y z")])
+    reordered = "which BIRD lands there first; so seven geese cross the frozen pond,\na red kite circles the old mill"
+    odd_items = [(1, None), (2, ""), (3, "Two words"), (None, "w x y z")]
+    items = benchmark(spark, [(8, question), (7, question), (7, question), *odd_items])
     leaks = [(100, reordered), (100, reordered), (None, "filler " * 300_000 + question)]
     clean = [*enumerate(ODD_TEXTS), (100, "A red kite circles the old mill, and nothing more."), (None, "harmless")]
     docs = with_clashes(documents(spark, [*leaks, (101, "v w x y z"), *clean]))
     flagged = flag_contamination(docs, with_clashes(items))
     expected = [(row[0], True, 7, 1.0) for row in leaks] + [(row[0], False, None, None) for row in clean]
-    assert_same_rows(flagged.select("doc_id", "contaminated", "item_id", "coverage"), [*expected, (101, True, None, 1.0)])
+    expected.append((101, True, None, 1.0))
+    assert_same_rows(flagged.select("doc_id", "contaminated", "item_id", "coverage"), expected)
     assert_clashes_survive(flagged)
     assert_same_rows(drop_contaminated(docs, items).select("doc_id", "text"), clean)
 

@@ -46,7 +46,8 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
         return {padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - size + 1)} - {" "}
 
     def kernel(texts, others):
-        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in map(grams, others)] for a in map(grams, texts)])
+        rows, columns = list(map(grams, texts)), list(map(grams, others))
+        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in columns] for a in rows])
 
     rows, unseen = examples(5), ["abc mno", "δεζ ab", "e"]
     texts, targets = [text for _, text in rows], np.eye(3).repeat(5, axis=0)

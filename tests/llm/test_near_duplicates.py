@@ -10,7 +10,15 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, connected_groups, documents, edited, with_clashes, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    connected_groups,
+    documents,
+    edited,
+    with_clashes,
+    words,
+)
 from tests.tables import read_rows
 from wardlens.literals import small_table
 from wardlens.llm import hamming, queries

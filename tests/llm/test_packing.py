@@ -79,7 +79,9 @@ def test_a_bin_of_class_k_takes_k_pieces():
     assert [[piece.length for piece in pieces] for pieces in bins] == [[70], [40, 34], [30, 26, 33]]
 
 
-@pytest.mark.parametrize(("slack", "expected"), [(1, [100, 100, 73]), (0.1, [100, 100, 50, 23]), (0, [100, 100, 50, 20, 3])])
+@pytest.mark.parametrize(
+    ("slack", "expected"), [(1, [100, 100, 73]), (0.1, [100, 100, 50, 23]), (0, [100, 100, 50, 20, 3])]
+)
 def test_slack_decides_where_to_cut(slack, expected):
     assert [piece.length for piece in cut_to_classes(Piece(1, 0, 273, b"", 273), 100, 8, slack)] == expected
 
@@ -94,7 +96,11 @@ def test_no_bin_overflows_and_only_the_last_is_far_from_full():
 
 
 @settings(max_examples=1500, deadline=None)
-@given(text=st.text() | st.text("aJÉßÿ×'s.,!-<|> \t\n\u030c\u00a01") | st.lists(st.sampled_from(ODD_TEXTS[1:])).map("".join))
+@given(
+    text=st.text()
+    | st.text("aJÉßÿ×'s.,!-<|> \t\ň 1")
+    | st.lists(st.sampled_from(ODD_TEXTS[1:])).map("".join)
+)
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, library, text):
     assert encoder.word_by_word
     assert encoder.encode(text.encode()) == packed(ids_of(library, text))

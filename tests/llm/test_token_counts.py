@@ -29,7 +29,8 @@ def counter(model_file):
 
 
 def test_the_query_matches_the_library(spark, corpus_dir, library):
-    sizes = [(row["doc_id"], row["text"], len(library.encode(row["text"]))) for row in read_rows(corpus_dir, "documents")]
+    rows = read_rows(corpus_dir, "documents")
+    sizes = [(row["doc_id"], row["text"], len(library.encode(row["text"]))) for row in rows]
     expected = [(doc_id, len(text.encode()), tokens, tokens > 4096) for doc_id, text, tokens in sizes]
     assert_same_rows(queries.token_counts(spark, corpus_dir), expected)
 

@@ -43,7 +43,8 @@ def test_hand_worked_urls(spark):
 
 
 def test_a_block_wins_a_tie_and_broken_rules_are_ignored(spark):
-    rules = [("a.b", "/", "allow"), ("B", "/xy", "block"), (None, "/", "block"), ("b", "/z", None), ("c", None, "allow")]
+    rules = [("a.b", "/", "allow"), ("B", "/xy", "block"), ("c", None, "allow")]
+    rules += [(None, "/", "block"), ("b", "/z", None)]
     found = judge(spark, ["x://a.b/xy", "x://b/z", "x://c"], rules, default="block")
     assert_same_rows(found.select("rule", "verdict"), [("b/xy", "block"), (None, "block"), ("c", "allow")])
 
@@ -55,8 +56,8 @@ def test_colliding_prefixes_are_sorted_out_by_the_whole_digest(spark):
     def address():
         return ".".join(chance.choices("abc", k=chance.randint(1, 4))), "/" + "".join(chance.choices("xy/", k=5))
 
-    rules = {(host, path[: chance.randint(1, 6)]): chance.choice(["allow", "block"]) for host, path in
-             (address() for _ in range(300))}
+    named = [address() for _ in range(300)]
+    rules = {(host, path[: chance.randint(1, 6)]): chance.choice(["allow", "block"]) for host, path in named}
     expected = []
     for host, path in (address() for _ in range(400)):
         fitting = [

@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations
+from operator import mul
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from wardlens.llm.vector_search import quantised, top_inner_products
 
 def every_pair(asked, stored, k):
     for query_id, query in asked:
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), name) for name, vector in stored if name != query_id)
+        scored = sorted((-sum(map(mul, query, vector)), name) for name, vector in stored if name != query_id)
         yield from ((query_id, rank, name, -score) for rank, (score, name) in enumerate(scored[:k], 1))
 
 
@@ -59,13 +60,15 @@ def test_a_tree_covers_nests_and_separates():
             assert sorted(tree.members(children)) == sorted(members)
             assert tree.centre[node] in tree.centre[children]
             assert tree.radius[children].max() <= radius / LEVEL_RATIO
-            assert all(math.dist(*pair) > radius / LEVEL_RATIO for pair in combinations(points[tree.centre[children]], 2))
+            centres = points[tree.centre[children]]
+            assert all(math.dist(*pair) > radius / LEVEL_RATIO for pair in combinations(centres, 2))
 
 
 @pytest.mark.parametrize("scale", [1, 300_000])
 def test_clustered_data_is_pruned_and_the_result_stays_exact(scale):
     chance = np.random.default_rng(3)
-    points = (chance.integers(-1000, 1000, (30, 4)).repeat(100, axis=0) + chance.integers(-20, 20, (3000, 4))) * scale + 1
+    clusters = chance.integers(-1000, 1000, (30, 4)).repeat(100, axis=0)
+    points = (clusters + chance.integers(-20, 20, (3000, 4))) * scale + 1
     ids = np.arange(3000)
     search = DualTreeSearch(CoverTree(ids[::20], points[::20], 4), CoverTree(ids, points, 16), k=5)
     found = [row for part in search.results() for row in zip(*(column.tolist() for column in part))]

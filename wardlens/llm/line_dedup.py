@@ -19,7 +19,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 3)
 
     Lines without a letter or digit always stay, and so do null and empty texts. A null ``doc_id`` counts as the last,
     and a hash orders different texts under one id. Rows equal in id and text are one document, and get the same
-    result. Lines of any length are compared whole. Other columns pass through, but ``removed_lines`` is replaced.
+    result. Lines of any length are compared whole, and an empty table gives no rows. Other columns pass through, but
+    ``removed_lines`` is replaced.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
@@ -46,7 +47,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 3)
 
 
 def _with_text(wanted: DataFrame, split: DataFrame) -> DataFrame:
-    """Fetch the normalised ``text`` of some distinct lines from their first occurrences, with one lookup per document."""
+    """Fetch the normalised ``text`` of some distinct lines from their first occurrences, one lookup per document."""
     per_document = wanted.groupBy(*[F.col("first")[name].alias(name) for name in DOCUMENT_KEY])
     requests = materialize(per_document.agg(F.collect_list(F.struct("line", "fingerprint", "first")).alias("requests")))
 

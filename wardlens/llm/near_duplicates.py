@@ -34,7 +34,7 @@ def near_duplicate_groups(
 
     Null and blank texts have the fingerprint zero and are linked like any other. Texts of any length are read whole.
     Repeated rows each get a result row. A null ``doc_id`` never names a group, unless the group has no other. Columns
-    other than ``doc_id`` and ``text`` are ignored.
+    other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     leaders = _leaders(prints, max_distance)
@@ -109,8 +109,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each fingerprint whose group has several rows, the group's ``component_id`` and the key of its ``leader``."""
     first = F.min(F.struct(*DOCUMENT_KEY)).alias("leader")
-    distinct = prints.groupBy("fingerprint").agg(first, F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
-    distinct = materialize(distinct)
+    smallest_id, rows = F.min("doc_id").alias("component_id"), F.count("*").alias("rows")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first, smallest_id, rows))
 
     buckets = pigeonhole_buckets(distinct, _BITS, max_distance).groupBy("bucket", "block")
     shared = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)

@@ -44,9 +44,10 @@ def pack_documents(
     each partition packs alone and nothing is shuffled. A document is cut if it exceeds the capacity, or would leave
     over ``slack`` of its class's slot empty. So ``slack`` bounds the padding, and 1 cuts only what is too long.
 
-    A null or empty text is just the end id. Repeated rows and null ids are packed like any other, and columns other
-    than ``doc_id`` and ``text`` are ignored. The placement follows the order of rows within partitions, so give it
-    stored files, on which a retried task repeats itself. ``tokenizer_file`` is read where the application starts.
+    A null or empty text is just the end id. Repeated rows and null ids are packed like any other, an empty table gives
+    no pieces, and columns other than ``doc_id`` and ``text`` are ignored. Pieces of one class are placed in the order
+    of their rows, so give it stored files, on which a retried task repeats itself. ``tokenizer_file`` is read where
+    the application starts.
     """
     if capacity < 1 or classes < 1 or not 0 <= slack <= 1:
         raise ValueError("capacity and classes must be positive, and slack must be from 0 to 1")

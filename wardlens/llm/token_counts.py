@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     ``model_file`` is read where the application starts. It must hold a byte-pair model with byte fallback that leaves
     text unnormalised; any other is refused. Null and empty texts have no tokens, and strings like ``<s>`` are ordinary
-    text. Texts of any length are counted whole, each row on its own. An input column ``n_tokens`` is replaced.
+    text. Texts of any length are counted whole, repeated rows are each counted, and an empty table gives no rows.
+    Other columns pass through, but ``n_tokens`` is replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(MergeCounter.from_model(model_file))
     counts = map_values(docs.sparkSession, lambda texts: list(map(counter.value.count, texts)), F.col("text"), "long")

@@ -27,9 +27,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     whole digest. URLs that no rule could tell apart are expanded once, so a busy host makes no hot key.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path from
-    there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Repeated rows are each judged, and
-    input columns named like the four results are replaced. Rules without a host or a known verdict are ignored; a
-    rule's null path fits every path.
+    there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. URLs may be of any length, repeated
+    rows are each judged, an empty table gives no rows, and input columns named like the four results are replaced.
+    Rules without a host or a known verdict are ignored; a rule's null path fits every path.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
