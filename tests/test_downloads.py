@@ -175,7 +175,8 @@ def test_a_file_with_very_many_names_takes_no_column_from_another(spark, tmp_pat
         "complaint_type,created_date,ward\nElevator,2024-05-06T07:08:09,7\n",
         f"complaint_type,created_date,{names}\n{kind},2024-05-06T07:08:09{',x' * 501}\n",
     ]
-    loading.ingest_and_clean(spark, write_tables(tmp_path, request_extracts=[download(*body) for body in enumerate(bodies)]))
+    landed = [download(*numbered) for numbered in enumerate(bodies)]
+    loading.ingest_and_clean(spark, write_tables(tmp_path, request_extracts=landed))
     clean = spark.table("ingested_clean")
     assert clean.where("extract_id = 0").first().ward == "7"
     assert len(set(clean.columns) - {"extract_id", "closed_in_days", *REQUEST_FIELDS}) == unknown_columns

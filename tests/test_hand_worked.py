@@ -98,7 +98,8 @@ def test_column_profile(run):
 
 def test_the_window_includes_both_ends(run):
     times = ["2024-01-01 09:42:30.999999", "2024-01-01 09:42:31", "2024-12-31 09:42:31", "2024-12-31 09:42:31.000001"]
-    kept = run(selections.filter_between, service_requests=[made(time, complaint_type="Damp") for time in [*times, None]])
+    requests = [made(time, complaint_type="Damp") for time in [*times, None]]
+    kept = run(selections.filter_between, service_requests=requests)
     assert_same_rows(kept.select("created_date"), [(at("2024-01-01 09:42:31"),), (at("2024-12-31 09:42:31"),)])
 
 
@@ -124,7 +125,8 @@ def test_demand_around_the_site(run):
 
 def test_status_periods(run):
     changes = [
-        (1, "08:00", "Open"), (1, "08:00", "Open"), (2, "08:10", "OPEN"), (4, "08:20", "Pending"), (3, "08:20", "Closed"),
+        (1, "08:00", "Open"), (1, "08:00", "Open"), (2, "08:10", "OPEN"),
+        (4, "08:20", "Pending"), (3, "08:20", "Closed"),
         (5, "08:30", None), (6, "08:40", "Open"), (7, "11:00", "open"), (8, None, "Closed"),
     ]
     feed = [
@@ -134,7 +136,12 @@ def test_status_periods(run):
     eight, twenty, half, forty = (at(f"2025-04-01 08:{minute}") for minute in ("00", "20", "30", "40"))
     assert_same_rows(
         run(maintenance.request_status_periods, request_updates=feed),
-        [(1, eight, twenty, "open", 2), (1, twenty, half, "pending", 1), (1, half, forty, None, 1), (1, forty, None, "open", 2)],
+        [
+            (1, eight, twenty, "open", 2),
+            (1, twenty, half, "pending", 1),
+            (1, half, forty, None, 1),
+            (1, forty, None, "open", 2),
+        ],
     )
 
 
@@ -233,7 +240,8 @@ def test_closing_percentiles(run):
 
 def test_top_lots(run):
     doors = [("9", "2 Elm St"), ("9", "1 Elm St"), ("10", None), ("2", None), (None, "1 Elm St")]
-    requests = [request(bbl=lot, incident_address=address) for lot, address in doors] + [request(bbl="9", borough="bronx")]
+    requests = [request(bbl=lot, incident_address=address) for lot, address in doors]
+    requests.append(request(bbl="9", borough="bronx"))
     assert_same_rows(
         run(markets.top_lots_by_borough, service_requests=requests),
         [

@@ -50,7 +50,7 @@ def test_another_portal_needs_only_its_column_names(spark, tmp_path):
     # Made up for the test; the last file is deliberately corrupted.
     portal = tmp_path / "portal"
     portal.mkdir()
-    (portal / "a.csv").write_bytes(b"Nr,Art,Von,Bis\n1,Aufzug,2021-03-01 10:00:00,2021-03-04\n2,Licht,2021-03-02 08:00:00,\n")
+    (portal / "a.csv").write_bytes(b"Nr,Art,Von,Bis\n1,Aufzug,2021-03-01 10:00:00,2021-03-04\n2,Licht,2021-03-02,\n")
     (portal / "b.csv").write_bytes(b'Bis,Von,Art,Nr\r\n,2021-12-31 23:59:59.5,"AUFZUG\r\nalt",3\r\n')
     command = ["onboard_portal", str(portal), "--out-dir", f"{tmp_path}/out", "--kind", "aufzug", "--year", "2021"]
     command += ["--table", "other", "--columns", "Art=complaint_type", "Von=created_date", "Bis=closed_date"]

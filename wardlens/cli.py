@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for folder in filter(None, (options.get("out_dir"), options["save"])):
         for output in outputs_under(result.sparkSession, folder.rstrip("/")):
             latest = output.versions()[-1]
-            print(f"{output.path}: {latest.folder if latest.complete else 'changed in batches; see its _published folder'}")
+            print(f"{output.path}: {latest.folder if latest.complete else 'changed batch by batch'}")
     return 0
 
 

@@ -95,8 +95,8 @@ def _stems(counts: DataFrame) -> DataFrame:
     shortened = F.transform(
         F.sequence(F.lit(1), F.length(spelling) + 1), lambda at: F.xxhash64(F.overlay(spelling, F.lit(""), at, 1))
     )
-    forms = spellings.where(~spelling.rlike(r"\d")).select("rows", F.xxhash64(spelling).alias("id"), F.explode(shortened))
-    forms = materialize(forms.toDF("rows", "id", "form"))
+    wordy = spellings.where(~spelling.rlike(r"\d"))
+    forms = materialize(wordy.select("rows", F.xxhash64(spelling).alias("id"), F.explode(shortened).alias("form")))
     commonest = forms.groupBy("form").agg(F.max(F.struct("rows", "id")).alias("common"))
     named = spellings.select(F.xxhash64(spelling), "spelling")
     suspects = materialize(

@@ -38,7 +38,7 @@ def with_known_type(requests: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, is_recent: Column, is_held_back: Column) -> TypeGuesses:
-    """Learn from requests that have a ``known_type``, in one scan. The held-back rows are the last of the recent ones."""
+    """Learn from requests that have a ``known_type``, in one scan. The held-back rows are the latest recent ones."""
     counts = materialize(
         training.groupBy("descriptor", "agency", "known_type").agg(
             F.count("*").alias("rows"),

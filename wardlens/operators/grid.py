@@ -99,7 +99,7 @@ def density_grid(cells: DataFrame) -> DataFrame:
 def density_matrix(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A ``density_grid`` as the header and the records of a matrix, each an array of ``fields``, so any width will do.
 
-    There is a record per ``lat_bin`` from south to north and, after that bin, a field per ``lon_bin`` from west to east.
+    There is a record per ``lat_bin`` from south to north and, after that bin, a field per ``lon_bin`` from the west.
     """
 
     def along_axis(first: Column, value: str) -> Column:

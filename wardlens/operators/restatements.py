@@ -21,7 +21,8 @@ def report_by_day(versions: DataFrame, order: Sequence[str], counts: Column, day
     standing = F.when(counts, F.struct("borough", days_between("created_date", "closed_date").alias("days_to_close")))
     daily = versions.groupBy("unique_key", "day").agg(F.max(F.struct(*order, standing.alias("standing"))).alias("best"))
     in_order = Window.partitionBy("unique_key").orderBy("day")
-    steps = daily.withColumn("now", F.max("best").over(in_order)["standing"]).withColumn("was", F.lag("now").over(in_order))
+    steps = daily.withColumn("now", F.max("best").over(in_order)["standing"])
+    steps = steps.withColumn("was", F.lag("now").over(in_order))
 
     now, was, sign = F.col("now"), F.col("was"), F.col("sign")
     moves = now.isNull() | was.isNull() | ~now["borough"].eqNullSafe(was["borough"])

@@ -90,7 +90,8 @@ def seasonal_decomposition(requests: DataFrame) -> DataFrame:
     index is its requests over its trend; a type has none unless all twelve can be measured.
     """
     dated = requests.dropna(subset=["created_date", "complaint_type"])
-    counts = dated.groupBy("complaint_type", month_number("created_date").alias("month")).agg(F.count("*").alias("requests"))
+    monthly = dated.groupBy("complaint_type", month_number("created_date").alias("month"))
+    counts = monthly.agg(F.count("*").alias("requests"))
     count, trend = F.col("requests"), F.col("trend")
     of_type = Window.partitionBy("complaint_type")
     year, inner = (of_type.orderBy("month").rowsBetween(-reach, reach) for reach in (6, 5))

@@ -15,7 +15,7 @@ from wardlens.schema import REQUESTS
 from wardlens.session import side_by_side
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.files import read_csv, read_csv_export, read_parquet, write_csv, write_parquet
+from wardlens.sources.files import read_csv, read_csv_export, write_csv, write_parquet
 from wardlens.sources.filesystem import create_file, read_file
 from wardlens.sources.published import Output, resumable_run
 from wardlens.workspace import materialize, output_folder
@@ -53,13 +53,13 @@ class _Run:
             versions = output.versions()
             if versions and versions[-1].label == self.label:
                 log.info("stage %s was finished before the restart", name)
-                folder = versions[-1].folder
-                stored = (csv_reader or read_parquet)(self.spark, folder)
+                folder, read = versions[-1].folder, self.spark.read
             else:
                 log.info("running stage %s", name)
-                rows = build()
-                folder = output.publish(partial(_write_counted, rows, write_csv if csv_reader else write_parquet), self.label)
-                stored = csv_reader(self.spark, folder) if csv_reader else self.spark.read.schema(rows.schema).parquet(folder)
+                rows, write = build(), write_csv if csv_reader else write_parquet
+                folder = output.publish(partial(_write_counted, rows, write), self.label)
+                read = self.spark.read.schema(rows.schema)
+            stored = csv_reader(self.spark, folder) if csv_reader else read.parquet(folder)
             self.row_counts[name] = int(read_file(self.spark, f"{folder}/{_ROW_COUNT}"))
         except Exception as error:
             raise StageError(name, error) from error

@@ -117,7 +117,7 @@ def request_status_periods(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def report_as_of_each_day(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """The borough report as it stood before the change feed and after each of its days, to explain why figures moved."""
+    """The borough report as it stood before the change feed and after each of its days, to show why figures moved."""
     feed = inputs.updates(spark, data_dir).withColumn("day", day_of("received_at")).drop("received_at")
     before, last = feed.agg(F.date_sub(F.min("day"), 1), F.max("day")).first()
     known = _undelivered(spark, data_dir).withColumn("day", F.lit(before).cast("date")).unionByName(feed)

@@ -50,7 +50,9 @@ WITH counts AS (
     SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM counts
 ), series AS (
     SELECT complaint_type, start, month(start) AS calendar_month, coalesce(counted, 0) AS requests,
-        list(requests) OVER (PARTITION BY complaint_type ORDER BY start ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS near,
+        list(requests) OVER (
+            PARTITION BY complaint_type ORDER BY start ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING
+        ) AS near,
         (list_sum(near) - (near[1] + near[13]) / 2) / 12 AS trend
     FROM (SELECT DISTINCT complaint_type FROM counts) CROSS JOIN months LEFT JOIN counts USING (complaint_type, start)
 ), seasons AS (

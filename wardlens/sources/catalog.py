@@ -80,9 +80,8 @@ def _is_partitioned(spark: SparkSession, name: str) -> bool:
 
 def _succeed(spark: SparkSession, name: str, create: Callable[[str], None]) -> None:
     table, spare = spark.catalog.getTable(name), uuid.uuid4().hex[:12]
-    current, incoming, outgoing = (
-        ".".join(map(quoted, [*table.namespace, table.name + suffix])) for suffix in ("", f"_new_{spare}", f"_old_{spare}")
-    )
+    names = (table.name, f"{table.name}_new_{spare}", f"{table.name}_old_{spare}")
+    current, incoming, outgoing = (".".join(map(quoted, [*table.namespace, plain])) for plain in names)
     create(incoming)
     _rename(spark, current, outgoing)
     try:

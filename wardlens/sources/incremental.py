@@ -101,7 +101,9 @@ class GrowingTable(Output):
         return schema, [[f"{self.path}/{name}/{_PART}={number}" for name in pieces[number]] for number in chosen]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema.toDDL())
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class KeyedTable(GrowingTable):
