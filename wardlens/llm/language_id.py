@@ -99,7 +99,7 @@ def train_language_model(
         if sums is not None:
             yield (sums.tobytes(),)
 
-    dealt = sample.repartition(_TRAINING_TASKS, "draw").coalesce(_TRAINING_TASKS).select("lang", "text")
+    dealt = sample.select("lang", "text").repartition(_TRAINING_TASKS)
     parts = sorted(map_rows(dealt, normal_equations, "sums binary").collect())
     sums = sum(np.frombuffer(part) for (part,) in parts).reshape(len(basis.sizes), -1)
     gram_matrix, targets = np.hsplit(sums, [len(basis.sizes)])
