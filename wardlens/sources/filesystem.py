@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return fs.isFile(path)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    fs, path = _resolve(spark, location)
+    return fs.getContentSummary(path).getLength()
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """A location with its file system and full path spelled out."""
     fs, path = _resolve(spark, location)
