@@ -68,6 +68,19 @@ def test_an_empty_container_at_the_winning_path_means_no_article():
     assert (article_text(page, ["body>div.left"]), article_text(page, [])) == ("", "Me too.")
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<a name=top><div><p>After an unclosed anchor.</div>", "After an unclosed anchor."),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        (f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b"),
+    ],
+    ids=["anchor", "highlighted code", "overlong reference"],
+)
+def test_misleading_markup(page, expected):
+    assert article_text(Page(page), []) == expected
+
+
 def test_nothing_of_the_article_is_dropped():
     page = """<ARTICLE><p title="a > b">1 < 2 &amp;amp; caf&eacute;&nbsp;&#x1F642;\n un<i>brok</i>en<!-- <p>no --></p>
         <p><a href=x>Only a link</a></p><ul><li>One<li>Two</ul><pre> a\n  b </pre><table><tr><td>x<td>y</table>End"""
@@ -89,7 +102,7 @@ def test_a_host_outvotes_a_page_whose_comments_outweigh_its_article(spark):
 
     def threaded(number, remarks):
         thread = f'<div class="lower"><p>{"Me too. " * remarks}</div>'
-        return f'<div class="left n{number}"><p>{articles[number]}</div>{thread}'
+        return f'<div class="left n-{number}"><p>{articles[number]}</div>{thread}'
 
     rows = [(f"http://One.example/{number}", threaded(number, 3 if number else 300)) for number in range(5)]
     rows += [(f"http://one.example/{number}", f"<div class=wide>{articles[number]}</div>") for number in (5, 6)]

@@ -9,6 +9,7 @@ from typing import NamedTuple
 # HTML's elements, by how they are parsed and laid out.
 _RAW_TAGS = "script style textarea title noscript iframe noembed noframes".split()
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+_CODE_TAGS = {"code", "pre"}
 _HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = _HEADING_TAGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form"
@@ -54,6 +55,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}|[.>]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|without|tag|category|author|format|status)[-_]", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -63,6 +66,7 @@ class Traits(NamedTuple):
     """What a start tag says about its element."""
 
     step: str
+    link: bool = False
     furniture: bool = False
     suspect: bool = False
     header: bool = False
@@ -77,12 +81,12 @@ class Element:
 
     def __init__(self, tag: str, traits: Traits, parent: "Element | None"):
         self.tag, self.traits, self.parent = tag, traits, parent
-        self.in_link = tag == "a" or parent is not None and parent.in_link
+        self.in_link = traits.link or parent is not None and parent.in_link
         self.in_content = parent is not None and (parent.traits.content or parent.in_content)
         self.dropped, self.landmark = traits.furniture, traits.landmark
         self.announced = int(traits.content and not traits.suspect)
         self.prose = self.linked = self.heading = 0
-        self.links = int(tag == "a")
+        self.links = int(traits.link)
 
 
 class Page:
@@ -111,7 +115,7 @@ class Page:
         self._drop_furniture()
 
     def _add_text(self, raw: str) -> int:
-        element, text = self._open[-1], unescape(raw)
+        element, text = self._open[-1], unescape(_OVERLONG_REFERENCE.sub("&#0;", raw) if "&#" in raw else raw)
         self.runs.append((element, text))
         size = len(text.strip())
         if element.in_link:
@@ -126,8 +130,8 @@ class Page:
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
         if tag not in _VOID_TAGS and (tag in _BLOCK_TAGS or tag == "a" or not attributes.endswith("/")):
-            plain_link = tag == "a" and "class" not in attributes
-            element = Element(tag, _traits(tag, "" if plain_link else attributes), self._open[-1])
+            plain_link = tag == "a" and "href" in attributes and "class" not in attributes
+            element = Element(tag, _traits(tag, "href" if plain_link else attributes), self._open[-1])
             self.elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -165,7 +169,8 @@ class Page:
             if element.tag in _HEADING_TAGS:
                 element.heading = element.prose = element.prose + element.linked
                 element.linked = element.links = 0
-            if traits.suspect or traits.header and not (element.heading and element.in_content):
+            suspect = traits.suspect and parent.tag not in _CODE_TAGS
+            if suspect or traits.header and not (element.heading and element.in_content):
                 holds_article = element.landmark or element.announced == announced > 0
                 element.dropped |= not (holds_article and 2 * below[element] > running_text and element.tag != "header")
             if element.links >= 3 and element.linked > 4 * element.prose and element.tag != "p":
@@ -188,17 +193,18 @@ def _names_furniture(word: str) -> bool:
 
 @lru_cache(maxsize=4096)
 def _traits(tag: str, attributes: str) -> Traits:
-    """Its ``step`` is the tag with its classes, generalised: sorted, without digits and without those of state."""
+    """Its ``step`` is the tag with its classes, generalised: sorted, without serial numbers or classes of state."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _STATE_CLASS.match(name)]
     names = classes if tag in _HEADING_TAGS else [*classes, values.get("id", "")]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    general = {"-".join(_NAME_WORD.findall(name)).lower() for name in classes or names}
+    general = {_SERIAL_NUMBER.sub("", name).lower() for name in classes or names}
     role = values.get("role", "").lower()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", ""))
     is_main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
     return Traits(
         step=".".join([tag, *sorted(general - {""})]),
+        link=tag == "a" and "href" in values,
         furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(hidden),
         suspect=tag == "form" or any(map(_names_furniture, words - _INNOCENT_WORDS)),
         header=tag not in _HEADING_TAGS and any("header" in word for word in [tag, *words]),
