@@ -16,6 +16,7 @@ from wardlens.llm.sharding import shuffle_into_shards
 from wardlens.llm.token_counts import count_tokens
 from wardlens.llm.url_filter import judge_urls
 from wardlens.llm.vector_search import quantised, top_inner_products
+from wardlens.sources.filesystem import is_file, total_bytes
 from wardlens.sources.inputs import table_path
 
 # Host, path and verdict.
@@ -34,10 +35,23 @@ END_OF_DOCUMENT_ID = 2
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
+_IDS = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id", "benchmark": "item_id"}
+_TASK_BYTES = 2 * 1024 * 1024
+_ROW_GROUP_BYTES = 256 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``embeddings`` and ``benchmark``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of ``documents``, ``pages``, ``embeddings`` and ``benchmark``.
+
+    A table that is one small file may be a single row group, which Spark gives to a single task. Texts are costly to
+    process, so such a table is dealt among the cores, by its id and in a repeatable order.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    if not is_file(spark, path) or not _TASK_BYTES <= (size := total_bytes(spark, path)) < _ROW_GROUP_BYTES:
+        return table
+    tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES + 1)
+    return table.repartition(tasks, _IDS[name]).sortWithinPartitions(_IDS[name])
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -80,7 +94,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     ``law`` says that the shards are balanced by rows. ``grown_shard`` is null, since a shuffle makes no promise
     about where a row would go with one more shard.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     return shuffle_into_shards(docs, SHARDS, stored=True).select(
         "doc_id",
         (_byte_length() + ROW_OVERHEAD_BYTES).alias("size"),
