@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, connected_groups, documents, edited, with_clashes, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    connected_groups,
+    documents,
+    edited,
+    with_clashes,
+    words,
+)
 from tests.tables import read_rows
 from wardlens.literals import small_table
 from wardlens.llm import hamming, queries
+from wardlens.llm.edit_distance import edit_similar
 from wardlens.llm.line_dedup import dedup_lines
-from wardlens.llm.line_similarity import edit_similar, with_fingerprint
+from wardlens.llm.line_similarity import with_fingerprint
 
 NATIVE = True
 
@@ -86,7 +95,7 @@ def test_hand_worked_and_odd_rows(spark):
         *[(4, "Twice\nfirst", "Twice", 1)] * 2,
         (None, "twice\nNameless", "Nameless", 1),
         (5, long_line, long_line, 0),
-        (6, "new " + long_line, "", 1),
+        (6, long_line[:500_000] + long_line[503_000:], "", 1),
         *[(number, text, text, 0) for number, text in enumerate(ODD_TEXTS, 10)],
     ]
     result = dedup_lines(with_clashes(documents(spark, [case[:2] for case in cases])))
@@ -115,3 +124,19 @@ def test_edit_similarity_is_exact_at_the_limit_and_after_a_long_insertion(spark)
     ]
     pairs = small_table(spark, [case[:2] for case in cases], "one string, other string")
     assert_same_rows(pairs.withColumn("similar", edit_similar(F.col("one"), F.col("other"), 0.8)), cases)
+
+
+def test_edit_similarity_agrees_with_the_plain_distance(spark):
+    chance = random.Random(4)
+
+    def mangled(text):
+        for _ in range(chance.randint(0, 12)):
+            at, size = chance.randrange(len(text) + 1), chance.randint(0, len(text) // 12 + 1)
+            text = text[:at] + "".join(chance.choices("abé ", k=chance.randint(0, size + 1))) + text[at + size :]
+        return text
+
+    texts = ["".join(chance.choices("abé ", k=chance.choice([0, 5, 40, 900]))) for _ in range(200)]
+    cases = [(text, other, similar(text, other)) for text in texts for other in [mangled(text)]]
+    assert 40 < sum(verdict for *_, verdict in cases) < 160
+    pairs = small_table(spark, [case[:2] for case in cases], "one string, other string")
+    assert_same_rows(pairs.withColumn("similar", edit_similar(F.col("one"), F.col("other"), 0.8)), cases)

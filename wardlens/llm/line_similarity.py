@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.edit_distance import edit_similar
 from wardlens.llm.hamming import pigeonhole_buckets
 from wardlens.operators.components import with_component
 from wardlens.operators.joins import having_keys, lookup_join, measured_bytes
+from wardlens.session import task_count
 from wardlens.workspace import materialize
 
 # One bit short of a bigint, so that sums of whole fingerprints never reach the sign.
@@ -16,9 +18,6 @@ FINGERPRINT_BITS = 63
 # The divisors of 63 that serve as counter widths.
 _COUNTER_BITS = (7, 9, 21, 63)
 
-# Long lines are first compared in stretches of this many characters.
-_STRETCH_CHARS = 256
-
 
 def normalised_words(line: Column) -> Column:
     """A line's lower-cased runs of letters and digits."""
@@ -45,7 +44,10 @@ def with_fingerprint(lines: DataFrame, similarity: float) -> DataFrame:
     head_start = (_shifted_left(F.lit(1).cast("long"), width - 1) - 1 - F.shiftright(voters, 1)) * ones
 
     def add_bits(fingerprint: Column, offset: Column) -> Column:
-        votes = F.aggregate("hashes", head_start, lambda sums, word: sums + _shifted_right(word, offset).bitwiseAND(ones))
+        def vote(sums: Column, word: Column) -> Column:
+            return sums + _shifted_right(word, offset).bitwiseAND(ones)
+
+        votes = F.aggregate("hashes", head_start, vote)
         return fingerprint.bitwiseOR(_shifted_left(_shifted_right(votes, width - 1).bitwiseAND(ones), offset))
 
     return (
@@ -57,27 +59,6 @@ def with_fingerprint(lines: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def edit_similar(one: Column, other: Column, similarity: float) -> Column:
-    """Whether the edit distance is at most ``1 - similarity`` of the longer text's length.
-
-    Edit distance takes quadratic time. The distances of corresponding stretches add up to an upper bound in linear
-    time, which settles most similar pairs; only the others are compared whole.
-    """
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    stretches = [F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH_CHARS}}}"), 0) for text in (one, other)]
-
-    def distance(left: Column, right: Column) -> Column:
-        return F.when(left == right, 0).otherwise(F.coalesce(F.levenshtein(left, right), F.length(F.coalesce(left, right))))
-
-    upper_bound = F.aggregate(F.zip_with(*stretches, distance), F.lit(0), lambda total, part: total + part)
-    return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when((longer > _STRETCH_CHARS) & (upper_bound <= allowed), True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
-    )
-
-
 def linked_lines(
     distinct: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float, max_distance: int
 ) -> DataFrame:
@@ -149,9 +130,7 @@ def _pairs_between_groups(groups: DataFrame, near: DataFrame, max_distance: int)
 
 def _dealt_out(pairs: DataFrame) -> DataFrame:
     """Distinct pairs, spread over all cores: they are small to move but costly to verify."""
-    spark = pairs.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return pairs.repartition(tasks, "a", "b").distinct()
+    return pairs.repartition(task_count(pairs.sparkSession), "a", "b").distinct()
 
 
 def _close(one: Column, other: Column, max_distance: int) -> Column:
