@@ -1,8 +1,9 @@
 """The command line."""
 
 import inspect
+import subprocess
+import sys
 
-import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
@@ -12,6 +13,13 @@ from wardlens.jobs import all_jobs
 from wardlens.plans import loading, reports
 from wardlens.sources.published import Output
 
+# A program that knows the layout of an output, but not the library.
+OUTSIDE_READER = """
+import os, pyarrow.parquet
+current = max(os.listdir("_published")).partition(".")[0]
+print(current, pyarrow.parquet.read_table(current)["unique_key"].to_pylist())
+"""
+
 
 def arguments(job, *words):
     words += ("--out-dir", "out") * ("out_dir" in inspect.signature(job).parameters)
@@ -36,9 +44,9 @@ def test_another_tool_finds_exactly_the_current_export(tmp_path, capsys):
     for year in ("2023", "2024"):
         cli.main(["export_clean_parquet", data_dir, "--year", year, "--out-dir", f"{tmp_path}/out"])
     export = tmp_path / "out" / "clean_parquet"
-    current = export / max(marker.name for marker in (export / "_published").iterdir()).partition(".")[0]
-    assert capsys.readouterr().out.endswith(f"{export}: {current}\n")
-    assert duckdb.sql(f"SELECT unique_key FROM '{current}/*.parquet'").fetchall() == [(2,)]
+    current, keys = subprocess.check_output([sys.executable, "-c", OUTSIDE_READER], cwd=export, text=True).split()
+    assert keys == "[2]"
+    assert capsys.readouterr().out.endswith(f"{export}: {export / current}\n")
 
 
 def test_options_are_typed():
