@@ -61,6 +61,14 @@ def test_the_order_is_uniform_repeatable_and_follows_the_seed(spark):
     assert 250 < ((table - 50) ** 2 / 50).sum() < 480
 
 
+def test_the_same_shards_come_out_after_every_shuffle_output_is_lost(spark):
+    sharded = shuffle_into_shards(spark.range(500).repartition(4), 3)
+    before = sharded.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(sharded, before)
+
+
 def test_the_matrix_has_exact_margins_beyond_32_bits(spark):
     sizes = [(source * 2, 5 * 10**9 if source == 7 else source**2 + 1) for source in range(300)]
     rows = sorted(communication_matrix(small_table(spark, sizes, "source int, count long"), 3, seed=0).collect())

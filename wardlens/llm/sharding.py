@@ -13,7 +13,7 @@ from wardlens.workspace import materialize
 _SEGMENTS_PER_PARTITION = 8
 
 # While the matrix is drawn, its rows are dealt among the tasks again after this many halvings.
-_HALVINGS_PER_STAGE = 8
+_HALVINGS_PER_STAGE = 2
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, stored: bool = False) -> DataFrame:
@@ -40,7 +40,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, stored: bool
 
     def routed(ordered: DataFrame) -> DataFrame:
         """Give each row a shard, and a random place within it, from nothing but its position."""
-        placed = ordered.select("*", F.spark_partition_id().alias("source"), F.monotonically_increasing_id().alias("id"))
+        placed = ordered.withColumns({"source": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
         rank = F.col("id") - F.shiftleft(F.col("source").cast("long"), 33)
         order = F.xxhash64(F.lit(seed), F.lit("arrival"), "id")
         return lookup_join(placed, ends, ["source"], "left", ends_bytes).withColumns(
@@ -83,14 +83,16 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
     first_half, second_half = F.slice(sources, 1, half), F.slice(sources, half + 1, F.size(sources))
     stream = F.xxhash64(F.lit(seed), sources[0]["source"], F.size(sources))
     drawn = _draw_without_replacement(counts, _total(first_half["count"]), stream)
+    remaining = F.zip_with(counts, "drawn", lambda had, gone: had - gone)
     halves = F.array(
         F.struct(first_half.alias("sources"), F.col("drawn").alias("counts")),
-        F.struct(second_half.alias("sources"), F.zip_with(counts, "drawn", lambda had, gone: had - gone).alias("counts")),
+        F.struct(second_half.alias("sources"), remaining.alias("counts")),
     )
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
     for level in range(1, (source_count - 1).bit_length() + 1):
         groups = groups.withColumn("drawn", drawn).select(F.inline(halves)).where(F.size(sources) > 0)
         if level % _HALVINGS_PER_STAGE == 0:
-            groups = groups.repartition(sizes.sparkSession.sparkContext.defaultParallelism, sources[0]["source"])
+            groups = groups.repartition(min(2 ** (level + 1), cores), sources[0]["source"])
     return materialize(groups.select(sources[0]["source"].alias("source"), "counts"))
 
 
@@ -101,7 +103,9 @@ def hypergeometric(population: Column, marked: Column, draws: Column, stream: Co
     Counts over ten deviations from the mean are too improbable for 52 bits of noise to lift, and are not visited.
     """
     mean = draws.cast("double") * marked / F.greatest(population, F.lit(1))
-    reach = 10 * F.sqrt(mean) + 30
+    pairs = F.greatest(population * (population - 1.0), F.lit(1))
+    variance = mean * (population - marked) * (population - draws) / pairs
+    reach = 10 * F.sqrt(variance) + 30
     lowest = F.greatest(F.lit(0), draws + marked - population, F.floor(mean - reach))
     highest = F.least(draws, marked, F.ceil(mean + reach))
 
