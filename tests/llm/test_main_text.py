@@ -14,7 +14,7 @@ from tests.tables import read_rows
 from wardlens.literals import small_table
 from wardlens.llm import queries
 from wardlens.llm.html_page import Page
-from wardlens.llm.main_text import article_text, extract_main_text, winning_paths
+from wardlens.llm.main_text import article_text, ballot, extract_main_text, winning_paths
 
 FIRST = "The first paragraph tells most of the story at some length."
 SECOND = "The second paragraph brings it to an end."
@@ -60,12 +60,13 @@ def test_the_query_gives_the_blocks_of_each_article(spark, corpus_dir):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_page_alone(layout):
-    assert article_text(Page(LAYOUTS[layout]), []) == f"Title\n\n{FIRST}\n\n{SECOND}"
+    assert article_text(Page(LAYOUTS[layout])) == f"Title\n\n{FIRST}\n\n{SECOND}"
 
 
 def test_an_empty_container_at_the_winning_path_means_no_article():
     page = Page("<div class=left></div><div class=lower>Me too.</div>")
-    assert (article_text(page, ["body>div.left"]), article_text(page, [])) == ("", "Me too.")
+    winner = next(iter(ballot(Page("<div class=left>Article</div>"))))
+    assert (article_text(page, winner), article_text(page)) == ("", "Me too.")
 
 
 @pytest.mark.parametrize(
@@ -78,20 +79,20 @@ def test_an_empty_container_at_the_winning_path_means_no_article():
     ids=["anchor", "highlighted code", "overlong reference"],
 )
 def test_misleading_markup(page, expected):
-    assert article_text(Page(page), []) == expected
+    assert article_text(Page(page)) == expected
 
 
 def test_nothing_of_the_article_is_dropped():
     page = """<ARTICLE><p title="a > b">1 < 2 &amp;amp; caf&eacute;&nbsp;&#x1F642;\n un<i>brok</i>en<!-- <p>no --></p>
         <p><a href=x>Only a link</a></p><ul><li>One<li>Two</ul><pre> a\n  b </pre><table><tr><td>x<td>y</table>End"""
     expected = ["1 < 2 &amp; café 🙂 unbroken", "Only a link", "One", "Two", "a b", "x", "y", "End"]
-    assert article_text(Page(page), []).split("\n\n") == expected
+    assert article_text(Page(page)).split("\n\n") == expected
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </b> <b> <li> <td> <nav> <h1> <!-- <a=\" < > x &".split())))
 def test_any_markup_gives_tidy_text(parts):
-    text = article_text(Page("".join(parts)), ["body>div"])
+    text = article_text(Page("".join(parts)))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
@@ -107,7 +108,8 @@ def test_a_host_outvotes_a_page_whose_comments_outweigh_its_article(spark):
     rows = [(f"http://One.example/{number}", threaded(number, 3 if number else 300)) for number in range(5)]
     rows += [(f"http://one.example/{number}", f"<div class=wide>{articles[number]}</div>") for number in (5, 6)]
     rows += [("http://one.example/7", f"<main>{articles[7]}</main>"), ("http://other.example/", rows[0][1])]
-    assert_same_rows(winning_paths(pages(spark, rows)), [("one.example", ["body>div.wide", "body>div.left.n"])])
+    winners = [("one.example", "body>div.wide", 2, 2), ("one.example", "body>div.left.n", 4, 5)]
+    assert_same_rows(winning_paths(pages(spark, rows)), winners)
     expected = zip([url for url, _ in rows], [*articles, ("Me too. " * 300).strip()])
     assert_same_rows(extract_main_text(pages(spark, rows)).drop("html"), expected)
 

@@ -1,66 +1,68 @@
 """Extracting the article from web pages, where the pages of a host vote on the container that holds it."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wardlens.llm.html_page import Element, Page
 from wardlens.llm.rows import unwrapped, wrapped
 from wardlens.llm.tasks import map_rows, map_values
 from wardlens.operators.joins import lookup_join
-from wardlens.operators.ranking import top_per_group
 from wardlens.workspace import materialize
 
 _CONTAINER_TAGS = {"body", "article", "main", "div", "td", "form"}
 
-# A page's ballot names its best container and this many in all; a host keeps this many winning paths.
-# A page that has none of its host's paths is extracted by its own scores.
-_BALLOT_PATHS = 8
-_HOST_PATHS = 32
-
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """Add ``text`` to every row of ``pages``: the article in ``html``, without the furniture around and within it.
 
-    The container is the one at the best of the host's ``winning_paths``, or else the page's own best. So a page whose
-    comments outweigh its article is put right by its neighbours. Character references are decoded, white space within
-    a block becomes one space, and blocks are joined by an empty line. One ``<br>`` is a space; two end a block.
+    The container is the one at the most convincing of the host's ``winning_paths`` that the page has, or else the
+    page's own best. So a page whose comments outweigh its article is put right by its neighbours. Character references
+    are decoded, white space within a block becomes one space, and blocks are joined by an empty line. One ``<br>`` is
+    a space; two end a block.
 
     Null html, or a page with nothing but furniture, gives an empty text. Pages of any length and depth are read whole,
     however broken their markup. A page without a host in its ``url`` stands alone. Among equal containers the first
     wins. Repeated rows are each extracted, an empty table gives no rows, and an input column ``text`` is replaced.
     """
-    joined = lookup_join(wrapped(pages, _host()), materialize(winning_paths(pages, min_votes)), ["host"], "left")
+    votes = _votes(materialize(_ballots(pages)))
+    winners = materialize(_winners(votes, min_votes).drop("path"))
+    standing = F.struct(F.col("votes") / F.col("pages"), "votes", (-F.col("place")).alias("order"), "key")
+    chosen = lookup_join(votes, winners, ["host", "key"]).groupBy("page").agg(F.max(standing).alias("winner"))
+
+    # Most pages agree with their host. Only the others need to be told, which keeps the lookup small.
+    outvoted = materialize(chosen.where(F.col("winner.order") < 0).select("page", "winner.key"))
+    told = lookup_join(wrapped(pages, _page_hash()), outvoted, ["page"], "left")
 
     def extract(rows: list[dict]) -> list[str]:
-        return [article_text(Page(row["html"] or ""), row["paths"] or ()) for row in rows]
+        return [article_text(Page(row["html"] or ""), row["key"]) for row in rows]
 
-    text = map_values(pages.sparkSession, extract, F.struct(F.col("row.html").alias("html"), "paths"), "string")
-    return unwrapped(joined.withColumn("text", text), ["text"])
+    text = map_values(pages.sparkSession, extract, F.struct(F.col("row.html").alias("html"), "key"), "string")
+    return unwrapped(told.withColumn("text", text), ["text"])
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, such as ``body>div.page>article``, the most convincing first.
+    """Each ``host`` and winning ``path``, such as ``body>div.page>article``, with its ``votes`` among its ``pages``.
 
     A path wins if it is the best on at least ``min_votes`` pages, and on most of the pages that have it. So a host
     with several layouts has a winner for each. Votes are added up before the shuffle, however large a host is.
     """
+    return _winners(_votes(_ballots(pages)), min_votes).drop("key")
 
-    def ballots(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for host, html in rows:
-            paths = dict.fromkeys(map(_path, ranked_containers(Page(html))[:_BALLOT_PATHS]))
-            yield from ((host, path, place == 0) for place, path in enumerate(paths))
 
-    voters = pages.select(_host(), "html").where((F.col("host") != "") & F.col("html").isNotNull())
-    cast = map_rows(voters, ballots, "host string, path string, best boolean")
-    tally = cast.groupBy("host", "path").agg(F.count_if("best").alias("votes"), F.count("*").alias("pages"))
-    winners = tally.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    order = [F.desc(F.col("votes") / F.col("pages")), F.desc("votes"), "path"]
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))["path"]
-    return top_per_group(winners, ["host"], order, _HOST_PATHS).groupBy("host").agg(in_order.alias("paths"))
+def ballot(page: Page) -> dict[int, Element]:
+    """The best container at each of the page's paths, by a hash of the path: the likeliest first, empty ones last."""
+    keys = {None: 0}
+    kept = [element for element in page.elements if not element.dropped]
+    for element in kept:
+        keys[element] = xxh64_intdigest(element.traits.step.encode(), keys[element.parent]) >> 1
+    best = {}
+    for element in [*ranked_containers(page), *filter(_is_container, kept)]:
+        best.setdefault(keys[element], element)
+    return best
 
 
 def ranked_containers(page: Page) -> list[Element]:
@@ -86,13 +88,11 @@ def ranked_containers(page: Page) -> list[Element]:
     return list(dict.fromkeys(wholes[element] for element in sorted(reversed(scores), key=scores.get, reverse=True)))
 
 
-def article_text(page: Page, paths: Sequence[str]) -> str:
-    """The text of the best container at the first of ``paths`` that the page has, or else of its best container."""
-    ranked = ranked_containers(page)
-    empty = [element for element in page.elements if _is_container(element) and not (element.prose or element.dropped)]
-    matches = (element for path in paths for element in chain(ranked, empty) if _lies_at(element, path))
-    best = next(chain(matches, ranked), None)
-    if best is None:
+def article_text(page: Page, key: int | None = None) -> str:
+    """The text of the container that has this ``key`` in the page's ballot, or else of its best container."""
+    containers = ballot(page)
+    best = containers.get(key) or next(iter(containers.values()))
+    if not best.prose:
         return ""
 
     # An article may be dealt over several containers of one class, with adverts between them.
@@ -112,6 +112,36 @@ def article_text(page: Page, paths: Sequence[str]) -> str:
     return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks if block)))
 
 
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For each page that has a host and some text: the ``keys`` of its ballot, and the ``path`` of the first."""
+
+    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for host, page, html in rows:
+            containers = ballot(Page(html or ""))
+            if (best := next(iter(containers.values()))).prose:
+                yield host, page, list(containers), _path(best)
+
+    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)).alias("host")
+    voters = pages.select(host, _page_hash(), "html").where(F.col("host") != "")
+    return map_rows(voters, score, "host string, page long, keys array<long>, path string")
+
+
+def _votes(ballots: DataFrame) -> DataFrame:
+    return ballots.select("host", "page", "path", F.posexplode("keys").alias("place", "key"))
+
+
+def _winners(votes: DataFrame, min_votes: int) -> DataFrame:
+    first = F.col("place") == 0
+    tally = votes.groupBy("host", "key").agg(
+        F.min(F.when(first, F.col("path"))).alias("path"), F.count_if(first).alias("votes"), F.count("*").alias("pages")
+    )
+    return tally.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
+
+
+def _page_hash() -> Column:
+    return F.xxhash64("url", "html").alias("page")
+
+
 def _whole_articles(page: Page) -> dict[Element, Element]:
     """For each container, the one around it that is an ``<article>`` or adds only headings to it, or else itself."""
     wholes, nearest, articles = {}, {None: None}, {None: None}
@@ -142,15 +172,3 @@ def _path(element: Element | None) -> str:
         steps.append(element.traits.step)
         element = element.parent
     return ">".join(reversed(steps))
-
-
-def _lies_at(element: Element | None, path: str) -> bool:
-    for step in reversed(path.split(">")):
-        if element is None or element.traits.step != step:
-            return False
-        element = element.parent
-    return element is None
-
-
-def _host() -> Column:
-    return F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)).alias("host")
