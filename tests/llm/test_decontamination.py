@@ -104,6 +104,15 @@ def test_reordered_passages_and_odd_rows(spark):
     assert_same_rows(drop_contaminated(docs, items).select("doc_id", "text"), clean)
 
 
+def test_a_document_that_holds_a_whole_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PORTION_BYTES", 500_000)
+    chance = random.Random(2)
+    items = [" ".join(words(chance, 30)) for _ in range(3000)]
+    found = find_contamination(documents(spark, [(1, "\n".join(items))]), benchmark(spark, enumerate(items)))
+    expected = [(number, 0, 30 * number, 30) for number in range(3000)]
+    assert_same_rows(found.selectExpr("item_id", "inline(tiles)"), expected)
+
+
 def test_empty_tables(spark):
     rows = [(1, "one two three four")]
     assert_same_rows(drop_contaminated(documents(spark, rows), benchmark(spark, [])), rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.rows import DOCUMENT_KEY, document_key, unwrapped, wrapped
 from wardlens.llm.tasks import map_rows
 from wardlens.llm.tiling import greedy_tiles, running_hashes, word_hashes
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import lookup_join, measured_bytes
 from wardlens.workspace import materialize
 
 MIN_MATCH = 4
@@ -20,6 +20,8 @@ _FILTER_BITS_PER_SEED = 64
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_SHIFTS = (0, 18, 36)
 
+_PORTION_BYTES = 4 * 1024 * 1024
+
 _MATCH_COLUMNS = (
     "doc_id long, doc long, digest long, item_id long, coverage double,"
     " tiles array<struct<item_start: int, doc_start: int, length: int>>"
@@ -76,16 +78,31 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
     totals = shared.groupBy(*DOCUMENT_KEY, "item", "lacking").agg(F.count("*").alias("seeds"))
     candidates = materialize(totals.where(F.col("seeds") * min_match >= F.col("lacking")).select(*DOCUMENT_KEY, "item"))
 
-    def tile(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *names, needed, item_words, excerpt, positions in rows:
-            pattern, places = np.frombuffer(item_words, np.uint64), np.frombuffer(positions, np.int32)
-            tiles = sorted(greedy_tiles(pattern, np.frombuffer(excerpt, np.uint64), min_match))
-            if (covered := sum(tile.length for tile in tiles)) >= needed:
-                yield *names, covered / len(pattern), [(left, int(places[right]), size) for left, right, size in tiles]
-
-    pairs = lookup_join(candidates, items.drop("seeds"), ["item"]).join(excerpts.drop("seeds"), DOCUMENT_KEY)
-    columns = ["doc_id", *DOCUMENT_KEY, "item_id", "needed", "words", "excerpt", "positions"]
-    return map_rows(pairs.select(*columns), tile, _MATCH_COLUMNS)
+    # A document may hold a whole benchmark. It then meets the items in portions of bounded size, not one by one.
+    patterns = items.drop("seeds", "size")
+    pattern_bytes = measured_bytes(patterns)
+    portion = F.pmod("item", pattern_bytes // _PORTION_BYTES + 1)
+    pairs = lookup_join(candidates, patterns, ["item"], lookup_bytes=pattern_bytes).groupBy(*DOCUMENT_KEY, portion)
+    portions = pairs.agg(F.collect_list(F.struct("item_id", "needed", "words")).alias("items"))
+    work = portions.join(excerpts, DOCUMENT_KEY).select("doc_id", *DOCUMENT_KEY, "excerpt", "positions", "items")
+    return map_rows(work, lambda rows: _tiled(rows, min_match), _MATCH_COLUMNS)
+
+
+def _tiled(rows: Iterator[tuple], min_match: int) -> Iterator[tuple]:
+    """Tile each item against just those stretches of a document's excerpt that hold its seeds."""
+    for *names, excerpt, positions, items in rows:
+        words, places = np.frombuffer(excerpt, np.uint64), np.frombuffer(positions, np.int32)
+        seeds = running_hashes(words, min_match)
+        order = np.argsort(seeds)
+        for item in items:
+            pattern = np.frombuffer(item["words"], np.uint64)
+            wanted = np.unique(running_hashes(pattern, min_match))
+            ranges = zip(*(np.searchsorted(seeds, wanted, side, order) for side in ("left", "right")))
+            text, kept = _stretches(words, np.concatenate([order[first:last] for first, last in ranges]), min_match)
+            tiles = sorted(greedy_tiles(pattern, text, min_match))
+            if (covered := sum(tile.length for tile in tiles)) >= item["needed"]:
+                located = [(left, int(places[kept[right]]), length) for left, right, length in tiles]
+                yield *names, item["item_id"], covered / len(pattern), located
 
 
 def _items(benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -139,10 +156,7 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """Cut each document down to the words in seeds that pass the filter. No tile can hold any other word.
-
-    One word after each stretch stays as a zero, which matches nothing, so that stretches do not run together.
-    """
+    """Cut each document down to the words in seeds that pass the filter. No tile can hold any other word."""
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -155,12 +169,21 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataF
                 bits = (seeds[starts] >> shift) & (64 * len(cells) - 1)
                 starts = starts[(cells[bits >> 6] >> (bits & 63)) & 1 == 1]
             if len(starts):
-                covered = np.unique(starts[:, None] + np.arange(min_match))
-                positions = np.union1d(covered, covered + 1).astype(np.int32)
-                masked = np.zeros(len(words) + 1, np.uint64)
-                masked[covered] = words[covered]
-                yield *names, masked[positions].tobytes(), positions.tobytes(), np.unique(seeds[starts]).view(np.int64)
+                excerpt, positions = _stretches(words, starts, min_match)
+                yield *names, excerpt.tobytes(), positions.tobytes(), np.unique(seeds[starts]).view(np.int64)
 
     keyed = docs.select(F.col("doc_id").cast("long"), *document_key(), "text")
     columns = "doc_id long, doc long, digest long, excerpt binary, positions binary, seeds array<long>"
     return map_rows(keyed, cut, columns).dropDuplicates(DOCUMENT_KEY)
+
+
+def _stretches(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words within ``length`` of some ``starts``, and their positions.
+
+    Each stretch ends with a zero, which matches nothing, so that stretches do not run together.
+    """
+    covered = np.unique(starts[:, None] + np.arange(length))
+    positions = np.union1d(covered, covered + 1).astype(np.int32)
+    kept = np.zeros(len(positions), np.uint64)
+    kept[np.searchsorted(positions, covered)] = words[covered]
+    return kept, positions
