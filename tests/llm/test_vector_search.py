@@ -34,7 +34,7 @@ def test_many_blocks_with_ties_a_hot_vector_and_repeated_rows(spark):
     rows = [(name, [3, 3, 3] if name % 3 == 0 else point) for name, point in enumerate(points, -20)]
     rows += [(1001, [9, 9, 9])] * 3 + [(1002, [-5]), (1010, []), (1010, [])]
     vectors = with_clashes(small_table(spark, rows, "vec_id long, vector array<long>"))
-    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, k=7, block_rows=120)
+    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, k=7, block_values=300)
     asked = {name: vector for name, vector in rows if name % 5 == 0}
     assert_same_rows(found, every_pair(asked.items(), rows, 7))
 

@@ -26,24 +26,25 @@ def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_rows: int = 8192) -> DataFrame:
+def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_values: int = 1 << 22) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows of ``data``, or all if fewer.
 
-    Both inputs are as ``quantised`` returns them; other columns are ignored. Each is dealt into blocks of about
-    ``block_rows``, and each block is indexed once. Every query block then meets every data block in a dual-tree
-    search, and the blocks' results are merged. Nothing is broadcast, and a search holds two blocks.
+    Both inputs are as ``quantised`` returns them; other columns are ignored. Each is dealt into blocks of up to about
+    ``block_values`` components, and each block is indexed once. Every query block then meets every data block in a
+    dual-tree search, and the blocks' results are merged. Nothing is broadcast, and a search holds two blocks. A block
+    is copied once per block of the other side, so larger ones mean less traffic, and better pruning too.
 
     Ties go to the smaller ``vec_id``. Rows with the query's own id are no candidates. Repeated data rows are each a
     candidate, a repeated query counts once, and different queries under one id are ranked together. A shorter vector
     counts as padded with zeros. An empty input gives no rows. Scores that may exceed 64 bits are an error.
     """
-    if k < 1 or block_rows < 1:
-        raise ValueError("k and block_rows must be positive")
+    if k < 1 or block_values < 1:
+        raise ValueError("k and block_values must be positive")
     ship_library(data.sparkSession)
     copies = data.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
     candidates = copies.select("vec_id", "vector", F.explode(F.sequence(F.lit(1), "copies"))).select("vec_id", "vector")
-    query_trees, query_blocks = _trees(queries.select("vec_id", "vector").distinct(), block_rows)
-    data_trees, data_blocks = _trees(candidates, block_rows)
+    query_trees, query_blocks = _trees(queries.select("vec_id", "vector").distinct(), block_values, 1)
+    data_trees, data_blocks = _trees(candidates, block_values, data.sparkSession.sparkContext.defaultParallelism)
 
     def copied(trees: DataFrame, side: str, other_side: str, other_blocks: int) -> DataFrame:
         others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(f"{other_side}_block")
@@ -62,10 +63,11 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_ro
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _trees(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+def _trees(vectors: DataFrame, block_values: int, min_blocks: int) -> tuple[DataFrame, int]:
     """One serialised cover tree per ``block``, and the number of blocks."""
     vectors = materialize(vectors)
-    blocks = max(1, math.ceil(vectors.count() / block_rows))
+    values = vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
+    blocks = max(min_blocks, math.ceil(values / block_values))
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), blocks).cast("int"))
     return dealt.groupBy("block").applyInArrow(_index, "block int, tree binary"), blocks
 
