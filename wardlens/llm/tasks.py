@@ -16,16 +16,22 @@ from pyspark.sql.types import DataType, StructType
 from wardlens.sources.filesystem import absolute, create_file
 from wardlens.workspace import shared_folder
 
+# Spark's default of 64 MB is held several times over per task, outside the heap, on its way to Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 # Rows become Python objects about this many bytes at a time. A single longer row is a slice of its own.
 SLICE_BYTES = 1 << 20
 
 # Result rows go back to Spark this many at a time.
-RESULT_ROWS = 1024
+RESULT_ROWS = 256
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per session, so that it need not be installed on them."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Once per session: ask for small Arrow batches, unless a size is set, and send the library to the executors."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return  # It was imported from an archive, which Spark distributes already.
@@ -49,7 +55,7 @@ def slices(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatc
 
 def map_values(spark: SparkSession, function: Callable[[list], Iterable], column: Column, returns: str) -> Column:
     """A column computed by ``function``, which turns a list of values into as many results."""
-    ship_library(spark)
+    prepare_executors(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -62,7 +68,7 @@ def map_values(spark: SparkSession, function: Callable[[list], Iterable], column
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str) -> DataFrame:
     """Stream the rows of each partition through ``function``, as tuples."""
-    ship_library(df.sparkSession)
+    prepare_executors(df.sparkSession)
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 

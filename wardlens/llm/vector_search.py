@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.cover_tree import CoverTree, DualTreeSearch
-from wardlens.llm.tasks import ship_library
+from wardlens.llm.tasks import prepare_executors
 from wardlens.operators.ranking import top_per_group
 from wardlens.workspace import materialize
 
@@ -40,7 +40,7 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int = 5, block_va
     """
     if k < 1 or block_values < 1:
         raise ValueError("k and block_values must be positive")
-    ship_library(data.sparkSession)
+    prepare_executors(data.sparkSession)
     copies = data.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
     candidates = copies.select("vec_id", "vector", F.explode(F.sequence(F.lit(1), "copies"))).select("vec_id", "vector")
     query_trees, query_blocks = _trees(queries.select("vec_id", "vector").distinct(), block_values, 1)
