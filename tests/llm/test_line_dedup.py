@@ -24,7 +24,7 @@ from wardlens.literals import small_table
 from wardlens.llm import hamming, queries
 from wardlens.llm.edit_distance import edit_similar
 from wardlens.llm.line_dedup import dedup_lines
-from wardlens.llm.line_similarity import with_fingerprint
+from wardlens.llm.line_similarity import fingerprint_bands
 
 NATIVE = True
 
@@ -92,7 +92,7 @@ def test_hand_worked_and_odd_rows(spark):
         (1, f"First.\n\n---\n{notice.format(2019)}\nfirst", f"First.\n\n---\n{notice.format(2019)}", 1),
         (2, f"{notice.format(2024).upper()}\r\n\n---\nTotal 17\nTotal 4096\n", "\n---\nTotal 17\nTotal 4096\n", 1),
         (3, "FIRST!", "", 1),
-        *[(4, "Twice\nfirst", "Twice", 1)] * 2,
+        *[(4, "Twice\nfirst", "Twice", 1)] * 600,
         (None, "twice\nNameless", "Nameless", 1),
         (5, long_line, long_line, 0),
         (6, long_line[:500_000] + long_line[503_000:], "", 1),
@@ -110,7 +110,8 @@ def test_an_empty_table(spark):
 def test_votes_are_exact_at_every_counter_width(spark):
     lines = [" ".join(f"w{number}" for number in range(size)) for size in (1, 2, 126, 127, 128, 511, 512, 5000)]
     table = small_table(spark, [(line,) for line in lines], "line string").withColumn("words", F.split("line", " "))
-    assert_same_rows(with_fingerprint(table, 0.8).drop("words"), [(line, plain_fingerprint(line)) for line in lines])
+    prints = fingerprint_bands(table, 0.8).groupBy("line").agg(F.bit_or("bits"))
+    assert_same_rows(prints, [(line, plain_fingerprint(line)) for line in lines])
 
 
 def test_edit_similarity_is_exact_at_the_limit_and_after_a_long_insertion(spark):

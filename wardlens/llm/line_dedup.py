@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.line_similarity import linked_lines, normalised_words, with_fingerprint
+from wardlens.llm.line_similarity import fingerprint_bands, linked_lines, normalised_words
 from wardlens.llm.rows import DOCUMENT_KEY, document_key, unwrapped, wrapped
 from wardlens.operators.joins import lookup_join
 from wardlens.workspace import materialize
@@ -24,17 +24,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 3)
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
-    split = docs.select(*document_key(), F.split("text", "\n").alias("lines"))
-    lines = split.select(*DOCUMENT_KEY, F.posexplode("lines").alias("position", "text"))
-    hashed = with_fingerprint(lines.withColumn("words", normalised_words(F.col("text"))), similarity)
-    line_hash = F.when(F.size("words") > 0, F.xxhash64("words")).alias("line")
-    occurrences = materialize(hashed.select(*DOCUMENT_KEY, "position", line_hash, "fingerprint"))
-    occurrences = occurrences.where(F.col("line").isNotNull())
+    texts = _once_each(docs.select(*document_key(), "text"))
+    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "text"))
+    lines = lines.select(*DOCUMENT_KEY, "position", normalised_words(F.col("text")).alias("words"))
+    bands = materialize(fingerprint_bands(lines.withColumn("line", F.xxhash64("words")), similarity))
+    occurrences = bands.where(F.col("band") == 0)
 
     place = F.struct(*DOCUMENT_KEY, "position")
-    distinct = occurrences.groupBy("line", "fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    distinct = materialize(distinct)
-    linked = linked_lines(distinct, lambda wanted: _with_text(wanted, split), similarity, max_distance)
+    fingerprint, copies = F.bit_or("bits").alias("fingerprint"), F.count_if(F.col("band") == 0).alias("copies")
+    distinct = materialize(bands.groupBy("line").agg(fingerprint, F.min(place).alias("first"), copies))
+    linked = linked_lines(distinct, lambda wanted: _with_text(wanted, texts), similarity, max_distance)
 
     earliest = linked.groupBy("component").agg(F.min("first").alias("keeper"))
     linked_keepers = lookup_join(linked, earliest, ["component"]).select("line", "keeper")
@@ -46,7 +45,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 3)
     return _without_lines(docs, removals)
 
 
-def _with_text(wanted: DataFrame, split: DataFrame) -> DataFrame:
+def _once_each(texts: DataFrame) -> DataFrame:
+    """The distinct rows, so that no word votes twice. Only rows that share their id are shuffled to find them."""
+    repeated = materialize(texts.groupBy("doc").count().where(F.col("count") > 1).select("doc"))
+    if repeated.isEmpty():
+        return texts
+    single, shared = (lookup_join(texts, repeated, ["doc"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(shared.distinct())
+
+
+def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the normalised ``text`` of some distinct lines from their first occurrences, one lookup per document."""
     per_document = wanted.groupBy(*[F.col("first")[name].alias(name) for name in DOCUMENT_KEY])
     requests = materialize(per_document.agg(F.collect_list(F.struct("line", "fingerprint", "first")).alias("requests")))
@@ -55,8 +63,8 @@ def _with_text(wanted: DataFrame, split: DataFrame) -> DataFrame:
         line = F.get("lines", request["first"]["position"])
         return request.withField("text", F.array_join(normalised_words(line), " "))
 
-    found = lookup_join(split, requests, DOCUMENT_KEY).select(F.inline(F.transform("requests", answered)))
-    return found.dropDuplicates(["line"])
+    asked = lookup_join(texts, requests, DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
+    return asked.select(F.inline(F.transform("requests", answered))).dropDuplicates(["line"])
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

@@ -15,48 +15,50 @@ from wardlens.workspace import materialize
 # One bit short of a bigint, so that sums of whole fingerprints never reach the sign.
 FINGERPRINT_BITS = 63
 
-# The divisors of 63 that serve as counter widths.
-_COUNTER_BITS = (7, 9, 21, 63)
+# A bigint holds seven counters of this width side by side.
+_COUNTER_BITS = 9
 
 
 def normalised_words(line: Column) -> Column:
-    """A line's lower-cased runs of letters and digits."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """A line's lower-cased runs of letters and digits. Naming a-z first spares most characters a Unicode lookup."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
-def with_fingerprint(lines: DataFrame, similarity: float) -> DataFrame:
-    """Add the SimHash ``fingerprint`` of ``words``: the bits that are set in over half of the distinct words' hashes.
+def fingerprint_bands(lines: DataFrame, similarity: float) -> DataFrame:
+    """Replace ``words`` by rows of ``band`` (from 0) and ``bits``, whose bitwise OR is the line's SimHash.
 
-    Numbers are left out where they are so small a part of the line that changing them all would leave it similar.
-    Lines that differ only in a date or a counter then have the same fingerprint.
+    The SimHash has the bits that are set in over half of the distinct words' hashes. Numbers are left out where they
+    are so small a part of the line that changing them all would leave it similar. Lines that differ only in a date or
+    a counter then have the same fingerprint. The other columns must tell the rows apart; a row without words goes.
 
-    Votes are counted for many bits at once, in counters that lie side by side in one bigint. Each starts at a value
-    from which a majority just reaches its top bit.
+    Votes are plain sums, which Spark compiles and finishes before the shuffle. Nine sums of seven counters each cover
+    all the bits in one band. A line with more words than a counter holds takes seven bands, with a sum for each bit.
     """
     words, after_digits = F.col("words"), ":"
     wording = F.filter(words, lambda word: word >= after_digits)
     mostly_words = F.length(F.array_join(wording, " ")) >= similarity * F.length(F.array_join(words, " "))
     features = F.when((F.array_min(words) < after_digits) & mostly_words, wording).otherwise(words)
-
-    voters, width, ones = F.size("hashes"), F.col("width"), F.col("ones")
-    narrowest = F.coalesce(*[F.when(voters <= 2**bits - 1, bits) for bits in _COUNTER_BITS])
-    lowest_bits = [F.when(width == bits, (2**FINGERPRINT_BITS - 1) // (2**bits - 1)) for bits in _COUNTER_BITS]
-    head_start = (_shifted_left(F.lit(1).cast("long"), width - 1) - 1 - F.shiftright(voters, 1)) * ones
-
-    def add_bits(fingerprint: Column, offset: Column) -> Column:
-        def vote(sums: Column, word: Column) -> Column:
-            return sums + _shifted_right(word, offset).bitwiseAND(ones)
-
-        votes = F.aggregate("hashes", head_start, vote)
-        return fingerprint.bitwiseOR(_shifted_left(_shifted_right(votes, width - 1).bitwiseAND(ones), offset))
-
-    return (
-        lines.withColumn("hashes", F.array_distinct(F.transform(features, lambda word: F.xxhash64(word))))
-        .withColumn("width", narrowest)
-        .withColumn("ones", F.coalesce(*lowest_bits))
-        .withColumn("fingerprint", F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_bits))
-        .drop("hashes", "width", "ones")
+    hashes = F.array_distinct(F.transform(features, lambda word: F.xxhash64(word)))
+
+    narrow, first_bit = F.col("voters") < 2**_COUNTER_BITS, F.col("band") * _COUNTER_BITS
+    last_band = F.when(narrow, 0).otherwise(FINGERPRINT_BITS // _COUNTER_BITS - 1)
+    ones = F.when(narrow, (2**FINGERPRINT_BITS - 1) // (2**_COUNTER_BITS - 1)).otherwise(1)
+    ballots = (
+        lines.withColumn("hashes", hashes)
+        .withColumn("voters", F.size("hashes"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), last_band)))
+        .withColumn("hash", F.explode_outer("hashes"))
+        .withColumns({"hash": _shifted_right(F.col("hash"), first_bit), "ones": ones})
     )
+    keys, offsets = [*(name for name in lines.columns if name != "words"), "band"], range(_COUNTER_BITS)
+    sums = [F.sum(F.shiftrightunsigned("hash", at).bitwiseAND(F.col("ones"))).alias(f"votes_{at}") for at in offsets]
+    counted = ballots.groupBy(*keys, "voters").agg(*sums).where(F.col("votes_0").isNotNull())
+
+    # From this head start, a majority just reaches a counter's top bit.
+    top_bit = F.when(narrow, _COUNTER_BITS).otherwise(FINGERPRINT_BITS) - 1
+    head_start = (_shifted_left(F.lit(1).cast("long"), top_bit) - 1 - F.shiftright("voters", 1)) * ones
+    won = [_shifted_right(head_start + F.col(f"votes_{at}"), top_bit).bitwiseAND(ones) for at in offsets]
+    return counted.select(*keys, _shifted_left(sum(map(F.shiftleft, won, offsets)), first_bit).alias("bits"))
 
 
 def linked_lines(
