@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.rows import DOCUMENT_KEY, document_key, unwrapped, wrapped
+from wardlens.llm.sparse_join import sparse_join
 from wardlens.llm.tasks import map_rows
 from wardlens.llm.tiling import greedy_tiles, running_hashes, word_hashes
 from wardlens.operators.joins import lookup_join, measured_bytes
@@ -53,7 +54,7 @@ def flag_contamination(
     """
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage")).alias("best")
     found = materialize(_matches(docs, benchmark, min_match, min_coverage).groupBy(*DOCUMENT_KEY).agg(best))
-    flagged = lookup_join(wrapped(docs, *document_key()), found, DOCUMENT_KEY, "left")
+    flagged = sparse_join(wrapped(docs, *document_key()), found, DOCUMENT_KEY, "left")
     flagged = flagged.select("row", F.col("best").isNotNull().alias("contaminated"), "best.item_id", "best.coverage")
     return unwrapped(flagged, ["contaminated", "item_id", "coverage"])
 
@@ -63,7 +64,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
     found = materialize(_matches(docs, benchmark, min_match, min_coverage).select(*DOCUMENT_KEY).distinct())
-    return unwrapped(lookup_join(wrapped(docs, *document_key()), found, DOCUMENT_KEY, "left_anti"))
+    return unwrapped(sparse_join(wrapped(docs, *document_key()), found, DOCUMENT_KEY, "left_anti"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:

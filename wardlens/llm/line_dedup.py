@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.line_similarity import fingerprint_bands, linked_lines, normalised_words
 from wardlens.llm.rows import DOCUMENT_KEY, document_key, unwrapped, wrapped
+from wardlens.llm.sparse_join import sparse_join
 from wardlens.operators.joins import lookup_join
 from wardlens.workspace import materialize
 
@@ -50,7 +51,7 @@ def _once_each(texts: DataFrame) -> DataFrame:
     repeated = materialize(texts.groupBy("doc").count().where(F.col("count") > 1).select("doc"))
     if repeated.isEmpty():
         return texts
-    single, shared = (lookup_join(texts, repeated, ["doc"], how) for how in ("left_anti", "left_semi"))
+    single, shared = (sparse_join(texts, repeated, ["doc"], how) for how in ("left_anti", "left_semi"))
     return single.unionByName(shared.distinct())
 
 
@@ -63,12 +64,12 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         line = F.get("lines", request["first"]["position"])
         return request.withField("text", F.array_join(normalised_words(line), " "))
 
-    asked = lookup_join(texts, requests, DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
+    asked = sparse_join(texts, requests, DOCUMENT_KEY).withColumn("lines", F.split("text", "\n"))
     return asked.select(F.inline(F.transform("requests", answered))).dropDuplicates(["line"])
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    rows = lookup_join(wrapped(docs, *document_key()), removals, DOCUMENT_KEY, "left")
+    rows = sparse_join(wrapped(docs, *document_key()), removals, DOCUMENT_KEY, "left")
     touched = F.col("removed").isNotNull()
     rows = rows.withColumn("lines", F.when(touched, F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")

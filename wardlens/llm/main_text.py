@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from wardlens.llm.html_page import Element, Page
 from wardlens.llm.rows import unwrapped, wrapped
+from wardlens.llm.sparse_join import sparse_join
 from wardlens.llm.tasks import map_rows, map_values
 from wardlens.operators.joins import lookup_join
 from wardlens.workspace import materialize
@@ -35,7 +36,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
 
     # Most pages agree with their host. Only the others need to be told, which keeps the lookup small.
     outvoted = materialize(chosen.where(F.col("winner.order") < 0).select("page", "winner.key"))
-    told = lookup_join(wrapped(pages, _page_hash()), outvoted, ["page"], "left")
+    told = sparse_join(wrapped(pages, _page_hash()), outvoted, ["page"], "left")
 
     def extract(rows: list[dict]) -> list[str]:
         return [article_text(Page(row["html"] or ""), row["key"]) for row in rows]

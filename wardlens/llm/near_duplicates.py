@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from wardlens.llm.hamming import pigeonhole_buckets, split_bits
 from wardlens.llm.rows import DOCUMENT_KEY, document_key, text_bytes, unwrapped, wrapped
+from wardlens.llm.sparse_join import sparse_join
 from wardlens.llm.tasks import map_values, slices
 from wardlens.operators.components import with_component
 from wardlens.operators.joins import lookup_join
@@ -56,10 +57,10 @@ def drop_near_duplicates(
     surplus = materialize(counted.where(~F.col("leads") | (F.col("count") > 1)))
 
     rows = wrapped(docs, *document_key())
-    kept = lookup_join(rows, surplus.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_anti")
+    kept = sparse_join(rows, surplus.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_anti")
     repeated_leaders = surplus.where("leads").select(*DOCUMENT_KEY)
     if not repeated_leaders.isEmpty():
-        repeats = lookup_join(rows, repeated_leaders, DOCUMENT_KEY, "left_semi")
+        repeats = sparse_join(rows, repeated_leaders, DOCUMENT_KEY, "left_semi")
         one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
         kept = kept.unionByName(repeats.groupBy(*DOCUMENT_KEY).agg(one_row))
     return unwrapped(kept)
