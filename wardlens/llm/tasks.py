@@ -90,7 +90,10 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
 
 
 class WordMemo(dict):
-    """Remembers a function of words, in bounded memory: long words are not kept, and a full memo starts afresh."""
+    """Remembers a function of words, in bounded memory.
+
+    Long words are not kept. Common words tend to be met first, so a full memo forgets its newer half.
+    """
 
     MAX_WORDS = 690_000
     MAX_WORD_LENGTH = 40
@@ -103,6 +106,7 @@ class WordMemo(dict):
         value = self.function(word)
         if len(word) <= self.MAX_WORD_LENGTH:
             if len(self) >= self.MAX_WORDS:
-                self.clear()
+                for _ in range(len(self) - self.MAX_WORDS // 2):
+                    self.popitem()
             self[word] = value
         return value

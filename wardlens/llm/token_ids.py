@@ -36,6 +36,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model, self._splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
         self._words = WordMemo(self._encode_word)
+        self._spelling = [self._spelled(chr(code)) for code in range(256)] if self._splitter else []
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, *added, *(f"a{token}" for token in added)]).encode()
         self.word_by_word = self._splitter is not None and self._encode_words(probe) == self._encode_whole(probe)
@@ -57,8 +58,12 @@ class TextEncoder:
         letters, punctuation = plain.groups()
         if punctuation or not letters.islower():
             return self._words[letters.lower().encode()] + self._words[punctuation.encode()]
-        parts = [letters] if letters.isascii() else [part for part, _ in self._splitter.pre_tokenize_str(letters)]
-        return packed([token.id for part in parts for token in self._model.tokenize(part)])
+        spelled = letters if letters.isascii() else letters.translate(self._spelling)
+        return packed([token.id for token in self._model.tokenize(spelled)])
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the model sees it, which for a byte-level one is a character per byte."""
+        return "".join(part for part, _ in self._splitter.pre_tokenize_str(letter))
 
 
 @lru_cache(maxsize=1)
