@@ -4,6 +4,7 @@ import io
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import islice
 from pathlib import Path
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -95,7 +96,8 @@ class WordMemo(dict):
     Long words are not kept. Common words tend to be met first, so a full memo forgets its newer half.
     """
 
-    MAX_WORDS = 690_000
+    # About 50 MB in each Python worker, idle ones included. A few more words would double the hash table.
+    MAX_WORDS = 345_000
     MAX_WORD_LENGTH = 40
 
     def __init__(self, function: Callable):
@@ -106,7 +108,8 @@ class WordMemo(dict):
         value = self.function(word)
         if len(word) <= self.MAX_WORD_LENGTH:
             if len(self) >= self.MAX_WORDS:
-                for _ in range(len(self) - self.MAX_WORDS // 2):
-                    self.popitem()
+                older = dict(islice(self.items(), self.MAX_WORDS // 2))
+                self.clear()
+                self.update(older)
             self[word] = value
         return value
