@@ -1,6 +1,7 @@
 """Line deduplication against a comparison of every pair of lines."""
 
 import random
+from collections import Counter
 from functools import cache
 
 import duckdb
@@ -47,9 +48,22 @@ def similar(one, other):
     return 5 * duckdb.execute("SELECT levenshtein(?, ?)", texts).fetchone()[0] <= max(len(one), len(other))
 
 
+@cache
+def numbered_grams(line, size):
+    counts = Counter(line[at : at + size] for at in range(len(line) - size + 1))
+    return {f"{gram}{number}" for gram, count in counts.items() for number in range(count)}
+
+
+def may_be_similar(one, other):
+    """A shortcut that loses no pair: an edit changes the length by at most one, and spoils at most n n-grams."""
+    allowed = max(len(one), len(other)) // 5
+    spoiled = (len(numbered_grams(one, size) - numbered_grams(other, size)) / size for size in (3, 4))
+    return abs(len(one) - len(other)) <= allowed and all(edits <= allowed for edits in spoiled)
+
+
 def plain_dedup(rows):
     def linked(one, other):
-        return (plain_fingerprint(one) ^ plain_fingerprint(other)).bit_count() <= 3 and similar(one, other)
+        return may_be_similar(one, other) and similar(one, other)
 
     groups = connected_groups({normalised(line) for _, text in rows for line in text.split("\n")} - {""}, linked)
     seen = set()
@@ -85,6 +99,21 @@ def test_families_chains_and_reordered_words(spark, monkeypatch):
     assert_same_rows(dedup_lines(documents(spark, rows)), expected)
 
 
+def test_edited_lines_of_any_length_go_however_far_their_fingerprints_moved(spark):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(5)
+    originals = [words(chance, count) for count in (8, 12, 20, 57, 300) for _ in range(6)]
+    pairs = [(" ".join(line), " ".join(edited(chance, line, len(line) // 8))) for line in originals]
+    for size in (5, 9, 10, 12, 14, 15, 20, 26, 31, 32, 64, 79, 80, 400):
+        line = "".join(chance.choices("天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏", k=size))
+        pairs.append((line, "".join("x" if at % 20 == 2 else letter for at, letter in enumerate(line))))
+        pairs.append((line[::-1], line[::-1] + "y" * (size // 4)))
+    pairs.append(("abcdefghij", "abcxefgyij"))
+    assert all(similar(*pair) for pair in pairs)
+    first, second = ("\n".join(lines) for lines in zip(*pairs))
+    assert_same_rows(dedup_lines(documents(spark, [(1, first), (2, second)])), [(1, first, 0), (2, "", len(pairs))])
+
+
 def test_hand_worked_and_odd_rows(spark):
     notice = "Copyright {} by the Made-Up Press. All rights reserved."
     long_line = " ".join(words(random.Random(2), 150_000))

@@ -14,9 +14,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 3)
     """Keep one occurrence of each group of like lines in ``text``, and count the others in ``removed_lines``.
 
     Lines end at ``\\n`` and are compared as their lower-cased words, joined by spaces. Two lines are linked if their
-    SimHash fingerprints differ in at most ``max_distance`` bits and their edit similarity is at least ``similarity``.
-    Of each connected group, the first occurrence stays: by ``doc_id``, then by position. Other lines are removed with
-    their line break; what stays is unchanged.
+    edit similarity is at least ``similarity``. Of each connected group, the first occurrence stays: by ``doc_id``, then
+    by position. Other lines are removed with their line break; what stays is unchanged.
+
+    The pairs tried are those whose SimHash fingerprints differ in at most ``max_distance`` bits, and those that share
+    passages. Every link is verified, but above 14 characters one can be missed, above all if most words have an edit.
 
     Lines without a letter or digit always stay, and so do null and empty texts. A null ``doc_id`` counts as the last,
     and a hash orders different texts under one id. Rows equal in id and text are one document, and get the same
@@ -28,17 +30,20 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, max_distance: int = 3)
     texts = _once_each(docs.select(*document_key(), "text"))
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "text"))
     lines = lines.select(*DOCUMENT_KEY, "position", normalised_words(F.col("text")).alias("words"))
-    bands = materialize(fingerprint_bands(lines.withColumn("line", F.xxhash64("words")), similarity))
+    lines = lines.withColumn("line", F.xxhash64("words"))
+    bands = materialize(fingerprint_bands(lines, similarity))
     occurrences = bands.where(F.col("band") == 0)
 
     place = F.struct(*DOCUMENT_KEY, "position")
     fingerprint, copies = F.bit_or("bits").alias("fingerprint"), F.count_if(F.col("band") == 0).alias("copies")
     distinct = materialize(bands.groupBy("line").agg(fingerprint, F.min(place).alias("first"), copies))
-    linked = linked_lines(distinct, lambda wanted: _with_text(wanted, texts), similarity, max_distance)
+    copy_keepers = distinct.where(F.col("copies") > 1).select("line", F.col("first").alias("keeper"))
+    firsts = sparse_join(lines, copy_keepers, ["line"], "left").where(F.coalesce(place == F.col("keeper"), F.lit(True)))
+    every_text = firsts.select("line", F.array_join("words", " ").alias("text"))
+    linked = linked_lines(distinct, every_text, lambda wanted: _with_text(wanted, texts), similarity, max_distance)
 
     earliest = linked.groupBy("component").agg(F.min("first").alias("keeper"))
     linked_keepers = lookup_join(linked, earliest, ["component"]).select("line", "keeper")
-    copy_keepers = distinct.where(F.col("copies") > 1).select("line", F.col("first").alias("keeper"))
     keepers = materialize(linked_keepers.unionByName(copy_keepers).groupBy("line").agg(F.min("keeper").alias("keeper")))
 
     surplus = lookup_join(occurrences, keepers, ["line"]).where(place != F.col("keeper"))

@@ -1,4 +1,4 @@
-"""Finding groups of like lines: SimHash fingerprints, a join on their blocks, and edit distance."""
+"""Finding groups of like lines: SimHash fingerprints, a join on their blocks, shared passages, and edit distance."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.edit_distance import edit_similar
 from wardlens.llm.hamming import pigeonhole_buckets
+from wardlens.llm.line_passages import first_overlaps, line_sketches, overlapping_lines, overlaps_between_groups
 from wardlens.operators.components import with_component
 from wardlens.operators.joins import having_keys, lookup_join, measured_bytes
 from wardlens.session import task_count
@@ -62,12 +63,19 @@ def fingerprint_bands(lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def linked_lines(
-    distinct: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float, max_distance: int
+    distinct: DataFrame,
+    every_text: DataFrame,
+    with_text: Callable[[DataFrame], DataFrame],
+    similarity: float,
+    max_distance: int,
 ) -> DataFrame:
-    """The lines that have another with a close fingerprint, each with the ``component`` that its links put it in.
+    """The lines that have a candidate, each with the ``component`` that its links put it in.
 
-    ``distinct`` is a stored table with a row per ``line`` and its ``fingerprint``. ``with_text`` adds ``text`` to some
-    of its rows, so that only the lines to be verified are ever moved.
+    Two lines are candidates if their fingerprints are close, or else if they share enough passages.
+
+    ``distinct`` is a stored table with a row per ``line`` and its ``fingerprint``. ``every_text`` has each ``line``
+    with its ``text``, and is only scanned. ``with_text`` adds ``text`` to some rows of ``distinct``, so that only the
+    lines to be verified are moved.
 
     A family of near copies has far more links than it needs to hold together. So each line first tries one partner
     per bucket. Only the candidates that then still lie in different groups are tried as well, which loses no link.
@@ -81,18 +89,27 @@ def linked_lines(
     shared = prints.where(F.col("lines") > 1).select(F.col("fingerprint").alias("bucket"), "fingerprint")
     near = materialize(near.unionByName(shared))
 
-    lines = materialize(with_text(having_keys(distinct, near.select("fingerprint"))))
+    overlapping = materialize(overlapping_lines(line_sketches(every_text, similarity), distinct.count(), similarity))
+    wanted = having_keys(distinct, near.select("fingerprint")).unionByName(having_keys(distinct, overlapping))
+    lines = materialize(with_text(wanted.distinct()))
     texts = lines.select("line", "text")
-    text_bytes = measured_bytes(texts)
+    text_bytes, line_count = measured_bytes(texts), lines.count()
+    sketches = line_sketches(texts, similarity)
 
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(_dealt_out(pairs))
         for end in ("a", "b"):
             pairs = lookup_join(pairs, texts.toDF(end, f"text_{end}"), [end], lookup_bytes=text_bytes)
         return pairs.where(edit_similar(F.col("text_a"), F.col("text_b"), similarity)).drop("text_a", "text_b")
 
     nodes = lines.drop("text").withColumn("node", F.col("line"))
-    groups = materialize(with_component(nodes, verified(_first_partners(lines, near, max_distance))).drop("node"))
-    bridges = verified(_pairs_between_groups(groups, near, max_distance))
+    partners = _first_partners(lines, near, max_distance).unionByName(first_overlaps(sketches, line_count, similarity))
+    partners = partners.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    groups = materialize(with_component(nodes, verified(partners)).drop("node"))
+
+    grouped = lookup_join(sketches, groups.select("line", "component"), ["line"])
+    overlaps = overlaps_between_groups(grouped, line_count, similarity)
+    bridges = verified(_pairs_between_groups(groups, near, max_distance).unionByName(overlaps))
     bridges = bridges.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
     return materialize(with_component(groups.withColumnRenamed("component", "node"), bridges).drop("node"))
 
@@ -112,7 +129,7 @@ def _first_partners(lines: DataFrame, near: DataFrame, max_distance: int) -> Dat
     across = lookup_join(across, leaders.toDF("low", "a"), ["low"], lookup_bytes=leader_bytes).select("a", "high")
     within = lines.select(F.col("line").alias("a"), F.col("fingerprint").alias("high"))
     pairs = lookup_join(across.unionByName(within), leaders.toDF("high", "b"), ["high"], lookup_bytes=leader_bytes)
-    return _dealt_out(pairs.select("a", "b").where(F.col("a") != F.col("b")))
+    return pairs.select("a", "b").where(F.col("a") != F.col("b"))
 
 
 def _pairs_between_groups(groups: DataFrame, near: DataFrame, max_distance: int) -> DataFrame:
@@ -127,7 +144,7 @@ def _pairs_between_groups(groups: DataFrame, near: DataFrame, max_distance: int)
     for end in ("a", "b"):
         keys = [f"fingerprint_{end}", f"component_{end}"]
         pairs = lookup_join(pairs, members.toDF(end, *keys), keys, lookup_bytes=member_bytes)
-    return _dealt_out(pairs.select("a", "b", "component_a", "component_b"))
+    return pairs.select("a", "b", "component_a", "component_b")
 
 
 def _dealt_out(pairs: DataFrame) -> DataFrame:
