@@ -56,6 +56,13 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     assert model.outputs([spectrum(text, 4) for text in unseen]) == pytest.approx(expected, abs=1e-5)
 
 
+def test_the_end_of_a_long_landmark_has_weight(spark):
+    opening = "same start " * 500
+    model = train_language_model(labelled(spark, [("aa", opening + "bcd dcb"), ("cc", opening + "αβγ δεζ")]))
+    assert np.isin(spectrum("αβγ δεζ", 4), model.grams).all()
+    assert [lang for lang, _ in model.predict(["dcb", "δεζ"])] == ["aa", "cc"]
+
+
 def test_odd_rows(spark):
     useless = [(None, "abc"), ("zz", None), ("zz", "12 !")]
     model = train_language_model(with_clashes(labelled(spark, examples(200) + useless)), sample_rows=90, landmarks=30)

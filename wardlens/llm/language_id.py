@@ -68,24 +68,26 @@ def train_language_model(
     labelled: DataFrame,
     sample_rows: int = 12_000,
     landmarks: int = 512,
-    landmark_chars: int = 1000,
     longest_gram: int = 4,
     ridge: float = 0.01,
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``, each against the rest.
 
     At most ``sample_rows`` whole texts are used, an equal allowance per language, picked by hash. The ``landmarks``
-    are passages of up to ``landmark_chars`` from these texts, so the model's size does not depend on the corpus.
+    are the first of these texts, also whole, so the model grows with their distinct n-grams and not with the corpus.
     Rows with a null label or without a letter teach nothing, and repeated rows count once. Without any usable row,
     the model knows no language.
     """
     sample, languages = _sample(labelled, sample_rows, landmarks)
     if not languages:
         return LanguageModel((), longest_gram, np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
-    chosen = sample.where(F.col("place") <= landmarks // len(languages))
-    from_a_letter = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{landmark_chars - 1}}}", 0)
-    passages = sorted(passage for (passage,) in chosen.select(from_a_letter).collect())
-    basis = _Landmarks([spectrum(passage, longest_gram) for passage in passages])
+
+    def spectra(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((spectrum(text, longest_gram).tobytes(),) for (text,) in rows)
+
+    chosen = sample.where(F.col("place") <= landmarks // len(languages)).select("text")
+    collected = sorted(map_rows(chosen, spectra, "grams binary").collect())
+    basis = _Landmarks([np.frombuffer(grams, np.uint32) for (grams,) in collected])
     shared = labelled.sparkSession.sparkContext.broadcast(basis)
 
     def normal_equations(rows: Iterator[tuple]) -> Iterator[tuple]:
