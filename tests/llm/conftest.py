@@ -2,6 +2,8 @@ import sys
 
 import pytest
 
+from wardlens.llm import line_similarity
+
 
 @pytest.fixture(autouse=True)
 def python_on_executors(request, monkeypatch):
@@ -10,6 +12,19 @@ def python_on_executors(request, monkeypatch):
         monkeypatch.setattr(request.getfixturevalue("spark").sparkContext, "pythonExec", sys.executable)
 
 
+@pytest.fixture
+def proposed_pairs(monkeypatch) -> list[int]:
+    """Receives the size of each batch of line pairs proposed for verification, repeats included."""
+    sizes, deal_out = [], line_similarity._dealt_out
+
+    def counted(pairs, *rest):
+        sizes.append(pairs.count())
+        return deal_out(pairs, *rest)
+
+    monkeypatch.setattr(line_similarity, "_dealt_out", counted)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def corpus_dir(data_root) -> str:
     return str(data_root / "sf0.01")
