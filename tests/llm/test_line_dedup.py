@@ -22,10 +22,11 @@ from tests.llm.corpora import (
 )
 from tests.tables import read_rows
 from wardlens.literals import small_table
-from wardlens.llm import hamming, queries
+from wardlens.llm import hamming, line_similarity, queries
 from wardlens.llm.edit_distance import edit_similar
 from wardlens.llm.line_dedup import dedup_lines
 from wardlens.llm.line_similarity import fingerprint_bands
+from wardlens.operators import joins
 
 NATIVE = True
 
@@ -45,7 +46,7 @@ def plain_fingerprint(line):
 def similar(one, other):
     single_bytes = {ord(letter): 33 + number for number, letter in enumerate(set(one + other))}
     texts = [text.translate(single_bytes) for text in (one, other)]
-    return 5 * duckdb.execute("SELECT levenshtein(?, ?)", texts).fetchone()[0] <= max(len(one), len(other))
+    return 5 * duckdb.execute("SELECT levenshtein(?, ?)", texts).fetchall()[0][0] <= max(len(one), len(other))
 
 
 @cache
@@ -114,6 +115,20 @@ def test_edited_lines_of_any_length_go_however_far_their_fingerprints_moved(spar
     assert_same_rows(dedup_lines(documents(spark, [(1, first), (2, second)])), [(1, first, 0), (2, "", len(pairs))])
 
 
+def test_passages_take_one_scan_even_if_the_copied_lines_are_too_many_to_broadcast(spark, monkeypatch):
+    plans, search = [], line_similarity.overlapping_lines
+
+    def watched(sketches, *rest):
+        plans.append(sketches._jdf.queryExecution().optimizedPlan().toString())
+        return search(sketches, *rest)
+
+    monkeypatch.setattr(line_similarity, "overlapping_lines", watched)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    result = dedup_lines(documents(spark, [(1, "Same\nOne"), (2, "Two\nsame")]))
+    assert_same_rows(result, [(1, "Same\nOne", 0), (2, "Two", 1)])
+    assert [plan.count("posexplode(split(") for plan in plans] == [1]
+
+
 def test_hand_worked_and_odd_rows(spark):
     notice = "Copyright {} by the Made-Up Press. All rights reserved."
     long_line = " ".join(words(random.Random(2), 150_000))
