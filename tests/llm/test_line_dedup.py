@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from contextlib import suppress
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -22,7 +24,7 @@ from tests.llm.corpora import (
 )
 from tests.tables import read_rows
 from wardlens.literals import small_table
-from wardlens.llm import hamming, line_similarity, queries
+from wardlens.llm import hamming, line_circles, line_similarity, queries
 from wardlens.llm.edit_distance import edit_similar
 from wardlens.llm.line_dedup import dedup_lines
 from wardlens.llm.line_similarity import fingerprint_bands
@@ -129,6 +131,40 @@ def test_passages_take_one_scan_even_if_the_copied_lines_are_too_many_to_broadca
     assert [plan.count("posexplode(split(") for plan in plans] == [1]
 
 
+def shuffle_files(spark):
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def test_the_searches_free_their_shuffle_files_without_a_garbage_collection(spark, monkeypatch):
+    chance = random.Random(6)
+    rows = [(number, "\n".join(" ".join(words(chance, 30)) for _ in range(100))) for number in range(50)]
+    docs, held = documents(spark, rows), []
+    checkpoint = type(docs).checkpoint
+
+    def holding(step):
+        held.append(step)
+        return checkpoint(step)
+
+    monkeypatch.setattr(type(docs), "checkpoint", holding)
+    earlier, setting = shuffle_files(spark), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert_same_rows(dedup_lines(docs), [(*row, 0) for row in rows])
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in earlier) < 50_000
+    assert spark.conf.get(setting) == "false"
+
+
+def test_few_pairs_get_their_texts_without_a_shuffle_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    texts = spark.range(2_000_000).select(F.col("id").alias("line"), F.col("id").cast("string").alias("text"))
+    pairs = line_circles.with_texts(small_table(spark, [(1, 2), (2, 7)], "a long, b long"), texts, "a", "b")
+    assert "Exchange hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(pairs.select("a", "b", "text_a", "text_b"), [(1, 2, "1", "2"), (2, 7, "2", "7")])
+
+
 def test_hand_worked_and_odd_rows(spark):
     notice = "Copyright {} by the Made-Up Press. All rights reserved."
     long_line = " ".join(words(random.Random(2), 150_000))
