@@ -165,6 +165,40 @@ def test_few_pairs_get_their_texts_without_a_shuffle_of_all_texts(spark, monkeyp
     assert_same_rows(pairs.select("a", "b", "text_a", "text_b"), [(1, 2, "1", "2"), (2, 7, "2", "7")])
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """Receives the columns and the measured size of each table marked for broadcast."""
+    tables, broadcast = [], F.broadcast
+
+    def watched(table):
+        tables.append((table.columns, joins.measured_bytes(table)))
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", watched)
+    return tables
+
+
+def test_the_texts_to_be_verified_do_not_pass_through_the_driver(spark, broadcasts):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(7)
+    lines = [words(chance, 200) for _ in range(400)]
+    original, copy = ("\n".join(" ".join(edited(chance, line, edits)) for line in lines) for edits in (0, 3))
+    result = dedup_lines(documents(spark, [(1, original), (2, copy)]))
+    assert_same_rows(result, [(1, original, 0), (2, "", len(lines))])
+    assert [columns for columns, size in broadcasts if size > len(original)] == []
+
+
+def test_a_lookup_above_its_share_is_joined_by_shuffle(spark, monkeypatch, broadcasts):
+    rows, lookup = spark.range(200), spark.range(100)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2 * joins.measured_bytes(lookup))
+    with joins.sharing_broadcasts(4):
+        assert_same_rows(joins.lookup_join(rows, lookup, ["id"]), [(number,) for number in range(100)])
+        assert joins.narrowed_to(rows, lookup) is rows
+    assert broadcasts == []
+    joins.lookup_join(rows, lookup, ["id"])
+    assert len(broadcasts) == 1
+
+
 def test_hand_worked_and_odd_rows(spark):
     notice = "Copyright {} by the Made-Up Press. All rights reserved."
     long_line = " ".join(words(random.Random(2), 150_000))
