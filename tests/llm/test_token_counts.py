@@ -56,6 +56,26 @@ def test_the_best_pair_merges_first_and_the_leftmost_among_equals():
     assert MergeCounter(letters | {"bc": -1.0, "ab": -1.0, "cd": -3.0}).count("abcd") == 3
 
 
+def test_a_word_is_merged_once_whatever_follows_it(model_file, library, monkeypatch):
+    counter, merged = MergeCounter.from_model(model_file), []
+    merges = counter._merges
+    monkeypatch.setattr(counter, "_merges", lambda run: merged.append(run) or merges(run))
+    text = "lift lift, lift. lift?! lift2 lift.\nStairs lift\tStairs"
+    assert counter.count(text) == len(library.encode(text))
+    assert [run for run in merged if "lift" in run or "Stairs" in run] == [" lift", "Stairs"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    pieces=st.dictionaries(st.from_regex(r" {0,2}[ab1.^\]\\\n-]{0,3}", fullmatch=True), st.integers(0, 5)),
+    text=st.text(" ab1.^]\\\n-é", min_size=1, max_size=40),
+)
+def test_cutting_into_runs_loses_no_merge_of_any_vocabulary(pieces, text):
+    counter = MergeCounter(dict.fromkeys(" ab1.^]\\\n-", -9.0) | pieces)
+    text = text + "".join(pieces)
+    assert counter.count(text) == counter._symbols(" " + text) - counter._merges(" " + text)
+
+
 def test_pieces_that_span_words_are_refused():
     with pytest.raises(ValueError, match="span words"):
         MergeCounter({" ": 0.0, "a": 0.0, "a a": 0.0})

Token counts: do less merging for the same counts

Symptom: The token_counts query took 746 CPU seconds per GB, nearly all of it in Python.
Evidence: The merge loop took most of a profile. Words were remembered with their punctuation and line breaks, so "lift," and "lift." were merged separately and crowded the memo, and each heap entry was checked by slicing the word again.
Fix: Cut text where the vocabulary shows that no merge can cross, and remember those runs. The heap and linked list stay; a list of current ranks now tells stale entries. Counts are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 419 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3579 -> 2136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 89 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 194 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,10 @@
 """Counting the tokens of a SentencePiece byte-pair vocabulary without producing them."""
 
 import re
+from collections.abc import Iterable
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,6 @@ from wardlens.llm.tasks import WordMemo, map_values
 _SPACE_MARK = "▁"
 _WORD_START = re.compile(r" (?<=[^ ] )")
 
-# A heap entry is one number: the pair's rank in the high bits and its position in the low ones.
-_POSITION_BITS = 32
-_POSITION_MASK = (1 << _POSITION_BITS) - 1
-
 # Spacing, compatibility characters and rare scripts, on which other kinds of model count differently.
 _PROBE = "  Ｆull-width ﬁne   print,\ttabs\r\nand <s> 12345 unbelievably 𓀀 naïve words  "
 
@@ -40,10 +38,12 @@ class MergeCounter:
     def __init__(self, scores: dict[str, float]):
         """``scores`` holds the vocabulary's pieces, with plain spaces. The highest score merges first."""
         ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True), 1)}
-        self.ranks = {piece: ranks[score] << _POSITION_BITS for piece, score in scores.items()}
+        self.ranks = {piece: ranks[score] for piece, score in scores.items()}
+        self.pair_ranks = {tuple(piece): rank for piece, rank in self.ranks.items() if len(piece) == 2}
         self.alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         if any(_WORD_START.search(piece) or not self.alphabet.issuperset(piece) for piece in scores):
             raise ValueError("pieces must consist of known characters and must not span words")
+        self.run_pattern = _run_pattern(scores)
 
     @classmethod
     def from_model(cls, model_file: str) -> "MergeCounter":
@@ -59,42 +59,66 @@ class MergeCounter:
         return cls(scores)
 
     def count(self, text: str | None) -> int:
-        """The tokens of a text. No merge crosses the start of a word, so words are counted, and remembered, singly."""
+        """The tokens of a text. It is cut into runs that no merge crosses, which are counted, and remembered, singly.
+
+        So a word is merged once, whatever punctuation, digits or line breaks follow it.
+        """
         if not text:
             return 0
-        return sum(map(self._word_counts.__getitem__, _WORD_START.split(text.replace(_SPACE_MARK, " "))))
+        return sum(map(self._run_counts.__getitem__, self.run_pattern.findall(" " + text.replace(_SPACE_MARK, " "))))
 
     @cached_property
-    def _word_counts(self) -> WordMemo:
-        return WordMemo(lambda word: self._symbols(" " + word) - self._merges(" " + word))
+    def _run_counts(self) -> WordMemo:
+        return WordMemo(lambda run: self._symbols(run) - self._merges(run))
 
-    def _symbols(self, word: str) -> int:
+    def _symbols(self, run: str) -> int:
         """A known character is one symbol. Any other falls back to its bytes, which never merge."""
-        if self.alphabet.issuperset(word):
-            return len(word)
-        return sum(1 if character in self.alphabet else len(character.encode()) for character in word)
+        if self.alphabet.issuperset(run):
+            return len(run)
+        return sum(1 if character in self.alphabet else len(character.encode()) for character in run)
 
-    def _merges(self, word: str) -> int:
+    def _merges(self, run: str) -> int:
         """Merge the lowest-ranked adjacent pair, the leftmost among equals, until none is left.
 
-        Symbols form a linked list, each known by the position of its first character. Entries that a merge has made
-        stale stay in the heap, and are recognised when popped.
+        Symbols form a linked list, each known by the position of its first character. ``ranks`` holds the rank of each
+        symbol joined with the next. Entries that a merge has made stale stay in the heap, and no longer agree with it.
         """
-        rank_of, size = self.ranks.get, len(word)
-        heap = [rank + left for left in range(size - 1) if (rank := rank_of(word[left : left + 2]))]
+        rank_of, size = self.ranks.get, len(run)
+        ranks = [*map(self.pair_ranks.get, pairwise(run)), None]
+        heap = [(rank, left) for left, rank in enumerate(ranks) if rank]
         heapify(heap)
-        after, before = list(range(1, size + 1)), list(range(-1, size))
+        before = list(range(-1, size + 1))
+        after = before[2:]
         merges = 0
         while heap:
-            entry = heappop(heap)
-            left = entry & _POSITION_MASK
-            right = after[left]
-            if right == size or rank_of(word[left : (end := after[right])]) != entry - left:
+            rank, left = heappop(heap)
+            if ranks[left] != rank:
                 continue
-            after[left], after[right], before[end] = end, size, left
+            right = after[left]
+            end = after[left] = after[right]
+            before[end] = left
+            ranks[left] = ranks[right] = 0
             merges += 1
-            if left and (rank := rank_of(word[before[left] : end])):
-                heappush(heap, rank + before[left])
-            if end < size and (rank := rank_of(word[left : after[end]])):
-                heappush(heap, rank + left)
+            if left:
+                start = before[left]
+                rank = ranks[start] = rank_of(run[start:end], 0)
+                if rank:
+                    heappush(heap, (rank, start))
+            if end < size:
+                rank = ranks[left] = rank_of(run[left : after[end]], 0)
+                if rank:
+                    heappush(heap, (rank, left))
         return merges
+
+
+def _run_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Matches any spaces, followed by characters of one family or by a single character that has none.
+
+    Characters are of one family if the pieces link them as neighbours, so no merge can join two families.
+    """
+    families: list[set[str]] = []
+    for pair in sorted({pair for piece in pieces for pair in pairwise(piece.lstrip(" "))}):
+        linked = [family for family in families if not family.isdisjoint(pair)]
+        families = [family for family in families if family.isdisjoint(pair)] + [set(pair).union(*linked)]
+    largest_first = ["".join(sorted(family)) for family in sorted(families, key=len, reverse=True)]
+    return re.compile("|".join([*(f" *+[{re.escape(family)}]++" for family in largest_first), " *."]), re.DOTALL)
