upsert_requests: shuffle whole rows once instead of twice

Symptom: Merging 0.05 GB of requests wrote and read 301 MB of shuffle.
Evidence: Rows with all their columns were shuffled by key to choose the newest version, then again to group them for writing. The first load alone moved 122 MB twice.
Fix: The tasks that choose the winners now write them. The first load is dealt out by ranges of keys, with hot keys thinned beforehand, so files stay few; a feed is rebalanced only if it touches many ranges. Stored rows are unchanged and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 510 s, shuffle 3.23 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.08 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 285 -> 176 MB; at 6 GB of input CPU 1372 -> 1397 s, shuffle 19.40 -> 11.98 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 6.57 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 638 -> 386 MB; with hot keys, at 1 GB of input CPU 368 -> 477 s, shuffle 3.17 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.08 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 285 -> 176 MB.

@@ -11,7 +11,7 @@ from wardlens.operators.calendar import in_months, months_present
 from wardlens.operators.restatements import report_by_day
 from wardlens.settings import Study
 from wardlens.sources import inputs
-from wardlens.sources.incremental import REMOVED, KeyedTable, PartitionedTable, key_range
+from wardlens.sources.incremental import FILES_PER_TASK, PART, REMOVED, KeyedTable, PartitionedTable, key_range
 from wardlens.sources.published import publish_parquet, resumable_run
 from wardlens.workspace import materialize, output_folder
 
@@ -27,16 +27,20 @@ def upsert_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The table starts as the raw table. A merge writes only the rows that win, so stale versions and redeliveries change
     nothing. ``action`` tells whether the feed has ``inserted`` or ``updated`` a request, or it was ``kept``.
+
+    Winners are chosen in the order of the table's partitions, so that the tasks which choose them can write them too.
     """
     table = _by_key(spark, f"{output_folder(spark, out_dir)}/current_requests")
     if not table.exists():
-        newest = versions.newest_versions(_undelivered(spark, data_dir), UPSERT_ORDER)
-        table.merge(newest.withColumn("action", F.lit("kept")), _FIRST_LOAD)
+        raw = table.arrange(versions.thin_hot_keys(_undelivered(spark, data_dir), UPSERT_ORDER))
+        newest = versions.newest_versions(raw, UPSERT_ORDER, [PART])
+        table.merge(newest.withColumn("action", F.lit("kept")), _FIRST_LOAD, arranged=True)
     feed = inputs.updates(spark, data_dir).drop("received_at")
-    stored = table.read(table.partitions_of(feed)).select("unique_key", *UPSERT_ORDER, "action")
-    winners = versions.winning_changes(stored, feed, UPSERT_ORDER)
+    touched = table.partitions_of(feed)
+    stored = table.read(touched).select("unique_key", *UPSERT_ORDER, "action")
+    winners = versions.winning_changes(table.with_partition(stored), table.with_partition(feed), UPSERT_ORDER, [PART])
     action = F.when(F.col("previous.action") != "inserted", "updated").otherwise("inserted")
-    table.merge(winners.withColumn("action", action).drop("previous"))
+    table.merge(winners.withColumn("action", action).drop("previous"), arranged=len(touched) <= FILES_PER_TASK)
     return table.read().select(
         "unique_key", "updated_at", "closed_date", "status", "complaint_type", "borough", "action"
     )

@@ -22,7 +22,12 @@ REMOVED = "_removed"
 KEYS_PER_RANGE = 4_000_000
 KEY_RANGES = 4096
 
-_PART = "part"
+# The column that holds a row's partition until the row is written.
+PART = "part"
+
+# A task writes one file for each partition that it holds. Up to this many are not worth a shuffle to avoid.
+FILES_PER_TASK = 8
+
 _CONTENTS = "_contents.json"
 
 
@@ -44,10 +49,13 @@ class GrowingTable(Output):
         self.fold_after = fold_after
         self.partition = F.lit(0) if partition is None else partition
 
-    def merge(self, change: DataFrame, label: str = "") -> None:
-        """Apply a change, unless the batch with this label is already there."""
+    def merge(self, change: DataFrame, label: str = "", arranged: bool = False) -> None:
+        """Apply a change, unless the batch with this label is already there.
+
+        An ``arranged`` change has ``PART`` already, and few partitions in each task. It is written without a shuffle.
+        """
         if not (label and self.has(label)):
-            self._add(change, label)
+            self._add(change, label, arranged=arranged)
         crowded = {number for number, pieces in self._contents()[1].items() if len(pieces) > self.fold_after}
         if crowded:
             self._add(self.stored_rows(crowded), label, replacing=crowded)
@@ -60,6 +68,10 @@ class GrowingTable(Output):
         """The partitions in which ``rows`` belong."""
         return {number for (number,) in rows.select(self.partition).distinct().collect()}
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition of each in ``PART``."""
+        return rows.withColumn(PART, self.partition)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
         rows = self.stored_rows(partitions)
@@ -75,16 +87,16 @@ class GrowingTable(Output):
         names = {name for pieces in self._contents()[1].values() for name in pieces}
         return sorted({f"{self.path}/{name}" for name in names} | {self.versions()[-1].folder})
 
-    def _add(self, rows: DataFrame, label: str, replacing: Collection[int] = ()) -> None:
+    def _add(self, rows: DataFrame, label: str, replacing: Collection[int] = (), arranged: bool = False) -> None:
         earlier = self._contents()[1] if self.exists() else {}
         pieces = {number: names for number, names in earlier.items() if number not in replacing}
 
         def write(folder: str) -> None:
-            write_parquet(rows.withColumn(_PART, self.partition).hint("rebalance", _PART), folder, [_PART])
+            write_parquet(rows if arranged else self.with_partition(rows).hint("rebalance", PART), folder, [PART])
             for name in list_names(self.spark, folder):
-                if name.startswith(f"{_PART}="):
+                if name.startswith(f"{PART}="):
                     pieces.setdefault(int(name.partition("=")[2]), []).append(folder.rpartition("/")[2])
-            contents = {"schema": rows.schema.jsonValue(), "pieces": pieces}
+            contents = {"schema": rows.drop(PART).schema.jsonValue(), "pieces": pieces}
             create_file(self.spark, f"{folder}/{_CONTENTS}", json.dumps(contents).encode())
 
         self.publish(write, label, complete=False)
@@ -98,7 +110,7 @@ class GrowingTable(Output):
     def _pieces(self, partitions: Collection[int] | None) -> tuple[StructType, list[list[str]]]:
         schema, pieces = self._contents()
         chosen = [number for number in pieces if partitions is None or number in partitions]
-        return schema, [[f"{self.path}/{name}/{_PART}={number}" for name in pieces[number]] for number in chosen]
+        return schema, [[f"{self.path}/{name}/{PART}={number}" for name in pieces[number]] for number in chosen]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -118,6 +130,10 @@ class KeyedTable(GrowingTable):
         super().__init__(spark, path, fold_after, partition)
         self.keys = list(keys)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``PART``, in even stretches of keys: each key lies in one task, and each partition in few."""
+        return self.with_partition(rows).repartitionByRange(PART, *self.keys)
+
     def with_stored(self, rows: DataFrame, column: str) -> DataFrame:
         """``rows``, together with the stored rows that share a value of ``column`` with one of them."""
         if not self.exists():
