cross_sell_types: shuffle the other requests once instead of twice

Symptom: Reading 0.06 GB of history wrote and read 116 MB of shuffle.
Evidence: Requests were shuffled to tally them by lot, week and type (50 MB), which barely shrank them. The tallies were checkpointed and shuffled again to meet the visits (44 MB).
Fix: Count other requests by type alone, and join them straight to one summary per lot and week with visits. They stream past each task's share of those summaries, or are sorted if that share may be large. Results are unchanged and no broadcast is added.
Effect: at 1 GB of input CPU 329 -> 244 s, shuffle 1.20 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 68 MB; at 6 GB of input CPU 950 -> 724 s, shuffle 7.15 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.50 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 134 MB; with hot keys, at 1 GB of input CPU 291 -> 240 s, shuffle 1.02 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.41 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 68 MB.

@@ -95,6 +95,17 @@ def bulky_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_by
     return skew_join(facts, lookup.hint("merge"), on)
 
 
+def streamed_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_rows: int) -> DataFrame:
+    """An inner join by shuffle to a lookup of at most ``lookup_rows`` rows, of which no key has many.
+
+    A task holds only its share of the lookup, and the facts stream past it, however many a hot key has. A hash table
+    cannot spill, so if that share may be large, both sides are sorted instead.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    method = "shuffle_hash" if lookup_rows <= partitions * ROWS_PER_TASK else "merge"
+    return facts.join(lookup.hint(method), list(on))
+
+
 def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that splits the hot keys of ``facts`` among tasks.
 

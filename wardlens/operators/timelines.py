@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from wardlens.functions.numbers import sum_if
 from wardlens.functions.text import contains_text
 from wardlens.functions.times import day_of, hours, hours_between, time_slot
-from wardlens.operators.joins import skew_join
+from wardlens.operators.joins import skew_join, streamed_join
 from wardlens.operators.ranking import overall
 from wardlens.workspace import materialize
 
+# Slots with visits are looked up by periods of this many slots, so that each is needed in one period or in two.
+_SLOTS_PER_PERIOD = 4
+
 
 def episodes(requests: DataFrame, gap_hours: int = 48) -> DataFrame:
     """Split each lot's requests wherever more than ``gap_hours`` pass without one.
@@ -71,41 +74,22 @@ def repeat_after_closure(requests: DataFrame, within_hours: int = 720) -> DataFr
 def cross_sell_types(requests: DataFrame, kind: str, within_hours: int = 168) -> DataFrame:
     """Per other complaint type: how many visits (requests of ``kind``) had one in the same lot around the same time.
 
-    A slot is as long as the allowed distance in time. So a type meets every visit in its own slots, those of the next
-    slot up to some moment, and those of the previous slot from some moment on.
+    Visits are tallied by lot and time, and other requests only by type. Those then cross the network once, to meet the
+    summaries of the slots with visits. Single visits are looked at only where a type meets part of a slot.
     """
-    timed = requests.dropna(subset=["bbl", "created_date", "complaint_type"]).select(
-        "bbl", "complaint_type", "created_date", time_slot("created_date", within_hours).alias("slot")
-    )
+    used = requests.dropna(subset=["bbl", "created_date", "complaint_type"])
     is_visit = contains_text("complaint_type", kind)
     tallies = materialize(
-        timed.groupBy(
-            "bbl",
-            "slot",
+        used.groupBy(
             F.when(~is_visit, F.col("complaint_type")).alias("complaint_type"),
+            F.when(is_visit, F.col("bbl")).alias("bbl"),
             F.when(is_visit, F.col("created_date")).alias("visit_time"),
-        ).agg(F.count("*").alias("rows"), F.min("created_date").alias("first"), F.max("created_date").alias("last"))
+        ).agg(F.count("*").alias("rows"))
     )
-    visits = tallies.dropna(subset="visit_time").select("bbl", "slot", "visit_time", "rows")
-    others = tallies.dropna(subset="complaint_type")
-
-    step = F.col("step")
-    # The slots with visits are far fewer than the other requests, so it is they that are repeated for their neighbours.
-    surroundings = (
-        visits.groupBy("bbl", F.col("slot").alias("visit_slot"))
-        .agg(F.sum("rows").alias("visits"))
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("slot", F.col("visit_slot") + step)
-    )
-    reaches = materialize(
-        others.join(surroundings, ["bbl", "slot"])
-        .groupBy("bbl", F.col("visit_slot").alias("slot"), "complaint_type", "visits")
-        .agg(
-            F.max(step == 0).alias("whole_slot"),
-            F.max(F.when(step == -1, F.col("last") + hours(within_hours))).alias("until"),
-            F.min(F.when(step == 1, F.col("first") - hours(within_hours))).alias("since"),
-        )
+    visits = tallies.dropna(subset="visit_time").select(
+        "bbl", time_slot("visit_time", within_hours).alias("slot"), "visit_time", "rows"
     )
+    reaches = materialize(_reaches(used.where(~is_visit), visits, within_hours))
     in_reach = (F.col("visit_time") <= F.col("until")) | (F.col("visit_time") >= F.col("since"))
     partly = skew_join(visits, reaches.where(~F.col("whole_slot")), ["bbl", "slot"]).where(in_reach)
     met = (
@@ -117,14 +101,41 @@ def cross_sell_types(requests: DataFrame, kind: str, within_hours: int = 168) ->
     )
     all_visits = overall(tallies, sum_if(F.col("visit_time").isNotNull(), "rows"))
     return (
-        others.groupBy("complaint_type")
-        .agg(F.sum("rows").alias("type_requests"))
+        tallies.dropna(subset="complaint_type")
+        .select("complaint_type", F.col("rows").alias("type_requests"))
         .join(met, "complaint_type", "left")
         .fillna(0)
         .withColumn("attach_rate", F.try_divide("visits_met", all_visits))
     )
 
 
+def _reaches(others: DataFrame, visits: DataFrame, within_hours: int) -> DataFrame:
+    """Per slot of ``visits`` and type of ``others`` that meets any: the slot's number of ``visits``, and which are met.
+
+    A slot is as long as the allowed distance in time. So a type meets the ``whole_slot``, or else its visits ``until``
+    some moment and those ``since`` some moment.
+    """
+    time, first, last = F.col("created_date"), F.col("first"), F.col("last")
+    limit, period_hours = hours(within_hours), _SLOTS_PER_PERIOD * within_hours
+    periods = F.sequence(time_slot(first - limit, period_hours), time_slot(last + limit, period_hours))
+    slots = (
+        visits.groupBy("bbl", "slot")
+        .agg(F.sum("rows").alias("visits"), F.min("visit_time").alias("first"), F.max("visit_time").alias("last"))
+        .withColumn("period", F.explode(periods))
+    )
+    timed = others.select("bbl", "complaint_type", time, time_slot(time, period_hours).alias("period"))
+    return (
+        streamed_join(timed, slots, ["bbl", "period"], lookup_rows=2 * visits.count())
+        .where(time.between(first - limit, last + limit))
+        .groupBy("bbl", "slot", "complaint_type", "visits")
+        .agg(
+            F.max(time.between(last - limit, first + limit)).alias("whole_slot"),
+            F.max(F.when(time < last - limit, time + limit)).alias("until"),
+            F.min(F.when(time > first + limit, time - limit)).alias("since"),
+        )
+    )
+
+
 def _outlooks(moments: DataFrame) -> DataFrame:
     """For each moment of a lot, what is created after it: on the same day (``today``) and on any ``later`` day.
 
